@@ -1,7 +1,9 @@
 """Connected components of a bipartite graph, such as genes tied together by the variants that they share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from locuslake.operators.joins import balanced_join
 from locuslake.operators.sizing import measured
 from locuslake.scratch import materialize
 
+# How many edges a task holds in memory.
+EDGES_AT_ONCE = 1_000_000
+
 
 def linked_groups(links: DataFrame, member: str, connector: Sequence[str]) -> DataFrame:
     """Group the members that a chain of shared connectors joins. A connector with a null in it joins nothing.
@@ -17,9 +22,8 @@ def linked_groups(links: DataFrame, member: str, connector: Sequence[str]) -> Da
     `n_connectors`.
     """
     links = materialize(links.select(F.col(member).alias("node"), *connector).distinct())
-    hubs = materialize(
-        links.dropna(subset=list(connector)).groupBy(*connector).agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    )
+    connectors = links.dropna(subset=list(connector)).groupBy(*connector)
+    hubs = materialize(connectors.agg(F.min("node").alias("hub"), F.count("*").alias("n")))
     # Tying each member to its connector's lowest one connects the same members as tying every pair would.
     spokes = balanced_join(links, hubs.where("n > 1").drop("n"), connector)
     labels = component_labels(spokes.select(F.col("node").alias("a"), F.col("hub").alias("b")))
@@ -38,21 +42,22 @@ def linked_groups(links: DataFrame, member: str, connector: Sequence[str]) -> Da
     )
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Give every `node` that the edges (`a`, `b`) tie to another a `label` that only its component has.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    In each step a node merges into the neighbour with the lowest hash. The graph shrinks by a constant factor
-    whatever its shape, so a chain of n nodes takes about log n steps.
+    In each step a node merges into the node with the lowest hash among those that it is seen to reach. That takes
+    in its neighbours at least, so the graph shrinks by a constant factor whatever its shape. A task also follows
+    the chains within each block of edges that it reads, which usually leaves few steps to take.
     """
     steps = []
-    edges = materialize(_both_ways(edges))
+    edges = _stored(edges)
     while not edges.isEmpty():
-        seed = F.lit(len(steps))
-        ranked = [F.struct(F.xxhash64(seed, end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-        merged = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*ranked))["node"].alias("label")))
+        hashes = {f"rank_{end}": F.xxhash64(F.lit(len(steps)), end) for end in "ab"}
+        reached = _lowest_in_block(edges.withColumns(hashes), edges_at_once)
+        merged = materialize(reached.groupBy("node").agg(F.min(F.struct("rank", "label"))["label"].alias("label")))
         steps.append(merged)
-        edges = materialize(_both_ways(_relabel(_relabel(edges.where("a < b"), "a", merged), "b", merged)))
+        edges = _stored(_relabel(_relabel(edges, "a", merged), "b", merged))
 
     labels = steps.pop() if steps else edges.toDF("node", "label")
     while steps:
@@ -60,10 +65,39 @@ def component_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each distinct edge between two different nodes, once in either direction."""
-    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return edges.where("a <> b").select(F.inline(directions)).distinct()
+def _stored(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes, once."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return materialize(edges.where("a <> b").select(*ends).distinct())
+
+
+def _lowest_in_block(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """For each block of edges and `node` in it, the `label` and `rank` of the lowest node that the block ties it to."""
+
+    def contract(block: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat([block[[f"rank_{end}", end]].set_axis(["rank", "node"], axis=1) for end in "ab"])
+        nodes = ends.drop_duplicates("node").sort_values(["rank", "node"])
+        a, b = (pd.Index(nodes["node"]).get_indexer(block[end]) for end in "ab")
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        names = nodes["node"].to_numpy()
+        return pd.DataFrame({"node": names, "label": names[root], "rank": nodes["rank"].to_numpy()[root]})
+
+    def contract_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= edges_at_once:
+                yield contract(pd.concat(block))
+                block = []
+        if block:
+            yield contract(pd.concat(block))
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    return edges.mapInPandas(contract_blocks, f"node {node_type}, label {node_type}, rank long")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

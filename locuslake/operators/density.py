@@ -1,4 +1,4 @@
-"""Gaussian kernel densities of many groups at once."""
+"""Gaussian kernel densities of many groups at once, from the counted values that `count_values` gives."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.operators.joins import join_groups
-from locuslake.operators.quantiles import exact_quantiles
+from locuslake.operators.quantiles import QUARTILES, quantiles_of_counts
 from locuslake.operators.sizing import measured, spread
 from locuslake.scratch import materialize
 
@@ -19,24 +19,30 @@ NEGLIGIBLE_DENSITY = 1e-200
 _VALUES_PER_CHUNK = 1024
 
 
-def bandwidths(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, its size `n` and the `bandwidth` of Silverman's rule of thumb. Single values have none.
+def bandwidths(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of two or more: its size `n`, its distinct `n_values` and the `bandwidth` of Silverman's rule.
 
     Where the middle half of the values coincide, the scale falls back on the standard deviation; where all do, on
     their magnitude, and then on 1.
     """
-    moments = [F.stddev_samp(value).alias("sd"), F.min(value).alias("lowest"), F.max(value).alias("highest")]
-    groups = exact_quantiles(rows, keys, value, {"q1": 0.25, "q3": 0.75}, moments).where("n >= 2")
-    sd = F.when(F.col("lowest") < F.col("highest"), F.col("sd")).otherwise(0.0)
-    scales = [F.least(sd, (F.col("q3") - F.col("q1")) / 1.34), sd, F.abs("lowest"), F.lit(1.0)]
+    quartiles = materialize(quantiles_of_counts(counts, keys, QUARTILES).where("n >= 2"))
+    # Deviations from the median keep the variance accurate where values are close, and exactly 0 where they agree.
+    deviation, copies, n = F.col("value") - F.col("median"), F.col("copies"), F.col("n")
+    variance = (F.sum(copies * deviation * deviation) - F.pow(F.sum(copies * deviation), 2) / n) / (n - 1)
+    groups = (
+        join_groups(counts, quartiles, keys)
+        .groupBy(*quartiles.columns)
+        .agg(F.sqrt(variance).alias("sd"), F.count("*").alias("n_values"))
+    )
+
+    scales = [F.expr("least(sd, (q3 - q1) / 1.34d)"), F.col("sd"), F.abs("median"), F.lit(1.0)]
     scale = F.coalesce(*(F.when(candidate > 0, candidate) for candidate in scales))
-    return groups.select(*keys, "n", (0.9 * scale * F.pow("n", -0.2)).alias("bandwidth"))
+    return groups.select(*keys, "n", "n_values", (0.9 * scale * F.pow(n, -0.2)).alias("bandwidth"))
 
 
 def kernel_density(
-    rows: DataFrame,
+    counts: DataFrame,
     keys: Sequence[str],
-    value: str,
     curves: DataFrame,
     points: int = GRID_POINTS,
     bins_per_bandwidth: int | None = None,
@@ -46,25 +52,26 @@ def kernel_density(
     `curves` is the result of `bandwidths` with the grid's ends added as `grid_low` and `grid_high`. The sums are
     exact unless `bins_per_bandwidth` is given; then the values of each such bin act as one, at their mean.
 
-    Equal values are counted first. A curve's values are then dealt into chunks of bounded size, each chunk is
-    summed over the grid on its own, and only curves with several chunks are shuffled again.
+    A curve's values are dealt into chunks of bounded size. Each chunk is summed over the grid on its own, and only
+    curves with several chunks are shuffled again.
     """
     curve = [*keys, "n", "bandwidth", "grid_low", "grid_high"]
-    centres = join_groups(rows.select(*keys, value), measured(curves), keys)
+    centres = join_groups(counts, measured(curves), keys).withColumn("_bin", F.col("value"))
     if bins_per_bandwidth:
-        slot, centre = F.rint(F.col(value) / F.col("bandwidth") * bins_per_bandwidth), F.avg(value)
-    else:
-        slot, centre = F.col(value), F.min(value)
-    centres = centres.groupBy(*curve, slot.alias("_slot")).agg(centre.alias("_at"), F.count("*").alias("_weight"))
+        nearest_bin = F.rint(F.col("value") / F.col("bandwidth") * bins_per_bandwidth).alias("_bin")
+        bins = centres.groupBy(*curve, "n_values", nearest_bin)
+        centres = bins.agg(F.expr("sum(value * copies) / sum(copies) AS value"), F.sum("copies").alias("copies"))
 
-    chunk = F.pmod(F.xxhash64("_slot"), F.ceil(F.col("n") / _VALUES_PER_CHUNK)).alias("_chunk")
-    chunks = materialize(centres.groupBy(*curve, chunk).agg(F.collect_list(F.struct("_at", "_weight")).alias("_list")))
+    n_chunks = F.ceil(F.col("n_values") / _VALUES_PER_CHUNK)
+    chunk = F.pmod(F.xxhash64("_bin"), n_chunks).alias("_chunk")
+    chunked = centres.groupBy(*curve, chunk, (n_chunks == 1).alias("_is_whole"))
+    chunks = materialize(chunked.agg(F.collect_list(F.struct("value", "copies")).alias("_list")))
 
     def summed(part: DataFrame) -> DataFrame:
-        sums = _kernel_sums(points)("_list._at", "_list._weight", "bandwidth", "grid_low", "grid_high")
+        sums = _kernel_sums(points)("_list.value", "_list.copies", "bandwidth", "grid_low", "grid_high")
         return spread(part, [*keys, "_chunk"], points).select(*curve, F.posexplode(sums).alias("_step", "_sum"))
 
-    is_whole = F.col("n") <= _VALUES_PER_CHUNK
+    is_whole = F.col("_is_whole")
     merged = summed(chunks.where(~is_whole)).groupBy(*curve, "_step").agg(F.sum("_sum").alias("_sum"))
     sums = summed(chunks.where(is_whole)).unionByName(merged).withColumn("grid_no", F.col("_step") + 1)
     density = flush_to_zero(F.col("_sum") / (F.col("n") * F.col("bandwidth") * math.sqrt(math.tau)))

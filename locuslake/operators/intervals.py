@@ -37,27 +37,19 @@ def points_in_intervals(
     """
     start, end = map(F.col, bounds)
     tiered = intervals.where(start <= end).withColumn("_bits", _finest_tier(start, end, bin_bits))
-    first, last = _bin(start, F.col("_bits")), _bin(end, F.col("_bits"))
-    tiers, bins_each = tiered.agg(F.collect_set("_bits"), F.avg(last - first + 1)).first()
-
-    binned = tiered.withColumn("_bin", F.explode(F.sequence(first, last)))
+    bits = F.col("_bits")
+    tiers, bins_each = tiered.agg(F.collect_set(bits), F.avg(_bin(end, bits) - _bin(start, bits) + 1)).first()
     tier = F.explode(F.lit(tiers)) if len(tiers) > 1 else F.lit(min(tiers, default=bin_bits))
-    placed = points.withColumn("_bits", tier).withColumn("_bin", _bin(F.col(position), F.col("_bits")))
-    joined = balanced_join(placed, binned, [*keys, "_bits", "_bin"], growth=bins_each or 1)
-    return joined.where(F.col(position).between(start, end)).drop("_bits", "_bin")
+    return _join_on_bins(points.withColumn("_bits", tier), F.col(position), tiered, start, end, keys, bins_each or 1)
 
 
 def points_near(
     points: DataFrame, position: str, probes: DataFrame, centre: str, radius: int, keys: Sequence[str] = CHROMOSOME
 ) -> DataFrame:
     """One row per point and probe that lie at most `radius` bases apart."""
-    bits = F.lit(radius.bit_length())
-    low, high = F.col(centre) - radius, F.col(centre) + radius
-    binned = probes.withColumn("_bin", F.explode(F.sequence(_bin(low, bits), _bin(high, bits))))
-    placed = points.withColumn("_bin", _bin(F.col(position), bits))
     # A bin is wider than the radius, so a probe touches three at most.
-    joined = balanced_join(placed, binned, [*keys, "_bin"], growth=3)
-    return joined.where(F.col(position).between(low, high)).drop("_bin")
+    points, probes = (side.withColumn("_bits", F.lit(radius.bit_length())) for side in (points, probes))
+    return _join_on_bins(points, F.col(position), probes, F.col(centre) - radius, F.col(centre) + radius, keys, 3)
 
 
 def overlapping(
@@ -80,6 +72,31 @@ def overlapping(
     )
 
 
+def _join_on_bins(
+    points: DataFrame,
+    position: Column,
+    intervals: DataFrame,
+    start: Column,
+    end: Column,
+    keys: Sequence[str],
+    bins_each: float,
+) -> DataFrame:
+    bits = F.col("_bits")
+
+    def slot(bin_number: Column) -> Column:
+        """Tier and bin in 32 bits, so that Spark can pack slot and chromosome into one long, its fastest join key.
+
+        Bins that share a slot are too far apart for one interval to touch both.
+        """
+        return (bin_number.bitwiseAND(2**25 - 1) * 64 + bits).cast("int")
+
+    touched = intervals.withColumn("_slot", F.explode(F.sequence(_bin(start, bits), _bin(end, bits))))
+    binned = touched.withColumn("_slot", slot(F.col("_slot"))).drop("_bits")
+    placed = points.withColumn("_slot", slot(_bin(position, bits))).drop("_bits")
+    joined = balanced_join(placed, binned, [*keys, "_slot"], growth=bins_each)
+    return joined.where(position.between(start, end)).drop("_slot")
+
+
 def _bin(position: Column, bits: Column) -> Column:
     return F.call_function("shiftright", position.cast("long"), bits)
 

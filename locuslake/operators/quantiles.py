@@ -1,9 +1,11 @@
 """Exact quantiles and box plot statistics for groups of any size.
 
-Quantile q interpolates linearly at position (n - 1) * q of the sorted values. Null values are left out.
+Quantile q interpolates linearly at position (n - 1) * q of the sorted values. Null values are left out. A group
+that fits a task is sorted in an array. A larger one is reduced to counts per value, and its quantiles are found
+where the running count passes the wanted positions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from locuslake.operators.joins import join_groups
 from locuslake.operators.ranking import running_total
 from locuslake.operators.sizing import by_group_size, measured
+from locuslake.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -19,26 +22,17 @@ WHISKER_REACH = 1.5
 FENCE_SLACK = 1e-9
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per group: `n`, a column per named quantile, and the further aggregates in `also`."""
-
-    def in_one_task(part: DataFrame) -> DataFrame:
-        return _from_sorted_values(part, keys, value, quantiles, also).drop("_values")
-
-    def across_tasks(part: DataFrame) -> DataFrame:
-        found = _from_running_counts(part, keys, value, quantiles)
-        return join_groups(part.groupBy(*keys).agg(*also), measured(found), keys) if also else found
-
-    return by_group_size(rows.where(F.col(value).isNotNull()), keys, in_one_task, across_tasks)
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float]) -> DataFrame:
+    """One row per group: `n` and a column per named quantile."""
+    return by_group_size(
+        _values(rows, keys, value),
+        keys,
+        ordinary=lambda part: _quantiles_of_arrays(part, keys, quantiles).drop("values"),
+        large=lambda part: quantiles_of_counts(count_values(part, keys, F.col("value")), keys, quantiles),
+    )
 
 
-def box_statistics(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def box_statistics(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """One row per group: `n`, the quartiles, both whiskers and the outliers in ascending order."""
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1")) + FENCE_SLACK
 
@@ -46,63 +40,63 @@ def box_statistics(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
         return number.between(F.col("q1") - reach, F.col("q3") + reach)
 
     def in_one_task(part: DataFrame) -> DataFrame:
-        boxes = _from_sorted_values(part, keys, value, QUARTILES).withColumn("_inside", F.filter("_values", inside))
+        boxes = _quantiles_of_arrays(part, keys, QUARTILES).withColumn("inside", F.filter("values", inside))
         return boxes.select(
             *keys,
             "n",
             *QUARTILES,
-            F.array_min("_inside").alias("whisker_low"),
-            F.array_max("_inside").alias("whisker_high"),
-            F.filter("_values", lambda number: ~inside(number)).alias("outliers"),
+            F.array_min("inside").alias("whisker_low"),
+            F.array_max("inside").alias("whisker_high"),
+            F.filter("values", lambda number: ~inside(number)).alias("outliers"),
         )
 
     def across_tasks(part: DataFrame) -> DataFrame:
-        boxes = measured(_from_running_counts(part, keys, value, QUARTILES))
-        number = F.col(value)
+        number = F.col("value")
+        counts = count_values(part, keys, number)
+        outlying = F.when(~inside(number), F.array_repeat(number, F.col("copies").cast("int")))
         return (
-            join_groups(part, boxes, keys)
+            join_groups(counts, measured(quantiles_of_counts(counts, keys, QUARTILES)), keys)
             .groupBy(*keys, "n", *QUARTILES)
             .agg(
                 F.min(F.when(inside(number), number)).alias("whisker_low"),
                 F.max(F.when(inside(number), number)).alias("whisker_high"),
-                F.sort_array(F.collect_list(F.when(~inside(number), number))).alias("outliers"),
+                F.sort_array(F.flatten(F.collect_list(outlying))).alias("outliers"),
             )
         )
 
-    present = rows.select(*keys, value).where(F.col(value).isNotNull())
-    return by_group_size(present, keys, in_one_task, across_tasks)
+    return by_group_size(_values(rows, keys, value), keys, in_one_task, across_tasks)
 
 
-def _from_sorted_values(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], also: Sequence[Column] = ()
-) -> DataFrame:
-    """For groups known to be small: sort each group's values in an array and index it."""
-    grouped = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.sort_array(F.collect_list(value)).alias("_values"), *also
-    )
+def count_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """A stored table of each group's distinct values, as `value`, and their `copies`."""
+    return materialize(_values(rows, keys, value).groupBy(*keys, "value").agg(F.count("*").alias("copies")))
 
-    def quantile(fraction: float) -> Column:
-        place = (F.col("n") - 1) * fraction
-        below, above = (F.get("_values", index.cast("int")) for index in (F.floor(place), F.ceil(place)))
-        return _interpolate(below, above, place)
 
-    return grouped.withColumns({name: quantile(fraction) for name, fraction in quantiles.items()})
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Like `exact_quantiles`, for the result of `count_values`."""
+    totals = running_total(counts, keys, ["value"], "copies", "reached").withColumnRenamed("group_total", "n")
 
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(F.col("reached") > index, F.col("value")))
 
-def _from_running_counts(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """For groups of any size: count each value, and find where the running count passes the wanted places."""
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    totals = running_total(counts, keys, [value], F.col("_copies"), "_reached").withColumnRenamed("group_total", "n")
+    found = [_interpolated(value_at, fraction).alias(name) for name, fraction in quantiles.items()]
+    return totals.groupBy(*keys, "n").agg(*found)
 
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("_reached") > index, F.col(value)))
 
-    def quantile(fraction: float) -> Column:
-        place = (F.col("n") - 1) * fraction
-        return _interpolate(value_at(F.floor(place)), value_at(F.ceil(place)), place)
+def _values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    return rows.select(*keys, value.alias("value")).where("value IS NOT NULL")
+
+
+def _quantiles_of_arrays(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    grouped = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.sort_array(F.collect_list("value")).alias("values"))
+
+    def value_at(index: Column) -> Column:
+        return F.get("values", index.cast("int"))
 
-    return totals.groupBy(*keys, "n").agg(*(quantile(fraction).alias(name) for name, fraction in quantiles.items()))
+    return grouped.withColumns({name: _interpolated(value_at, fraction) for name, fraction in quantiles.items()})
 
 
-def _interpolate(below: Column, above: Column, place: Column) -> Column:
+def _interpolated(value_at: Callable[[Column], Column], fraction: float) -> Column:
+    place = (F.col("n") - 1) * fraction
+    below, above = value_at(F.floor(place)), value_at(F.ceil(place))
     return below + (above - below) * (place - F.floor(place))

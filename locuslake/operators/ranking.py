@@ -31,7 +31,7 @@ def number_rows(
         return part.withColumn(name, F.row_number().over(_ordered(keys, order)).cast("long"))
 
     def across_tasks(part: DataFrame) -> DataFrame:
-        return running_total(part, keys, order, F.lit(1), name).drop("group_total")
+        return _number_across_tasks(part, keys, order, name)
 
     return by_group_size(rows, keys, in_one_task, across_tasks, sized_like)
 
@@ -43,43 +43,44 @@ def dense_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str])
         return part.withColumns({name: F.dense_rank().over(_ordered(keys, [by])) for name, by in ranks.items()})
 
     def across_tasks(part: DataFrame) -> DataFrame:
-        ranked = stored = materialize(part)
+        ranked = part
         for name, by in ranks.items():
-            values = running_total(stored.select(*keys, by).distinct(), keys, [by], F.lit(1), name)
+            values = _number_across_tasks(part.select(*keys, by).distinct(), keys, [by], name)
             ranked = join_groups(ranked, measured(values.select(*keys, by, F.col(name).cast("int"))), [*keys, by])
         return ranked
 
     return by_group_size(rows, keys, in_one_task, across_tasks)
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str) -> DataFrame:
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add the sum of `weight` up to and including each row of its group, and the whole sum as `group_total`.
 
-    The sort order is cut into ranges of even size. Each range sums its own rows and adds what the earlier ranges
-    of the same group came to.
+    An oversized group is cut into ranges of the sort order. Each range sums its own rows and adds what the earlier
+    ranges came to.
     """
-    ranged = materialize(_in_ranges(rows, [*keys, *order]).withColumn("_range", F.spark_partition_id()))
-    piece = [*keys, "_range"]
-    group = Window.partitionBy(*keys)
-    offsets = (
-        ranged.groupBy(*piece)
-        .agg(F.sum(weight).alias("_sum"))
-        .select(
-            *piece,
-            (F.sum("_sum").over(group.orderBy("_range")) - F.col("_sum")).alias("_earlier"),
-            F.sum("_sum").over(group).alias("group_total"),
-        )
-    )
-    so_far = _ordered(piece, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = join_groups(ranged, measured(offsets), piece)
-    return joined.withColumn(name, F.col("_earlier") + F.sum(weight).over(so_far)).drop("_range", "_earlier")
+    group, piece = Window.partitionBy(*keys), [*keys, "_range"]
+
+    def so_far(within: Sequence[str]) -> Column:
+        return F.sum(weight).over(_ordered(within, order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def in_one_task(part: DataFrame) -> DataFrame:
+        return part.withColumns({name: so_far(keys), "group_total": F.sum(weight).over(group)})
+
+    def across_tasks(part: DataFrame) -> DataFrame:
+        ranged = materialize(_in_ranges(part, [*keys, *order]).withColumn("_range", F.spark_partition_id()))
+        sums = ranged.groupBy(*piece).agg(F.sum(weight).alias("_sum"))
+        earlier = F.sum("_sum").over(group.orderBy("_range")) - F.col("_sum")
+        offsets = sums.select(*piece, earlier.alias("_earlier"), F.sum("_sum").over(group).alias("group_total"))
+        joined = join_groups(ranged, measured(offsets), piece)
+        return joined.withColumn(name, F.col("_earlier") + so_far(piece)).drop("_range", "_earlier")
+
+    return by_group_size(rows, keys, in_one_task, across_tasks)
 
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number a whole table in the given order, without gaps, starting at `after` + 1."""
-    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranged = materialize(sorted_ranges(rows, order).withColumns(marks))
-    # One row per shuffle partition. Serials are consecutive within each.
+    ranged = _with_serials(rows, order)
+    # One row per shuffle partition.
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     for (index, first_serial, _), first in zip(ranges, accumulate((size for *_, size in ranges), initial=after + 1)):
@@ -103,6 +104,23 @@ def preview(rows: DataFrame, order: Sequence[str], count: int = 5, skip: int = 0
     return rows.orderBy(*_ascending(order)).offset(skip).limit(count)
 
 
+def _with_serials(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort and store rows with their `_range` and a `_serial` that is consecutive within it.
+
+    Range boundaries are drawn anew whenever a plan runs, so the marks only mean something once they are stored.
+    """
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(sorted_ranges(rows, order).withColumns(marks))
+
+
+def _number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    ranged, piece = _with_serials(rows, [*keys, *order]), [*keys, "_range"]
+    pieces = ranged.groupBy(*piece).agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
+    last_number = F.sum("_size").over(_ordered(keys, ["_range"]))
+    shifts = measured(pieces.select(*piece, (last_number - F.col("_last")).alias("_shift")))
+    return join_groups(ranged, shifts, piece).select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
 def _ascending(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in order]
 

@@ -14,6 +14,7 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 _MAX_LISTED_GROUPS = 1_000
 _PROBES_PER_FULL_GROUP = 200
 _BYTES_PER_TASK = 128 * 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -44,10 +45,14 @@ def spread(rows: DataFrame, keys: Sequence[str], growth: float) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame) -> DataFrame:
-    """Spread costly rows that stem from less stored data than one scan task reads. Larger inputs are left alone."""
-    if estimated_bytes(sized_like) >= _BYTES_PER_TASK:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Spread costly rows that stem from too little stored data for a scan to occupy every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if estimated_bytes(sized_like) < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def condensed(rows: DataFrame, other: DataFrame, condense: Step) -> DataFrame:
+    """Pre-aggregate rows that a join with `other` would shuffle. If `other` is broadcast, they need not move at all."""
+    return rows if fits_broadcast(other) else materialize(condense(rows))
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -78,8 +83,8 @@ def by_group_size(
 ) -> DataFrame:
     """Send groups that fit a task through `ordinary` and the rest through `large`, and unite the results.
 
-    Both steps must compute the same thing. `sized_like` is a cheaper DataFrame with the same keys and groups at
-    least as large, to be inspected in place of `rows`.
+    Both steps must compute the same thing. `rows` is read up to three times. `sized_like` is a cheaper DataFrame
+    with the same keys and groups at least as large, to be inspected in its place.
     """
     groups = large_groups(rows if sized_like is None else sized_like, keys)
     if not groups:

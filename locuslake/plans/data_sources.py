@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.operators.ranking import assign_keys
+from locuslake.sources.literals import one_row
 from locuslake.sources.table import Table
 
 FIRST_SOURCE_ID = 1
@@ -15,8 +16,8 @@ def register_source(dim_data_source: Table, name: str, description: str | None =
     source_id, highest = dim_data_source.read().agg(its_id, F.max("source_id")).first()
     if source_id is None:
         source_id = (highest or 0) + 1
-        row = {"source_id": F.lit(source_id), "source_name": F.lit(name), "source_description": F.lit(description)}
-        dim_data_source.append(dim_data_source.spark.range(1, numPartitions=1).withColumns(row))
+        row = one_row(dim_data_source.spark, source_id=source_id, source_name=name, source_description=description)
+        dim_data_source.append(row)
     return source_id
 
 

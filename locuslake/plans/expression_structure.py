@@ -5,6 +5,7 @@ cluster, and a vector has one entry per tissue or sample.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -20,7 +21,7 @@ from locuslake.operators.sizing import spread
 from locuslake.operators.vectors import centred_rows
 from locuslake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from locuslake.scratch import cached, materialize
-from locuslake.sources.table import no_rows
+from locuslake.sources.literals import no_rows
 
 GENE_CLUSTERS = columns(gene_id=LONG, n_tissues=INT, cluster=INT, distance=DOUBLE)
 SAMPLE_SCORES = columns(sample_id=TEXT, component=INT, score=DOUBLE, variance_share=DOUBLE)
@@ -79,12 +80,15 @@ def principal_components(fact_expr: DataFrame, count: int = 3, max_local_samples
     variances, directions, total = find_axes(centred_rows(cells, "gene_id", "level", width), width, count)
 
     axes = [
-        (number, float(variance / total), (_signed(direction) * np.sqrt(variance)).tolist())
+        {"component": number, "variance_share": variance / total, "scores": _signed(direction) * np.sqrt(variance)}
         for number, (variance, direction) in enumerate(zip(variances, directions.T), 1)
         if variance > _NEGLIGIBLE_SHARE * max(total, _NEGLIGIBLE_SHARE)
     ]
-    scores = spark.createDataFrame(axes, "component int, variance_share double, scores array<double>")
-    scores = scores.select("component", "variance_share", F.posexplode("scores").alias("index", "score"))
+    if not axes:
+        return no_rows(spark, SAMPLE_SCORES)
+    scores = spark.createDataFrame(pa.Table.from_pylist(axes)).select(
+        F.col("component").cast("int"), "variance_share", F.posexplode("scores").alias("index", "score")
+    )
     return samples.join(scores, "index").select(*SAMPLE_SCORES.names)
 
 

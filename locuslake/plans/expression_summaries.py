@@ -14,7 +14,7 @@ _QUANTILE_ACCURACY = 1000
 
 def gene_boxes(fact_expr: DataFrame, dim_gene: DataFrame, dim_tissue: DataFrame, by: str = "smts") -> DataFrame:
     """Box plot statistics of every known gene per broad (`smts`) or detailed (`smtsd`) tissue name."""
-    boxes = box_statistics(with_tissue(fact_expr, dim_tissue), ["gene_id", by], "rpkm")
+    boxes = box_statistics(with_tissue(fact_expr, dim_tissue), ["gene_id", by], F.col("rpkm"))
     return boxes.join(dim_gene.select("gene_id"), "gene_id")
 
 
@@ -53,7 +53,8 @@ def evidence_beside_expression(star: Star) -> DataFrame:
         F.count_if(F.col("pvalue") < STRONG_CUTOFF).alias("n_strong"),
         F.min("pvalue").alias("min_pvalue"),
     )
-    expression = exact_quantiles(star.fact_expr, keys, "rpkm", {"median_rpkm": 0.5}).withColumnRenamed("n", "n_expr")
-    both = evidence.join(expression, keys, "full").fillna(0, ["n_qtls", "n_strong", "n_expr"])
+    medians = exact_quantiles(star.fact_expr, keys, F.col("rpkm"), {"median_rpkm": 0.5})
+    both = evidence.join(medians.withColumnRenamed("n", "n_expr"), keys, "full")
+    both = both.fillna(0, ["n_qtls", "n_strong", "n_expr"])
     named = with_tissue(both.join(star.dim_gene, "gene_id"), star.dim_tissue, sized_like=star.fact_expr)
     return named.select(*keys, "gene_symbol", "smtsd", "n_qtls", "n_strong", "min_pvalue", "n_expr", "median_rpkm")

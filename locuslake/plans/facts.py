@@ -4,6 +4,8 @@ Rows with an id that the dimension lacks drop out. Where `rows` is costly to com
 that they stem from, so that hot keys are looked for there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def filter_significant(rows: DataFrame, cutoff: float = LOAD_CUTOFF) -> DataFram
     return rows.where(F.col("pvalue") < cutoff)
 
 
+def best_pvalues(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with its smallest `pvalue`."""
+    return rows.groupBy(*keys).agg(F.min("pvalue").alias("pvalue"))
+
+
 def with_tissue(rows: DataFrame, dim_tissue: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Add `smts` and `smtsd`."""
     return balanced_join(rows, dim_tissue, "tissue_id", sized_like=sized_like)

@@ -7,8 +7,8 @@ from locuslake.functions.evidence import association, point_weight
 from locuslake.functions.genome import locus_label, to_mb
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.ranking import number_rows
-from locuslake.operators.sizing import measured
-from locuslake.plans.facts import with_tissue
+from locuslake.operators.sizing import condensed, measured
+from locuslake.plans.facts import best_pvalues, with_tissue
 from locuslake.plans.tissue_ranking import TOP_TISSUES, labelled_results, top_tissues
 
 PAGE_SIZE = 25
@@ -32,7 +32,8 @@ def browse_genes(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: DataFrame, t
     A first scan of three columns finds the top tissues. They ride along with the genes into the second scan, so
     the rows themselves are never brought together by gene.
     """
-    strongest = top_tissues(qtls_of_genes(fact_qtl, genes, dim_tissue), "term", top)
+    scores = condensed(fact_qtl, genes, lambda rows: best_pvalues(rows, ["gene_id", "tissue_id"]))
+    strongest = top_tissues(qtls_of_genes(scores, genes, dim_tissue), "term", top)
     ranked_genes = measured(genes.select("gene_id", "term", "gene_symbol").join(strongest, "term"))
     return labelled_results(qtls_of_genes(fact_qtl, ranked_genes, dim_tissue), "term")
 

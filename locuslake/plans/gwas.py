@@ -12,6 +12,7 @@ from locuslake.plans.gene_tracks import SPAN, TRACK_COLUMNS, coding_genes_in_spa
 from locuslake.plans.requests import BOUNDS
 from locuslake.scratch import cached, materialize
 from locuslake.sources.gwas_uploads import parse_uploads, upload_layouts
+from locuslake.sources.lines import read_lines
 from locuslake.sources.table import Table
 
 STUDY_CHROMOSOME = ["study", "chromosome"]
@@ -51,7 +52,24 @@ def normalize(gwas_summary: DataFrame) -> DataFrame:
 
 def normalize_uploads(results: DataFrame) -> DataFrame:
     """Ingested files in the form that `normalize` gives, with every file as a study."""
-    return results.withColumns({"study": F.col("file_name"), "chromosome": chromosome_number(F.col("chromosome"))})
+    return results.select(
+        F.col("file_name").alias("study"),
+        chromosome_number(F.col("chromosome")).alias("chromosome"),
+        "build_37_pos",
+        "pvalue",
+        F.lit(None).cast("int").alias("sample_size"),
+        "extras",
+    )
+
+
+def read_gwas(spark: SparkSession, path: str) -> DataFrame:
+    """The valid lines of a GWAS file, normalized. Raises `ValueError` if its header lacks a required column."""
+    lines = read_lines(spark, path)
+    layouts = materialize(upload_layouts(lines))
+    unusable = layouts.where(F.size("missing_columns") > 0).first()
+    if unusable:
+        raise ValueError(f"{unusable.file_name} has no column {' or '.join(unusable.missing_columns)}")
+    return normalize_uploads(parse_uploads(lines, layouts).where("reject_reason IS NULL"))
 
 
 def locate(gwas_summary: DataFrame, variants: DataFrame) -> DataFrame:

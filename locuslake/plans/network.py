@@ -23,6 +23,7 @@ from locuslake.plans.annotation import filter_biotype
 from locuslake.plans.facts import SITE, filter_significant, with_gene_place, with_symbol
 from locuslake.plans.gwas import region_points
 from locuslake.plans.requests import BOUNDS
+from locuslake.scratch import materialize
 
 REGION = ["chromosome", *BOUNDS]
 NODE = ["gene_symbol", "gene_midpoint"]
@@ -86,8 +87,8 @@ def arcs(fact_qtl: DataFrame, dim_gene: DataFrame, regions: DataFrame, cutoff: f
         F.col("build_37_pos").alias("variant_node"),
         "pvalue",
     )
-    ranked = dense_ranks(edges, ["search_id"], {"gene_order": "gene_node", "variant_order": "variant_node"})
-    return ranked.select(*edges.columns, "gene_order", "variant_order")
+    orders = {"gene_order": "gene_node", "variant_order": "variant_node"}
+    return dense_ranks(materialize(edges), ["search_id"], orders).select(*edges.columns, *orders)
 
 
 def overlay(gwas: DataFrame, fact_qtl: DataFrame, dim_gene: DataFrame, regions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Searches repeat regions, and overlapping regions share peaks. Each step therefor
 peak, and its result is handed out to the searches at the end.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import GWAS_FLOOR, NULL_CURVE_CUTOFF, SUGGESTIVE_CUTOFF, association, chance_density
@@ -12,10 +12,10 @@ from locuslake.operators.clumping import clump
 from locuslake.operators.density import GRID_POINTS, bandwidths, flush_to_zero, grid_position, kernel_density
 from locuslake.operators.intervals import PEAK_BIN_BITS, points_in_intervals, points_near
 from locuslake.operators.joins import balanced_join
-from locuslake.operators.quantiles import exact_quantiles
+from locuslake.operators.quantiles import count_values, exact_quantiles
 from locuslake.operators.ranking import first_rows
 from locuslake.operators.sizing import measured
-from locuslake.plans.facts import SITE, with_symbol
+from locuslake.plans.facts import SITE, best_pvalues, with_symbol
 from locuslake.plans.gwas import STUDY_CHROMOSOME, STUDY_REGION, in_regions, significant_hits
 from locuslake.plans.requests import BOUNDS
 from locuslake.scratch import materialize
@@ -58,14 +58,12 @@ def find_peaks(gwas: DataFrame, regions: DataFrame, flank: int = PEAK_FLANK) ->
 
 def qtls_under_peaks(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
     """One row per peak and association strictly between its ends, with `gene_symbol`."""
-    inside = points_in_intervals(fact_qtl, "build_37_pos", peaks, PEAK_ENDS, bin_bits=PEAK_BIN_BITS)
-    return with_symbol(inside.where(_UNDER_PEAK), dim_gene, sized_like=fact_qtl)
+    return with_symbol(_under(fact_qtl, peaks), dim_gene, sized_like=fact_qtl)
 
 
 def gene_counts(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
     """How many associations each gene has under each search's peak. Every tissue and repeat counts."""
-    rows = qtls_under_peaks(fact_qtl, dim_gene, peaks.select(*PEAK).distinct())
-    counts = rows.groupBy(*PEAK, "gene_symbol").agg(F.count("*").alias("n_qtls"))
+    counts = _count_per_symbol(_under(fact_qtl, peaks.select(*PEAK).distinct()), dim_gene, PEAK, n_qtls=F.count("*"))
     return counts.join(peaks, PEAK).select("search_id", "gene_symbol", "lead_pos", *PEAK_ENDS, "n_qtls")
 
 
@@ -74,9 +72,7 @@ def gene_enrichment(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame)
     request = [*PEAK, *BOUNDS]
     rows = points_in_intervals(fact_qtl, "build_37_pos", peaks.select(*request).distinct(), BOUNDS)
     counts = materialize(
-        with_symbol(rows, dim_gene, sized_like=fact_qtl)
-        .groupBy(*request, "gene_symbol")
-        .agg(F.count("*").alias("n_region"), F.count_if(F.expr(_UNDER_PEAK)).alias("n_peak"))
+        _count_per_symbol(rows, dim_gene, request, n_region=F.count("*"), n_peak=F.count_if(F.expr(_UNDER_PEAK)))
     )
     totals = counts.groupBy(*request).agg(F.sum("n_region").alias("all_region"), F.sum("n_peak").alias("all_peak"))
     searches = measured(peaks.select("search_id", *request).join(totals.where("all_peak > 0"), request))
@@ -96,11 +92,11 @@ def gene_densities(
     """
     curve = [*PEAK, "gene_symbol"]
     rows = qtls_under_peaks(fact_qtl.where("pvalue > 0"), dim_gene, peaks.select(*PEAK).distinct())
-    values = materialize(rows.select(*curve, association(F.col("pvalue"), floor=0.0).alias("value")))
+    values = count_values(rows, curve, association(F.col("pvalue"), floor=0.0))
     grids = values.groupBy(*PEAK).agg(F.min("value").alias("grid_low"), F.max("value").alias("grid_high"))
-    curves = materialize(balanced_join(bandwidths(values, curve, "value"), grids, PEAK, sized_like=values))
+    curves = materialize(balanced_join(bandwidths(values, curve), grids, PEAK, sized_like=values))
 
-    densities = kernel_density(values, curve, "value", curves, points).withColumn("is_null", F.lit(False))
+    densities = kernel_density(values, curve, curves, points).withColumn("is_null", F.lit(False))
     if with_null:
         densities = densities.unionByName(null_curves(curves, points), allowMissingColumns=True)
     return balanced_join(densities, peaks.select("search_id", *PEAK), PEAK, sized_like=values).select(
@@ -123,7 +119,7 @@ def null_curves(curves: DataFrame, points: int = GRID_POINTS, cutoff: float = NU
 
 def lead_windows(gwas: DataFrame, regions: DataFrame, count: int = NEAREST_VARIANTS) -> DataFrame:
     """Per search, the stretch that the `count` variants nearest its lead cover, and how strong they are."""
-    sites = gwas.dropna(subset=[*SITE, "pvalue"]).groupBy("study", *SITE).agg(F.min("pvalue").alias("pvalue"))
+    sites = best_pvalues(gwas.dropna(subset=[*SITE, "pvalue"]), ["study", *SITE])
     position = F.col("build_37_pos")
     rows = in_regions(sites, lead_variants(gwas, regions)).withColumn("distance", F.abs(position - F.col("lead_pos")))
     windows = (
@@ -144,9 +140,11 @@ def gene_strength_in_windows(fact_qtl: DataFrame, dim_gene: DataFrame, windows:
     """The same summary for the associations inside each lead window, gene by gene."""
     distinct = measured(windows.select(*WINDOW).distinct())
     inside = points_in_intervals(fact_qtl.where("pvalue BETWEEN 0 AND 1"), "build_37_pos", distinct, WINDOW_ENDS)
-    rows = with_symbol(inside, dim_gene, sized_like=fact_qtl).withColumn("value", association(F.col("pvalue")))
-    strong = F.count_if(F.col("pvalue") < SUGGESTIVE_CUTOFF).alias("n_strong")
-    genes = exact_quantiles(rows, [*WINDOW, "gene_symbol"], "value", {"median_association": 0.5}, [strong])
+    gene = [*WINDOW, "gene_symbol"]
+    rows = materialize(with_symbol(inside, dim_gene, sized_like=fact_qtl).select(*gene, "pvalue"))
+    strong = rows.groupBy(*gene).agg(F.count_if(F.col("pvalue") < SUGGESTIVE_CUTOFF).alias("n_strong"))
+    medians = exact_quantiles(rows, gene, association(F.col("pvalue")), {"median_association": 0.5})
+    genes = medians.join(strong, gene)
     return genes.join(windows.select("search_id", *WINDOW), WINDOW).select(
         "search_id", "gene_symbol", F.col("n").alias("n_qtls"), "n_strong", "median_association"
     )
@@ -155,3 +153,14 @@ def gene_strength_in_windows(fact_qtl: DataFrame, dim_gene: DataFrame, windows:
 def all_peaks(gwas: DataFrame, flank: int = PEAK_FLANK) -> DataFrame:
     """Every peak of every study, without a search: each genome-wide significant hit belongs to exactly one lead."""
     return clump(significant_hits(gwas), STUDY_CHROMOSOME, flank)
+
+
+def _under(fact_qtl: DataFrame, peaks: DataFrame) -> DataFrame:
+    return points_in_intervals(fact_qtl, "build_37_pos", peaks, PEAK_ENDS, bin_bits=PEAK_BIN_BITS).where(_UNDER_PEAK)
+
+
+def _count_per_symbol(rows: DataFrame, dim_gene: DataFrame, keys: list[str], **counts: Column) -> DataFrame:
+    """Count by gene id first, so that only the counts meet the gene dimension."""
+    per_gene = rows.groupBy(*keys, "gene_id").agg(*(count.alias(name) for name, count in counts.items()))
+    named = per_gene.join(dim_gene.select("gene_id", "gene_symbol"), "gene_id")
+    return named.groupBy(*keys, "gene_symbol").agg(*(F.sum(name).alias(name) for name in counts))

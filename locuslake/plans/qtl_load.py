@@ -13,7 +13,9 @@ from locuslake.plans.data_sources import FIRST_SOURCE_ID
 from locuslake.plans.facts import filter_significant
 from locuslake.plans.gene_dimension import shared_gene_ids
 from locuslake.plans.tissue_matching import match_files
+from locuslake.schemas import TEXT
 from locuslake.scratch import cached
+from locuslake.sources.literals import one_column
 from locuslake.sources.qtl_files import list_qtl_files, read_qtl_files, write_qtl_files
 from locuslake.sources.warehouse import Warehouse
 
@@ -124,8 +126,7 @@ class QtlDelivery:
     ) -> None:
         self._warehouse, self._cutoff, self._header = warehouse, cutoff, header
         self._paths = list_qtl_files(warehouse.spark, folder)
-        names = F.explode(F.lit(list(self._paths)).cast("array<string>")).alias("file_name")
-        listing = warehouse.spark.range(1, numPartitions=1).select(names)
+        listing = one_column(warehouse.spark, "file_name", TEXT, self._paths)
         report = match_files(listing, warehouse.dim_tissue.read(), overrides)
         warehouse.file_report.rewrite(report.withColumn("source_id", F.lit(source_id)))
         self._loadable = warehouse.file_report.read().where("tissue_id IS NOT NULL")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import ARC_CUTOFF, LOAD_CUTOFF, NULL_CURVE_CUTOFF, STRONG_CUTOFF, association
 from locuslake.operators.density import GRID_POINTS, bandwidths, kernel_density
+from locuslake.operators.quantiles import count_values
 from locuslake.operators.ranking import first_rows
 from locuslake.plans.facts import SITE, filter_significant, with_gene_place
 from locuslake.schemas import DOUBLE, LONG, columns
 from locuslake.scratch import materialize
-from locuslake.sources.table import no_rows
+from locuslake.sources.literals import no_rows
 from locuslake.sources.warehouse import BATCH_KEYS
 
 CUTOFFS_IN_USE = (LOAD_CUTOFF, NULL_CURVE_CUTOFF, ARC_CUTOFF, STRONG_CUTOFF)
@@ -30,7 +31,7 @@ _BINS_PER_BANDWIDTH = 48
 # A sketch of 2**14 hashes is exact up to that count and has a standard error of 0.8% beyond it.
 _SKETCH_BITS = 14
 
-_TISSUES_PER_WORD = 62
+_TISSUES_PER_WORD = 63
 
 
 def tissue_totals(fact_qtl: DataFrame) -> DataFrame:
@@ -77,10 +78,10 @@ def batch_cardinality(fact_qtl: DataFrame) -> DataFrame:
 
 def tissue_densities(fact_qtl: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     """The density of association strength in each tissue, from 0 to 20, to within 1% of its highest value."""
-    values = fact_qtl.where("pvalue BETWEEN 0 AND 1").select("tissue_id", association(F.col("pvalue")).alias("value"))
+    values = count_values(fact_qtl.where("pvalue BETWEEN 0 AND 1"), ["tissue_id"], association(F.col("pvalue")))
     grid = {"grid_low": F.lit(0.0), "grid_high": F.lit(STRONGEST_ASSOCIATION)}
-    curves = materialize(bandwidths(values, ["tissue_id"], "value").withColumns(grid))
-    return kernel_density(values, ["tissue_id"], "value", curves, points, _BINS_PER_BANDWIDTH)
+    curves = materialize(bandwidths(values, ["tissue_id"]).withColumns(grid))
+    return kernel_density(values, ["tissue_id"], curves, points, _BINS_PER_BANDWIDTH)
 
 
 def tissue_overlap(fact_qtl: DataFrame, dim_tissue: DataFrame, cutoff: float = STRONG_CUTOFF) -> DataFrame:
@@ -94,11 +95,11 @@ def tissue_overlap(fact_qtl: DataFrame, dim_tissue: DataFrame, cutoff: float = S
     if not tissues:
         return no_rows(fact_qtl.sparkSession, TISSUE_OVERLAP)
     words = {f"word_{index}": list(ids) for index, ids in enumerate(batched(tissues, _TISSUES_PER_WORD))}
-    has = {tissue: F.getbit(word, F.lit(bit)) for word, ids in words.items() for bit, tissue in enumerate(ids, 1)}
+    has = {tissue: f"getbit({word}, {bit})" for word, ids in words.items() for bit, tissue in enumerate(ids)}
 
     def own_bit(ids: list[int]) -> Column:
-        place = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("tissue_id")).cast("int")
-        return F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("long"), place)).otherwise(0)
+        cases = " ".join(f"WHEN {tissue} THEN {1 << bit}L" for bit, tissue in enumerate(ids))
+        return F.expr(f"CASE tissue_id {cases} ELSE 0 END")
 
     patterns = (
         filter_significant(fact_qtl, cutoff)
@@ -107,11 +108,11 @@ def tissue_overlap(fact_qtl: DataFrame, dim_tissue: DataFrame, cutoff: float = S
         .groupBy(*words)
         .count()
     )
-    members = F.array_compact(F.array(*(F.when(bit == 1, F.lit(tissue).cast("long")) for tissue, bit in has.items())))
+    members = F.array_compact(F.array(*(F.expr(f"if({bit} = 1, {tissue}L, NULL)") for tissue, bit in has.items())))
     overlaps = materialize(
         patterns.withColumn("tissue_a", F.explode(members))
         .groupBy("tissue_a")
-        .agg(*(F.sum(bit * F.col("count")).alias(str(tissue)) for tissue, bit in has.items()))
+        .agg(*(F.expr(f"sum({bit} * count) AS `{tissue}`") for tissue, bit in has.items()))
         .unpivot("tissue_a", None, "tissue_b", "n_shared")
         .withColumn("tissue_b", F.col("tissue_b").cast("long"))
     )

@@ -47,9 +47,9 @@ def rank_tissues_by_symbol(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: Da
     """The scored, ranked and named tissues of every upper-cased `symbol` among `genes`."""
     symbols = genes.select("gene_id", F.upper("gene_symbol").alias("symbol"))
     pooled = (
-        with_tissue(tissue_scores(fact_qtl, "gene_id"), dim_tissue, sized_like=fact_qtl)
+        tissue_scores(fact_qtl, "gene_id")
         .join(symbols, "gene_id")
-        .groupBy("symbol", *dim_tissue.columns)
+        .groupBy("symbol", "tissue_id")
         .agg(F.min("min_pvalue").alias("min_pvalue"), F.sum("n_qtls").alias("n_qtls"))
     )
-    return rank_tissues(pooled, "symbol")
+    return rank_tissues(with_tissue(pooled, dim_tissue, sized_like=fact_qtl), "symbol")

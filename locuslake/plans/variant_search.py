@@ -7,8 +7,9 @@ from locuslake.functions.genome import prefixed_autosome
 from locuslake.operators.intervals import points_near
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.ranking import number_rows
-from locuslake.operators.sizing import measured
-from locuslake.plans.facts import SITE, with_symbol, with_tissue
+from locuslake.operators.sizing import condensed, fits_broadcast, measured
+from locuslake.plans.facts import SITE, best_pvalues, with_symbol, with_tissue
+from locuslake.plans.gene_search import find_genes
 from locuslake.plans.tissue_ranking import TOP_TISSUES, labelled_results, rank_tissues_by_symbol, top_tissues
 
 # How many bases from a variant an association still counts as nearby.
@@ -25,7 +26,8 @@ def catalogue_entries(rsids: DataFrame, variants: DataFrame) -> DataFrame:
 def resolve(rsids: DataFrame, variants: DataFrame) -> DataFrame:
     """Every rsID's catalogue entries with a `status`: placed, other_contig or, for one without entries, unknown."""
     status = F.when(F.col("chr").isNull(), "unknown").when(F.col("chromosome").isNull(), "other_contig")
-    return rsids.join(catalogue_entries(rsids, variants), "rsid", "left").withColumn("status", status.otherwise("placed"))
+    entries = rsids.join(catalogue_entries(rsids, variants), "rsid", "left")
+    return entries.withColumn("status", status.otherwise("placed"))
 
 
 def find_places(rsids: DataFrame, variants: DataFrame) -> DataFrame:
@@ -34,9 +36,8 @@ def find_places(rsids: DataFrame, variants: DataFrame) -> DataFrame:
 
 
 def qtls_at_places(fact_qtl: DataFrame, places: DataFrame) -> DataFrame:
-    """The associations at exactly these places, whatever their alleles, after the places' other columns."""
-    sites = places.withColumnRenamed("pos", "build_37_pos")
-    return balanced_join(fact_qtl, sites, SITE).select(*sites.drop(*SITE).columns, *fact_qtl.columns)
+    """The associations at exactly these places, whatever their alleles, each with its `rsid`."""
+    return points_near(fact_qtl, "build_37_pos", places, "pos", radius=0).select("rsid", *fact_qtl.columns)
 
 
 def browse_places(
@@ -56,7 +57,8 @@ def genes_near_places(
     A place is looked up once, however many rsIDs name it.
     """
     probes = places.select("chromosome", "pos").distinct()
-    near = points_near(fact_qtl.select("gene_id", *SITE), "build_37_pos", probes, "pos", radius)
+    sites = condensed(fact_qtl.select("gene_id", *SITE), probes, lambda rows: rows.distinct())
+    near = points_near(sites, "build_37_pos", probes, "pos", radius)
     genes = with_symbol(near.select("chromosome", "pos", "gene_id").distinct(), dim_gene, sized_like=fact_qtl)
     return genes.join(places, ["chromosome", "pos"]).select("rsid", "gene_symbol").distinct()
 
@@ -66,15 +68,19 @@ def drill_down(
 ) -> DataFrame:
     """From each variant to its nearby genes, and from each of those to its `top` strongest tissues anywhere."""
     nearby = genes_near_places(fact_qtl, places, dim_gene)
-    symbols = nearby.select("rsid", F.upper("gene_symbol").alias("symbol")).distinct()
-    ranking = rank_tissues_by_symbol(fact_qtl, dim_gene, dim_tissue).where(F.col("tissue_rank") <= top)
-    return balanced_join(measured(symbols), measured(ranking), "symbol").select(
+    symbols = measured(nearby.select("rsid", F.upper("gene_symbol").alias("symbol")).distinct())
+    genes = find_genes(dim_gene, symbols.select(F.col("symbol").alias("term")).distinct())
+    # Leaving out the other genes' rows pays only while it needs no shuffle of the fact.
+    rows = balanced_join(fact_qtl, genes, "gene_id", "left_semi") if fits_broadcast(genes) else fact_qtl
+    ranking = rank_tissues_by_symbol(rows, genes, dim_tissue).where(F.col("tissue_rank") <= top)
+    return balanced_join(symbols, measured(ranking), "symbol").select(
         "rsid", "symbol", "tissue_rank", "tissue_id", "smtsd", "min_pvalue", "n_qtls"
     )
 
 
 def genes_by_position(fact_qtl: DataFrame, dim_gene: DataFrame) -> DataFrame:
     """Per position and symbol, the `min_pvalue` over all tissues and the symbol's `gene_rank` at that position."""
-    best = with_symbol(fact_qtl, dim_gene).groupBy(*SITE, "gene_symbol").agg(F.min("pvalue").alias("min_pvalue"))
-    ranked = number_rows(best, SITE, ["min_pvalue", "gene_symbol"], "gene_rank", sized_like=fact_qtl)
+    rows = condensed(fact_qtl, dim_gene, lambda rows: best_pvalues(rows, ["gene_id", *SITE]))
+    best = with_symbol(rows, dim_gene).groupBy(*SITE, "gene_symbol").agg(F.min("pvalue").alias("min_pvalue"))
+    ranked = number_rows(best, SITE, ["min_pvalue", "gene_symbol"], "gene_rank", sized_like=rows)
     return ranked.withColumn("gene_rank", F.col("gene_rank").cast("int"))

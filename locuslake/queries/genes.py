@@ -113,7 +113,7 @@ FROM found_genes JOIN fact_expr USING (gene_id) JOIN dim_tissue USING (tissue_id
 
 def expression_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outliers of each searched gene's expression per detailed tissue."""
-    return box_statistics(browse_expression(spark, data_dir), ["term", "smtsd"], "rpkm")
+    return box_statistics(browse_expression(spark, data_dir), ["term", "smtsd"], F.col("rpkm"))
 
 
 EXPRESSION_BOXPLOT_SQL = f"""

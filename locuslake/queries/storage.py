@@ -1,7 +1,6 @@
 """Looking after the stored tables: restoring, checking, migrating, repairing, laying out and exporting them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from locuslake import schemas
 from locuslake.plans import layout, maintenance
@@ -13,6 +12,7 @@ from locuslake.plans.qtl_summaries import gene_extents
 from locuslake.queries.curated import FIRST_SOURCE_NAME, REGISTERED_SOURCE_IDS
 from locuslake.scratch import scratch_folder
 from locuslake.sources.dataset import Dataset
+from locuslake.sources.literals import one_column
 from locuslake.sources.table import Table
 
 
@@ -39,8 +39,8 @@ UNION ALL SELECT 'fact_expr', 5, 0, count(*) FROM fact_expr
 
 def check_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each primary key, foreign key and required column."""
-    ids = F.explode(F.lit(REGISTERED_SOURCE_IDS).cast("array<bigint>")).alias("source_id")
-    return count_violations(Dataset(spark, data_dir).star(), spark.range(1, numPartitions=1).select(ids))
+    sources = one_column(spark, "source_id", schemas.LONG, REGISTERED_SOURCE_IDS)
+    return count_violations(Dataset(spark, data_dir).star(), sources)
 
 
 CHECK_WAREHOUSE_INTEGRITY_SQL = """

@@ -1,7 +1,9 @@
 """A Spark session with the settings that the jobs run best with."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,3 +27,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def run_together(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
+    """Submit independent writes at once, so that a small one does not leave the cluster idle, and wait for all."""
+    with ThreadPoolExecutor(max(len(writes), 1)) as threads:
+        for running in [threads.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            running.result()

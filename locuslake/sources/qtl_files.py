@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from locuslake import schemas
 from locuslake.sources.folders import literal, matching, unescaped
-from locuslake.sources.table import no_rows
+from locuslake.sources.literals import no_rows
 
 _FOLDER_PREFIX = "file_name="
 _COLUMNS = ["file_name", *schemas.QTL_FILE.names]
@@ -40,10 +40,10 @@ def stream_qtl_files(spark: SparkSession, folder: str, batch_bytes: int | None =
     return _with_file_name(reader.csv(folder, schemas.QTL_FILE))
 
 
-def write_qtl_files(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write every row to the file that its `file_name` names."""
+def write_qtl_files(rows: DataFrame, folder: str) -> None:
+    """Write every row to the file that its `file_name` names, in a new folder."""
     writer = rows.select(*_COLUMNS).write.options(**_UNQUOTED_TSV, header=True, emptyValue="")
-    writer.mode(mode).partitionBy("file_name").csv(folder)
+    writer.partitionBy("file_name").csv(folder)
 
 
 def _name_of(entry: str) -> str:
@@ -51,8 +51,14 @@ def _name_of(entry: str) -> str:
 
 
 def _with_file_name(rows: DataFrame) -> DataFrame:
-    parent = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "/", 1)
-    # A folder name is escaped once as a partition value and once more as part of a URI.
-    of_folder = unescaped(unescaped(F.substr(parent, F.lit(len(_FOLDER_PREFIX) + 1))))
-    name = F.when(parent.startswith(_FOLDER_PREFIX), of_folder).otherwise(unescaped(F.col("_metadata.file_name")))
-    return rows.select(name.alias("file_name"), *schemas.QTL_FILE.names)
+    """A name is escaped as part of a URI and, if it is a folder's, once before that as a partition value."""
+    parent, name = F.col("parent"), F.col("file_name")
+    in_folder = parent.startswith(_FOLDER_PREFIX)
+    escaped = F.when(in_folder, F.substring_index(parent, "=", -1)).otherwise(F.col("_metadata.file_name"))
+    return (
+        rows.withColumn("parent", F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+        .withColumn("file_name", escaped)
+        .withColumn("file_name", unescaped(name))
+        .withColumn("file_name", F.when(in_folder, unescaped(name)).otherwise(name))
+        .select(*_COLUMNS)
+    )

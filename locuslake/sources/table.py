@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from locuslake.sources.folders import literal, matching
+from locuslake.sources.literals import no_rows
 
 _APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
 @dataclass(frozen=True)
 class Table:
     """Every write is one Spark job into a new folder, `rows/load=<number>-<mode>-<label>`.
@@ -52,6 +48,11 @@ class Table:
         """Put `rows` in place of all rows."""
         self._write(_REWRITE, rows, None, None)
 
+    def copy_into(self, target: "Table") -> None:
+        """Append the rows and receipts to another table."""
+        if self.loads():
+            target.append(self.read(), receipt=self.receipts() if self.receipt_schema else None)
+
     def read(self) -> DataFrame:
         """The rows as of now."""
         return self._scan("rows", self.current_folders(), self.schema)

@@ -1,10 +1,12 @@
 """The stored star schema, with the tables in which its loads report what they left out."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locuslake import schemas
+from locuslake.session import run_together
 from locuslake.sources.table import Table
 
 BATCH_KEYS = ("source_id", "tissue_id")
@@ -54,19 +56,24 @@ class Warehouse:
         self.rejected_cells = Table(spark, f"{path}/quarantine/matrix_cells", schemas.REJECTED_CELLS)
         self.rejected_gene_lines = Table(spark, f"{path}/quarantine/gene_lines", schemas.REJECTED_LINES)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Warehouse":
+        """An existing warehouse. A mistyped path raises `FileNotFoundError` here, where it would read as empty."""
+        if not set(matching(spark, path, "*")) & set(TABLE_NAMES):
+            raise FileNotFoundError(f"{path} holds no warehouse")
+        return cls(spark, path)
+
     def tables(self) -> dict[str, Table]:
         """The five tables of the star schema, by name."""
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
     def create(self) -> None:
         """Create those of the five tables that do not exist yet."""
-        for table in self.tables().values():
-            table.create()
+        run_together(self.spark, [table.create for table in self.tables().values()])
 
     def append(self, **rows: DataFrame) -> None:
         """Append rows, unchanged, to the tables that the arguments name."""
-        for name, frame in rows.items():
-            self.tables()[name].append(frame)
+        run_together(self.spark, [partial(self.tables()[name].append, frame) for name, frame in rows.items()])
 
     def star(self) -> Star:
         """The tables as of now."""
@@ -77,7 +84,6 @@ class Warehouse:
         copy = Warehouse(self.spark, path)
         if any(table.loads() for table in copy.tables().values()):
             raise FileExistsError(f"{path} already holds a warehouse")
-        for table, target in zip(self.tables().values(), copy.tables().values()):
-            if table.loads():
-                target.append(table.read(), receipt=table.receipts() if table.receipt_schema else None)
+        pairs = zip(self.tables().values(), copy.tables().values())
+        run_together(self.spark, [partial(table.copy_into, target) for table, target in pairs])
         return copy

@@ -1,16 +1,25 @@
 """Comparing a DataFrame with the result of a DuckDB statement over the same tables."""
 
+import re
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from locuslake.sources.dataset import TABLE_SCHEMAS
+from tests.building import plan_of
 
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-300
+PARALLEL_CHECKS = 6
+
+# The tables to run a query on, and the session to run it in.
+SETTINGS = [("realistic", "spark"), ("awkward", "spark"), ("awkward", "strained"), ("empty", "spark")]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -37,13 +46,34 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
                 actual[name].to_numpy(), expected[name].to_numpy(), RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, err_msg=name
             )
         elif not actual[name].equals(expected[name]):
-            differing = [pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0][name] != pair[1][name]]
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            differing = [(got, wanted) for got, wanted in pairs if got[name] != wanted[name]]
             raise AssertionError(f"{name} differs in {len(differing)} rows, first in {differing[0]}")
 
 
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join may compare all pairs, and no Python may run row by row."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
 def _in_order(rows: duckdb.DuckDBPyRelation) -> pa.Table:
     """Sort by the exact columns first, so that a difference in a double's last bits cannot change the order."""
     doubles = [f'"{name}"' for name, kind in zip(rows.columns, rows.types) if kind == "DOUBLE"]
     exact = [f'"{name}"' for name in rows.columns if f'"{name}"' not in doubles]
     rounded = [f"printf('%.7e', {name} + 0.0)" for name in doubles]
     return rows.order(", ".join([*exact, *rounded, *doubles])).to_arrow_table()
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Start `check` for the parameters of every selected test that uses this fixture, several at a time.
+
+    On small tables a query mostly waits for the scheduler, so this makes the tests several times faster.
+    """
+    items = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(PARALLEL_CHECKS) as threads:
+        yield {
+            item.name: threads.submit(check, **item.callspec.params)
+            for item in items
+            if request.fixturename in item.fixturenames
+        }
+        threads.shutdown(cancel_futures=True)
