@@ -74,7 +74,7 @@ def _stored(edges: DataFrame) -> DataFrame:
 def _lowest_in_block(edges: DataFrame, edges_at_once: int) -> DataFrame:
     """For each block of edges and `node` in it, the `label` and `rank` of the lowest node that the block ties it to."""
 
-    def contract(block: pd.DataFrame) -> pd.DataFrame:
+    def label_block(block: pd.DataFrame) -> pd.DataFrame:
         ends = pd.concat([block[[f"rank_{end}", end]].set_axis(["rank", "node"], axis=1) for end in "ab"])
         nodes = ends.drop_duplicates("node").sort_values(["rank", "node"])
         a, b = (pd.Index(nodes["node"]).get_indexer(block[end]) for end in "ab")
@@ -86,18 +86,18 @@ def _lowest_in_block(edges: DataFrame, edges_at_once: int) -> DataFrame:
         names = nodes["node"].to_numpy()
         return pd.DataFrame({"node": names, "label": names[root], "rank": nodes["rank"].to_numpy()[root]})
 
-    def contract_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def label_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = []
         for batch in batches:
             block.append(batch)
             if sum(map(len, block)) >= edges_at_once:
-                yield contract(pd.concat(block))
+                yield label_block(pd.concat(block))
                 block = []
         if block:
-            yield contract(pd.concat(block))
+            yield label_block(pd.concat(block))
 
     node_type = edges.schema["a"].dataType.simpleString()
-    return edges.mapInPandas(contract_blocks, f"node {node_type}, label {node_type}, rank long")
+    return edges.mapInPandas(label_blocks, f"node {node_type}, label {node_type}, rank long")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from locuslake.operators.sizing import fits_broadcast, in_groups, large_groups
 
+# Salts are hashed to tasks, so it takes several for each task to fill the tasks evenly.
+_SALTS_PER_TASK = 4
+
 
 def balanced_join(
     rows: DataFrame,
@@ -32,8 +35,8 @@ def balanced_join(
     if not hot:
         return rows.join(other.hint("merge") if growth > 1 else other, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(in_groups(keys, hot), min(partitions, math.ceil(max(hot.values())))).otherwise(1)
+    most_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(in_groups(keys, hot), min(most_salts, math.ceil(max(hot.values())))).otherwise(1)
     # The input partition is a salt that separates identical rows too, and a retried task draws the same one.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     # A key is recognised by its hash, which depends on its type.

@@ -93,7 +93,7 @@ def _load_placed(warehouse: Warehouse, matrices: Matrices, placement: DataFrame,
         share = pending.where(F.pmod(F.xxhash64("sample_id"), F.lit(commits)) == commit)
         if share.isEmpty():
             continue
-        warehouse.rejected_cells.append(matrices.cells(share).where(~has_number))
+        warehouse.rejected_cells.append_missing(matrices.cells(share).where(~has_number))
         cells = matrices.cells(share, resolve_genes(matrices.gene_lines(), warehouse.dim_gene.read()))
         warehouse.fact_expr.append(cells.where(has_number).withColumn("rpkm", F.col("cell").cast("double")), share)
     # A retry starts from this report, so samples leave it only once their rows are stored.

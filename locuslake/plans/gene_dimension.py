@@ -57,7 +57,7 @@ def add_listed_genes(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add the new genes of curators' lists, each from its first valid line. Invalid lines are quarantined."""
     order = ["file_name", "line_no"]
     parsed = materialize(parse_gene_lists(lines))
-    warehouse.rejected_gene_lines.append(parsed.where("reject_reason IS NOT NULL"))
+    warehouse.rejected_gene_lines.append_missing(parsed.where("reject_reason IS NOT NULL"))
     valid = parsed.where("reject_reason IS NULL").select(*NAMES, *DETAILS, *order)
     return add_genes(warehouse.dim_gene, _first_per_name(valid, order), order)
 

@@ -36,7 +36,7 @@ class Uploads:
         is_usable = F.size("missing_columns") == 0
         self.rejected_files.rewrite(layouts.where(~is_usable))
         with cached(parse_uploads(lines, layouts)) as parsed:
-            self.rejected_lines.append(parsed.where("reject_reason IS NOT NULL"))
+            self.rejected_lines.append_missing(parsed.where("reject_reason IS NOT NULL"))
             self.results.append(parsed.where("reject_reason IS NULL"), receipt=layouts.where(is_usable))
 
 

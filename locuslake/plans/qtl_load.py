@@ -156,7 +156,7 @@ class QtlDelivery:
         files = self._loadable.where(F.col("file_name").isin(names))
         raw = read_qtl_files(self._warehouse.spark, [self._paths[name] for name in names], self._header)
         with cached(stage_qtls(raw, files, self._cutoff)) as staged:
-            self._warehouse.rejected_qtls.append(rejected_rows(staged))
+            self._warehouse.rejected_qtls.append_missing(rejected_rows(staged))
             write(fact_rows(staged, self._warehouse.dim_gene.read()), files)
 
 

@@ -112,9 +112,7 @@ LOADED_SAMPLES = columns(source_id=LONG, file_name=TEXT, sample_id=TEXT)
 MIGRATED_SLICES = columns(tissue=LONG, bucket=INT)
 FILE_REPORT = columns(file_name=TEXT, file_key=TEXT, n_matches=INT, status=TEXT, tissue_id=LONG, source_id=LONG)
 UNPLACED_SAMPLES = columns(sample_id=TEXT, status=TEXT)
-REJECTED_QTLS = columns(
-    file_name=TEXT, ensembl_id=TEXT, snp_id=TEXT, beta=DOUBLE, tstat=DOUBLE, pvalue=DOUBLE, reject_reason=TEXT
-)
-REJECTED_CELLS = columns(file_name=TEXT, line_no=LONG, column_no=INT, sample_id=TEXT, cell=TEXT)
+REJECTED_QTLS = extended(QTL_FILE, file_name=TEXT, reject_reason=TEXT, source_id=LONG)
+REJECTED_CELLS = columns(file_name=TEXT, line_no=LONG, column_no=INT, sample_id=TEXT, cell=TEXT, source_id=LONG)
 REJECTED_LINES = columns(file_name=TEXT, line_no=LONG, line=TEXT, reject_reason=TEXT)
 REJECTED_UPLOADS = columns(file_name=TEXT, missing_columns=ArrayType(TEXT))

@@ -40,6 +40,10 @@ class Table:
         """Add rows."""
         self._write(_APPEND, rows, receipt, label)
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add the rows that the table does not hold yet, so that a repeated step records nothing twice."""
+        self.append(_typed(rows, self.schema).exceptAll(self.read()) if self.loads() else rows)
+
     def replace_batches(self, rows: DataFrame, receipt: DataFrame | None = None) -> None:
         """Put `rows` in place of the batches that they belong to. Other batches are not touched."""
         self._write(_REPLACE, rows, receipt, None)

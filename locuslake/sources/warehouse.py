@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locuslake import schemas
 from locuslake.session import run_together
+from locuslake.sources.folders import matching
 from locuslake.sources.table import Table
 
 BATCH_KEYS = ("source_id", "tissue_id")

@@ -28,7 +28,8 @@ POSITIONS = [
 PVALUES = [None, 0.0, 1e-300, 1e-21, 5e-8, 1e-7, 1e-5, 1e-5, 1e-4, 9.99e-5, 1e-3, 0.01, 0.05, 0.1, 0.5, 1.0, 1.5, -9.0]
 EFFECTS = [None, -1.5, 0.0, 0.25, 2.0]
 ALLELES = [None, "", "A", "a", "G", " T ", 'C,"G"', "#", "NA", "ACGT" * 80]
-SYMBOLS = ["ALPHA", "alpha", "BETA ", "BETA", "Gène7", "x' OR '1'='1", "%", 'A,"B"', "", "NA", "Ω", "𝔊", "ｚ", "the null"]
+SYMBOLS = ["ALPHA", "alpha", "BETA ", "BETA", "Gène7", "x' OR '1'='1", "%", 'A,"B"', "", "NA"]
+SYMBOLS += ["Ω", "𝔊", "ｚ", "the null"]
 ACCESSIONS = [f"ENSG{number:02d}" for number in range(16)]
 BIOTYPES = [None, "protein_coding", "protein_coding", "Protein_coding", "miRNA"]
 STUDIES = ["girth", "girth", "sleep", "Girth"]
@@ -132,7 +133,8 @@ class _Draw(random.Random):
         return *keys, self.choice(EFFECTS), self.choice(EFFECTS), self.pvalue(), source
 
     def raw_qtl(self) -> tuple:
-        gene = self.skewed([*(f"{accession}.{self.randint(1, 2)}" for accession in ACCESSIONS), "ENSG02", None, "", ".1"])
+        versioned = [f"{accession}.{self.randint(1, 2)}" for accession in ACCESSIONS]
+        gene = self.skewed([*versioned, "ENSG02", None, "", ".1"])
         malformed = [None, "", "rs1", "X_5_A_G_b37", "chr1_5_A_G_b37", "1_5_A_G", "1_NA_A_G_b37", "123_5_A_G_b37"]
         malformed += [f"1_{'9' * 19}_A_G_b37", " 1_5_A_G_b37", "١_5_A_G_b37", "1_5 _A_G_b37", '"1_5_A_G_b37', "____"]
         unusual = ["1_alt2_5_A_G_b37", "01_007_A__b37", f"99_{'9' * 18}_A_G_", '2_5_ "A_G,\\_b37']
@@ -150,8 +152,8 @@ class _Draw(random.Random):
     def annotation(self) -> tuple:
         accession, symbol = self.names(self.randrange(30))
         contig = self.choice(["1", "1", "1", "2", "22", "23", "01", "X", "MT", "FIX1_PATCH"])
-        display_name = self.choice([None, symbol])
-        return accession, self.choice([None, *[symbol] * 5]), contig, *self.stretch(), display_name, self.choice(BIOTYPES)
+        display_name, official = self.choice([None, symbol]), self.choice([None, *[symbol] * 5])
+        return accession, official, contig, *self.stretch(), display_name, self.choice(BIOTYPES)
 
     def variant(self) -> tuple:
         chromosome, position = self.site()
@@ -200,7 +202,8 @@ class _Draw(random.Random):
         for _ in range(30):
             accession, symbol = self.names(self.randrange(26))
             cells = [self.number() for _ in range(len(samples) + self.choice([0, 0, 0, -3, 2]))]
-            lines.append("\t".join([accession + self.choice(["", ".3"]), self.choice([symbol, symbol.lower()]), *cells]))
+            names = accession + self.choice(["", ".3"]), self.choice([symbol, symbol.lower()])
+            lines.append("\t".join([*names, *cells]))
         return [header, *lines, "", "ENSG08.1", "\t", lines[0], header]
 
     def gene_list(self) -> list[str]:

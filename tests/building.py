@@ -56,3 +56,8 @@ def write_text(path: Path, *text: str) -> str:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def write_qtl_file(folder: Path, tissue: str, pvalues: dict[str, float]) -> None:
+    rows = (f"ENSG1.2\t{variant}\t0.5\t2.0\t{pvalue}" for variant, pvalue in pvalues.items())
+    write_text(folder / f"{tissue}_Analysis_cis-eQTLs.txt", "gene\tsnp\tbeta\tt\tp", *rows)
