@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.operators.intervals import points_near
+from locuslake.operators.sizing import max_group_rows
 from locuslake.scratch import materialize
 
 # A tile and the margin that it sees of its neighbours, in flanks. Hits have distinct positions, so a tile never
@@ -15,6 +16,9 @@ from locuslake.scratch import materialize
 TILE_FLANKS = 50
 _MARGIN_FLANKS = 4
 
+_TILE_GROWTH = 16
+_WIDEST_TILE = 2**60
+
 _OPEN, _LEAD, _TAKEN = 0, 1, 2
 
 
@@ -24,15 +28,15 @@ def clump(hits: DataFrame, keys: Sequence[str], flank: int, tile_flanks: int = T
     Returns one row per lead: the keys, `lead_pos`, `lead_p`, `n_hits`, `peak_start` and `peak_end`.
 
     The greedy order looks sequential, but a hit's fate depends only on stronger hits nearby. Tiles of the genome
-    therefore decide in parallel, and leave open what hangs on a hit beyond their margin. Passes repeat until
-    nothing is open, which nearly always takes one.
+    therefore decide in parallel, and leave open what hangs on a hit beyond their margin. One pass nearly always
+    settles everything. A long slope of hits takes more, with tiles as wide as still fit a task.
     """
     hits = materialize(hits.select(*keys, "pos", "p"))
-    candidates = hits.withColumn("state", F.lit(_OPEN))
-    while True:
-        candidates = materialize(_decide_in_tiles(candidates, keys, flank, tile_flanks * flank))
-        if candidates.where(F.col("state") == _OPEN).isEmpty():
-            break
+    width = tile_flanks * flank
+    candidates = materialize(_decide_in_tiles(hits.withColumn("state", F.lit(_OPEN)), keys, flank, width))
+    while not candidates.where(F.col("state") == _OPEN).isEmpty():
+        width = _widened(candidates, keys, width)
+        candidates = materialize(_decide_in_tiles(candidates, keys, flank, width))
 
     # Leads lie a flank apart, so a hit has two in reach at most. The stronger one took it.
     leads = candidates.select(*keys, F.col("pos").alias("lead_pos"), F.col("p").alias("lead_p"))
@@ -43,15 +47,21 @@ def clump(hits: DataFrame, keys: Sequence[str], flank: int, tile_flanks: int = T
     )
 
 
+def _tile_start(position: Column, width: int) -> Column:
+    return position - F.pmod(position, F.lit(width))
+
+
+def _widened(candidates: DataFrame, keys: Sequence[str], width: int) -> int:
+    wider = min(width * _TILE_GROWTH, _WIDEST_TILE)
+    sizes = candidates.groupBy(*keys, _tile_start(F.col("pos"), wider)).count()
+    return wider if sizes.where(F.col("count") > max_group_rows(candidates.sparkSession)).isEmpty() else width
+
+
 def _decide_in_tiles(candidates: DataFrame, keys: Sequence[str], flank: int, width: int) -> DataFrame:
     """One pass. Returns the hits that are leads or still open."""
     margin = _MARGIN_FLANKS * flank
-
-    def tile_of(position: Column) -> Column:
-        return position - F.pmod(position, F.lit(width))
-
     position, tile = F.col("pos"), F.col("tile")
-    seen_from = F.sequence(tile_of(position - margin), tile_of(position + margin), F.lit(width).cast("long"))
+    seen_from = F.sequence(_tile_start(position - margin, width), _tile_start(position + margin, width), F.lit(width))
     tiles = (
         candidates.withColumn("tile", F.explode(seen_from))
         .withColumn("surrounded", position.between(tile - margin + flank, tile + width + margin - flank))
@@ -62,7 +72,7 @@ def _decide_in_tiles(candidates: DataFrame, keys: Sequence[str], flank: int, wid
     return (
         decided.select(*keys, "tile", F.inline(F.arrays_zip("hits", "state")))
         .select(*keys, "tile", "hits.pos", "hits.p", "state")
-        .where((tile_of(position) == tile) & (F.col("state") != _TAKEN))
+        .where((_tile_start(position, width) == tile) & (F.col("state") != _TAKEN))
         .drop("tile")
     )
 

@@ -1,15 +1,17 @@
 """An equi-join that needs neither a small side nor evenly filled keys."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from locuslake.operators.sizing import fits_broadcast, in_groups, large_groups
 
 # Salts are hashed to tasks, so it takes several for each task to fill the tasks evenly.
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK = 8
 
 
 def balanced_join(
@@ -23,22 +25,23 @@ def balanced_join(
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to `other`. `how` is inner, left, left_semi or left_anti.
 
-    `other` is broadcast if its size allows; `growth` accounts for an explode that the size estimate misses.
+    A side is broadcast if its size allows; `growth` accounts for an explode that the size estimate misses.
     Otherwise the hot keys of `rows` are salted, and only their partners are replicated. `sized_like` is a cheaper
     DataFrame to look for the hot keys in.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(other, growth):
         return rows.join(F.broadcast(other), keys, how)
+    if how == "inner" and fits_broadcast(rows, growth):
+        return F.broadcast(rows).join(other, keys)
 
     hot = large_groups(rows if sized_like is None else sized_like, keys)
     if not hot:
+        # The optimizer does not see the growth, and would broadcast after all.
         return rows.join(other.hint("merge") if growth > 1 else other, keys, how)
 
-    most_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(in_groups(keys, hot), min(most_salts, math.ceil(max(hot.values())))).otherwise(1)
-    # The input partition is a salt that separates identical rows too, and a retried task draws the same one.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salts = _salts_per_key(keys, hot, tasks=int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = rows.withColumn("_salt", F.pmod(_repeatable_draw(rows), salts))
     # A key is recognised by its hash, which depends on its type.
     aligned = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     replicated = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -49,3 +52,20 @@ def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Dat
     """Put each group's summary on its rows. Null keys match, as they do in a grouping."""
     group = F.struct(*keys).alias("_group")
     return balanced_join(rows.select("*", group), summary.select("*", group).drop(*keys), "_group").drop("_group")
+
+
+def _salts_per_key(keys: Sequence[str], hot: Mapping[int, float], tasks: int) -> Column:
+    """More salts for a larger key, in powers of two, and one for any key that is not hot."""
+    by_salts = defaultdict(list)
+    for group, size in hot.items():
+        by_salts[_SALTS_PER_TASK * min(tasks, 2 ** math.ceil(math.log2(size)))].append(group)
+    return F.coalesce(*(F.when(in_groups(keys, groups), salts) for salts, groups in by_salts.items()), F.lit(1))
+
+
+def _repeatable_draw(rows: DataFrame) -> Column:
+    """A number that varies from row to row, and that a retried task gives each row again.
+
+    The input partition separates identical rows. Doubles are left out, since a recomputed sum may differ.
+    """
+    whole_numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    return F.hash(F.spark_partition_id(), *whole_numbers)

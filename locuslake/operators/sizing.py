@@ -1,7 +1,7 @@
 """How large a DataFrame and its groups are, which decides how the other operators lay out their work."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return dict(sizes.orderBy(F.desc("size")).limit(_MAX_LISTED_GROUPS).collect())
 
 
-def in_groups(keys: Sequence[str], groups: dict[int, float]) -> Column:
+def in_groups(keys: Sequence[str], groups: Iterable[int]) -> Column:
     """Whether a row belongs to one of the groups that `large_groups` found."""
     return F.xxhash64(*keys).isin(list(groups))
 

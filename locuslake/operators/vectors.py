@@ -9,10 +9,9 @@ def centred_rows(cells: DataFrame, key: str, value: str, length: int) -> DataFra
 
     A key has at most one cell for each `index` from 0 to `length` - 1, which bounds the size of its group.
     """
-    rows = cells.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), value))).alias("cells"),
-        F.avg(value).alias("mean"),
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), value)))
+    mean = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell[value]) / F.size("cells")
+    rows = cells.groupBy(key).agg(in_order.alias("cells")).withColumn("mean", mean)
 
     def zeros(count: Column) -> Column:
         return F.array_repeat(F.lit(0.0), count)

@@ -54,7 +54,7 @@ def colocalise(
     )
     trait = materialize(in_regions(trait_sites, regions.select(*STUDY_REGION).distinct()))
     totals = trait.groupBy(*STUDY_REGION).agg(F.count("*").alias("n_sites"), F.sum("trait").alias("all_trait"))
-    searches = measured(regions.select("search_id", *STUDY_REGION).join(totals, STUDY_REGION))
+    searches = measured(balanced_join(regions.select("search_id", *STUDY_REGION), totals, STUDY_REGION))
 
     squared_error = F.pow(F.try_divide("beta", "tstat"), 2)
     variance = F.when(squared_error > 0, squared_error).otherwise(DEFAULT_QTL_VARIANCE)

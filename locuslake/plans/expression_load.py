@@ -86,11 +86,12 @@ def _load_placed(warehouse: Warehouse, matrices: Matrices, placement: DataFrame,
     placement = materialize(placement)
     placed = placement.where("tissue_id IS NOT NULL").drop("status").withColumn("source_id", F.lit(source_id))
     columns = matrices.sample_columns().join(placed, "sample_id")
-    pending = materialize(columns.join(warehouse.fact_expr.receipts(), schemas.LOADED_SAMPLES.names, "left_anti"))
+    pending = columns.join(warehouse.fact_expr.receipts(), schemas.LOADED_SAMPLES.names, "left_anti")
+    pending = materialize(pending.withColumn("commit", F.pmod(F.xxhash64("sample_id"), F.lit(commits))))
 
     has_number = is_number(F.col("cell"))
     for commit in range(commits):
-        share = pending.where(F.pmod(F.xxhash64("sample_id"), F.lit(commits)) == commit)
+        share = pending.where(F.col("commit") == commit).drop("commit")
         if share.isEmpty():
             continue
         warehouse.rejected_cells.append_missing(matrices.cells(share).where(~has_number))

@@ -30,14 +30,16 @@ SAMPLE_SCORES = columns(sample_id=TEXT, component=INT, score=DOUBLE, variance_sh
 # Beyond it, the axes are found by iterating over the distributed rows.
 MAX_LOCAL_SAMPLES = 2048
 
+# A sum's last bits depend on the order of its terms. Without them, every run gives the same clusters.
+_STABLE_DIGITS = 10
+
 _NEGLIGIBLE_SHARE = 1e-12
 
 
 def tissue_profiles(fact_expr: DataFrame, dim_gene: DataFrame, dim_tissue: DataFrame) -> DataFrame:
     """Per known gene, a `vector` of its mean level in each tissue, less its mean over the `n_cells` tissues it has."""
     tissues = number_all(dim_tissue.select("tissue_id"), ["tissue_id"], "index", after=-1)
-    # A sum's last bits depend on the order of its terms. Without them, every run sees the same profiles.
-    level = F.round(F.avg(log_level(F.col("rpkm"))), 11).alias("level")
+    level = F.round(F.avg(log_level(F.col("rpkm"))), _STABLE_DIGITS).alias("level")
     means = balanced_join(fact_expr.where("rpkm >= 0"), tissues, "tissue_id").groupBy("gene_id", "index").agg(level)
     return centred_rows(means, "gene_id", "level", tissues.count()).join(dim_gene.select("gene_id"), "gene_id")
 
@@ -56,7 +58,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> D
     assigned = materialize(model.transform(vectors).select(*profiles.columns, cluster))
 
     centre = vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("centre")
-    distance = _sum_of_squares(F.zip_with("vector", "centre", lambda own, mean: own - mean))
+    distance = F.round(_sum_of_squares(F.zip_with("vector", "centre", lambda own, mean: own - mean)), _STABLE_DIGITS)
     # One row per cluster is broadcast.
     joined = assigned.join(F.broadcast(assigned.groupBy("cluster").agg(centre)), "cluster")
     return joined.select("gene_id", F.col("n_cells").alias("n_tissues"), "cluster", distance.alias("distance"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.functions.evidence import STRONG_CUTOFF
+from locuslake.functions.evidence import STRONG_CUTOFF, log_level
 from locuslake.operators.quantiles import QUARTILES, box_statistics, exact_quantiles
 from locuslake.plans.facts import with_tissue
 from locuslake.sources.warehouse import BATCH_KEYS, Star
@@ -24,6 +24,42 @@ def sample_totals(fact_expr: DataFrame) -> DataFrame:
     return samples.agg(F.count("*").alias("n_rows"), F.sum("rpkm").alias("sum_rpkm"))
 
 
+def sample_completeness(fact_expr: DataFrame) -> DataFrame:
+    """Per source and named sample: its genes, its surplus rows, and its genes as a share of the source's.
+
+    A load that stopped leaves a low `completeness`; one that ran again without noticing leaves `n_repeated` rows.
+    """
+    named = fact_expr.where("sample_id IS NOT NULL")
+    n_genes = F.count_distinct("gene_id")
+    samples = named.groupBy("source_id", "sample_id").agg(
+        n_genes.alias("n_genes"), (F.count("*") - n_genes).alias("n_repeated")
+    )
+    sources = named.groupBy("source_id").agg(n_genes.alias("measured_genes"))
+    completeness = (F.col("n_genes") / F.col("measured_genes")).alias("completeness")
+    return samples.join(sources, "source_id").select(*samples.columns, completeness)
+
+
+def tissue_specificity(fact_expr: DataFrame, dim_gene: DataFrame, dim_tissue: DataFrame) -> DataFrame:
+    """Per gene, its highest tissue and `tau` (Yanai et al., 2005): 0 if even across tissues, 1 if confined to one.
+
+    It is null for a gene that is silent everywhere or was measured in a single tissue.
+    """
+    # A sum's last bits depend on the order of its terms, and must not decide between tied tissues.
+    level = F.round(F.avg(log_level(F.col("rpkm"))), 12).alias("level")
+    means = fact_expr.where("rpkm >= 0").groupBy("gene_id", "tissue_id").agg(level)
+    n = F.count("*")
+    genes = (
+        with_tissue(means, dim_tissue, sized_like=fact_expr)
+        .groupBy("gene_id")
+        .agg(
+            n.alias("n_tissues"),
+            F.min(F.struct(-F.col("level"), "tissue_id"))["tissue_id"].alias("top_tissue_id"),
+            F.try_divide(n - F.try_divide(F.sum("level"), F.max("level")), n - 1).alias("tau"),
+        )
+    )
+    return dim_gene.select("gene_id", "gene_symbol").join(genes, "gene_id")
+
+
 def gene_tissue_ranges(fact_expr: DataFrame) -> DataFrame:
     """Per gene and tissue: how many rows, from how many named samples, and their extremes."""
     return fact_expr.groupBy("gene_id", "tissue_id").agg(

@@ -34,7 +34,7 @@ def browse_genes(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: DataFrame, t
     """
     scores = condensed(fact_qtl, genes, lambda rows: best_pvalues(rows, ["gene_id", "tissue_id"]))
     strongest = top_tissues(qtls_of_genes(scores, genes, dim_tissue), "term", top)
-    ranked_genes = measured(genes.select("gene_id", "term", "gene_symbol").join(strongest, "term"))
+    ranked_genes = measured(balanced_join(genes.select("gene_id", "term", "gene_symbol"), strongest, "term"))
     return labelled_results(qtls_of_genes(fact_qtl, ranked_genes, dim_tissue), "term")
 
 

@@ -8,10 +8,11 @@ from locuslake.functions.evidence import GENOME_WIDE_CUTOFF, GWAS_FLOOR, associa
 from locuslake.functions.genome import chromosome_number, region_label, strip_chr, to_mb
 from locuslake.operators.intervals import points_in_intervals
 from locuslake.operators.joins import balanced_join
+from locuslake.operators.sizing import measured
 from locuslake.plans.gene_tracks import SPAN, TRACK_COLUMNS, coding_genes_in_spans, position_spans
 from locuslake.plans.requests import BOUNDS
 from locuslake.scratch import cached, materialize
-from locuslake.sources.gwas_uploads import parse_uploads, upload_layouts
+from locuslake.sources.gwas_uploads import LINE_FAULTS, parse_uploads, upload_layouts
 from locuslake.sources.lines import read_lines
 from locuslake.sources.table import Table
 
@@ -40,6 +41,23 @@ class Uploads:
             self.results.append(parsed.where("reject_reason IS NULL"), receipt=layouts.where(is_usable))
 
 
+def valid_uploads(lines: DataFrame) -> DataFrame:
+    """The valid lines of the usable files, without storing them."""
+    return parse_uploads(lines, measured(upload_layouts(lines))).where("reject_reason IS NULL")
+
+
+def upload_report(lines: DataFrame) -> DataFrame:
+    """Per file, how its header was read, how many data lines it has, and how many are valid or fail for each reason."""
+    layouts = measured(upload_layouts(lines))
+    reason = F.col("reject_reason")
+    faults = [F.count_if(reason == fault).alias(f"n_{fault}") for fault in LINE_FAULTS]
+    valid = F.count_if(reason.isNull()).alias("n_valid")
+    judged = parse_uploads(lines, layouts).groupBy("file_name").agg(valid, *faults)
+    sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("n_lines"))
+    headers = layouts.select("file_name", "delimiter", "missing_columns")
+    return headers.join(sizes, "file_name").join(judged, "file_name", "left").fillna(0)
+
+
 def normalize(gwas_summary: DataFrame) -> DataFrame:
     """Results in the warehouse's terms: `chromosome` as a number, `build_37_pos`, and `pvalue` null unless valid."""
     converted = {
@@ -65,11 +83,10 @@ def normalize_uploads(results: DataFrame) -> DataFrame:
 def read_gwas(spark: SparkSession, path: str) -> DataFrame:
     """The valid lines of a GWAS file, normalized. Raises `ValueError` if its header lacks a required column."""
     lines = read_lines(spark, path)
-    layouts = materialize(upload_layouts(lines))
-    unusable = layouts.where(F.size("missing_columns") > 0).first()
+    unusable = upload_layouts(lines).where(F.size("missing_columns") > 0).first()
     if unusable:
         raise ValueError(f"{unusable.file_name} has no column {' or '.join(unusable.missing_columns)}")
-    return normalize_uploads(parse_uploads(lines, layouts).where("reject_reason IS NULL"))
+    return normalize_uploads(valid_uploads(lines))
 
 
 def locate(gwas_summary: DataFrame, variants: DataFrame) -> DataFrame:
@@ -83,6 +100,30 @@ def normalize_by_rsid(gwas_summary: DataFrame, variants: DataFrame) -> DataFrame
     return materialize(normalize(locate(gwas_summary, variants.where(F.col("chr").startswith("chr")))))
 
 
+def check_coordinates(gwas_summary: DataFrame, variants: DataFrame) -> DataFrame:
+    """Per study, how its results fare against the catalogue. Many `n_moved` mean another genome build.
+
+    Every result is counted once: its rsID is unknown, it has no coordinates of its own, or these are confirmed by
+    one of the rsID's places or by none. `n_ambiguous` counts the results whose rsID has several places.
+    """
+    bare = strip_chr(F.col("chr")).alias("chr")
+    places = materialize(variants.select("snp", bare, "pos").distinct())
+    results = gwas_summary.groupBy("study", "snp", bare, "pos").agg(F.count("*").alias("n"))
+    known = balanced_join(results, places.groupBy("snp").count(), "snp", "left", sized_like=gwas_summary)
+    checked = known.join(places.withColumn("confirmed", F.lit(True)), ["snp", "chr", "pos"], "left")
+
+    verdict = (
+        F.when(F.col("count").isNull(), "unknown")
+        .when(F.col("chr").isNull() | F.col("pos").isNull(), "rsid_only")
+        .when(F.col("confirmed"), "confirmed")
+        .otherwise("moved")
+    )
+    tests = {name: verdict == name for name in ("unknown", "rsid_only", "confirmed", "moved")}
+    tests["ambiguous"] = F.col("count") > 1
+    counts = [F.sum(F.when(test, F.col("n")).otherwise(0)).alias(f"n_{name}") for name, test in tests.items()]
+    return checked.groupBy("study").agg(F.sum("n").alias("n_rows"), *counts)
+
+
 def in_regions(gwas: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per region and normalized result of its study inside it."""
     return points_in_intervals(gwas, "build_37_pos", regions, BOUNDS, STUDY_CHROMOSOME)
@@ -97,10 +138,11 @@ def region_points(gwas: DataFrame, regions: DataFrame) -> DataFrame:
 def gene_track(gwas: DataFrame, regions: DataFrame, annotation: DataFrame) -> DataFrame:
     """Per search, the span of its results, its `title` and its protein-coding genes, or nulls if it has none."""
     spans = position_spans(in_regions(gwas, regions.select(*STUDY_REGION).distinct()), STUDY_REGION)
-    searches = balanced_join(regions, spans, STUDY_REGION)
+    genes = materialize(coding_genes_in_spans(spans, annotation))
+    bare = spans.join(genes.select(*STUDY_REGION).distinct(), STUDY_REGION, "left_anti")
+    tracks = genes.unionByName(bare, allowMissingColumns=True)
     title = region_label(F.col("chromosome"), *map(F.col, SPAN)).alias("title")
-    tracks = searches.join(coding_genes_in_spans(spans, annotation), spans.columns, "left")
-    return tracks.select("search_id", *SPAN, title, *TRACK_COLUMNS)
+    return balanced_join(regions, tracks, STUDY_REGION).select("search_id", *SPAN, title, *TRACK_COLUMNS)
 
 
 def significant_hits(gwas: DataFrame, cutoff: float = GENOME_WIDE_CUTOFF) -> DataFrame:

@@ -46,6 +46,21 @@ def require_integrity(star: Star, dim_data_source: DataFrame) -> None:
         raise IntegrityError("; ".join(f"{table}: {rule} ({count})" for table, rule, count in broken))
 
 
+def orphan_keys(star: Star) -> DataFrame:
+    """The gene and tissue ids that a fact uses and its dimension lacks, with the `n_rows` that lookups cannot see."""
+    parents = {"gene_id": star.dim_gene, "tissue_id": star.dim_tissue}
+    orphans = [
+        fact.groupBy(key)
+        .count()
+        .join(parent, key, "left_anti")
+        .select(F.lit(table), F.lit(key), key, "count")
+        .toDF("table_name", "column_name", "missing_id", "n_rows")
+        for table, fact in (("fact_qtl", star.fact_qtl), ("fact_expr", star.fact_expr))
+        for key, parent in parents.items()
+    ]
+    return reduce(DataFrame.unionByName, orphans)
+
+
 def _lacks_required(table: str) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in REQUIRED_COLUMNS[table]))
 

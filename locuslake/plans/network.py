@@ -74,7 +74,7 @@ def gene_nodes(fact_qtl: DataFrame, dim_gene: DataFrame, regions: DataFrame) ->
         .groupBy(*request, *NODE)
         .agg(F.count("*").alias("n_edges"), F.count_distinct("build_37_pos").alias("n_variants"))
     )
-    return nodes.join(regions, request).select("search_id", *NODE, "n_edges", "n_variants")
+    return balanced_join(regions, nodes, request).select("search_id", *NODE, "n_edges", "n_variants")
 
 
 def arcs(fact_qtl: DataFrame, dim_gene: DataFrame, regions: DataFrame, cutoff: float = ARC_CUTOFF) -> DataFrame:

@@ -53,7 +53,7 @@ def find_peaks(gwas: DataFrame, regions: DataFrame, flank: int = PEAK_FLANK) ->
         .groupBy(*STUDY_REGION, "lead_pos", "lead_p")
         .agg(F.min(position).alias("peak_start"), F.max(position).alias("peak_end"), F.count("*").alias("n_variants"))
     )
-    return materialize(regions.select("search_id", *STUDY_REGION).join(peaks, STUDY_REGION))
+    return materialize(balanced_join(regions.select("search_id", *STUDY_REGION), peaks, STUDY_REGION))
 
 
 def qtls_under_peaks(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def qtls_under_peaks(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame)
 def gene_counts(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
     """How many associations each gene has under each search's peak. Every tissue and repeat counts."""
     counts = _count_per_symbol(_under(fact_qtl, peaks.select(*PEAK).distinct()), dim_gene, PEAK, n_qtls=F.count("*"))
-    return counts.join(peaks, PEAK).select("search_id", "gene_symbol", "lead_pos", *PEAK_ENDS, "n_qtls")
+    return balanced_join(peaks, counts, PEAK).select("search_id", "gene_symbol", "lead_pos", *PEAK_ENDS, "n_qtls")
 
 
 def gene_enrichment(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def gene_enrichment(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame)
         _count_per_symbol(rows, dim_gene, request, n_region=F.count("*"), n_peak=F.count_if(F.expr(_UNDER_PEAK)))
     )
     totals = counts.groupBy(*request).agg(F.sum("n_region").alias("all_region"), F.sum("n_peak").alias("all_peak"))
-    searches = measured(peaks.select("search_id", *request).join(totals.where("all_peak > 0"), request))
+    searches = measured(balanced_join(peaks.select("search_id", *request), totals.where("all_peak > 0"), request))
     enrichment = (F.col("n_peak") / F.col("all_peak")) / (F.col("n_region") / F.col("all_region"))
     return balanced_join(counts, searches, request).select(
         "search_id", "gene_symbol", "n_region", "n_peak", enrichment.alias("enrichment")
@@ -133,19 +133,19 @@ def lead_windows(gwas: DataFrame, regions: DataFrame, count: int = NEAREST_VARIA
             F.median(association(F.col("pvalue"), GWAS_FLOOR)).alias("median_association"),
         )
     )
-    return balanced_join(regions.select("search_id", *STUDY_REGION), materialize(windows), STUDY_REGION)
+    return materialize(balanced_join(regions.select("search_id", *STUDY_REGION), windows, STUDY_REGION))
 
 
 def gene_strength_in_windows(fact_qtl: DataFrame, dim_gene: DataFrame, windows: DataFrame) -> DataFrame:
     """The same summary for the associations inside each lead window, gene by gene."""
-    distinct = measured(windows.select(*WINDOW).distinct())
+    distinct = windows.select(*WINDOW).distinct()
     inside = points_in_intervals(fact_qtl.where("pvalue BETWEEN 0 AND 1"), "build_37_pos", distinct, WINDOW_ENDS)
     gene = [*WINDOW, "gene_symbol"]
     rows = materialize(with_symbol(inside, dim_gene, sized_like=fact_qtl).select(*gene, "pvalue"))
     strong = rows.groupBy(*gene).agg(F.count_if(F.col("pvalue") < SUGGESTIVE_CUTOFF).alias("n_strong"))
     medians = exact_quantiles(rows, gene, association(F.col("pvalue")), {"median_association": 0.5})
     genes = medians.join(strong, gene)
-    return genes.join(windows.select("search_id", *WINDOW), WINDOW).select(
+    return balanced_join(windows.select("search_id", *WINDOW), genes, WINDOW).select(
         "search_id", "gene_symbol", F.col("n").alias("n_qtls"), "n_strong", "median_association"
     )
 

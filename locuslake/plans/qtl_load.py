@@ -28,6 +28,11 @@ def prefilter_files(spark: SparkSession, folder: str, target: str, cutoff: float
     write_qtl_files(filter_significant(read_qtl_files(spark, paths), cutoff), target)
 
 
+def without_nan(raw: DataFrame) -> DataFrame:
+    """The rows with null in place of any statistic that is NaN."""
+    return raw.withColumns({name: nan_to_null(F.col(name)) for name in STATISTICS})
+
+
 def parse_qtls(raw: DataFrame) -> DataFrame:
     """Raw rows in staging form: the gene without its version, and the variant's fields or a `reject_reason`."""
     tokens = F.col("tokens")
@@ -43,7 +48,7 @@ def parse_qtls(raw: DataFrame) -> DataFrame:
             F.when(is_valid, parts.position.cast("long")).alias("build_37_pos"),
             F.when(is_valid, parts.a1).alias("a1"),
             F.when(is_valid, parts.a2).alias("a2"),
-            *(nan_to_null(F.col(name)).alias(name) for name in STATISTICS),
+            *STATISTICS,
             "reject_reason",
         )
     )

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import ARC_CUTOFF, LOAD_CUTOFF, NULL_CURVE_CUTOFF, STRONG_CUTOFF, association
 from locuslake.operators.density import GRID_POINTS, bandwidths, kernel_density
+from locuslake.operators.joins import balanced_join
 from locuslake.operators.quantiles import count_values
 from locuslake.operators.ranking import first_rows
-from locuslake.plans.facts import SITE, filter_significant, with_gene_place
+from locuslake.operators.sizing import measured
+from locuslake.plans.facts import SITE, best_pvalues, filter_significant, with_gene_place
 from locuslake.schemas import DOUBLE, LONG, columns
 from locuslake.scratch import materialize
 from locuslake.sources.literals import no_rows
@@ -52,9 +54,15 @@ def gene_extents(fact_qtl: DataFrame) -> DataFrame:
 
 
 def strongest_per_batch(fact_qtl: DataFrame, dim_gene: DataFrame, count: int = 5) -> DataFrame:
-    """The `count` strongest associations of each source and tissue. An unknown gene has no symbol."""
-    order = ["pvalue", *SITE, "gene_id"]
-    top = first_rows(fact_qtl.where("pvalue IS NOT NULL"), BATCH_KEYS, order, count, "row_no")
+    """The `count` strongest associations of each source and tissue. An unknown gene has no symbol.
+
+    No row weaker than the best of a batch's `count`-th chromosome can be among them, which leaves few rows to sort.
+    """
+    tested, order = fact_qtl.where("pvalue IS NOT NULL"), ["pvalue", *SITE, "gene_id"]
+    chromosomes = first_rows(best_pvalues(tested, [*BATCH_KEYS, "chromosome"]), BATCH_KEYS, ["pvalue"], count, "place")
+    bounds = chromosomes.where(F.col("place") == count).select(*BATCH_KEYS, F.col("pvalue").alias("bound"))
+    contenders = balanced_join(tested, measured(bounds), BATCH_KEYS, "left").where("bound IS NULL OR pvalue <= bound")
+    top = first_rows(contenders, BATCH_KEYS, order, count, "row_no")
     named = top.join(dim_gene.select("gene_id", "gene_symbol"), "gene_id", "left")
     return named.select(*BATCH_KEYS, "row_no", *order, "gene_symbol")
 

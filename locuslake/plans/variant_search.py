@@ -26,8 +26,9 @@ def catalogue_entries(rsids: DataFrame, variants: DataFrame) -> DataFrame:
 def resolve(rsids: DataFrame, variants: DataFrame) -> DataFrame:
     """Every rsID's catalogue entries with a `status`: placed, other_contig or, for one without entries, unknown."""
     status = F.when(F.col("chr").isNull(), "unknown").when(F.col("chromosome").isNull(), "other_contig")
-    entries = rsids.join(catalogue_entries(rsids, variants), "rsid", "left")
-    return entries.withColumn("status", status.otherwise("placed"))
+    entries = measured(catalogue_entries(rsids, variants))
+    unknown = rsids.join(entries.select("rsid").distinct(), "rsid", "left_anti")
+    return entries.unionByName(unknown, allowMissingColumns=True).withColumn("status", status.otherwise("placed"))
 
 
 def find_places(rsids: DataFrame, variants: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def genes_near_places(
     sites = condensed(fact_qtl.select("gene_id", *SITE), probes, lambda rows: rows.distinct())
     near = points_near(sites, "build_37_pos", probes, "pos", radius)
     genes = with_symbol(near.select("chromosome", "pos", "gene_id").distinct(), dim_gene, sized_like=fact_qtl)
-    return genes.join(places, ["chromosome", "pos"]).select("rsid", "gene_symbol").distinct()
+    return balanced_join(places, genes, ["chromosome", "pos"]).select("rsid", "gene_symbol").distinct()
 
 
 def drill_down(

@@ -32,10 +32,13 @@ FROM (SELECT DISTINCT file_name FROM qtl_raw) LEFT JOIN file_matches USING (file
 
 def parse_qtl_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw association row in staging form, or the reason why it cannot be parsed."""
-    return qtl_load.parse_qtls(Dataset(spark, data_dir)["qtl_raw"])
+    return qtl_load.parse_qtls(qtl_load.without_nan(Dataset(spark, data_dir)["qtl_raw"]))
 
 
-PARSE_QTL_ROWS_SQL = f"WITH {PARSED_QTLS} SELECT * FROM parsed_qtls"
+PARSE_QTL_ROWS_SQL = f"""
+WITH {PARSED_QTLS}
+SELECT * REPLACE (if(isnan(beta), NULL, beta) AS beta, if(isnan(tstat), NULL, tstat) AS tstat) FROM parsed_qtls
+"""
 
 
 def qtl_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from locuslake.plans import expression_structure, expression_summaries, tissue_prediction
 from locuslake.plans.tissue_dimension import sample_metadata
 from locuslake.queries.shared_sql import BOXES
-from locuslake.scratch import materialize
+from locuslake.scratch import scratch_folder
 from locuslake.sources.dataset import Dataset
+from locuslake.sources.table import Table
 
 
 def broad_tissue_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,10 @@ SELECT * RENAME (subject AS gene_id, tissue AS smts) FROM boxes
 
 def gene_tissue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One written table that sets association evidence beside median expression, per gene and tissue."""
-    return materialize(expression_summaries.evidence_beside_expression(Dataset(spark, data_dir).star()))
+    summary = expression_summaries.evidence_beside_expression(Dataset(spark, data_dir).star())
+    table = Table(spark, scratch_folder(spark, "summary"), summary.schema, sort_keys=("gene_id", "tissue_id"))
+    table.rewrite(summary)
+    return table.read()
 
 
 GENE_TISSUE_SUMMARY_SQL = """
@@ -44,6 +48,38 @@ GROUP BY gene_id, tissue_id, gene_symbol, smtsd
 """
 
 
+def sample_load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored samples were loaded only in part or more than once, either of which distorts every box plot."""
+    return expression_summaries.sample_completeness(Dataset(spark, data_dir)["fact_expr"])
+
+
+SAMPLE_LOAD_COMPLETENESS_SQL = """
+WITH named AS (SELECT * FROM fact_expr WHERE sample_id IS NOT NULL)
+SELECT source_id, sample_id, count(DISTINCT gene_id) AS n_genes, count(*) - n_genes AS n_repeated,
+    n_genes / (SELECT count(DISTINCT gene_id) FROM named s WHERE s.source_id = f.source_id) AS completeness
+FROM named f GROUP BY source_id, sample_id
+"""
+
+
+def gene_tissue_specificity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gene's box plot in one number: how far its expression is confined to one tissue, and to which."""
+    data = Dataset(spark, data_dir)
+    return expression_summaries.tissue_specificity(data["fact_expr"], data["dim_gene"], data["dim_tissue"])
+
+
+GENE_TISSUE_SPECIFICITY_SQL = """
+WITH means AS (
+    SELECT gene_id, gene_symbol, tissue_id, round(avg(log2(1 + rpkm)), 12) AS level,
+        level / nullif(max(level) OVER (PARTITION BY gene_id), 0) AS relative_level
+    FROM fact_expr JOIN dim_gene USING (gene_id) JOIN dim_tissue USING (tissue_id)
+    WHERE rpkm >= 0 GROUP BY gene_id, gene_symbol, tissue_id
+)
+SELECT gene_id, gene_symbol, count(*) AS n_tissues, first(tissue_id ORDER BY level DESC, tissue_id) AS top_tissue_id,
+    sum(1 - relative_level) / nullif(n_tissues - 1, 0) AS tau
+FROM means GROUP BY gene_id, gene_symbol
+"""
+
+
 def approx_expression_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of all expression values per release and tissue, to spot a batch that is off."""
     return expression_summaries.batch_quartiles(Dataset(spark, data_dir)["fact_expr"])

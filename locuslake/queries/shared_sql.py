@@ -108,8 +108,7 @@ parsed_qtls AS (
         CASE WHEN reject_reason IS NULL THEN tokens[-4]::BIGINT END AS build_37_pos,
         CASE WHEN reject_reason IS NULL THEN tokens[-3] END AS a1,
         CASE WHEN reject_reason IS NULL THEN tokens[-2] END AS a2,
-        if(isnan(beta), NULL, beta) AS beta, if(isnan(tstat), NULL, tstat) AS tstat,
-        if(isnan(pvalue), NULL, pvalue) AS pvalue, reject_reason
+        beta, tstat, if(isnan(pvalue), NULL, pvalue) AS pvalue, reject_reason
     FROM (
         SELECT *, string_split(snp_id, '_') AS tokens,
             CASE

@@ -7,7 +7,7 @@ from locuslake.plans import layout, maintenance
 from locuslake.plans.build import table_sizes
 from locuslake.plans.data_sources import register_source
 from locuslake.plans.expression_summaries import gene_tissue_ranges
-from locuslake.plans.integrity import count_violations
+from locuslake.plans.integrity import count_violations, orphan_keys
 from locuslake.plans.qtl_summaries import gene_extents
 from locuslake.queries.curated import FIRST_SOURCE_NAME, REGISTERED_SOURCE_IDS
 from locuslake.scratch import scratch_folder
@@ -74,6 +74,27 @@ SELECT * FROM facts UNPIVOT (violations FOR rule IN (orphan_gene, orphan_tissue,
 """
 
 
+def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids behind the orphan counts: what to add to a dimension so that its fact rows can be found again."""
+    return orphan_keys(Dataset(spark, data_dir).star())
+
+
+ORPHAN_FACT_KEYS_SQL = """
+WITH used AS (
+    SELECT 'fact_qtl' AS table_name, gene_id, tissue_id FROM fact_qtl
+    UNION ALL
+    SELECT 'fact_expr', gene_id, tissue_id FROM fact_expr
+),
+known(column_name, missing_id) AS (
+    SELECT 'gene_id', gene_id FROM dim_gene UNION ALL SELECT 'tissue_id', tissue_id FROM dim_tissue
+)
+SELECT table_name, column_name, missing_id, count(*) AS n_rows
+FROM (FROM used UNPIVOT (missing_id FOR column_name IN (gene_id, tissue_id)))
+ANTI JOIN known USING (column_name, missing_id)
+GROUP BY ALL
+"""
+
+
 def migrate_legacy_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy fact rewritten with integer gene keys and only its significant rows, which makes it far smaller."""
     data = Dataset(spark, data_dir)

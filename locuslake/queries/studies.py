@@ -10,6 +10,39 @@ from locuslake.queries.shared_sql import GWAS_SITES, NUMBER
 from locuslake.scratch import scratch_folder
 from locuslake.sources.dataset import Dataset
 
+_UPLOADS = f"""
+layouts AS (
+    SELECT file_name, coalesce([mark FOR mark IN [chr(9), ',', ';'] IF contains(line, mark)][1], ' ') AS delimiter,
+        string_split(line, delimiter) AS names, string_split(upper(line), delimiter) AS upper_names,
+        [list_position(upper_names, name) FOR name IN ['CHR', 'POS', 'P']] AS places,
+        [name FOR name IN ['CHR', 'POS', 'P'] IF NOT list_contains(upper_names, name)] AS missing_columns
+    FROM inbox_lines WHERE folder = 'gwas' AND line_no = 1
+),
+judged AS (
+    SELECT *, string_split(line, delimiter) AS fields, regexp_replace(fields[places[1]], '^chr', '') AS chromosome,
+        fields[places[2]] AS pos, fields[places[3]] AS p,
+        CASE
+            WHEN len(missing_columns) > 0 THEN 'header'
+            WHEN len(fields) <> len(names) THEN 'fields'
+            WHEN chromosome = '' THEN 'CHR'
+            WHEN NOT regexp_full_match(pos, '[0-9]{{1,18}}') THEN 'POS'
+            WHEN NOT (regexp_full_match(p, {NUMBER}) AND try_cast(p AS DOUBLE) BETWEEN 0 AND 1) THEN 'P'
+            ELSE 'valid'
+        END AS verdict
+    FROM inbox_lines JOIN layouts USING (file_name) WHERE folder = 'gwas' AND line_no > 1
+)"""
+
+_HIT_GENES = f"""
+WITH {GWAS_SITES}
+SELECT study, h.chromosome, pos, gene_symbol, p AS gwas_p, min(pvalue) AS qtl_p, count(DISTINCT tissue_id) AS n_tissues,
+    first(tissue_id ORDER BY pvalue, tissue_id) AS best_tissue_id
+FROM gwas_sites h
+JOIN fact_qtl f ON f.chromosome = h.chromosome AND build_37_pos BETWEEN pos - 50 AND pos + 50
+JOIN dim_gene USING (gene_id)
+WHERE p < 5e-8 AND pvalue < 1e-4
+GROUP BY ALL
+"""
+
 
 def ingest_gwas_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' GWAS files, whatever their delimiter and order of columns, as one validated table."""
@@ -19,22 +52,43 @@ def ingest_gwas_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_GWAS_UPLOADS_SQL = f"""
-WITH layouts AS (
-    SELECT file_name, coalesce([mark FOR mark IN [chr(9), ',', ';'] IF contains(line, mark)][1], ' ') AS delimiter,
-        string_split(line, delimiter) AS names,
-        [list_position(string_split(upper(line), delimiter), name) FOR name IN ['CHR', 'POS', 'P']] AS places
-    FROM inbox_lines WHERE folder = 'gwas' AND line_no = 1
-),
-split AS (
-    SELECT *, string_split(line, delimiter) AS fields, regexp_replace(fields[places[1]], '^chr', '') AS chromosome,
-        fields[places[2]] AS pos, fields[places[3]] AS p
-    FROM inbox_lines JOIN layouts USING (file_name) WHERE folder = 'gwas' AND line_no > 1
-)
+WITH {_UPLOADS}
 SELECT file_name, line_no, chromosome, try_cast(pos AS BIGINT) AS build_37_pos, try_cast(p AS DOUBLE) AS pvalue,
     [names[i] || '=' || fields[i] FOR i IN range(1, len(names) + 1) IF NOT list_contains(places, i)] AS extras
-FROM split
-WHERE len(fields) = len(names) AND chromosome <> '' AND regexp_full_match(pos, '[0-9]{{1,18}}')
-    AND regexp_full_match(p, {NUMBER}) AND pvalue BETWEEN 0 AND 1
+FROM judged WHERE verdict = 'valid'
+"""
+
+
+def gwas_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to tell each user about their file: the columns that it lacks, and how many lines fail and why."""
+    return gwas.upload_report(Dataset(spark, data_dir).inbox("gwas"))
+
+
+GWAS_UPLOAD_REPORT_SQL = f"""
+WITH {_UPLOADS}
+SELECT file_name, l.delimiter, l.missing_columns, count(line_no) AS n_lines,
+    count(*) FILTER (verdict = 'valid') AS n_valid, count(*) FILTER (verdict = 'fields') AS n_wrong_field_count,
+    count(*) FILTER (verdict = 'CHR') AS n_bad_chromosome, count(*) FILTER (verdict = 'POS') AS n_bad_position,
+    count(*) FILTER (verdict = 'P') AS n_bad_pvalue
+FROM layouts l LEFT JOIN judged USING (file_name)
+GROUP BY ALL
+"""
+
+
+def uploaded_gwas_hit_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From users' files straight to genes: those that each file's genome-wide significant variants may regulate."""
+    data = Dataset(spark, data_dir)
+    results = gwas.normalize_uploads(gwas.valid_uploads(data.inbox("gwas")))
+    genes = trait_genes.genes_at_hits(results, data["fact_qtl"], data["dim_gene"])
+    return genes.withColumnRenamed("study", "file_name")
+
+
+UPLOADED_GWAS_HIT_GENES_SQL = f"""
+WITH gwas_summary AS (
+    SELECT file_name AS study, 'chr' || chromosome AS chr, build_37_pos AS pos, pvalue AS p
+    FROM ({INGEST_GWAS_UPLOADS_SQL})
+)
+SELECT * RENAME (study AS file_name) FROM ({_HIT_GENES})
 """
 
 
@@ -59,6 +113,28 @@ FROM gwas_summary JOIN (SELECT DISTINCT snp, chr, pos FROM variant_positions) v
 """
 
 
+def gwas_coordinate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study, how many results the catalogue cannot locate, confirms, or places somewhere else."""
+    data = Dataset(spark, data_dir)
+    return gwas.check_coordinates(data["gwas_summary"], data["variant_positions"])
+
+
+GWAS_COORDINATE_CHECK_SQL = """
+WITH catalogue AS (
+    SELECT snp, list(DISTINCT pos || ' ' || regexp_replace(chr, '^chr', '')) AS places
+    FROM variant_positions GROUP BY snp
+),
+checked AS (
+    SELECT study, places, list_contains(places, pos || ' ' || regexp_replace(chr, '^chr', '')) AS confirmed
+    FROM gwas_summary LEFT JOIN catalogue USING (snp)
+)
+SELECT study, count(*) AS n_rows, count(*) - count(places) AS n_unknown,
+    count(places) - count(confirmed) AS n_rsid_only, count(*) FILTER (confirmed) AS n_confirmed,
+    count(*) FILTER (NOT confirmed) AS n_moved, count(*) FILTER (len(places) > 1) AS n_ambiguous
+FROM checked GROUP BY study
+"""
+
+
 def genome_wide_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All peaks of every study, found by taking the strongest remaining hit and its neighbours again and again."""
     return peaks.all_peaks(gwas.normalize(Dataset(spark, data_dir)["gwas_summary"]))
@@ -70,16 +146,7 @@ def gwas_hit_qtl_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trait_genes.genes_at_hits(gwas.normalize(data["gwas_summary"]), data["fact_qtl"], data["dim_gene"])
 
 
-GWAS_HIT_QTL_GENES_SQL = f"""
-WITH {GWAS_SITES}
-SELECT study, h.chromosome, pos, gene_symbol, p AS gwas_p, min(pvalue) AS qtl_p, count(DISTINCT tissue_id) AS n_tissues,
-    first(tissue_id ORDER BY pvalue, tissue_id) AS best_tissue_id
-FROM gwas_sites h
-JOIN fact_qtl f ON f.chromosome = h.chromosome AND build_37_pos BETWEEN pos - 50 AND pos + 50
-JOIN dim_gene USING (gene_id)
-WHERE p < 5e-8 AND pvalue < 1e-4
-GROUP BY ALL
-"""
+GWAS_HIT_QTL_GENES_SQL = _HIT_GENES
 
 
 def gwas_qtl_concordance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,45 @@
-"""Intermediate results, kept where they outlive the executor that computed them."""
+"""Intermediate results, kept where they outlive the executor that computed them.
+
+They go to uniquely named folders that this module makes inside the cluster's shared checkpoint folder. Those
+folders are the only thing that the library ever deletes.
+"""
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the cluster's shared checkpoint folder. It lasts until the application ends."""
-    return f"{_application_folder(spark.sparkContext, _shared_root(spark))}/{label}-{uuid4().hex[:12]}"
+    """A new path that every executor can reach. It lasts until the application, or the enclosing scope, ends."""
+    parent = _scope_folder.get() or _application_folder(spark.sparkContext, _shared_root(spark))
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear the intermediate results of a block when it ends, as a long-running application must.
+
+    DataFrames built inside the block are of no use after it.
+    """
+    folder = scratch_folder(spark, "scope")
+    file_system, path = _make_folder(spark.sparkContext, folder)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,10 +75,14 @@ def _shared_root(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(context: SparkContext, root: str) -> str:
-    """Make a uniquely named folder for this application. It alone is cleared when the application ends."""
     folder = f"{root.rstrip('/')}/locuslake-{uuid4().hex}"
+    file_system, path = _make_folder(context, folder)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def _make_folder(context: SparkContext, folder: str) -> tuple[JavaObject, JavaObject]:
     path = context._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return file_system, path

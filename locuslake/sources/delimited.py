@@ -10,10 +10,10 @@ from pyspark.sql.types import StringType, StructType
 QUOTED_CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = (), delimiter: str = ",") -> None:
+def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
     """Write quoted CSV with a header to a new folder, with a subfolder for each value of `split_by`."""
     writer = rows.write.options(**QUOTED_CSV).partitionBy(*split_by)
-    writer.csv(path, sep=delimiter, header=True, quoteAll=True, lineSep="\n")
+    writer.csv(path, header=True, quoteAll=True, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -24,6 +24,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_sample_attributes(spark: SparkSession, path: str, delimiter: str = "\t") -> DataFrame:
-    """Read `sampid`, `smts` and `smtsd` by header name, in any case, from a file that may have other columns."""
-    rows = spark.read.options(**QUOTED_CSV).csv(path, sep=delimiter, header=True, multiLine=True)
+    """Read `sampid`, `smts` and `smtsd` by header name, in any case, from a file that may have other columns.
+
+    An empty field is null, but an empty pair of quotes is the empty string.
+    """
+    rows = spark.read.options(**QUOTED_CSV).csv(path, sep=delimiter, header=True, multiLine=True, nullValue="\0")
     return rows.toDF(*(name.lower() for name in rows.columns)).select("sampid", "smts", "smtsd")

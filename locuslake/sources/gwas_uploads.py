@@ -14,6 +14,9 @@ REQUIRED_COLUMNS = ["CHR", "POS", "P"]
 DELIMITERS = ["\t", ",", ";"]
 FALLBACK_DELIMITER = " "
 
+# Why a line can be rejected. It is given the first reason that applies.
+LINE_FAULTS = ["wrong_field_count", "bad_chromosome", "bad_position", "bad_pvalue"]
+
 
 def upload_layouts(lines: DataFrame) -> DataFrame:
     """Per file: its `delimiter`, its header's `names`, the `places` of the required ones, and `missing_columns`."""
@@ -43,12 +46,8 @@ def parse_uploads(lines: DataFrame, layouts: DataFrame) -> DataFrame:
             "pvalue": valid_pvalue(to_number(pvalue)),
         }
     )
-    reason = (
-        F.when(F.size("fields") != F.size("names"), "wrong_field_count")
-        .when(F.col("chromosome").isNull(), "bad_chromosome")
-        .when(F.col("build_37_pos").isNull(), "bad_position")
-        .when(F.col("pvalue").isNull(), "bad_pvalue")
-    )
+    failures = [F.size("fields") != F.size("names"), *map(F.isnull, ("chromosome", "build_37_pos", "pvalue"))]
+    reason = F.coalesce(*(F.when(failure, fault) for failure, fault in zip(failures, LINE_FAULTS, strict=True)))
     return typed.select(
         "file_name",
         "line_no",

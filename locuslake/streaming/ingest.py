@@ -10,7 +10,7 @@ from locuslake.functions.evidence import LOAD_CUTOFF, nan_to_null
 from locuslake.functions.identifiers import strip_version
 from locuslake.plans.data_sources import FIRST_SOURCE_ID
 from locuslake.plans.facts import filter_significant
-from locuslake.plans.qtl_load import STATISTICS, fact_rows, rejected_rows, stage_qtls
+from locuslake.plans.qtl_load import fact_rows, rejected_rows, stage_qtls, without_nan
 from locuslake.plans.tissue_matching import match_files
 from locuslake.schemas import LONG, QTL_RAW, TEXT, TIME, columns
 from locuslake.scratch import cached, materialize
@@ -62,9 +62,8 @@ class CurrentAssociations:
 
     def follow(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, merging a stream of raw rows."""
-        cleaned = {name: nan_to_null(F.col(name)) for name in STATISTICS}
-        rows = raw.dropna(subset=["ensembl_id", "snp_id"])
-        rows = rows.withColumns({"ensembl_id": strip_version(F.col("ensembl_id")), **cleaned})
+        rows = without_nan(raw).dropna(subset=["ensembl_id", "snp_id"])
+        rows = rows.withColumn("ensembl_id", strip_version(F.col("ensembl_id")))
         return start(rows, lambda batch, _: self._tests.upsert(batch), self._checkpoint, interval)
 
     def read(self) -> DataFrame:

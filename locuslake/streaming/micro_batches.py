@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.sizing import measured
+from locuslake.scratch import scratch_scope
 from locuslake.sources.table import Table
 
 LOADS_BEFORE_COMPACTION = 32
@@ -36,8 +37,13 @@ def start(
 
     With an `interval` such as '1 minute' the query keeps running. Without, it stops once it has caught up.
     """
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_and_tidy).outputMode(output_mode).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
 
 

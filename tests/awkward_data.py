@@ -34,7 +34,7 @@ ACCESSIONS = [f"ENSG{number:02d}" for number in range(16)]
 BIOTYPES = [None, "protein_coding", "protein_coding", "Protein_coding", "miRNA"]
 STUDIES = ["girth", "girth", "sleep", "Girth"]
 RSIDS = [f"rs{number}" for number in range(40)]
-SAMPLES = [f"S-{number}" for number in range(14)]
+SAMPLES = [f"S-{number}" for number in range(16)]
 
 TISSUES = [
     (1, "Blood", "Pooled Blood"),
@@ -51,6 +51,7 @@ TISSUES = [
     (58, "Skin", None),
     (FAR, "Skin", None),
 ]
+BLANK_ATTRIBUTES = [(SAMPLES[-1], "", "Unsorted swab", None, None), (SAMPLES[-2], None, "Unsorted swab", None, None)]
 FILE_NAMES = [
     *(f"{name}{SUFFIX}" for name in ("Pooled_Blood", "Pooled_Blood", "Brain_Outer_rind", "Brain_Outer_rind_topup")),
     *(f"{name}{SUFFIX}" for name in ("Colon", "Gland_β_islet,_r", "100%_[a+b]_{c}*?", "Brain_Ridge_deep_nuclei")),
@@ -81,7 +82,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "legacy_qtl": draw.rows(draw.legacy_qtl, 200),
         "qtl_raw": draw.rows(draw.raw_qtl, 900),
         "inbox_lines": draw.inbox(),
-        "sample_attributes": draw.rows(draw.attributes, 20),
+        "sample_attributes": [*draw.rows(draw.attributes, 20), *BLANK_ATTRIBUTES],
         "gene_annotation": draw.rows(draw.annotation, 70),
         "variant_positions": draw.rows(draw.variant, 90),
         "gwas_summary": draw.rows(draw.gwas_result, 400),
@@ -147,7 +148,7 @@ class _Draw(random.Random):
     def attributes(self) -> tuple:
         odd = [(None, "Stomach"), ("", "Stomach"), ("Colon", ""), ("Brain", None), (None, None), ("Ear", 'Ear\t"in" ')]
         names = self.choice([*(tissue[1:] for tissue in TISSUES), *odd, ("Gut", "Esophagus - Mucosa")])
-        return self.choice([None, *SAMPLES[:-2]]), *names, self.choice(EFFECTS), self.choice([None, 'a\t"b"\r\nc'])
+        return self.choice([None, *SAMPLES[:-4]]), *names, self.choice(EFFECTS), self.choice([None, 'a\t"b"\r\nc'])
 
     def annotation(self) -> tuple:
         accession, symbol = self.names(self.randrange(30))
@@ -180,7 +181,7 @@ class _Draw(random.Random):
     def inbox(self) -> list[tuple]:
         files = {
             ("a.gct", "expression"): ["#1.2", "30\t9", *self.matrix(self.sample(SAMPLES, 9))],
-            ("b.gct", "expression"): self.matrix([*self.sample(SAMPLES, 12), SAMPLES[0], ""]),
+            ("b.gct", "expression"): self.matrix([*self.sample(SAMPLES, 16), SAMPLES[0], ""]),
             ("no_samples.gct", "expression"): self.matrix([]),
             ("no_header.gct", "expression"): self.matrix(SAMPLES)[1:4],
             ("second.csv", "genes"): self.gene_list(),

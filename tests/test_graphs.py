@@ -45,7 +45,7 @@ def test_groups_count_members_and_connectors_once(either):
 
 
 @pytest.mark.parametrize("tile_flanks", [1, 50])
-def test_clumping_in_tiles_equals_the_greedy_order(spark, tile_flanks):
+def test_clumping_in_tiles_equals_the_greedy_order(either, tile_flanks):
     draw = random.Random(0)
     hits = [("tied", position, draw.choice([0.0, 1e-9, 1e-8])) for position in draw.sample(range(-300, 900), 400)]
     hits += [("random", position, draw.random()) for position in draw.sample(range(2000), 900)]
@@ -53,10 +53,16 @@ def test_clumping_in_tiles_equals_the_greedy_order(spark, tile_flanks):
     hits += [("rising", position, position / 1e4) for position in range(400, 650, 3)]
     hits += [("falling", position, 1 - position / 1e4) for position in range(400, 650, 9)]
     hits += [("apart", 0, 0.1), ("apart", 10, 0.2), ("apart", 19, 0.3)]
-    peaks = clump(frame(spark, "key string, pos long, p double", hits), ["key"], flank=10, tile_flanks=tile_flanks)
+    peaks = clump(frame(either, "key string, pos long, p double", hits), ["key"], flank=10, tile_flanks=tile_flanks)
     assert bag(peaks) == greedy_peaks(hits, 10)
 
 
+def test_a_slope_across_thousands_of_tiles_is_settled(spark):
+    slope = spark.range(50_000).selectExpr("'study' AS key", "id * 7 AS pos", "id / 1e12 AS p")
+    peaks = clump(slope, ["key"], flank=10, tile_flanks=5)
+    assert bag(peaks, "lead_pos", "n_hits") == Counter((position, 2) for position in range(0, 350_000, 14))
+
+
 @pytest.mark.parametrize("tables", ["realistic", "awkward"])
 def test_genome_wide_peaks_equal_the_greedy_order(either, data_dirs, tables):
     with connect(data_dirs[tables]) as connection:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from locuslake import schemas
 from locuslake.plans import layout, maintenance
 from locuslake.plans.integrity import IntegrityError, require_integrity
-from locuslake.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from locuslake.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 from locuslake.sources.dataset import Dataset
 from locuslake.sources.table import Table
 from locuslake.sources.warehouse import Warehouse
@@ -151,6 +152,15 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in stored.inputFiles())
 
 
+def test_a_scope_clears_its_own_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(urlparse(file).path) for file in materialize(lasting).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert materialize(lasting).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
