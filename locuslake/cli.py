@@ -15,7 +15,7 @@ from locuslake.plans.data_sources import register_source
 from locuslake.plans.expression_load import load_matrices, retry_unplaced
 from locuslake.plans.gene_dimension import add_listed_genes
 from locuslake.plans.gwas import read_gwas
-from locuslake.plans.integrity import IntegrityError, require_integrity
+from locuslake.plans.integrity import require_integrity
 from locuslake.plans.layout import export_datasets
 from locuslake.plans.qtl_load import QtlDelivery, prefilter_files
 from locuslake.plans.tissue_dimension import sample_metadata
@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = options.command(build_session(options.master), options)
-    except (IntegrityError, FileNotFoundError, FileExistsError) as problem:
+    except (ValueError, FileNotFoundError, FileExistsError) as problem:
         print(problem, file=sys.stderr)
         return 1
     if result is not None and options.output:

@@ -9,17 +9,18 @@ def centred_rows(cells: DataFrame, key: str, value: str, length: int) -> DataFra
 
     A key has at most one cell for each `index` from 0 to `length` - 1, which bounds the size of its group.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), value)))
-    mean = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell[value]) / F.size("cells")
-    rows = cells.groupBy(key).agg(in_order.alias("cells")).withColumn("mean", mean)
+    in_order = F.sort_array(F.collect_list(_cell(F.col("index").cast("int"), F.col(value))))
+    n_cells = F.size("cells")
 
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), count)
+    def laid_out(total: Column) -> Column:
+        centred = F.transform("cells", lambda cell: _cell(cell["index"], cell["value"] - total / n_cells))
+        gaps = F.array_except(F.sequence(F.lit(0), F.lit(length - 1)), "cells.index")
+        return F.sort_array(F.concat(centred, F.transform(gaps, lambda index: _cell(index, F.lit(0.0)))))["value"]
 
-    def with_gap_before(cell: Column, place: Column) -> Column:
-        previous = F.coalesce(F.get("cells", place - 1)["index"], F.lit(-1))
-        return F.array_append(zeros(cell["index"] - previous - 1), cell[value] - F.col("mean"))
+    # As a column of its own, the total would be inlined into the loop over the cells and summed again for each.
+    vector = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["value"], laid_out)
+    return cells.groupBy(key).agg(in_order.alias("cells")).select(key, n_cells.alias("n_cells"), vector.alias("vector"))
 
-    gap_at_end = zeros(length - 1 - F.element_at("cells", -1)["index"])
-    vector = F.concat(F.flatten(F.transform("cells", with_gap_before)), gap_at_end)
-    return rows.select(key, F.size("cells").alias("n_cells"), vector.alias("vector"))
+
+def _cell(index: Column, value: Column) -> Column:
+    return F.struct(index.alias("index"), value.alias("value"))

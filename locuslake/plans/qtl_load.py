@@ -61,7 +61,9 @@ def stage_qtls(raw: DataFrame, file_report: DataFrame, cutoff: float = LOAD_CUTO
     """
     files = file_report.select("file_name", "status", "tissue_id", "source_id")
     file_fault = F.when(F.col("tissue_id").isNull(), F.concat("status", F.lit("_file")))
-    stamped = balanced_join(parse_qtls(filter_significant(raw, cutoff)), files, "file_name")
+    # An inner join would make the optimizer test every row's file name first, working it out several times over.
+    stamped = balanced_join(parse_qtls(filter_significant(raw, cutoff)), files, "file_name", "left")
+    stamped = stamped.fillna({"status": "unreported"})
     return stamped.withColumn("reject_reason", F.coalesce(file_fault, "reject_reason")).drop("status")
 
 

@@ -11,10 +11,11 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from locuslake.sources.folders import locate
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -33,7 +34,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames built inside the block are of no use after it.
     """
     folder = scratch_folder(spark, "scope")
-    file_system, path = _make_folder(spark.sparkContext, folder)
+    file_system, path = locate(spark.sparkContext, folder)
+    file_system.mkdirs(path)
     token = _scope_folder.set(folder)
     try:
         yield
@@ -76,13 +78,7 @@ def _shared_root(spark: SparkSession) -> str:
 @cache
 def _application_folder(context: SparkContext, root: str) -> str:
     folder = f"{root.rstrip('/')}/locuslake-{uuid4().hex}"
-    file_system, path = _make_folder(context, folder)
+    file_system, path = locate(context, folder)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
-
-
-def _make_folder(context: SparkContext, folder: str) -> tuple[JavaObject, JavaObject]:
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
-    file_system.mkdirs(path)
-    return file_system, path

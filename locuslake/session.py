@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Searches and micro-batches repeat their plans, which together have more stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM's own Unicode case mapping gives the same symbols without loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression makes plans slow to build.

@@ -2,6 +2,8 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,22 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def locate(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path lies on, and the path in its terms."""
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = locate(spark.sparkContext, path)
+    return file_system.exists(hadoop_path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to `folder`, that match a wildcard pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal(folder)}/{pattern}")
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or []
+    file_system, path = locate(spark.sparkContext, f"{literal(folder)}/{pattern}")
+    found = file_system.globStatus(path) or []
     depth = pattern.count("/") + 1
     return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 

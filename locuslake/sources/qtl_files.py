@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake import schemas
-from locuslake.sources.folders import literal, matching, unescaped
+from locuslake.sources.folders import exists, literal, matching, unescaped
 from locuslake.sources.literals import no_rows
 
 _FOLDER_PREFIX = "file_name="
@@ -20,6 +20,8 @@ _UNQUOTED_TSV = {"sep": "\t", "quote": "", "ignoreLeadingWhiteSpace": "false", "
 
 def list_qtl_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of every file in a delivery folder, by name. Hidden entries are left out."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"{folder} does not exist")
     entries = [entry for entry in matching(spark, folder, "*") if not entry.startswith(("_", "."))]
     return {_name_of(entry): f"{folder}/{entry}" for entry in entries}
 

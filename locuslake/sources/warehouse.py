@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locuslake import schemas
 from locuslake.session import run_together
-from locuslake.sources.folders import matching
+from locuslake.sources.folders import exists
 from locuslake.sources.table import Table
 
 BATCH_KEYS = ("source_id", "tissue_id")
@@ -59,8 +59,8 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Warehouse":
-        """An existing warehouse. A mistyped path raises `FileNotFoundError` here, where it would read as empty."""
-        if not set(matching(spark, path, "*")) & set(TABLE_NAMES):
+        """An existing warehouse. A mistyped path raises `FileNotFoundError` here, instead of reading as empty."""
+        if not any(exists(spark, f"{path}/{name}") for name in TABLE_NAMES):
             raise FileNotFoundError(f"{path} holds no warehouse")
         return cls(spark, path)
 

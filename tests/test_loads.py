@@ -154,3 +154,4 @@ def test_the_command_line_builds_checks_and_searches(spark, release, tmp_path, c
     run("--output", tmp_path / "links", "region", built, 1, 150, 150)
     assert bag(spark.read.parquet(str(tmp_path / "links"))) == {("FTO", 150.5, 1, 150, 1e-9): 2}
     assert main(["check", str(tmp_path / "mistyped")]) == 1
+    assert main(["load-qtls", str(built), "main", str(tmp_path / "mistyped")]) == 1
