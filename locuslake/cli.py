@@ -13,18 +13,21 @@ from locuslake.functions.evidence import DEFAULT_THRESHOLD, LOAD_CUTOFF, STRONG_
 from locuslake.plans.build import Release, build_warehouse, tissue_inventory
 from locuslake.plans.data_sources import register_source
 from locuslake.plans.expression_load import load_matrices, retry_unplaced
-from locuslake.plans.gene_dimension import add_listed_genes
-from locuslake.plans.gwas import read_gwas
+from locuslake.plans.gene_dimension import add_listed_genes, merge_annotation
 from locuslake.plans.integrity import require_integrity
-from locuslake.plans.layout import export_datasets
+from locuslake.plans.layout import cluster_expression, cluster_qtls, export_datasets
+from locuslake.plans.maintenance import prune_pvalues, remove_repeats
 from locuslake.plans.qtl_load import QtlDelivery, prefilter_files
 from locuslake.plans.tissue_dimension import sample_metadata
+from locuslake.plans.uploads import read_gwas
 from locuslake.queries.catalogue import all_queries
 from locuslake.session import build_session
 from locuslake.sources.delimited import read_sample_attributes
 from locuslake.sources.lines import read_lines
 from locuslake.sources.matrices import Matrices
+from locuslake.sources.qtl_files import stream_qtl_files
 from locuslake.sources.warehouse import Warehouse
+from locuslake.streaming.ingest import load_continuously
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -76,6 +79,14 @@ def _load_qtls(spark: SparkSession, options: Namespace) -> DataFrame:
     return warehouse.file_report.read()
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Load the association files that arrive in a folder, as a stream."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    source_id = register_source(warehouse.dim_data_source, options.release)
+    rows, overrides = stream_qtl_files(spark, options.qtl_files), dict(options.tissue)
+    load_continuously(warehouse, rows, options.checkpoint, source_id, overrides, options.interval).awaitTermination()
+
+
 def _load_expression(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load or resume a folder of expression matrices, and report the samples without a tissue."""
     warehouse = Warehouse.open(spark, options.warehouse)
@@ -93,6 +104,33 @@ def _load_genes(spark: SparkSession, options: Namespace) -> DataFrame:
     return add_listed_genes(Warehouse.open(spark, options.warehouse), read_lines(spark, options.gene_lists))
 
 
+def _annotate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge a new annotation snapshot into the gene dimension, and count what changed."""
+    snapshot = spark.read.schema(schemas.GENE_ANNOTATION).parquet(options.annotation)
+    return merge_annotation(Warehouse.open(spark, options.warehouse).dim_gene, snapshot).groupBy("action").count()
+
+
+def _tidy(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the association fact as asked, and print the folders that are no longer read."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    if options.prune_above is not None:
+        prune_pvalues(warehouse.fact_qtl, options.prune_above)
+    if options.remove_repeats:
+        remove_repeats(warehouse.fact_qtl.read(), warehouse.fact_qtl)
+    if options.compact:
+        warehouse.fact_qtl.compact()
+    for table in warehouse.tables().values():
+        for folder in table.obsolete_folders():
+            print(folder)
+
+
+def _cluster(spark: SparkSession, options: Namespace) -> None:
+    """Write copies of both facts that are sorted for single searches."""
+    star = Warehouse.open(spark, options.warehouse).star()
+    cluster_qtls(star.fact_qtl, f"{options.target}/fact_qtl")
+    cluster_expression(star.fact_expr, f"{options.target}/fact_expr")
+
+
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Fail if a warehouse breaks any of its constraints."""
     warehouse = Warehouse.open(spark, options.warehouse)
@@ -169,15 +207,26 @@ def _parser() -> ArgumentParser:
     load_qtls.add_argument("--tissues-per-commit", type=int)
     load_qtls.add_argument("--reload", action="store_true", help="replace the stored batches of these tissues")
 
+    follow = add("follow", _follow, "warehouse", "release", "qtl_files", "checkpoint")
+    follow.add_argument("--tissue", help="the tissue of a file that its name does not settle", **assignment)
+    follow.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+
     load_expression = add("load-expression", _load_expression, "warehouse", "release", "attributes", "matrices")
     load_expression.add_argument("--tissue", help="retry the samples of this detailed tissue name", **assignment)
     load_expression.add_argument("--commits", type=int, default=1)
 
     add("load-genes", _load_genes, "warehouse", "gene_lists")
+    add("annotate", _annotate, "warehouse", "annotation")
+    add("cluster", _cluster, "warehouse", "target")
     add("check", _check, "warehouse")
     add("backup", _backup, "warehouse", "target")
     add("export", _export, "warehouse", "target").add_argument("--cutoff", type=float, default=STRONG_CUTOFF)
 
+    tidy = add("tidy", _tidy, "warehouse")
+    tidy.add_argument("--prune-above", type=float, metavar="P")
+    tidy.add_argument("--remove-repeats", action="store_true")
+    tidy.add_argument("--compact", action="store_true")
+
     gene = add("gene", _gene, "warehouse", "symbol")
     gene.add_argument("--page", type=int, default=1)
     gene.add_argument("--expression", action="store_true")

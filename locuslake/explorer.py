@@ -46,8 +46,8 @@ class Explorer:
 
     def locus_genes(self, symbol: str, annotation: DataFrame) -> DataFrame:
         """The protein-coding genes to draw under that plot."""
-        qtls = gene_search.qtls_of_genes(*self._of_gene(self._qtls_by_gene, symbol))
-        return gene_tracks.coding_genes_in_spans(gene_tracks.position_spans(qtls, ["chromosome"]), annotation)
+        spans = gene_search.locus_spans(*self._of_gene(self._qtls_by_gene, symbol))
+        return gene_tracks.coding_genes_in_spans(spans, annotation)
 
     def expression(self, symbol: str) -> DataFrame:
         """A gene's expression in every sample."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from locuslake.operators.joins import join_groups
 from locuslake.operators.quantiles import QUARTILES, quantiles_of_counts
-from locuslake.operators.sizing import measured, spread
+from locuslake.operators.sizing import measured, tasks_for
 from locuslake.scratch import materialize
 
 GRID_POINTS = 512
@@ -69,7 +69,8 @@ def kernel_density(
 
     def summed(part: DataFrame) -> DataFrame:
         sums = _kernel_sums(points)("_list.value", "_list.copies", "bandwidth", "grid_low", "grid_high")
-        return spread(part, [*keys, "_chunk"], points).select(*curve, F.posexplode(sums).alias("_step", "_sum"))
+        spread = part.repartition(tasks_for(part, growth=points), *keys, "_chunk")
+        return spread.select(*curve, F.posexplode(sums).alias("_step", "_sum"))
 
     is_whole = F.col("_is_whole")
     merged = summed(chunks.where(~is_whole)).groupBy(*curve, "_step").agg(F.sum("_sum").alias("_sum"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.operators.joins import balanced_join
+from locuslake.operators.sizing import fits_broadcast
 
 CHROMOSOME = ("chromosome",)
 
@@ -81,14 +82,13 @@ def _join_on_bins(
     keys: Sequence[str],
     bins_each: float,
 ) -> DataFrame:
+    # A broadcast join is fastest if Spark can pack its keys into one long. Far-apart bins then share a slot, which
+    # among so few intervals adds next to no comparisons. No interval is long enough to touch two such bins.
+    slot_type, kept_bits = ("int", 25) if fits_broadcast(intervals, bins_each) else ("long", 57)
     bits = F.col("_bits")
 
     def slot(bin_number: Column) -> Column:
-        """Tier and bin in 32 bits, so that Spark can pack slot and chromosome into one long, its fastest join key.
-
-        Bins that share a slot are too far apart for one interval to touch both.
-        """
-        return (bin_number.bitwiseAND(2**25 - 1) * 64 + bits).cast("int")
+        return (bin_number.bitwiseAND(2**kept_bits - 1) * 64 + bits).cast(slot_type)
 
     touched = intervals.withColumn("_slot", F.explode(F.sequence(_bin(start, bits), _bin(end, bits))))
     binned = touched.withColumn("_slot", slot(F.col("_slot"))).drop("_bits")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from locuslake.operators.sizing import fits_broadcast, in_groups, large_groups
+from locuslake.operators.sizing import fits_broadcast, in_groups, large_groups, shuffle_tasks
 
 # Salts are hashed to tasks, so it takes several for each task to fill the tasks evenly.
 _SALTS_PER_TASK = 8
@@ -40,7 +40,7 @@ def balanced_join(
         # The optimizer does not see the growth, and would broadcast after all.
         return rows.join(other.hint("merge") if growth > 1 else other, keys, how)
 
-    salts = _salts_per_key(keys, hot, tasks=int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = _salts_per_key(keys, hot, shuffle_tasks(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(_repeatable_draw(rows), salts))
     # A key is recognised by its hash, which depends on its type.
     aligned = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})

@@ -6,11 +6,12 @@ Every order is ascending with nulls last.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from locuslake.operators.joins import join_groups
-from locuslake.operators.sizing import by_group_size, measured
+from locuslake.operators.sizing import by_group_size, measured, shuffle_tasks
 from locuslake.scratch import materialize
 
 
@@ -67,7 +68,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], we
         return part.withColumns({name: so_far(keys), "group_total": F.sum(weight).over(group)})
 
     def across_tasks(part: DataFrame) -> DataFrame:
-        ranged = materialize(_in_ranges(part, [*keys, *order]).withColumn("_range", F.spark_partition_id()))
+        cut = _in_ranges(part, [*keys, *order], shuffle_tasks(part.sparkSession))
+        ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
         sums = ranged.groupBy(*piece).agg(F.sum(weight).alias("_sum"))
         earlier = F.sum("_sum").over(group.orderBy("_range")) - F.col("_sum")
         offsets = sums.select(*piece, earlier.alias("_earlier"), F.sum("_sum").over(group).alias("group_total"))
@@ -82,11 +84,10 @@ def number_all(rows: DataFrame, order: Sequence[str], name: str, after: int = 0)
     ranged = _with_serials(rows, order)
     # One row per shuffle partition.
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    shifts = np.zeros(ranges[-1][0] + 1 if ranges else 1, dtype=np.int64)
     for (index, first_serial, _), first in zip(ranges, accumulate((size for *_, size in ranges), initial=after + 1)):
         shifts[index] = first - first_serial
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
-    return ranged.select((F.col("_serial") + shift).alias(name), *rows.columns)
+    return ranged.select((F.col("_serial") + F.lit(shifts)[F.col("_range")]).alias(name), *rows.columns)
 
 
 def assign_keys(new_rows: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -94,9 +95,12 @@ def assign_keys(new_rows: DataFrame, stored: DataFrame, key: str, order: Sequenc
     return number_all(new_rows, order, key, after=stored.agg(F.max(key)).first()[0] or 0)
 
 
-def sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort a whole table into partitions of even size."""
-    return _in_ranges(rows, order).sortWithinPartitions(*_ascending(order))
+def sorted_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
+    """Sort a whole table into `count` partitions with about equally many rows.
+
+    Without a count, Spark merges partitions by their compressed size, which reunites a mass of equal rows.
+    """
+    return _in_ranges(rows, order, count).sortWithinPartitions(*_ascending(order))
 
 
 def preview(rows: DataFrame, order: Sequence[str], count: int = 5, skip: int = 0) -> DataFrame:
@@ -104,17 +108,17 @@ def preview(rows: DataFrame, order: Sequence[str], count: int = 5, skip: int = 0
     return rows.orderBy(*_ascending(order)).offset(skip).limit(count)
 
 
-def _with_serials(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _with_serials(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Sort and store rows with their `_range` and a `_serial` that is consecutive within it.
 
     Range boundaries are drawn anew whenever a plan runs, so the marks only mean something once they are stored.
     """
     marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return materialize(sorted_ranges(rows, order).withColumns(marks))
+    return materialize(sorted_ranges(rows, order, count).withColumns(marks))
 
 
 def _number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    ranged, piece = _with_serials(rows, [*keys, *order]), [*keys, "_range"]
+    ranged, piece = _with_serials(rows, [*keys, *order], shuffle_tasks(rows.sparkSession)), [*keys, "_range"]
     pieces = ranged.groupBy(*piece).agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
     last_number = F.sum("_size").over(_ordered(keys, ["_range"]))
     shifts = measured(pieces.select(*piece, (last_number - F.col("_last")).alias("_shift")))
@@ -129,7 +133,7 @@ def _ordered(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*_ascending(order))
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: Sequence[str], count: int | None) -> DataFrame:
     """Range-partition. The input partition breaks ties, so that a mass of equal rows can be cut as well."""
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(*_ascending([*order, "_origin"])).drop("_origin")
+    marked, by = rows.withColumn("_origin", F.spark_partition_id()), _ascending([*order, "_origin"])
+    return (marked.repartitionByRange(count, *by) if count else marked.repartitionByRange(*by)).drop("_origin")

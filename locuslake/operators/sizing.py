@@ -38,10 +38,15 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame, keys: Sequence[str], growth: float) -> DataFrame:
-    """Share stored rows among enough tasks for work that makes them `growth` times as large."""
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(rows: DataFrame, growth: float = 1) -> int:
+    """Enough tasks to occupy every core, and to hold stored rows once they are `growth` times as large."""
     needed = math.ceil(estimated_bytes(rows) * growth / _BYTES_PER_TASK)
-    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def use_all_cores(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from locuslake.functions.evidence import log_level
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.ranking import number_all
-from locuslake.operators.sizing import spread
+from locuslake.operators.sizing import tasks_for
 from locuslake.operators.vectors import centred_rows
 from locuslake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from locuslake.scratch import cached, materialize
@@ -51,7 +51,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> D
         return no_rows(profiles.sparkSession, GENE_CLUSTERS)
 
     # A fixed order of genes makes the seed draw the same starting centres in every run.
-    in_order = spread(profiles, ["gene_id"], 1).sortWithinPartitions("gene_id")
+    in_order = profiles.repartition(tasks_for(profiles), "gene_id").sortWithinPartitions("gene_id")
     vectors = in_order.withColumn("features", array_to_vector("vector"))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4).fit(vectors)
     cluster = (F.col("prediction") + 1).alias("cluster")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from locuslake.functions.evidence import LOAD_CUTOFF
 from locuslake.functions.genome import gene_midpoint
 from locuslake.operators.joins import balanced_join
+from locuslake.operators.sizing import condensed
 
 # The columns of the association fact that say where a variant lies.
 SITE = ["chromosome", "build_37_pos"]
@@ -27,6 +28,12 @@ def best_pvalues(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min("pvalue").alias("pvalue"))
 
 
+def gene_sites(fact_qtl: DataFrame, joined_with: DataFrame) -> DataFrame:
+    """Gene and position of the associations, each row standing for `n` of them. They are merged before any shuffle."""
+    rows = fact_qtl.select("gene_id", *SITE, F.lit(1).alias("n"))
+    return condensed(rows, joined_with, lambda each: each.groupBy("gene_id", *SITE).agg(F.sum("n").alias("n")))
+
+
 def with_tissue(rows: DataFrame, dim_tissue: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Add `smts` and `smtsd`."""
     return balanced_join(rows, dim_tissue, "tissue_id", sized_like=sized_like)

@@ -9,6 +9,7 @@ from locuslake.operators.joins import balanced_join
 from locuslake.operators.ranking import number_rows
 from locuslake.operators.sizing import condensed, measured
 from locuslake.plans.facts import best_pvalues, with_tissue
+from locuslake.plans.gene_tracks import position_spans
 from locuslake.plans.tissue_ranking import TOP_TISSUES, labelled_results, top_tissues
 
 PAGE_SIZE = 25
@@ -38,6 +39,13 @@ def browse_genes(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: DataFrame, t
     return labelled_results(qtls_of_genes(fact_qtl, ranked_genes, dim_tissue), "term")
 
 
+def locus_spans(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: DataFrame) -> DataFrame:
+    """The stretch that each term's associations cover on each chromosome. Only a gene's two ends meet the terms."""
+    ends = F.explode(F.array(F.min("build_37_pos"), F.max("build_37_pos"))).alias("build_37_pos")
+    per_gene = with_tissue(fact_qtl, dim_tissue).groupBy("gene_id", "chromosome").agg(ends)
+    return position_spans(per_gene.join(genes.select("gene_id", "term"), "gene_id"), ["term", "chromosome"])
+
+
 def expression_of_genes(fact_expr: DataFrame, genes: DataFrame, dim_tissue: DataFrame) -> DataFrame:
     """The expression of found genes, one row per sample, with tissue names."""
     rows = with_tissue(balanced_join(fact_expr, genes, "gene_id"), dim_tissue, sized_like=fact_expr)

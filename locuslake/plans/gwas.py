@@ -1,20 +1,15 @@
-"""GWAS results: taking in users' files, giving results coordinates, and cutting out searched regions."""
+"""GWAS results: giving them coordinates, checking those that they have, and cutting out searched regions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake import schemas
 from locuslake.functions.evidence import GENOME_WIDE_CUTOFF, GWAS_FLOOR, association, valid_pvalue
 from locuslake.functions.genome import chromosome_number, region_label, strip_chr, to_mb
 from locuslake.operators.intervals import points_in_intervals
 from locuslake.operators.joins import balanced_join
-from locuslake.operators.sizing import measured
 from locuslake.plans.gene_tracks import SPAN, TRACK_COLUMNS, coding_genes_in_spans, position_spans
 from locuslake.plans.requests import BOUNDS
-from locuslake.scratch import cached, materialize
-from locuslake.sources.gwas_uploads import LINE_FAULTS, parse_uploads, upload_layouts
-from locuslake.sources.lines import read_lines
-from locuslake.sources.table import Table
+from locuslake.scratch import materialize
 
 STUDY_CHROMOSOME = ["study", "chromosome"]
 
@@ -22,42 +17,6 @@ STUDY_CHROMOSOME = ["study", "chromosome"]
 STUDY_REGION = [*STUDY_CHROMOSOME, *BOUNDS]
 
 
-class Uploads:
-    """Users' GWAS files as one validated table at `path`, beside the files and lines that were turned away."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        file_names = schemas.columns(file_name=schemas.TEXT)
-        self.results = Table(spark, f"{path}/results", schemas.GWAS_UPLOAD, receipt_schema=file_names)
-        self.rejected_files = Table(spark, f"{path}/rejected_files", schemas.REJECTED_UPLOADS)
-        self.rejected_lines = Table(spark, f"{path}/rejected_lines", schemas.REJECTED_LINES)
-
-    def ingest(self, lines: DataFrame) -> None:
-        """Append the files that were not taken in before. `rejected_files` lists those that lack a column."""
-        layouts = materialize(upload_layouts(lines).join(self.results.receipts(), "file_name", "left_anti"))
-        is_usable = F.size("missing_columns") == 0
-        self.rejected_files.rewrite(layouts.where(~is_usable))
-        with cached(parse_uploads(lines, layouts)) as parsed:
-            self.rejected_lines.append_missing(parsed.where("reject_reason IS NOT NULL"))
-            self.results.append(parsed.where("reject_reason IS NULL"), receipt=layouts.where(is_usable))
-
-
-def valid_uploads(lines: DataFrame) -> DataFrame:
-    """The valid lines of the usable files, without storing them."""
-    return parse_uploads(lines, measured(upload_layouts(lines))).where("reject_reason IS NULL")
-
-
-def upload_report(lines: DataFrame) -> DataFrame:
-    """Per file, how its header was read, how many data lines it has, and how many are valid or fail for each reason."""
-    layouts = measured(upload_layouts(lines))
-    reason = F.col("reject_reason")
-    faults = [F.count_if(reason == fault).alias(f"n_{fault}") for fault in LINE_FAULTS]
-    valid = F.count_if(reason.isNull()).alias("n_valid")
-    judged = parse_uploads(lines, layouts).groupBy("file_name").agg(valid, *faults)
-    sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("n_lines"))
-    headers = layouts.select("file_name", "delimiter", "missing_columns")
-    return headers.join(sizes, "file_name").join(judged, "file_name", "left").fillna(0)
-
-
 def normalize(gwas_summary: DataFrame) -> DataFrame:
     """Results in the warehouse's terms: `chromosome` as a number, `build_37_pos`, and `pvalue` null unless valid."""
     converted = {
@@ -68,27 +27,6 @@ def normalize(gwas_summary: DataFrame) -> DataFrame:
     return gwas_summary.withColumns(converted).drop("chr", "pos", "p")
 
 
-def normalize_uploads(results: DataFrame) -> DataFrame:
-    """Ingested files in the form that `normalize` gives, with every file as a study."""
-    return results.select(
-        F.col("file_name").alias("study"),
-        chromosome_number(F.col("chromosome")).alias("chromosome"),
-        "build_37_pos",
-        "pvalue",
-        F.lit(None).cast("int").alias("sample_size"),
-        "extras",
-    )
-
-
-def read_gwas(spark: SparkSession, path: str) -> DataFrame:
-    """The valid lines of a GWAS file, normalized. Raises `ValueError` if its header lacks a required column."""
-    lines = read_lines(spark, path)
-    unusable = upload_layouts(lines).where(F.size("missing_columns") > 0).first()
-    if unusable:
-        raise ValueError(f"{unusable.file_name} has no column {' or '.join(unusable.missing_columns)}")
-    return normalize_uploads(valid_uploads(lines))
-
-
 def locate(gwas_summary: DataFrame, variants: DataFrame) -> DataFrame:
     """Replace `chr` and `pos` by every place that the catalogue has for the row's rsID. Other rows drop out."""
     named = gwas_summary.drop("chr", "pos").where("snp IS NOT NULL")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locuslake.functions.evidence import STRONG_CUTOFF
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.ranking import sorted_ranges
+from locuslake.operators.sizing import tasks_for
 from locuslake.plans.facts import filter_significant, with_tissue
 from locuslake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from locuslake.sources.delimited import read_csv, write_csv
@@ -45,8 +46,8 @@ class QtlCopies(NamedTuple):
 
 
 def write_clustered(rows: DataFrame, keys: Sequence[str], path: str, group_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
-    """Write rows to a new folder, sorted by `keys` across all files, and return the stored table."""
-    sorted_ranges(rows, keys).write.option("parquet.block.size", group_bytes).parquet(path)
+    """Copy a stored table to a new folder, sorted by `keys` across all files, and return the copy."""
+    sorted_ranges(rows, keys, tasks_for(rows)).write.option("parquet.block.size", group_bytes).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

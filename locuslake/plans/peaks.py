@@ -15,7 +15,7 @@ from locuslake.operators.joins import balanced_join
 from locuslake.operators.quantiles import count_values, exact_quantiles
 from locuslake.operators.ranking import first_rows
 from locuslake.operators.sizing import measured
-from locuslake.plans.facts import SITE, best_pvalues, with_symbol
+from locuslake.plans.facts import SITE, best_pvalues, gene_sites, with_symbol
 from locuslake.plans.gwas import STUDY_CHROMOSOME, STUDY_REGION, in_regions, significant_hits
 from locuslake.plans.requests import BOUNDS
 from locuslake.scratch import materialize
@@ -63,17 +63,17 @@ def qtls_under_peaks(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame)
 
 def gene_counts(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
     """How many associations each gene has under each search's peak. Every tissue and repeat counts."""
-    counts = _count_per_symbol(_under(fact_qtl, peaks.select(*PEAK).distinct()), dim_gene, PEAK, n_qtls=F.count("*"))
+    rows = _under(gene_sites(fact_qtl, peaks), peaks.select(*PEAK).distinct())
+    counts = _count_per_symbol(rows, dim_gene, PEAK, n_qtls=F.sum("n"))
     return balanced_join(peaks, counts, PEAK).select("search_id", "gene_symbol", "lead_pos", *PEAK_ENDS, "n_qtls")
 
 
 def gene_enrichment(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
     """Each gene's share of the associations under a search's peak, divided by its share in the whole region."""
     request = [*PEAK, *BOUNDS]
-    rows = points_in_intervals(fact_qtl, "build_37_pos", peaks.select(*request).distinct(), BOUNDS)
-    counts = materialize(
-        _count_per_symbol(rows, dim_gene, request, n_region=F.count("*"), n_peak=F.count_if(F.expr(_UNDER_PEAK)))
-    )
+    rows = points_in_intervals(gene_sites(fact_qtl, peaks), "build_37_pos", peaks.select(*request).distinct(), BOUNDS)
+    n_peak = F.sum(F.when(F.expr(_UNDER_PEAK), F.col("n")).otherwise(0))
+    counts = materialize(_count_per_symbol(rows, dim_gene, request, n_region=F.sum("n"), n_peak=n_peak))
     totals = counts.groupBy(*request).agg(F.sum("n_region").alias("all_region"), F.sum("n_peak").alias("all_peak"))
     searches = measured(balanced_join(peaks.select("search_id", *request), totals.where("all_peak > 0"), request))
     enrichment = (F.col("n_peak") / F.col("all_peak")) / (F.col("n_region") / F.col("all_region"))

@@ -8,7 +8,7 @@ from locuslake.operators.intervals import points_near
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.ranking import number_rows
 from locuslake.operators.sizing import condensed, fits_broadcast, measured
-from locuslake.plans.facts import SITE, best_pvalues, with_symbol, with_tissue
+from locuslake.plans.facts import SITE, best_pvalues, gene_sites, with_symbol, with_tissue
 from locuslake.plans.gene_search import find_genes
 from locuslake.plans.tissue_ranking import TOP_TISSUES, labelled_results, rank_tissues_by_symbol, top_tissues
 
@@ -58,9 +58,9 @@ def genes_near_places(
     A place is looked up once, however many rsIDs name it.
     """
     probes = places.select("chromosome", "pos").distinct()
-    sites = condensed(fact_qtl.select("gene_id", *SITE), probes, lambda rows: rows.distinct())
+    sites = gene_sites(fact_qtl, probes)
     near = points_near(sites, "build_37_pos", probes, "pos", radius)
-    genes = with_symbol(near.select("chromosome", "pos", "gene_id").distinct(), dim_gene, sized_like=fact_qtl)
+    genes = with_symbol(near.select("chromosome", "pos", "gene_id").distinct(), dim_gene, sized_like=sites)
     return balanced_join(places, genes, ["chromosome", "pos"]).select("rsid", "gene_symbol").distinct()
 
 

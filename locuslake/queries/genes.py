@@ -81,7 +81,7 @@ FROM found_qtls
 def locus_gene_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protein-coding genes to draw under each locus plot: those that touch the span of its points."""
     data = Dataset(spark, data_dir)
-    spans = gene_tracks.position_spans(_found_qtls(data), ["term", "chromosome"])
+    spans = gene_search.locus_spans(data["fact_qtl"], _found_genes(data), data["dim_tissue"])
     return gene_tracks.coding_genes_in_spans(spans, data["gene_annotation"])
 
 

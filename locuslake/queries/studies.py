@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import valid_pvalue
 from locuslake.functions.genome import strip_chr
-from locuslake.plans import gwas, peaks, trait_genes
+from locuslake.plans import gwas, peaks, trait_genes, uploads
 from locuslake.queries.shared_sql import GWAS_SITES, NUMBER
 from locuslake.scratch import scratch_folder
 from locuslake.sources.dataset import Dataset
@@ -46,9 +46,9 @@ GROUP BY ALL
 
 def ingest_gwas_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' GWAS files, whatever their delimiter and order of columns, as one validated table."""
-    uploads = gwas.Uploads(spark, scratch_folder(spark, "uploads"))
-    uploads.ingest(Dataset(spark, data_dir).inbox("gwas"))
-    return uploads.results.read()
+    stored = uploads.Uploads(spark, scratch_folder(spark, "uploads"))
+    stored.ingest(Dataset(spark, data_dir).inbox("gwas"))
+    return stored.results.read()
 
 
 INGEST_GWAS_UPLOADS_SQL = f"""
@@ -61,7 +61,7 @@ FROM judged WHERE verdict = 'valid'
 
 def gwas_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to tell each user about their file: the columns that it lacks, and how many lines fail and why."""
-    return gwas.upload_report(Dataset(spark, data_dir).inbox("gwas"))
+    return uploads.upload_report(Dataset(spark, data_dir).inbox("gwas"))
 
 
 GWAS_UPLOAD_REPORT_SQL = f"""
@@ -78,7 +78,7 @@ GROUP BY ALL
 def uploaded_gwas_hit_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """From users' files straight to genes: those that each file's genome-wide significant variants may regulate."""
     data = Dataset(spark, data_dir)
-    results = gwas.normalize_uploads(gwas.valid_uploads(data.inbox("gwas")))
+    results = uploads.normalize_uploads(uploads.valid_uploads(data.inbox("gwas")))
     genes = trait_genes.genes_at_hits(results, data["fact_qtl"], data["dim_gene"])
     return genes.withColumnRenamed("study", "file_name")
 

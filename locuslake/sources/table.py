@@ -42,7 +42,8 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows that the table does not hold yet, so that a repeated step records nothing twice."""
-        self.append(_typed(rows, self.schema).exceptAll(self.read()) if self.loads() else rows)
+        missing = _typed(rows, self.schema).exceptAll(self.read()) if self.loads() else rows
+        self.append(missing.hint("rebalance"))
 
     def replace_batches(self, rows: DataFrame, receipt: DataFrame | None = None) -> None:
         """Put `rows` in place of the batches that they belong to. Other batches are not touched."""
@@ -52,6 +53,10 @@ class Table:
         """Put `rows` in place of all rows."""
         self._write(_REWRITE, rows, None, None)
 
+    def compact(self) -> None:
+        """Merge the small files of many loads into few large ones."""
+        self.rewrite(self.read())
+
     def copy_into(self, target: "Table") -> None:
         """Append the rows and receipts to another table."""
         if self.loads():

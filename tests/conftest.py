@@ -19,7 +19,9 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
     }

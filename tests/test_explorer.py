@@ -72,9 +72,7 @@ def test_expression_is_summarised_at_either_granularity(spark):
 
 
 def test_a_search_reaches_the_parquet_reader(spark, data_dirs):
-    session = spark.newSession()
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    explorer = Explorer(Dataset(session, data_dirs["awkward"]).star())
+    explorer = Explorer(Dataset(spark, data_dirs["awkward"]).star())
     assert "In(gene_id" in plan_of(explorer.gene("alpha"))
     assert "In(gene_id" in plan_of(explorer.expression("alpha"))
     links = plan_of(explorer.links(1, 5, 9))

@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from locuslake import schemas
-from locuslake.plans.gwas import Uploads, read_gwas
 from locuslake.plans.qtl_load import prefilter_files
+from locuslake.plans.uploads import Uploads, read_gwas
 from locuslake.sources.delimited import read_csv, read_sample_attributes, write_csv
 from locuslake.sources.gene_lists import parse_gene_lists
 from locuslake.sources.lines import read_lines

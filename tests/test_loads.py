@@ -131,11 +131,34 @@ def test_a_build_backs_up_before_the_associations_and_can_be_repeated(spark, rel
     assert [part.count() for part in Warehouse.open(spark, str(backup)).star()] == [2, 3, 0, 17]
 
 
-def test_the_command_line_builds_checks_and_searches(spark, release, tmp_path, capsys):
-    def run(*arguments: object) -> str:
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command that must succeed, and return what it printed."""
+
+    def run_command(*arguments: object) -> str:
         assert main([str(argument) for argument in arguments]) == 0
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_the_command_line_streams_repairs_and_lays_out(spark, run, warehouse, delivery, release, tmp_path):
+    run("follow", warehouse.path, "pilot", delivery, tmp_path / "checkpoint")
+    run("load-qtls", warehouse.path, "pilot", delivery)
+    assert set(positions(warehouse).values()) == {2}
+    assert run("tidy", warehouse.path) == ""
+
+    obsolete = run("tidy", warehouse.path, "--prune-above", 0.01, "--remove-repeats", "--compact").splitlines()
+    assert positions(warehouse) == Counter([(1, 1, 100), (1, 2, 150)])
+    assert obsolete
+    assert not any(f"{folder}/" in file for folder in obsolete for file in warehouse.fact_qtl.read().inputFiles())
+
+    assert "updated" in run("annotate", warehouse.path, release.annotation)
+    run("cluster", warehouse.path, tmp_path / "sorted")
+    assert bag(spark.read.parquet(str(tmp_path / "sorted/fact_qtl/by_gene"))) == bag(warehouse.fact_qtl.read())
+
+
+def test_the_command_line_builds_checks_and_searches(spark, run, release, tmp_path):
     built, catalogue = tmp_path / "built", tmp_path / "catalogue"
     frame(spark, schemas.VARIANT_POSITIONS, [("rs1", "chr1", 150, "+")]).write.parquet(str(catalogue))
     inputs = release.sample_attributes, release.matrices

@@ -3,8 +3,10 @@
 import math
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,11 +45,11 @@ def test_rows_are_numbered_in_order_with_nulls_last(either, groups):
     )
 
 
-def test_a_mass_of_identical_rows_is_numbered_in_several_tasks(strained):
-    copies = strained.range(600, numPartitions=6).select(F.lit("a").alias("key"), F.lit(1.0).alias("x"))
-    numbered = number_rows(copies, ["key"], ["x"], "number").withColumn("task", F.spark_partition_id())
-    assert bag(numbered, "number") == Counter(range(1, 601))
-    assert max(bag(numbered, "task").values()) <= 400
+def test_a_mass_of_identical_rows_is_sorted_in_several_tasks(spark):
+    copies = spark.range(240_000, numPartitions=16).selectExpr("id DIV 239999 AS key", "1.0d AS x")
+    numbered = number_rows(copies, ["key"], ["x"], "number")
+    assert numbered.where("key = 0").selectExpr("count(DISTINCT number)", "max(number)").first() == (239_999, 239_999)
+    assert max(pq.read_metadata(urlparse(file).path).num_rows for file in numbered.inputFiles()) <= 60_000
 
 
 def test_dense_ranks_have_no_gaps(either, groups):

@@ -3,6 +3,7 @@
 import pytest
 
 from locuslake.queries.catalogue import all_queries, statement_of
+from tests.building import plan_of
 from tests.comparing import SETTINGS, assert_matches_sql, assert_scalable_plan, run_ahead
 
 QUERIES = all_queries()
@@ -26,3 +27,18 @@ def outcomes(request, spark, strained, data_dirs):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_gives_the_stated_result(request, outcomes, name, tables, session):
     outcomes[request.node.name].result()
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed", "unread"),
+    [
+        ("gwas_hit_qtl_genes", "LessThan(pvalue,1.0E-4)", "a1"),
+        ("gwas_qtl_overlay", "EqualTo(kind,region)", "tissue_id"),
+        ("compare_releases", "LessThan(pvalue,0.1)", "tstat"),
+        ("resolve_qtls_shared_gene_ids", "LessThan(pvalue,0.1)", "beta"),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, data_dirs, name, pushed, unread):
+    plan = plan_of(QUERIES[name](spark, data_dirs["awkward"]))
+    assert pushed in plan
+    assert f"{unread}:" not in plan

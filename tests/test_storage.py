@@ -129,9 +129,7 @@ def test_pruning_keeps_what_lies_on_the_cutoff_and_repair_keeps_one_copy(spark,
 
 
 def test_clustered_copies_let_lookups_skip_most_files_and_split_a_hot_gene(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    fact = session.range(24_000).selectExpr(
+    fact = spark.range(24_000).selectExpr(
         "if(id % 3 = 0, 0, id % 500) AS gene_id", "id % 7 AS tissue_id", "1 AS chromosome", "hash(id) AS build_37_pos"
     )
     copies = layout.cluster_qtls(fact, str(tmp_path))
