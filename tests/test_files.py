@@ -39,9 +39,9 @@ def test_quoted_csv_survives_a_trip_through_files(spark, tmp_path):
 
 
 def test_sample_attributes_are_bound_by_name(spark, tmp_path):
-    text = ["SMTSD\tNOTE.1\tSAMPID\tsmts\r", "Fat - Flank\tx\tS1\tFat\r", "\t\tS2\t\r"]
+    text = ["SMTSD\tNOTE.1\tSAMPID\tsmts\r", "Fat - Flank\tx\tS1\tFat\r", '\t\tS2\t""\r']
     path = write_text(tmp_path / "samples.txt", *text)
-    assert set(bag(read_sample_attributes(spark, path))) == {("S1", "Fat", "Fat - Flank"), ("S2", None, None)}
+    assert set(bag(read_sample_attributes(spark, path))) == {("S1", "Fat", "Fat - Flank"), ("S2", "", None)}
 
 
 def test_association_files_lose_their_header_and_no_data_row(spark, tmp_path):
