@@ -13,10 +13,9 @@ from locuslake.scratch import materialize
 
 # A tile and the margin that it sees of its neighbours, in flanks. Hits have distinct positions, so a tile never
 # holds more hits than it has bases.
-TILE_FLANKS = 50
+TILE_FLANKS = 16
 _MARGIN_FLANKS = 4
 
-_TILE_GROWTH = 16
 _WIDEST_TILE = 2**60
 
 _OPEN, _LEAD, _TAKEN = 0, 1, 2
@@ -52,9 +51,10 @@ def _tile_start(position: Column, width: int) -> Column:
 
 
 def _widened(candidates: DataFrame, keys: Sequence[str], width: int) -> int:
-    wider = min(width * _TILE_GROWTH, _WIDEST_TILE)
-    sizes = candidates.groupBy(*keys, _tile_start(F.col("pos"), wider)).count()
-    return wider if sizes.where(F.col("count") > max_group_rows(candidates.sparkSession)).isEmpty() else width
+    """Merge as many tiles as would fit a task if each were as full as the fullest."""
+    sizes = candidates.groupBy(*keys, _tile_start(F.col("pos"), width)).count()
+    factor = max_group_rows(candidates.sparkSession) // sizes.agg(F.max("count")).first()[0]
+    return min(width * max(factor, 1), _WIDEST_TILE)
 
 
 def _decide_in_tiles(candidates: DataFrame, keys: Sequence[str], flank: int, width: int) -> DataFrame:

@@ -47,7 +47,7 @@ def kernel_density(
     points: int = GRID_POINTS,
     bins_per_bandwidth: int | None = None,
 ) -> DataFrame:
-    """Evaluate every curve on its grid, giving the keys, `grid_no`, `x`, `n`, `bandwidth` and `density`.
+    """Evaluate every curve on its grid, as one array of `densities`. See `grid_points` for a row per point.
 
     `curves` is the result of `bandwidths` with the grid's ends added as `grid_low` and `grid_high`. The sums are
     exact unless `bins_per_bandwidth` is given; then the values of each such bin act as one, at their mean.
@@ -66,44 +66,64 @@ def kernel_density(
     chunk = F.pmod(F.xxhash64("_bin"), n_chunks).alias("_chunk")
     chunked = centres.groupBy(*curve, chunk, (n_chunks == 1).alias("_is_whole"))
     chunks = materialize(chunked.agg(F.collect_list(F.struct("value", "copies")).alias("_list")))
+    area = F.col("n") * F.col("bandwidth") * math.sqrt(math.tau)
 
     def summed(part: DataFrame) -> DataFrame:
-        sums = _kernel_sums(points)("_list.value", "_list.copies", "bandwidth", "grid_low", "grid_high")
+        sums = _kernel_sums(points)("_list.value", "_list.copies", "bandwidth", area, "grid_low", "grid_high")
         spread = part.repartition(tasks_for(part, growth=points), *keys, "_chunk")
-        return spread.select(*curve, F.posexplode(sums).alias("_step", "_sum"))
-
-    is_whole = F.col("_is_whole")
-    merged = summed(chunks.where(~is_whole)).groupBy(*curve, "_step").agg(F.sum("_sum").alias("_sum"))
-    sums = summed(chunks.where(is_whole)).unionByName(merged).withColumn("grid_no", F.col("_step") + 1)
-    density = flush_to_zero(F.col("_sum") / (F.col("n") * F.col("bandwidth") * math.sqrt(math.tau)))
-    return sums.select(*keys, "grid_no", grid_position(points).alias("x"), "n", "bandwidth", density.alias("density"))
+        return spread.select(*curve, sums.alias("_sums"))
+
+    merged = (
+        summed(chunks.where("NOT _is_whole"))
+        .select(*curve, _steps("_sums", "_sum"))
+        .groupBy(*curve, "_step")
+        .agg(F.sum("_sum").alias("_sum"))
+        .groupBy(*curve)
+        .agg(F.sort_array(F.collect_list(F.struct("_step", "_sum")))["_sum"].alias("_sums"))
+    )
+    return summed(chunks.where("_is_whole")).unionByName(merged).withColumnRenamed("_sums", "densities")
 
 
-def grid_position(points: int) -> Column:
-    """Where `grid_no`, counted from 1, lies on an even grid from `grid_low` to `grid_high`."""
+def grid_position(step: Column, points: Column | int) -> Column:
+    """Where a step, counted from 0, lies on an even grid from `grid_low` to `grid_high`."""
     low, high = F.col("grid_low"), F.col("grid_high")
-    return low + (high - low) * (F.col("grid_no") - 1) / (points - 1)
+    return low + (high - low) * step / (points - 1)
+
+
+def grid_points(curves: DataFrame) -> DataFrame:
+    """A row per curve and point: `grid_no` from 1, `x`, and `density`, which is 0 where it is negligible.
+
+    This multiplies the rows by hundreds, so it should come after any join.
+    """
+    step, density = F.col("_step"), F.col("density")
+    sized = curves.withColumn("_points", F.size("densities"))
+    return sized.select("*", _steps("densities", "density")).select(
+        *curves.drop("densities", "grid_low", "grid_high").columns,
+        (step + 1).alias("grid_no"),
+        grid_position(step, F.col("_points")).alias("x"),
+        F.when(density < NEGLIGIBLE_DENSITY, 0.0).otherwise(density).alias("density"),
+    )
 
 
-def flush_to_zero(density: Column) -> Column:
-    """The density, or 0 where it is too small to mean anything."""
-    return F.when(density < NEGLIGIBLE_DENSITY, 0.0).otherwise(density)
+def _steps(array: str, name: str) -> Column:
+    """A plain explode would have the optimizer filter out empty arrays first, computing every array twice."""
+    return F.posexplode_outer(array).alias("_step", name)
 
 
 def _kernel_sums(points: int) -> Callable[..., Column]:
-    """A vectorised function that sums one chunk's kernels at every grid point."""
+    """A vectorised function that sums one chunk's kernels at every grid point, as a share of the whole curve's area."""
 
     @F.pandas_udf("array<double>")
     def kernel_sums(
-        centres: pd.Series, weights: pd.Series, widths: pd.Series, lows: pd.Series, highs: pd.Series
+        centres: pd.Series, weights: pd.Series, widths: pd.Series, areas: pd.Series, lows: pd.Series, highs: pd.Series
     ) -> pd.Series:
         steps = np.arange(points)
         sums = []
-        for centre, weight, width, low, high in zip(centres, weights, widths, lows, highs):
+        for centre, weight, width, area, low, high in zip(centres, weights, widths, areas, lows, highs):
             grid = low + (high - low) * steps / (points - 1)
             exponent = -0.5 * np.square((grid - centre[:, None]) / width)
             # Anything below exp(-700) is negligible, and subnormal numbers are slow.
-            sums.append(np.einsum("i,ij->j", weight, np.exp(np.maximum(exponent, -700.0))))
+            sums.append(np.einsum("i,ij->j", weight, np.exp(np.maximum(exponent, -700.0))) / area)
         return pd.Series(sums, dtype=object)
 
     return kernel_sums

@@ -33,9 +33,10 @@ def locate(gwas_summary: DataFrame, variants: DataFrame) -> DataFrame:
     return balanced_join(named, variants.select("snp", "chr", "pos").distinct(), "snp")
 
 
-def normalize_by_rsid(gwas_summary: DataFrame, variants: DataFrame) -> DataFrame:
-    """Like `normalize`, for results that are known by rsID only. The lookup is done once, for all later steps."""
-    return materialize(normalize(locate(gwas_summary, variants.where(F.col("chr").startswith("chr")))))
+def sites_by_rsid(gwas_summary: DataFrame, variants: DataFrame) -> DataFrame:
+    """Study, position and p-value of results known by rsID only, looked up once for all later steps."""
+    located = normalize(locate(gwas_summary, variants.where(F.col("chr").startswith("chr"))))
+    return materialize(located.select(*STUDY_CHROMOSOME, "build_37_pos", "pvalue"))
 
 
 def check_coordinates(gwas_summary: DataFrame, variants: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import GWAS_FLOOR, NULL_CURVE_CUTOFF, SUGGESTIVE_CUTOFF, association, chance_density
 from locuslake.operators.clumping import clump
-from locuslake.operators.density import GRID_POINTS, bandwidths, flush_to_zero, grid_position, kernel_density
+from locuslake.operators.density import GRID_POINTS, bandwidths, grid_points, grid_position, kernel_density
 from locuslake.operators.intervals import PEAK_BIN_BITS, points_in_intervals, points_near
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.quantiles import count_values, exact_quantiles
@@ -99,22 +99,16 @@ def gene_densities(
     densities = kernel_density(values, curve, curves, points).withColumn("is_null", F.lit(False))
     if with_null:
         densities = densities.unionByName(null_curves(curves, points), allowMissingColumns=True)
-    return balanced_join(densities, peaks.select("search_id", *PEAK), PEAK, sized_like=values).select(
-        "search_id", "gene_symbol", "is_null", "grid_no", "x", "bandwidth", "density"
-    )
+    per_search = balanced_join(densities, peaks.select("search_id", *PEAK), PEAK, sized_like=curves)
+    return grid_points(per_search).select("search_id", "gene_symbol", "is_null", "grid_no", "x", "bandwidth", "density")
 
 
 def null_curves(curves: DataFrame, points: int = GRID_POINTS, cutoff: float = NULL_CURVE_CUTOFF) -> DataFrame:
     """On each peak's grid, the exact density of -log10(p) for p-values that are uniform below the cut-off."""
+    steps = F.sequence(F.lit(0), F.lit(points - 1))
+    densities = F.transform(steps, lambda step: chance_density(grid_position(step, points), cutoff))
     grids = curves.select(*PEAK, "grid_low", "grid_high").distinct()
-    return grids.withColumn("grid_no", F.explode(F.sequence(F.lit(1), F.lit(points)))).select(
-        *PEAK,
-        F.lit(NULL_CURVE_NAME).alias("gene_symbol"),
-        F.lit(True).alias("is_null"),
-        "grid_no",
-        grid_position(points).alias("x"),
-        flush_to_zero(chance_density(grid_position(points), cutoff)).alias("density"),
-    )
+    return grids.withColumns({"gene_symbol": F.lit(NULL_CURVE_NAME), "is_null": F.lit(True), "densities": densities})
 
 
 def lead_windows(gwas: DataFrame, regions: DataFrame, count: int = NEAREST_VARIANTS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import ARC_CUTOFF, LOAD_CUTOFF, NULL_CURVE_CUTOFF, STRONG_CUTOFF, association
-from locuslake.operators.density import GRID_POINTS, bandwidths, kernel_density
+from locuslake.operators.density import GRID_POINTS, bandwidths, grid_points, kernel_density
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.quantiles import count_values
 from locuslake.operators.ranking import first_rows
@@ -89,7 +89,8 @@ def tissue_densities(fact_qtl: DataFrame, points: int = GRID_POINTS) -> DataFram
     values = count_values(fact_qtl.where("pvalue BETWEEN 0 AND 1"), ["tissue_id"], association(F.col("pvalue")))
     grid = {"grid_low": F.lit(0.0), "grid_high": F.lit(STRONGEST_ASSOCIATION)}
     curves = materialize(bandwidths(values, ["tissue_id"]).withColumns(grid))
-    return kernel_density(values, ["tissue_id"], curves, points, _BINS_PER_BANDWIDTH)
+    densities = kernel_density(values, ["tissue_id"], curves, points, _BINS_PER_BANDWIDTH)
+    return grid_points(densities).select("tissue_id", "grid_no", "x", "n", "bandwidth", "density")
 
 
 def tissue_overlap(fact_qtl: DataFrame, dim_tissue: DataFrame, cutoff: float = STRONG_CUTOFF) -> DataFrame:

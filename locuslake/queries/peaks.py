@@ -74,7 +74,7 @@ PEAK_PROFILE_SQL = f"WITH {REGIONS}, {REGION_GWAS}, {_PEAKS} {_GENE_COUNTS}"
 def rsid_peak_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts for studies that give rsIDs only, with coordinates from the variant catalogue."""
     data = Dataset(spark, data_dir)
-    located = gwas.normalize_by_rsid(data["gwas_summary"], data["variant_positions"])
+    located = gwas.sites_by_rsid(data["gwas_summary"], data["variant_positions"])
     return peaks.gene_counts(data["fact_qtl"], data["dim_gene"], peaks.find_peaks(located, regions(data["searches"])))
 
 

@@ -28,9 +28,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to `folder`, that match a wildcard pattern."""
     file_system, path = locate(spark.sparkContext, f"{literal(folder)}/{pattern}")
-    found = file_system.globStatus(path) or []
+    found = file_system.globStatus(path)
+    if not found:
+        return []
+    # Fetched as one string, since every call into the JVM takes about as long as listing a file does.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(found)))
     depth = pattern.count("/") + 1
-    return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\0"))
 
 
 def unescaped(name: Column) -> Column:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from locuslake.operators.density import bandwidths, kernel_density
+from locuslake.operators.density import bandwidths, grid_points, kernel_density
 from locuslake.operators.quantiles import box_statistics, count_values, exact_quantiles
 from locuslake.operators.ranking import assign_keys, dense_ranks, first_rows, number_all, number_rows, preview
 from locuslake.operators.sizing import by_group_size
@@ -114,7 +114,10 @@ def test_boxes_keep_every_outlier(either, groups):
 def densities(rows, low, high, points, **options):
     counts = count_values(rows, ["key"], F.col("x"))
     curves = bandwidths(counts, ["key"]).withColumns({"grid_low": F.lit(low), "grid_high": F.lit(high)})
-    return kernel_density(counts, ["key"], curves, points, **options).orderBy("key", "grid_no").collect()
+    grid = grid_points(kernel_density(counts, ["key"], curves, points, **options))
+    # Kernels are summed once for the curves in one chunk, and once for those in several.
+    assert plan_of(grid).count("ArrowEvalPython") == 2
+    return grid.orderBy("key", "grid_no").collect()
 
 
 def test_a_density_by_hand(spark):
