@@ -5,7 +5,7 @@ folders are the only thing that the library ever deletes.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -44,15 +44,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, as a Parquet table in the shared folder.
 
     This cuts the lineage like a checkpoint does, and also gives the optimizer the true size and lets readers
     prune columns.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"), compression)
+
+
+def result_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a job returns, and clear the intermediate results that it made on the way."""
+    path = scratch_folder(spark, "result")
+    with scratch_scope(spark):
+        return _written(job(), path)
 
 
 @contextmanager
@@ -65,6 +70,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
