@@ -1,9 +1,10 @@
-"""Literal filters for lookups of a few keys.
+"""Filters that cut a fact down at the scan, before a lookup joins it. They only remove rows that the join would drop.
 
-A join does not tell the Parquet reader which keys it wants, but a literal filter does. Both functions only remove
-rows that the join after them would drop anyway, and do nothing if there are too many keys to list.
+A join does not tell the Parquet reader which keys it wants, but a literal filter does, if the keys are few enough to
+list. Any number of keys fit a Bloom filter, which skips no reading but keeps the other rows out of the shuffle.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 MAX_LISTED_KEYS = 1024
 MAX_LISTED_RANGES = 64
 
+# A Bloom filter has 2**21 words of 64 bits at most. With 20 million keys, it lets about 5% of the others through.
+_FILTER_WORD_BITS = 21
+_BITS_PER_KEY = 3
+
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key may occur in `wanted`."""
@@ -28,3 +33,23 @@ def narrow_to_ranges(rows: DataFrame, wanted: DataFrame, start: Column, end: Col
     chromosome, position = F.col("chromosome"), F.col("build_37_pos")
     tests = [(chromosome == number) & position.between(low, high) for number, low, high in ranges]
     return rows.where(reduce(or_, tests, F.lit(False)))
+
+
+def likely_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], at_most: tuple[str, str] | None = None
+) -> DataFrame:
+    """The rows whose key may occur in `wanted`, by a Bloom filter that is broadcast as a table of its filled words.
+
+    `at_most` names a column of `rows` and one of `wanted`. A row then also goes if it lies above all its partners.
+    """
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.shiftrightunsigned(digest, 64 - _FILTER_WORD_BITS)
+    places = [F.shiftright(digest, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_KEY)]
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+
+    contents, passes = [F.bit_or(bits).alias("_set_bits")], F.col("_set_bits").bitwiseAND(bits) == bits
+    if at_most:
+        contents.append(F.max(at_most[1]).alias("_ceiling"))
+        passes &= F.col(at_most[0]) <= F.col("_ceiling")
+    words = wanted.groupBy(word.alias("_word")).agg(*contents)
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & passes, "left_semi")
