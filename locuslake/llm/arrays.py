@@ -65,18 +65,26 @@ def key_changes(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return changes
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """One batch per key, from batches that are sorted by it. The caller keeps the groups small."""
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by a key, cut anew so that no key is in two. The caller keeps the groups small."""
     unfinished = None
     for batch in filter(len, batches):
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        starts = np.flatnonzero(key_changes(rows, keys)).tolist()
-        yield from (rows.slice(start, stop - start) for start, stop in pairwise(starts))
-        unfinished = rows.slice(starts[-1])
+        last_start = np.flatnonzero(key_changes(rows, keys))[-1]
+        if last_start:
+            yield rows[:last_start]
+        unfinished = rows[last_start:]
     if unfinished is not None:
         yield unfinished
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The same with one batch per key."""
+    for rows in whole_groups(batches, keys):
+        bounds = [*np.flatnonzero(key_changes(rows, keys)).tolist(), len(rows)]
+        yield from (rows.slice(start, stop - start) for start, stop in pairwise(bounds))
+
+
 def fields_of(structs: pa.StructArray) -> dict[str, np.ndarray]:
     """The fields of structs without nulls, by name."""
     return {field.name: values.to_numpy(zero_copy_only=False) for field, values in zip(structs.type, structs.flatten())}
@@ -87,9 +95,15 @@ def structs_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def lists_of(parts: Sequence[pa.Array]) -> pa.ListArray:
-    """One list per part."""
-    return pa.ListArray.from_arrays(offsets_of([len(part) for part in parts]), pa.concat_arrays(parts))
+def lists_of(values: np.ndarray | pa.Array, counts: np.ndarray | Sequence[int] | None = None) -> pa.ListArray:
+    """Consecutive values as lists of the given sizes, by default as one list."""
+    return pa.ListArray.from_arrays(offsets_of([len(values)] if counts is None else counts), values)
+
+
+def packed(values: np.ndarray, counts: np.ndarray | Sequence[int] | None = None) -> pa.BinaryArray:
+    """The same as raw bytes, which Spark moves without looking at each value. `np.frombuffer` reads them."""
+    offsets = (offsets_of([len(values)] if counts is None else counts) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
 
 
 class Postings:

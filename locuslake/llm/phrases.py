@@ -1,11 +1,14 @@
-"""Cutting a text into phrases at places that its content chooses, so that equal windows are cut alike.
+"""Cutting texts into phrases at places that their content chooses, so that equal windows are cut alike.
 
 The cuts are minimizers (Schleimer, Wilkerson and Aiken, "Winnowing", 2003): of every `reach` consecutive grams, the
-first with the lowest hash. A phrase runs from one cut to the end of the gram at the next.
+first with the lowest hash. A text's first and last gram are cuts too. A phrase runs from one cut to the end of the
+gram at the next.
 
 The core of a window runs from the cut that its first `reach` grams choose to the gram that its last ones choose.
 Those cuts, and all between them, depend on the window's bytes alone. Two windows are therefore equal exactly when
 their cores are the same phrases and the loose ends on either side are the same bytes.
+
+Everything here works on texts that are laid end to end, each at least one window long, with their `offsets`.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,10 @@ import numpy as np
 
 from locuslake.llm.arrays import HASH_MULTIPLIER, run_starts
 
-_GRAMS_AT_ONCE = 1 << 16
+# A minimizer's place, and the first stretch of grams that chooses it.
+MINIMIZER = np.dtype([("place", "<i4"), ("since", "<i4")])
+
+_GRAMS_AT_ONCE = 1 << 14
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -32,49 +38,23 @@ class Runs(NamedTuple):
 
 @dataclass(frozen=True)
 class Phrasing:
-    """The cuts for windows of `window` bytes. Texts must be at least that long."""
+    """The cuts for windows of `window` bytes."""
 
     window: int
 
-    @property
-    def reach(self) -> int:
-        """The greatest distance between two cuts. It leaves every core at least one phrase."""
-        return max(1, self.window // 3)
-
     @property
     def gram(self) -> int:
         """How many bytes are hashed to choose a cut."""
-        return min(8, self.reach)
+        return min(8, self.window // 3)
 
     @property
-    def shortest_core(self) -> int:
-        """A lower bound on the bytes of a core."""
-        return self.window - 2 * (self.reach - 1)
-
-    def phrases(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The start and end of each phrase. Together they cover the text."""
-        cuts = self._cuts(text, self._minimizers(text)[0])
-        return cuts[:-1], cuts[1:] + self.gram
-
-    def runs(self, text: bytes) -> Runs:
-        """All windows of a text, by core."""
-        minimizers, since = self._minimizers(text)
-        windows, last_grams = len(text) - self.window + 1, self.window - self.gram - self.reach + 1
-        starts = np.sort(np.concatenate([since, since - last_grams]))
-        starts = starts[run_starts(starts) & (starts >= 0) & (starts < windows)]
-        first, last = (minimizers[np.searchsorted(since, starts + skip, "right") - 1] for skip in (0, last_grams))
-        cuts = self._cuts(text, minimizers)
-        counts = np.diff(starts, append=windows)
-        return Runs(starts, counts, np.searchsorted(cuts, first), np.searchsorted(cuts, last), first, last + self.gram)
-
-    def _cuts(self, text: bytes, minimizers: np.ndarray) -> np.ndarray:
-        cuts = np.concatenate([[0], minimizers, [len(text) - self.gram]])
-        return cuts[run_starts(cuts)]
+    def reach(self) -> int:
+        """The greatest distance between two cuts. It leaves every core a phrase, and a tenth of the window."""
+        return max(1, (self.window - self.gram + 1) * 9 // 20)
 
-    def _minimizers(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The minimizers, and for each the first stretch of grams that chooses it."""
-        places, since = [], []
-        overlap = self.reach + self.gram - 2
+    def minimizers(self, text: bytes) -> np.ndarray:
+        """The choices of all stretches of grams, also of those that reach from one text into the next."""
+        parts, overlap = [], self.reach + self.gram - 2
         for start in range(0, len(text) - overlap, _GRAMS_AT_ONCE):
             piece = text[start : start + _GRAMS_AT_ONCE + overlap]
             grams = np.ndarray(len(piece) - self.gram + 1, "<u8", piece + bytes(8), strides=1)
@@ -84,8 +64,37 @@ class Phrasing:
                 step = min(covered, self.reach - covered)
                 lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
             changes = np.flatnonzero(run_starts(lowest))
-            places.append(start + (lowest[changes] & _LOW_HALF).astype(np.int64))
-            since.append(start + changes)
-        places, since = np.concatenate(places), np.concatenate(since)
-        distinct = run_starts(places)
-        return places[distinct], since[distinct]
+            parts.append(part := np.empty(len(changes), MINIMIZER))
+            part["place"], part["since"] = start + (lowest[changes] & _LOW_HALF), start + changes
+        found = np.concatenate(parts)
+        return found[run_starts(found["place"])]
+
+    def phrases(self, minimizers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number, start and end of each phrase. Together they cover the texts, between which a number is skipped."""
+        cuts = self._cuts(minimizers, offsets)
+        numbers = np.flatnonzero(np.diff(np.searchsorted(offsets, cuts, "right")) == 0)
+        return numbers, cuts[numbers], cuts[numbers + 1] + self.gram
+
+    def runs(self, minimizers: np.ndarray, offsets: np.ndarray) -> Runs:
+        """All windows that lie within one text, by core."""
+        places, since = (minimizers[name].astype(np.int64) for name in MINIMIZER.names)
+        last_grams = self.window - self.gram - self.reach + 1
+        starts = np.sort(np.concatenate([since, since - last_grams, offsets, offsets[1:] - self.window + 1]))
+        starts = starts[run_starts(starts) & (starts >= 0)]
+        within = _fits(starts[:-1], self.window, offsets)
+        starts, counts = starts[:-1][within], np.diff(starts)[within]
+        first, last = (places[np.searchsorted(since, starts + skip, "right") - 1] for skip in (0, last_grams))
+        cuts = self._cuts(minimizers, offsets)
+        return Runs(starts, counts, np.searchsorted(cuts, first), np.searchsorted(cuts, last), first, last + self.gram)
+
+    def _cuts(self, minimizers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A minimizer counts if a stretch within one text chooses it: its own first, or else that text's first."""
+        since = minimizers["since"]
+        counts = _fits(since, self.reach + self.gram - 1, offsets)
+        counts[np.searchsorted(since, offsets[:-1], "right") - 1] = True
+        cuts = np.sort(np.concatenate([minimizers["place"][counts], offsets[:-1], offsets[1:] - self.gram]))
+        return cuts[run_starts(cuts)]
+
+
+def _fits(starts: np.ndarray, length: int, offsets: np.ndarray) -> np.ndarray:
+    return starts + length <= offsets[np.searchsorted(offsets, starts, "right")]

@@ -1,93 +1,165 @@
 """Suffix sorting by distributed prefix doubling (Manber and Myers, 1993), discarding suffixes once they are unique.
 
-A document is a sequence of symbols, each a stretch of its bytes. Level k ranks the suffixes by their first 2**k
+The corpus comes in chunks of symbols, each symbol a stretch of bytes. Level k ranks the suffixes by their first 2**k
 symbols. Spark sorts the pairs of a position's rank and the rank 2**k positions on, and the place of a pair in that
-order is its rank at the next level.
+order is its rank at the next level. The new ranks travel back to their chunk as packed arrays.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from locuslake.llm.arrays import key_changes
+from locuslake.llm.arrays import key_changes, packed, run_starts
 from locuslake.llm.steps import stored
 
-# A rank is the sort partition, followed by so many bits for the row within it.
-_ROW_BITS = 40
-
-
-def repeated_prefixes(symbols: DataFrame, document: Sequence[str], threshold: int) -> DataFrame:
-    """The prefixes of suffixes that occur more than once, doubled until they are unique or `threshold` bytes long.
-
-    `symbols` has the `document` columns, a consecutive `position`, the byte offsets `start` and `end`, and the
-    `symbol`. The result has a `level` and a `rank` in place of the symbol, and `end` is that of the prefix. Within a
-    level, ranks sort like the prefixes and are equal only for equal ones. A document that is given twice counts once
-    above level 0.
+# A prefix of the suffix at `position`. Its `width` is the sum of those of its symbols.
+PREFIX = np.dtype([("position", "<i4"), ("width", "<i4"), ("rank", "<i8")])
+
+# A rank consists of the level, the sort partition and the row within that, from these bits upwards.
+LEVEL_SHIFT, _PARTITION_SHIFT = 58, 34
+
+_UNIQUE = -1
+_ROWS_PER_PACKING = 1 << 20
+_RANKED = pa.schema(
+    {
+        "chunk": pa.int64(),
+        "prefixes": pa.binary(),
+        "key": pa.string(),
+        "rank": pa.int64(),
+        "repeated": pa.bool_(),
+        "narrowest": pa.int32(),
+    }
+)
+
+
+class Seams:
+    """Corrections to the ranks at both ends of the sort partitions, since a key may go on in the next partition."""
+
+    def __init__(self) -> None:
+        self._ranks = self._corrected = np.array([_UNIQUE])
+
+    def add(self, ends: Sequence[tuple[str, int, bool]]) -> None:
+        """Take in the `key`, `rank` and whether it is `repeated` within its partition, of one level's end rows."""
+        ranks_of_key = defaultdict(set)
+        for key, rank, _ in ends:
+            ranks_of_key[key].add(rank)
+        corrected = {
+            rank: min(ranks_of_key[key]) if repeated or len(ranks_of_key[key]) > 1 else _UNIQUE
+            for key, rank, repeated in sorted(ends, key=lambda end: end[1])
+        }
+        self._ranks = np.append(self._ranks, np.fromiter(corrected, np.int64))
+        self._corrected = np.append(self._corrected, np.fromiter(corrected.values(), np.int64))
+
+    def prefixes(self, rows: pa.Table) -> np.ndarray:
+        """Unpack the `prefixes` of some rows. Within a level, their ranks sort like them and tell them apart."""
+        prefixes = np.frombuffer(bytearray().join(rows["prefixes"].to_pylist()), PREFIX)
+        nearest = np.searchsorted(self._ranks, prefixes["rank"], "right") - 1
+        at_seam = self._ranks[nearest] == prefixes["rank"]
+        prefixes["rank"][at_seam] = self._corrected[nearest[at_seam]]
+        return prefixes[prefixes["rank"] != _UNIQUE]
+
+
+def repeated_prefixes(symbols: DataFrame, threshold: int) -> tuple[DataFrame, Seams]:
+    """The prefixes that occur more than once, doubled until they are unique or `threshold` wide.
+
+    `symbols` has `chunk`, `position`, `width` and `symbol`. No prefix crosses a position that has no symbol. The result
+    has any number of rows per `chunk`, whose `prefixes` the seams unpack.
     """
-    in_order = Window.partitionBy(*document).orderBy("position")
-    ranks = _ranked(symbols, ["symbol"], document).repartition(*document).dropDuplicates([*document, "position"])
-    found, level = ranks.withColumn("level", F.lit(0)), 0
-    while not (short := ranks.where(F.col("end") - F.col("start") < threshold)).isEmpty():
-        offset = 1 << level
-        ahead = {f"next_{name}": F.lead(name, offset).over(in_order) for name in ("position", "end", "rank")}
-        # A gap between the two means that the doubled prefix contains one that was unique or long enough.
-        whole = short.withColumns(ahead).where(F.col("next_position") == F.col("position") + offset)
-        pairs = whole.selectExpr(*document, "position", "start", "next_end AS end", "rank AS first_rank", "next_rank")
-        ranks, level = _ranked(pairs, ["first_rank", "next_rank"], document), level + 1
-        found = found.unionByName(ranks.withColumn("level", F.lit(level)))
-    return found
-
-
-def _ranked(rows: DataFrame, keys: Sequence[str], document: Sequence[str]) -> DataFrame:
-    """Replace the keys by their `rank` in sorted order, and drop the rows whose key is unique.
+    seams, rows, keys, found = Seams(), symbols, ["symbol"], None
+    for level in count():
+        ranked = stored(_ranked(rows, keys, level))
+        # Two rows per sort partition are collected.
+        ends = ranked.where(F.isnotnull("key")).select("key", "rank", "repeated", "narrowest").collect()
+        seams.add([end[:3] for end in ends])
+        packs = ranked.where(F.isnotnull("chunk")).select("chunk", "prefixes", "narrowest")
+        found = packs if found is None else found.unionByName(packs)
+        if all(end.narrowest >= threshold for end in ends):
+            return found.drop("narrowest"), seams
+        growing = packs.where(F.col("narrowest") < threshold)
+        rows, keys = _pairs(growing, seams, 1 << level, threshold), ["first_rank", "next_rank"]
+
+
+def _pairs(packs: DataFrame, seams: Seams, offset: int, threshold: int) -> DataFrame:
+    """A prefix is doubled only if both halves are repeated and narrower than the threshold."""
+
+    def pair(rows: pa.Table) -> pa.Table:
+        prefixes = seams.prefixes(rows)
+        prefixes = prefixes[prefixes["width"] < threshold]
+        positions = prefixes["position"]
+        _, first, second = np.intersect1d(positions + offset, positions, assume_unique=True, return_indices=True)
+        columns = {
+            "chunk": pa.repeat(rows["chunk"][0], len(first)),
+            "position": positions[first],
+            "width": prefixes["width"][first] + prefixes["width"][second],
+            "first_rank": prefixes["rank"][first],
+            "next_rank": prefixes["rank"][second],
+        }
+        return pa.table(columns)
+
+    return packs.groupBy("chunk").applyInArrow(pair, "chunk long, position int, width int, first_rank long, next_rank long")
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
+    """Sort and rank. A row of the result holds either `prefixes` of a chunk, or the `key` at one end of a partition.
 
     The position takes part in choosing the range, so a frequent key is spread over as many tasks as it needs.
     """
-    ordered = rows.repartitionByRange(*keys, *document, "position").sortWithinPartitions(*keys)
-    carried = [name for name in rows.columns if name not in keys]
-    schema = StructType([rows.schema[name] for name in carried]).add("rank", "long").add("repeated", "boolean")
-    schema = schema.add("edge", rows.select(*keys).schema.toNullable())
-    local = stored(ordered.mapInArrow(lambda batches: _rank_partition(batches, keys), schema))
-
-    # Only the first and last key of a partition can go on in another one: two rows per partition are collected.
-    ranks_of_key = defaultdict(set)
-    for rank, key in local.where(F.isnotnull("edge")).select("rank", "edge").collect():
-        ranks_of_key[tuple(bytes(part) if isinstance(part, bytearray) else part for part in key)].add(rank)
-    stitched = {rank: min(ranks) for ranks in ranks_of_key.values() if len(ranks) > 1 for rank in ranks}
-    opening = np.arange((max(stitched, default=0) >> _ROW_BITS) + 1) << _ROW_BITS
-    opening_ranks = F.lit(np.array([stitched.get(rank, rank) for rank in opening.tolist()]))
-    continues = F.col("rank").isin([rank for rank, lowest in stitched.items() if rank != lowest])
-    rank = F.when(continues, opening_ranks[F.shiftright("rank", _ROW_BITS).cast("int")]).otherwise(F.col("rank"))
-    return local.where(F.col("repeated") | F.col("rank").isin(list(stitched))).select(*carried, rank.alias("rank"))
-
-
-def _rank_partition(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Rank sorted rows by the place of the first with their key. Keeps `repeated` rows, and those at either `edge`."""
-
-    def marked(rows: pa.RecordBatch, ranks: np.ndarray, repeated: np.ndarray, edge: np.ndarray) -> pa.RecordBatch:
-        kept = repeated | edge
-        rows = rows.filter(kept)
-        edge_keys = pa.StructArray.from_arrays(rows.select(keys).columns, keys, mask=pa.array(~edge[kept]))
-        carried = rows.drop_columns(keys)
-        names = [*carried.column_names, "rank", "repeated", "edge"]
-        return pa.record_batch([*carried.columns, ranks[kept], repeated[kept], edge_keys], names)
-
-    first_place = place = rank = TaskContext.get().partitionId() << _ROW_BITS
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_rank = level << LEVEL_SHIFT | TaskContext.get().partitionId() << _PARTITION_SHIFT
+        unpacked, ends, narrowest = [], [], np.iinfo(np.int32).max
+        for part in _with_ranks(batches, keys, first_rank):
+            ends += part.filter(part["at_end"]).to_pylist()
+            kept = part.drop_columns(keys).filter(pc.or_(part["repeated"], part["at_end"]))
+            narrowest = kept["width"].to_numpy().min(initial=narrowest)
+            unpacked.append(kept)
+            if sum(map(len, unpacked)) >= _ROWS_PER_PACKING or part["at_end"][-1].as_py():
+                yield _packed_by_chunk(pa.concat_batches(unpacked))
+                unpacked = []
+        described = [{"key": repr([end[key] for key in keys]), "rank": end["rank"], "repeated": end["repeated"]} for end in ends]
+        yield pa.RecordBatch.from_pylist([end | {"narrowest": narrowest} for end in described], _RANKED)
+
+    ordered = rows.repartitionByRange(*keys, "chunk", "position").sortWithinPartitions(*keys)
+    return ordered.mapInArrow(rank, from_arrow_schema(_RANKED))
+
+
+def _with_ranks(batches: Iterator[pa.RecordBatch], keys: Sequence[str], first_rank: int) -> Iterator[pa.RecordBatch]:
+    """Add to sorted rows the `rank` of the first with their key, whether it is `repeated`, and whether they are `at_end`."""
+
+    def marked(rows: pa.RecordBatch, *columns: Sequence) -> pa.RecordBatch:
+        return pa.record_batch([*rows.columns, *columns], [*rows.column_names, "rank", "repeated", "at_end"])
+
     # The last row of a batch waits for the next batch, which shows whether it is repeated.
-    waiting = None
+    waiting, place, rank = None, first_rank, first_rank
     for batch in filter(len, batches):
         rows = batch if waiting is None else pa.concat_batches([waiting, batch])
         places, changes = place + np.arange(len(rows)), key_changes(rows, keys)
         changes[0] = False
         ranks = np.maximum.accumulate(np.where(changes, places, rank))
-        repeated = (ranks != places)[:-1] | ~changes[1:]
-        yield marked(rows[:-1], ranks[:-1], repeated, places[:-1] == first_place)
-        waiting, place, rank = rows[-1:], places[-1], ranks[-1]
+        if len(rows) > 1:
+            yield marked(rows[:-1], ranks[:-1], (ranks != places)[:-1] | ~changes[1:], places[:-1] == first_rank)
+        waiting, place, rank = rows[-1:], int(places[-1]), int(ranks[-1])
     if waiting is not None:
-        yield marked(waiting, np.array([rank]), np.array([rank != place]), np.array([True]))
+        yield marked(waiting, [rank], [rank != place], [True])
+
+
+def _packed_by_chunk(rows: pa.RecordBatch) -> pa.RecordBatch:
+    order = np.argsort(rows["chunk"].to_numpy())
+    chunks, prefixes = rows["chunk"].to_numpy()[order], np.empty(len(rows), PREFIX)
+    for name in PREFIX.names:
+        prefixes[name] = rows[name].to_numpy()[order]
+    firsts = np.flatnonzero(run_starts(chunks))
+    columns = {
+        "chunk": chunks[firsts],
+        "prefixes": packed(prefixes, np.diff(firsts, append=len(chunks))),
+        "narrowest": np.minimum.reduceat(prefixes["width"], firsts),
+    }
+    return pa.record_batch([columns.get(field.name, pa.nulls(len(firsts), field.type)) for field in _RANKED], schema=_RANKED)

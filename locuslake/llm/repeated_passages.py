@@ -3,42 +3,38 @@
 A byte goes if it lies in a window of `min_bytes` bytes that also starts anywhere else, in the same document or
 another (Lee and others, "Deduplicating training data makes language models better", 2022). The result is exact:
 
-1. Only the suffixes that start at a cut between `phrases` are sorted, about one in `min_bytes` / 6.
+1. Only the suffixes that start at a cut between `phrases` are sorted, four or five per window.
 2. `prefix_doubling` ranks them. A prefix that is still repeated at `min_bytes` bytes is removed whole.
-3. That leaves open the windows at the rim of a repeat. Their ranks name their core, and among the windows with the
-   same core the few loose bytes on either side are compared.
+3. That leaves open the windows at the rim of a repeat. Two ranks name the core of each, and among the windows with
+   the same core the `loose_ends` are compared.
 
-Null texts count as empty, and texts of any length are read whole. Rows that are equal in id and text are one
-document listed twice: they do not repeat each other, and each gets that document's result. Ids may be null or shared.
+Null texts count as empty, and texts of any length are read whole. Every row is a document, whatever its id, so
+repeated rows repeat each other.
 """
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.llm.arrays import fields_of, lists_of, owners_of, ranges, sorted_groups, structs_of
-from locuslake.llm.phrases import Phrasing
-from locuslake.llm.prefix_doubling import repeated_prefixes
-from locuslake.llm.steps import stored
+from locuslake.llm.arrays import fields_of, lists_of, offsets_of, packed, ranges, structs_of
+from locuslake.llm.loose_ends import CORE, ENDS_PER_TASK, unique_windows
+from locuslake.llm.phrases import MINIMIZER, Phrasing
+from locuslake.llm.prefix_doubling import LEVEL_SHIFT, repeated_prefixes
+from locuslake.llm.steps import stored, stored_result
 from locuslake.llm.texts import text_slices, utf8
+from locuslake.operators.pushdown import likely_matches
 
 MIN_BYTES = 400
-# A core with more different ends than this has its windows compared by a shuffle, not inside one task.
-ENDS_PER_TASK = 2048
 
-_BYTES_AT_ONCE = 1 << 21
-_ROWS_AT_ONCE = 10_000
-_DOCUMENT = ["id", "text_hash"]
-_CORE = ["phrases", "first_rank", "last_rank"]
+# Documents are laid end to end in chunks of this size, so that the work on them is done on long arrays.
+_CHUNK_BYTES = 1 << 19
 _SPANS = "array<struct<start: long, end: long>>"
-_RUNS = """array<struct<
-    phrases: long, first_rank: long, last_rank: long, start: long, count: long, head: long, core: long, open: boolean
->>"""
+_RUN = "phrases int, first_rank long, last_rank long, start int, count int, head int, core int, open boolean"
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, ends_per_task: int = ENDS_PER_TASK) -> DataFrame:
@@ -46,203 +42,171 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, ends_per_task: int
 
     Columns of those two names are replaced.
     """
-    found = _with_repeats(docs, min_bytes, ends_per_task)
     others = [F.col("row")[name].alias(name) for name in docs.drop("spans", "kept").columns]
-    spans = F.coalesce("spans", F.array().cast(_SPANS))
-    return found.select(*others, spans.alias("spans"), F.coalesce("kept", utf8("row.text")).alias("kept"))
+    spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
+    kept = F.coalesce(_remainder(whole_characters=False), utf8("row.text")).alias("kept")
+    return _with_spans(docs, min_bytes, ends_per_task).select(*others, spans, kept)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents with the repeats cut out of `text`. A character that loses any of its bytes goes entirely."""
-    found = _with_repeats(docs, min_bytes, ENDS_PER_TASK, whole_characters=True)
-    text = F.coalesce(F.col("kept").cast("string"), "row.text")
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    text = F.coalesce(_remainder(whole_characters=True).cast("string"), "row.text")
+    columns = [(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns]
+    return _with_spans(docs, min_bytes, ENDS_PER_TASK).select(*columns)
 
 
-def _with_repeats(docs: DataFrame, min_bytes: int, ends_per_task: int, whole_characters: bool = False) -> DataFrame:
-    """Each input `row` with `spans` and `kept`, which are null if it loses nothing."""
+def _with_spans(docs: DataFrame, min_bytes: int, ends_per_task: int) -> DataFrame:
+    """Each input `row` with its `spans`, which are null if it loses nothing."""
     if min_bytes < 3:
         raise ValueError("min_bytes must be at least 3.")
-    phrasing = Phrasing(min_bytes)
-    texts = docs.select(*_identity(), utf8("text").alias("bytes")).where(F.length("bytes") >= min_bytes)
-    prefixes = repeated_prefixes(_phrases(texts, phrasing), _DOCUMENT, min_bytes)
-    suspects = stored(_suspects(texts, prefixes, phrasing))
-    unique = _unique_windows(stored(_distinct_ends(suspects, min_bytes)), ends_per_task)
-    losses = stored(_cut_out(suspects, unique, min_bytes, whole_characters))
-    return docs.select(*_identity(), F.struct("*").alias("row")).join(losses, _DOCUMENT, "left")
+    identity = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash")).alias("identity")
+    texts = docs.select(identity, utf8("text").alias("bytes")).where(F.length("bytes") >= min_bytes)
+    spans = stored_result(docs.sparkSession, partial(_spans, texts, Phrasing(min_bytes), ends_per_task))
+    return docs.select(identity, F.struct("*").alias("row")).join(spans, "identity", "left")
 
 
-def _identity() -> list[Column]:
-    identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    return [identifier.alias("id"), F.xxhash64(F.isnull("doc_id"), utf8("text")).alias("text_hash")]
+def _spans(texts: DataFrame, phrasing: Phrasing, ends_per_task: int) -> DataFrame:
+    chunks = stored(_chunks(texts, phrasing), compression="zstd")
+    judged = stored_result(texts.sparkSession, partial(_judged_by_ranks, chunks, phrasing))
+    unique = unique_windows(_contested_runs(chunks, judged, phrasing.window), ends_per_task)
 
+    def conclude(chunk: pa.Table, unique: pa.Table) -> pa.Table:
+        offsets, identities = chunk["offsets"][0].values.to_numpy(), chunk["identities"][0].values
+        certain, runs = (fields_of(chunk[name][0].values) for name in ("certain", "open_runs"))
+        windows = ranges(runs["start"], runs["count"])
+        repeated = windows[~np.isin(windows, pc.list_flatten(unique["starts"]).to_numpy(), kind="table")]
+        starts, ends = np.append(certain["start"], repeated), np.append(certain["end"], repeated + phrasing.window)
+        starts, ends = _merged(starts, ends, offsets)
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        losers, counts = np.unique(owners, return_counts=True)
+        spans = lists_of(structs_of(start=starts - offsets[owners], end=ends - offsets[owners]), counts)
+        return pa.table({"identity": identities.take(losers), "spans": spans})
+
+    together = judged.drop("settled_runs").groupBy("chunk").cogroup(unique.groupBy("chunk"))
+    found = together.applyInArrow(conclude, f"identity struct<id: long, text_hash: long>, spans {_SPANS}")
+    return found.distinct()
+
+
+def _chunks(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[some] for batch in batches for some in text_slices(batch["bytes"], _CHUNK_BYTES)):
+            content = b"".join(rows["bytes"].to_pylist())
+            columns = {
+                "identities": lists_of(structs_of(**dict(zip(["id", "text_hash"], rows["identity"].flatten())))),
+                "offsets": lists_of(offsets_of(pc.binary_length(rows["bytes"]).to_numpy())),
+                "minimizers": packed(phrasing.minimizers(content)),
+                "bytes": [content],
+            }
+            yield pa.record_batch(columns)
+
+    schema = "identities array<struct<id: long, text_hash: long>>, offsets array<long>, minimizers binary, bytes binary"
+    return texts.mapInArrow(lay_out, schema).withColumn("chunk", F.monotonically_increasing_id())
+
+
+def _layout(chunk: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(chunk["minimizers"][0].as_py(), MINIMIZER), chunk["offsets"][0].values.to_numpy()
+
+
+def _phrases(chunks: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """A phrase's `width` is the distance to the next one, with which it shares a gram."""
 
-def _phrases(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _small_batches(batches):
-            contents = rows["bytes"].to_pylist()
-            starts, ends = zip(*map(phrasing.phrases, contents))
-            counts = np.array(list(map(len, starts)))
-            owners, starts, ends = owners_of(counts), np.concatenate(starts), np.concatenate(ends)
-            symbols = [contents[owner][a:b] for owner, a, b in zip(owners.tolist(), starts.tolist(), ends.tolist())]
-            places = [values.astype(np.int32) for values in (ranges(np.zeros_like(counts), counts), starts, ends)]
-            columns = [*rows.select(_DOCUMENT).take(owners).columns, *places, pa.array(symbols, pa.binary())]
-            yield pa.record_batch(columns, [*_DOCUMENT, "position", "start", "end", "symbol"])
-
-    return texts.mapInArrow(cut, "id long, text_hash long, position int, start int, end int, symbol binary")
-
-
-def _suspects(texts: DataFrame, prefixes: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The documents that may lose bytes, with the spans that are `certain` and the `runs` whose core may repeat."""
-    gathered = prefixes.groupBy(*_DOCUMENT).agg(
-        F.collect_list(F.struct("level", "position", "start", "end", "rank")).alias("prefixes"),
-        F.max(F.col("end") - F.col("start")).alias("longest"),
-    )
-    # Two prefixes cover a core.
-    promising = gathered.where(2 * F.col("longest") >= phrasing.shortest_core).drop("longest")
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _small_batches(batches):
-            pairs = zip(rows["bytes"].to_pylist(), rows["prefixes"])
-            certain, runs = zip(*(_inspect(text, fields_of(own.values), phrasing) for text, own in pairs))
-            found = rows.drop_columns("prefixes").append_column("certain", lists_of(certain))
-            yield found.append_column("runs", lists_of(runs)).filter(np.array(list(map(len, runs))) > 0)
-
-    schema = f"id long, text_hash long, bytes binary, certain {_SPANS}, runs {_RUNS}"
-    return texts.join(promising, _DOCUMENT).mapInArrow(inspect, schema)
-
-
-def _inspect(text: bytes, prefixes: dict[str, np.ndarray], phrasing: Phrasing) -> tuple[pa.Array, pa.Array]:
-    """A core is named by the ranks of two prefixes that cover it. A run is `open` unless it lies in a certain span."""
-    long_enough = prefixes["end"] - prefixes["start"] >= phrasing.window
-    span_starts, span_ends = _merged(prefixes["start"][long_enough], prefixes["end"][long_enough])
-    places = prefixes["level"].astype(np.int64) << 32 | prefixes["position"]
+        for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            content, (numbers, starts, ends) = chunk["bytes"][0].as_py(), phrasing.phrases(*_layout(chunk))
+            columns = {
+                "chunk": pa.repeat(chunk["chunk"][0], len(numbers)),
+                "position": numbers.astype(np.int32),
+                "width": (ends - starts - phrasing.gram).astype(np.int32),
+                "symbol": pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary()),
+            }
+            yield pa.record_batch(columns)
+
+    return chunks.drop("identities").mapInArrow(cut, "chunk long, position int, width int, symbol binary")
+
+
+def _judged_by_ranks(chunks: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """Per chunk, the spans that are `certain` to go, and the runs whose core may be repeated: open or settled by those."""
+    wide_enough = phrasing.window - phrasing.gram
+    packs, seams = repeated_prefixes(_phrases(chunks, phrasing), wide_enough)
+
+    def judge(chunk: pa.Table, packs: pa.Table) -> pa.Table:
+        prefixes, (minimizers, offsets) = seams.prefixes(packs), _layout(chunk)
+        numbers, phrase_starts, _ = phrasing.phrases(minimizers, offsets)
+        wide = prefixes[prefixes["width"] >= wide_enough]
+        starts = phrase_starts[np.searchsorted(numbers, wide["position"])]
+        starts, ends = _merged(starts, starts + wide["width"] + phrasing.gram, offsets)
+
+        runs = _ranked_runs(prefixes, minimizers, offsets, phrasing)
+        covered_until = np.append(0, ends)[np.searchsorted(starts, runs["start"], "right")]
+        is_open = covered_until < runs["start"] + runs["count"] - 1 + phrasing.window
+        described = structs_of(**runs, open=is_open)
+        found = {
+            "certain": lists_of(structs_of(start=starts, end=ends)),
+            "open_runs": lists_of(described.filter(is_open)),
+            "settled_runs": lists_of(described.filter(~is_open)),
+        }
+        return pa.table({name: chunk[name] for name in ("chunk", "identities", "offsets")} | found)
+
+    schema = f"""chunk long, identities array<struct<id: long, text_hash: long>>, offsets array<long>,
+        certain {_SPANS}, open_runs array<struct<{_RUN}>>, settled_runs array<struct<{_RUN}>>"""
+    return chunks.drop("bytes").groupBy("chunk").cogroup(packs.groupBy("chunk")).applyInArrow(judge, schema)
+
+
+def _ranked_runs(
+    prefixes: np.ndarray, minimizers: np.ndarray, offsets: np.ndarray, phrasing: Phrasing
+) -> dict[str, np.ndarray]:
+    """A core is named by the ranks of the two longest prefixes that start and end with it. Both must be repeated."""
+    places = prefixes["rank"] >> LEVEL_SHIFT << 32 | prefixes["position"]
     order = np.argsort(places)
+    places, ranks = np.append(-1, places[order]), np.append(-1, prefixes["rank"][order])
 
     def rank_at(level: np.ndarray, position: np.ndarray) -> np.ndarray:
-        wanted = level << 32 | position
-        nearest = order[np.searchsorted(places, wanted, "right", order) - 1]
-        return np.where(places[nearest] == wanted, prefixes["rank"][nearest], -1)
+        nearest = np.searchsorted(places, wanted := level << 32 | position, "right") - 1
+        return np.where(places[nearest] == wanted, ranks[nearest], -1)
 
-    runs = phrasing.runs(text)
+    runs = phrasing.runs(minimizers, offsets)
     phrases = runs.last_cut - runs.first_cut
     level = np.log2(phrases).astype(np.int64)
     first_rank, last_rank = rank_at(level, runs.first_cut), rank_at(level, runs.last_cut - (1 << level))
-    covered_until = np.concatenate([[0], span_ends])[np.searchsorted(span_starts, runs.start, "right")]
-    described = structs_of(
-        phrases=phrases,
-        first_rank=first_rank,
-        last_rank=last_rank,
-        start=runs.start,
-        count=runs.count,
-        head=runs.core_start - runs.start,
-        core=runs.core_end - runs.core_start,
-        open=covered_until < runs.start + runs.count - 1 + phrasing.window,
-    )
-    return structs_of(start=span_starts, end=span_ends), described.filter((first_rank >= 0) & (last_rank >= 0))
-
-
-def _distinct_ends(suspects: DataFrame, window: int) -> DataFrame:
-    """The different runs that share their core with an open one. `ends` is a run's bytes with the core left out.
-
-    `owner` tells where a run lies, if it is open and occurs just once.
-    """
-    runs = suspects.select(*_DOCUMENT, F.inline("runs"))
-    rivals = runs.join(runs.where("open").select(*_CORE).distinct(), _CORE, "left_semi")
-    wanted = rivals.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*runs.drop(*_DOCUMENT).columns)).alias("runs"))
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _small_batches(batches):
-            contents, own = rows["bytes"].to_pylist(), rows["runs"].flatten()
-            owners, fields = owners_of(rows["runs"].value_lengths().to_numpy()), fields_of(own)
-            extents = zip(owners.tolist(), *(fields[name].tolist() for name in ("start", "count", "head", "core")))
-            ends = [
-                contents[owner][start : start + head] + contents[owner][start + head + core : start + count - 1 + window]
-                for owner, start, count, head, core in extents
-            ]
-            columns = [*rows.select(_DOCUMENT).take(owners).columns, own, pa.array(ends, pa.binary())]
-            yield pa.record_batch(columns, [*_DOCUMENT, "run", "ends"])
-
-    run_type = wanted.schema["runs"].dataType.elementType.simpleString()
-    texts = suspects.select(*_DOCUMENT, "bytes").join(wanted, _DOCUMENT)
-    fetched = texts.mapInArrow(fetch, f"id long, text_hash long, run {run_type}, ends binary")
-    place = [*_DOCUMENT, "start"]
-    once = F.expr(" AND ".join(["bool_and(open)", *(f"min({name}) = max({name})" for name in place)]))
-    owner = F.when(once, F.struct(*(F.min(name).alias(name) for name in place)))
-    return fetched.select(*_DOCUMENT, "run.*", "ends").groupBy(*_CORE, "head", "count", "ends").agg(owner.alias("owner"))
-
-
-def _unique_windows(ends: DataFrame, ends_per_task: int) -> DataFrame:
-    """Per document, the starts of the windows of its open runs that occur nowhere else, as `unique`."""
-    crowded = stored(ends.groupBy(*_CORE).agg(F.count("*").alias("n")).where(F.col("n") > ends_per_task).drop("n"))
-    found = _compare_in_tasks(ends.join(crowded, _CORE, "left_anti"))
-    if not crowded.isEmpty():
-        found = found.unionByName(_compare_by_shuffle(ends.join(crowded, _CORE, "left_semi")))
-    return found.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("starts")).alias("unique"))
-
-
-def _compare_in_tasks(ends: DataFrame) -> DataFrame:
-    def unique_in(core: pa.RecordBatch) -> Iterator[dict]:
-        runs = core.select(["head", "count", "ends", "owner"]).to_pylist()
-        loose = len(runs[0]["ends"]) - runs[0]["count"] + 1
-        windows = [[(run["head"] - i, run["ends"][i : i + loose]) for i in range(run["count"])] for run in runs]
-        seen = Counter(window for own in windows for window in own)
-        for run, own in zip(runs, windows):
-            if owner := run["owner"]:
-                yield owner | {"starts": [start for start, window in enumerate(own, owner["start"]) if seen[window] == 1]}
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"id": pa.int64(), "text_hash": pa.int64(), "starts": pa.list_(pa.int32())})
-        for rows in batched((row for core in sorted_groups(batches, _CORE) for row in unique_in(core)), _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(rows), schema)
-
-    by_core = ends.repartition(*_CORE).sortWithinPartitions(*_CORE)
-    return by_core.mapInArrow(compare, "id long, text_hash long, starts array<int>")
-
-
-def _compare_by_shuffle(ends: DataFrame) -> DataFrame:
-    windows = ends.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)))
-    loose = F.expr("substring(ends, step + 1, int(length(ends) - count + 1))")
-    equal = windows.groupBy(*_CORE, F.col("head") - F.col("step"), loose).agg(
-        F.count("*").alias("n"),
-        *(F.min(f"owner.{name}").alias(name) for name in _DOCUMENT),
-        F.min(F.col("owner.start") + F.col("step")).cast("int").alias("start"),
-    )
-    return equal.where("n = 1 AND start IS NOT NULL").select(*_DOCUMENT, F.array("start").alias("starts"))
-
-
-def _cut_out(suspects: DataFrame, unique: DataFrame, window: int, whole_characters: bool) -> DataFrame:
-    """`spans` and `kept` of the documents that lose bytes."""
-
-    def cut_one(text: bytes, certain: pa.Array, runs: pa.Array, unique: pa.Array) -> tuple[pa.Array, bytes]:
-        certain, runs = fields_of(certain), fields_of(runs)
-        repeated = np.setdiff1d(ranges(runs["start"], runs["count"]), unique.to_numpy(), assume_unique=True)
-        starts, ends = _merged(np.append(certain["start"], repeated), np.append(certain["end"], repeated + window))
-        pieces = [text[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(text)])]
-        if whole_characters:
-            pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
-        return structs_of(start=starts, end=ends), b"".join(pieces)
+    extent = dict(start=runs.start, count=runs.count, head=runs.core_start - runs.start, core=runs.core_end - runs.core_start)
+    core = dict(zip(CORE, [phrases.astype(np.int32), first_rank, last_rank], strict=True))
+    fields = core | {name: values.astype(np.int32) for name, values in extent.items()}
+    return {name: values[(first_rank >= 0) & (last_rank >= 0)] for name, values in fields.items()}
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _small_batches(batches):
-            lists = ([own.values for own in rows[name]] for name in ("certain", "runs", "unique"))
-            spans, kept = zip(*map(cut_one, rows["bytes"].to_pylist(), *lists))
-            columns = [*rows.select(_DOCUMENT).columns, lists_of(spans), pa.array(kept, pa.binary())]
-            yield pa.record_batch(columns, [*_DOCUMENT, "spans", "kept"])
 
-    open_runs = F.expr("transform(filter(runs, run -> run.open), run -> struct(run.start AS start, run.count AS count))")
-    judged = suspects.withColumn("runs", open_runs).join(unique, _DOCUMENT, "left")
-    judged = judged.withColumn("unique", F.coalesce("unique", F.array().cast("array<int>")))
-    losses = judged.mapInArrow(cut, f"id long, text_hash long, spans {_SPANS}, kept binary")
-    return losses.where(F.size("spans") > 0).distinct()
+def _contested_runs(chunks: DataFrame, judged: DataFrame, window: int) -> DataFrame:
+    """The open runs and the settled ones that share a core with any of them, each with its `ends`."""
+    open_runs, settled = (judged.select("chunk", F.inline(name)) for name in ("open_runs", "settled_runs"))
+    rivals = likely_matches(settled, open_runs, CORE).join(open_runs.select(*CORE).distinct(), CORE, "left_semi")
 
+    def fetch(runs: pa.Table, chunk: pa.Table) -> pa.Table:
+        content = chunk["bytes"][0].as_py()
+        start, count, head, core = (runs[name].to_numpy() for name in ("start", "count", "head", "core"))
+        bounds = np.stack([start, start + head, start + head + core, start + count - 1 + window], axis=1).tolist()
+        return runs.append_column("ends", pa.array([content[a:b] + content[c:d] for a, b, c, d in bounds], pa.binary()))
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranges in order, united where they overlap or touch."""
-    starts, ends = np.sort(starts).astype(np.int64), np.sort(ends).astype(np.int64)
-    apart = np.flatnonzero(starts[1:] > ends[:-1])
-    return np.concatenate([starts[:1], starts[apart + 1]]), np.concatenate([ends[apart], ends[-1:]])
+    together = open_runs.unionByName(rivals).groupBy("chunk").cogroup(chunks.select("chunk", "bytes").groupBy("chunk"))
+    return together.applyInArrow(fetch, f"chunk long, {_RUN}, ends binary")
+
+
+def _remainder(whole_characters: bool) -> Column:
+    """The bytes of a row's text outside its spans. Null if it has no spans."""
+
+    def cut(text: bytes, spans: list[dict]) -> bytes:
+        bounds = [0, *(bound for span in spans for bound in span.values()), len(text)]
+        pieces = [text[start:end] for start, end in zip(bounds[::2], bounds[1::2])]
+        return b"".join(piece.decode(errors="ignore").encode() if whole_characters else piece for piece in pieces)
 
+    @F.arrow_udf("binary")
+    def remainder(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([own and cut(text, own) for text, own in zip(texts.to_pylist(), spans.to_pylist())], pa.binary())
 
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[some] for batch in batches for some in text_slices(batch["bytes"], _BYTES_AT_ONCE))
+    return remainder(F.when(F.isnotnull("spans"), utf8("row.text")), "spans")
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges in order, united where they overlap, or touch within one text."""
+    starts, ends = np.sort(starts).astype(np.int64), np.sort(ends).astype(np.int64)
+    apart = np.flatnonzero(starts[1:] >= ends[:-1])
+    apart = apart[(starts[apart + 1] > ends[apart]) | np.isin(ends[apart], offsets)]
+    return np.concatenate([starts[:1], starts[apart + 1]]), np.concatenate([ends[apart], ends[-1:]])

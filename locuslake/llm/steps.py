@@ -1,27 +1,28 @@
 """Spark steps that several operators share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.operators.components import component_labels
 from locuslake.operators.joins import balanced_join
-from locuslake.scratch import materialize
+from locuslake.scratch import materialize, result_of
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch folder, and let Spark release the shuffle files that led to them.
+def stored(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Write rows to the shared scratch folder, and let Spark release the shuffle files that led to them."""
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows, compression)
 
-    Those would otherwise stay until the next garbage collection, and a job of many steps would hold them all.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+
+def stored_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """The same for the result of a job, whose own intermediate tables are cleared."""
+    with _releasing_shuffles(spark):
+        return result_of(spark, job)
 
 
 def with_component_ids(members: DataFrame, edges: DataFrame, node: str, member_id: str) -> DataFrame:
@@ -35,3 +36,14 @@ def with_component_ids(members: DataFrame, edges: DataFrame, node: str, member_i
     nodes = stored(nodes.withColumn("component", F.coalesce("component", node)))
     lowest = stored(nodes.groupBy("component").agg(F.min("lowest").alias("component_id")))
     return balanced_join(members, balanced_join(nodes.drop("lowest"), lowest, "component"), node, "left")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files otherwise stay until the next garbage collection, and a job of many steps would hold them all."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
