@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from locuslake.llm.arrays import extend_hashes, offsets_of
 from locuslake.llm.steps import stored
 from locuslake.llm.texts import split_words, text_slices, utf8
-from locuslake.llm.word_classes import BOUNDARY, exchange_classes
+from locuslake.llm.word_classes import BOUNDARY, NEIGHBOURS, count_neighbours, exchange_classes
 from locuslake.operators.joins import balanced_join
 
 ENDING_BYTES = 3
@@ -68,16 +68,19 @@ class ClassLanguageModel:
     def train(cls, docs: DataFrame, classes: int = 64, own_words: int = 4096, rounds: int = 10) -> "ClassLanguageModel":
         """Learn from every `text`. The `own_words` most frequent words are exchanged on their own."""
         texts = docs.select(utf8("text").alias("bytes"))
-        counts = stored(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+        partial_counts = texts.mapInArrow(_count_words, "word binary, n long")
+        counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
         units = Units(_most_frequent(counts.where(F.col("n") >= MIN_OWN_COUNT), own_words)["word"].combine_chunks())
-        bigrams = texts.mapInArrow(lambda batches: _count_bigrams(batches, units), "first int, second int, n long")
+        bigrams = texts.mapInArrow(lambda batches: _count_bigrams(batches, units), NEIGHBOURS)
         assignment, transitions = exchange_classes(bigrams, units.count, classes, rounds)
 
         def count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch(list(np.unique(assignment[units.of(batch["word"])], return_counts=True)), ["class", "n"])
+                found, sizes = np.unique(assignment[units.of(batch["word"])], return_counts=True)
+                yield pa.record_batch({"class": found, "n": sizes})
 
-        members = counts.select("word").mapInArrow(count_members, "class long, n long").groupBy("class").sum("n").collect()
+        by_class = counts.select("word").mapInArrow(count_members, "class long, n long").groupBy("class")
+        members = by_class.sum("n").collect()
         sizes = np.array([dict(members).get(number, 0) for number in range(classes)])
         return cls(counts, units, assignment, transitions, sizes)
 
@@ -92,7 +95,8 @@ class ClassLanguageModel:
         `score` is the text's log10 probability, and `base_score` that under add-one unigrams. Tasks hold the counts of
         the `cached_words` most frequent words and fetch the others by a join, so that number changes no result.
         """
-        cache, units, classes, steps = _most_frequent(self.counts, cached_words), self.units, self.classes, self._log_steps()
+        cache = _most_frequent(self.counts, cached_words)
+        units, classes, steps = self.units, self.classes, self._log_steps()
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -105,7 +109,8 @@ class ClassLanguageModel:
         partial = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("bytes")).mapInArrow(read, schema)
         partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
         fetched = balanced_join(partial.select("row", F.explode("uncached").alias("word")), self.counts, "word")
-        rest = fetched.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+        more = F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")
+        rest = fetched.groupBy("row").agg(*more)
         rows = partial.drop("uncached").join(rest, "row", "left").fillna(0, ["more_known", "more_logs"])
 
         ends = int(self.transitions[BOUNDARY].sum())
@@ -146,9 +151,7 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[
     for batch in batches:
         for some in text_slices(batch["bytes"], _BYTES_AT_ONCE):
             words, texts = split_words(batch["bytes"][some])
-            stream = _unit_stream(words.dictionary_encode(), texts, some.stop - some.start, units).astype(np.int64)
-            pairs, counts = np.unique(stream[:-1] << 32 | stream[1:], return_counts=True)
-            yield pa.record_batch([(pairs >> 32).astype(np.int32), pairs.astype(np.int32), counts], ["first", "second", "n"])
+            yield count_neighbours(_unit_stream(words.dictionary_encode(), texts, some.stop - some.start, units))
 
 
 def _unit_stream(words: pa.DictionaryArray, texts: np.ndarray, text_count: int, units: Units) -> np.ndarray:

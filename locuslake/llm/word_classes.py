@@ -8,27 +8,48 @@ Unit 0 is the boundary between documents, and has class 0 to itself.
 """
 
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.llm.arrays import owners_of
+from locuslake.llm.arrays import owners_of, packed, run_starts
 from locuslake.llm.steps import stored
 
 BOUNDARY = 0
+NEIGHBOURS = "unit int, neighbours binary"
 
+# A unit next to another, and how often. One that comes before is listed as its complement.
+_NEIGHBOUR = np.dtype([("other", "<i4"), ("n", "<i8")])
+# A unit's lists are merged in two steps, first those of so many tasks at a time.
+_TASKS_PER_MERGE = 1024
 
-def exchange_classes(bigrams: DataFrame, units: int, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+
+def count_neighbours(stream: np.ndarray) -> pa.RecordBatch:
+    """The bigrams of a sequence of units, as rows of `NEIGHBOURS`."""
+    pairs, counts = np.unique(stream[:-1].astype(np.int64) << 32 | stream[1:], return_counts=True)
+    first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+    units, entries = np.concatenate([first, second]), np.empty(2 * len(pairs), _NEIGHBOUR)
+    entries["other"], entries["n"] = np.concatenate([second, ~first]), np.tile(counts, 2)
+    order = np.argsort(units.astype(np.min_scalar_type(units.max())), kind="stable")
+    firsts = np.flatnonzero(run_starts(units := units[order]))
+    lists = packed(entries.take(order), np.diff(firsts, append=len(units)))
+    return pa.record_batch({"unit": units[firsts], "neighbours": lists})
+
+
+def exchange_classes(counted: DataFrame, units: int, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often each class follows each other.
 
-    `bigrams` has `first`, `second` and their count `n`, and may list a pair many times. Units that never occur stay in
-    the last class. The result does not depend on the partitioning.
+    `counted` holds what `count_neighbours` gives for all parts of a corpus. Units that never occur stay in the last
+    class. The result does not depend on the partitioning.
     """
     if classes < 2:
         raise ValueError("There must be a class for the boundary and one for words.")
-    neighbours = stored(_neighbours(bigrams))
+    grouped = counted.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    neighbours = stored(_merged(_merged(grouped.repartition("unit", "group"), units).repartition("unit"), units))
     frequent = neighbours.where(F.col("unit") != BOUNDARY).orderBy(F.desc("total"), "unit").limit(classes - 2)
     assignment = np.full(units, classes - 1)
     leaders = [BOUNDARY, *(row.unit for row in frequent.select("unit").collect())]
@@ -74,19 +95,30 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbours(bigrams: DataFrame) -> DataFrame:
-    """Per `unit`, the `others` next to it and their `counts`. One that comes before is listed as its complement."""
-    sides = [F.expr("struct(first AS unit, second AS other, n)"), F.expr("struct(second AS unit, ~first AS other, n)")]
-    pairs = bigrams.groupBy("first", "second").agg(F.sum("n").alias("n")).select(F.inline(F.array(*sides)))
-    # There are at most twice as many entries in a row as there are units.
-    listed = pairs.groupBy("unit").agg(F.collect_list(F.struct("other", "n")).alias("all"), F.sum("n").alias("total"))
-    return listed.select("unit", "total", F.col("all.other").alias("others"), F.col("all.n").alias("counts"))
+def _merged(lists: DataFrame, units: int) -> DataFrame:
+    """One row per unit and partition, with its `total`. A task holds the sums of one unit at a time."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["unit"].to_pylist(), batch["neighbours"]))
+        for some in batched((add_up(unit, own) for unit, own in groupby(rows, itemgetter(0))), 256):
+            yield pa.record_batch(list(map(pa.array, zip(*some))), ["unit", "neighbours", "total"])
+
+    def add_up(unit: int, rows: Iterator[tuple[int, pa.BinaryScalar]]) -> tuple[np.int32, bytes, int]:
+        sums = np.zeros(2 * units, np.int64)
+        for _, listed in rows:
+            entries = np.frombuffer(listed.as_py(), _NEIGHBOUR)
+            sums[entries["other"] + units] += entries["n"]
+        filled = np.flatnonzero(sums)
+        return np.int32(unit), np.rec.fromarrays([filled - units, sums[filled]], _NEIGHBOUR).tobytes(), sums.sum()
+
+    return lists.sortWithinPartitions("unit").mapInArrow(merge, f"{NEIGHBOURS}, total long")
 
 
 def _profiles(batch: pa.RecordBatch, assignment: np.ndarray, classes: int) -> tuple[np.ndarray, ...]:
     """The units of a batch, their neighbours by class before and after, and how often each follows itself."""
-    units, rows = batch["unit"].to_numpy(), owners_of(batch["others"].value_lengths().to_numpy())
-    others, counts = batch["others"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()
+    lists = batch["neighbours"].to_pylist()
+    units, rows = batch["unit"].to_numpy(), owners_of(np.fromiter(map(len, lists), int) // _NEIGHBOUR.itemsize)
+    others, counts = itemgetter("other", "n")(np.frombuffer(b"".join(lists), _NEIGHBOUR))
     precedes = others < 0
     others = np.where(precedes, ~others, others)
     columns = np.where(others == units[rows], classes, assignment[others])
@@ -109,7 +141,9 @@ def _transitions(neighbours: DataFrame, assignment: np.ndarray, classes: int) ->
     return parts.reshape(-1, classes, classes).sum(axis=0)
 
 
-def _exchanged(neighbours: DataFrame, assignment: np.ndarray, transitions: np.ndarray, moving: np.ndarray) -> np.ndarray:
+def _exchanged(
+    neighbours: DataFrame, assignment: np.ndarray, transitions: np.ndarray, moving: np.ndarray
+) -> np.ndarray:
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units, *profiles = _profiles(batch.filter(moving[batch["unit"].to_numpy()]), assignment, len(transitions))
