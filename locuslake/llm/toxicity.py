@@ -8,7 +8,7 @@ Labels may be given for sentences or for whole documents. Every sentence of a cl
 text, the sentences that hold the words which best explain the labels are the toxic examples.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +25,9 @@ from locuslake.llm.training import labelled_sample, nystroem_map
 THRESHOLD = 0.5
 
 _BYTES_AT_ONCE = 1 << 23
+_REMEMBERED_WORDS = 600_000
 _EXAMPLES_PER_KIND = 3000
-_MINING_ROUNDS = 4
+_MINING_ROUNDS = 3
 _BLAME_ROUNDS = 4
 _NEWTON_STEPS = 30
 # A sentence on the toxic side's margin scores 0.95.
@@ -42,22 +43,28 @@ class ToxicityClassifier:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, and at least `THRESHOLD` if a sentence is on the toxic side. Without a word, or null, it is 0."""
+        """From 0 to 1, and at least `THRESHOLD` if a sentence is toxic. It is 0 for null and without a word."""
 
         @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self._score(texts[some]) for some in text_slices(texts, _BYTES_AT_ONCE)]))
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            remembered = {}
+            for texts in batches:
+                parts = [self._score(texts[some], remembered) for some in text_slices(texts, _BYTES_AT_ONCE)]
+                yield pa.array(np.concatenate(parts))
 
         return toxicity(utf8(text))
 
-    def _score(self, texts: pa.BinaryArray) -> np.ndarray:
+    def _score(self, texts: pa.BinaryArray, remembered: dict[str, float]) -> np.ndarray:
+        """A task remembers what the words that it has met add to a margin, until they are too many."""
         sentences, worst = read_sentences(texts), np.full(len(texts), -np.inf)
-        np.maximum.at(worst, sentences.text, self._margins(sentences))
+        if len(remembered) > _REMEMBERED_WORDS:
+            remembered.clear()
+        new = [word for word in sentences.words if word not in remembered]
+        remembered.update(zip(new, self.kernel.times(new, self.coefficients).tolist()))
+        margins = sentences.sums(np.fromiter(map(remembered.get, sentences.words), float)) + self.bias
+        np.maximum.at(worst, sentences.text, margins)
         return (1 + np.tanh(_SHARPNESS * worst / 2)) / 2
 
-    def _margins(self, sentences: Sentences) -> np.ndarray:
-        return sentences.sums(self.kernel.times(sentences.words, self.coefficients)) + self.bias
-
 
 def train_classifier(
     docs: DataFrame,
@@ -88,13 +95,15 @@ def train_classifier(
 
     # Clean sentences are far too many. Each round adds those that the machine so far gets most wrong.
     added = random.permutation(clean)[:_EXAMPLES_PER_KIND]
-    for _ in range(_MINING_ROUNDS):
+    for rounds_left in reversed(range(_MINING_ROUNDS)):
         examples = [[sentences.words[word] for word in own] for own in _words_of(sentences, added)]
         features = np.vstack([features, _kernel_sums(kernel, examples) @ to_features])
         weights, bias = fit_svm(features, np.where(np.arange(len(features)) < positives, 1.0, -1.0), cost)
         model = ToxicityClassifier(kernel, to_features @ weights, bias)
+        if not rounds_left:
+            break
         clean = np.setdiff1d(clean, added, assume_unique=True)
-        margins = model._margins(sentences)[clean]
+        margins = sentences.sums(kernel.times(sentences.words, model.coefficients))[clean] + bias
         worst = np.argsort(-margins, kind="stable")[:_EXAMPLES_PER_KIND]
         added = clean[worst[margins[worst] > -1]]
         if not len(added):
@@ -103,7 +112,7 @@ def train_classifier(
 
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Weights and bias of a linear machine with squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
+    """Weights and bias of a linear machine with squared hinge loss, by Newton's method (Chapelle, 2007)."""
     rows = np.hstack([features, np.ones((len(features), 1))])
     penalty = np.append(np.ones(features.shape[1]), 1e-6) / cost
 
@@ -152,7 +161,9 @@ def _landmarks(words: Sequence[str], blame: np.ndarray, clean_texts: np.ndarray,
     return list(dict.fromkeys(suspects + lookalikes))
 
 
-def _toxic_examples(sentences: Sentences, toxic: np.ndarray, blame: np.ndarray, random: np.random.Generator) -> list[list[str]]:
+def _toxic_examples(
+    sentences: Sentences, toxic: np.ndarray, blame: np.ndarray, random: np.random.Generator
+) -> list[list[str]]:
     """The toxic sentences, and a copy of every second one with a character put into its worst word."""
     guilt, highest = np.zeros(len(sentences.text)), np.zeros(len(toxic))
     np.maximum.at(guilt, sentences.sentence, blame[sentences.word])
