@@ -103,7 +103,8 @@ def lists_of(values: np.ndarray | pa.Array, counts: np.ndarray | Sequence[int] |
 def packed(values: np.ndarray, counts: np.ndarray | Sequence[int] | None = None) -> pa.BinaryArray:
     """The same as raw bytes, which Spark moves without looking at each value. `np.frombuffer` reads them."""
     offsets = (offsets_of([len(values)] if counts is None else counts) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 class Postings:

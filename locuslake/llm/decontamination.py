@@ -4,9 +4,11 @@ Texts are compared in lower case, with each run of anything but letters and digi
 overlapping passages, and a document is contaminated if any stretch of it is within the edit budget of one. So a part
 of an item is found too. `qgram_search` finds every such match.
 
-The benchmark is read in blocks of bounded size. Each block is indexed and takes one scan of the documents; with a single
-block nothing is shuffled. Null and empty texts are clean, items too short to be evidence are ignored, and every row is judged on
-its own, whatever its id. An item without an id contaminates like any other but is not listed.
+The benchmark is read in blocks of bounded size. Each block is indexed and takes one scan of the documents. With a
+single block, which holds about a megabyte of items, nothing is shuffled.
+
+Null and empty texts are clean, items too short to be evidence are ignored, and every row is judged on its own,
+whatever its id. An item without an id contaminates like any other but is not listed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -81,7 +83,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each input `row` with its `matches`. What the blocks before the last found is stored and joined back by digest."""
+    """Each input `row` with its `matches`. What earlier blocks found is stored, and joined back by digest."""
     text, none = utf8("row.text"), F.array().cast(_MATCHES)
     rows = docs.select(F.struct("*").alias("row")).withColumn("digest", F.sha2(text, 256))
     latest, earlier = None, None

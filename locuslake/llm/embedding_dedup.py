@@ -33,7 +33,11 @@ _TILES_AT_ONCE = 1000
 
 
 def similar_groups(
-    vectors: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, chunk_size: int = CHUNK_SIZE, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = THRESHOLD,
+    recall: float = RECALL,
+    chunk_size: int = CHUNK_SIZE,
+    seed: int = 0,
 ) -> DataFrame:
     """For every row of `vec_id`, `embedding` and `label`: `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -48,13 +52,15 @@ def similar_groups(
     members = stored(balanced_join(rows, points, ["label", "embedding"]).select("vec_id", "point", "copies"))
 
     largest_label = points.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    hashed = stored(points.withColumn("signs", _signs("embedding", *table_shape(largest_label, threshold, recall), seed)))
+    bits, tables = table_shape(largest_label, threshold, recall)
+    hashed = stored(points.withColumn("signs", _signs("embedding", bits, tables, seed)))
     found = stored(_compare(_tiles(hashed, chunk_size), threshold))
     edges = found.select(F.col("point").alias("a"), F.col("root").alias("b"))
     degrees = stored(found.groupBy("point").agg(F.sum("links").alias("links")))
 
     grouped = balanced_join(with_component_ids(members, edges, "point", "vec_id"), degrees, "point", "left")
-    linked = grouped.select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    linked = grouped.select("vec_id", n_links.alias("n_links"), "component_id")
     alone = vectors.where(~usable).select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -86,7 +92,8 @@ def _signs(embedding: str, bits: int, tables: int, seed: int) -> Column:
         for length in np.unique(lengths):
             rows, random = _unit_rows(embeddings.filter(lengths == length)), np.random.default_rng(seed)
             for table in range(tables):
-                signs[lengths == length, table] = (rows @ random.standard_normal((length, bits)) > 0) @ (1 << np.arange(bits))
+                sides = rows @ random.standard_normal((length, bits)) > 0
+                signs[lengths == length, table] = sides @ (1 << np.arange(bits))
         return pa.ListArray.from_arrays(np.arange(len(embeddings) + 1) * tables, signs.ravel())
 
     return sign_hashes(embedding)
@@ -94,14 +101,16 @@ def _signs(embedding: str, bits: int, tables: int, seed: int) -> Column:
 
 def _tiles(hashed: DataFrame, chunk_size: int) -> DataFrame:
     """Each vector once for every tile that it is in. Only ids move until the buckets of one vector are dropped."""
-    entries = hashed.select("point", "label", F.size("embedding").alias("length"), F.posexplode("signs").alias("table", "sign"))
+    signs = F.posexplode("signs").alias("table", "sign")
+    entries = hashed.select("point", "label", F.size("embedding").alias("length"), signs)
     bucket_key = ["label", "length", "table", "sign"]
     buckets = entries.groupBy(*bucket_key).agg(F.count("*").alias("size")).where("size > 1")
     chunks = F.ceil(F.col("size") / chunk_size).cast("int").alias("chunks")
     buckets = stored(buckets.select(*bucket_key, chunks, F.monotonically_increasing_id().alias("bucket")))
     shared = balanced_join(entries, buckets, bucket_key).select("point", "table", "bucket", "chunks")
 
-    placed = shared.join(hashed.drop("label"), "point").withColumn("chunk", F.pmod(F.hash("embedding"), F.col("chunks")))
+    chunk = F.pmod(F.hash("embedding"), F.col("chunks"))
+    placed = shared.join(hashed.drop("label"), "point").withColumn("chunk", chunk)
     partner = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     sides = {"left_chunk": F.least("chunk", "partner"), "right_chunk": F.greatest("chunk", "partner")}
     return placed.withColumn("partner", partner).withColumns(sides).drop("chunks", "partner")
@@ -114,7 +123,8 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
         for some in batched((_compare_tile(tile, threshold) for tile in sorted_groups(batches, _TILE)), _TILES_AT_ONCE):
             yield pa.record_batch(list(np.hstack(some)), ["point", "links", "root"])
 
-    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(compare, "point long, links long, root long")
+    by_tile = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return by_tile.mapInArrow(compare, "point long, links long, root long")
 
 
 def _compare_tile(tile: pa.RecordBatch, threshold: float) -> np.ndarray:

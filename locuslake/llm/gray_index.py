@@ -42,7 +42,8 @@ def connecting_edges(codes: DataFrame, max_distance: int, page_size: int = PAGE_
     pages = stored(_pages(codes, max_distance + 1, block_bits, page_size))
     pairs = _near_pages(pages, max_distance, block_bits)
     for side in "ab":
-        contents = pages.select("rotation", F.struct("part", "serial").alias(side), F.col("codes").alias(f"{side}_codes"))
+        page = F.struct("part", "serial").alias(side)
+        contents = pages.select("rotation", page, F.col("codes").alias(f"{side}_codes"))
         pairs = pairs.join(contents.hint("merge"), ["rotation", side])
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +54,8 @@ def connecting_edges(codes: DataFrame, max_distance: int, page_size: int = PAGE_
                 turns = np.uint64(rotation.as_py()), np.uint64(-rotation.as_py() % 64)
                 yield pa.record_batch([(end >> turns[0] | end << turns[1]).view(np.int64) for end in ends], ["a", "b"])
 
-    return pairs.select("rotation", F.col("a") == F.col("b"), "a_codes", "b_codes").mapInArrow(connect, "a long, b long")
+    tasks = pairs.select("rotation", F.col("a") == F.col("b"), "a_codes", "b_codes")
+    return tasks.mapInArrow(connect, "a long, b long")
 
 
 def with_gray_rank(codes: DataFrame) -> DataFrame:
@@ -66,8 +68,9 @@ def with_gray_rank(codes: DataFrame) -> DataFrame:
 
 def _pages(codes: DataFrame, blocks: int, block_bits: int, page_size: int) -> DataFrame:
     """The sorted codes of each rotation, cut into pages that are numbered by sort partition and serial within it."""
-    rotations = codes.select("code", F.explode(F.lit([block * block_bits for block in range(blocks)])).alias("rotation"))
-    rotated = rotations.withColumn("code", F.expr("shiftleft(code, rotation) | shiftrightunsigned(code, 64 - rotation)"))
+    rotations = codes.withColumn("rotation", F.explode(F.lit([block * block_bits for block in range(blocks)])))
+    turned = F.expr("shiftleft(code, rotation) | shiftrightunsigned(code, 64 - rotation)")
+    rotated = rotations.select("rotation", turned.alias("code"))
     ordered = with_gray_rank(rotated).repartitionByRange("rotation", "rank").sortWithinPartitions("rotation", "rank")
 
     def paginate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +123,8 @@ def _tree(codes: np.ndarray, height: int) -> list[Level]:
         masks, patterns = levels[-1]
         firsts = np.arange(0, len(masks), _CODE_FANOUT)
         ones = np.bitwise_and.reduceat(patterns, firsts)
-        levels.append((np.bitwise_and.reduceat(masks, firsts) & ~(ones ^ np.bitwise_or.reduceat(patterns, firsts)), ones))
+        disputed = ones ^ np.bitwise_or.reduceat(patterns, firsts)
+        levels.append((np.bitwise_and.reduceat(masks, firsts) & ~disputed, ones))
     return levels
 
 

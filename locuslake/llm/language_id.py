@@ -49,7 +49,8 @@ class LanguageIdentifier:
 
         @F.arrow_udf("lang_pred string, score double")
         def language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._predict(decoded(texts[some])) for some in text_slices(texts, _BYTES_AT_ONCE)])
+            parts = [self._predict(decoded(texts[some])) for some in text_slices(texts, _BYTES_AT_ONCE)]
+            return pa.concat_arrays(parts)
 
         return language(utf8(text))
 

@@ -35,7 +35,9 @@ def unique_windows(runs: DataFrame, ends_per_task: int = ENDS_PER_TASK) -> DataF
 
     by_core = distinct.join(crowded, CORE, "left_anti").repartition(*CORE).sortWithinPartitions(*CORE)
     found = by_core.mapInArrow(_compare_in_task, "chunk long, starts array<int>")
-    return found if crowded.isEmpty() else found.unionByName(_compare_by_shuffle(distinct.join(crowded, CORE, "left_semi")))
+    if crowded.isEmpty():
+        return found
+    return found.unionByName(_compare_by_shuffle(distinct.join(crowded, CORE, "left_semi")))
 
 
 def _compare_by_shuffle(runs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from locuslake.llm.steps import stored
+from locuslake.llm.steps import one_row_per, stored
 from locuslake.llm.texts import WORD
 from locuslake.operators.joins import balanced_join, join_groups
 from locuslake.operators.ranking import number_all
@@ -64,24 +64,29 @@ def plan_mix(
     return _plan(docs, weights, share, max_epochs, seed).drop("text_hash")
 
 
-def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = MAX_EPOCHS, seed: int = 0
+) -> DataFrame:
     """The mixed corpus: each row as often as `plan_mix` says, numbered from 1 in `copy`, which replaces such a column.
 
     Of rows that are equal in id, source and text, one stands for all.
     """
     plan = _plan(docs, weights, share, max_epochs, seed).where("copies > 0")
-    drawn = plan.groupBy(F.struct("doc_id", "source", "text_hash").alias("identity")).agg(F.sum("copies").alias("copies"))
+    planned = F.struct("doc_id", "source", "text_hash").alias("identity")
+    drawn = plan.groupBy(planned).agg(F.sum("copies").alias("copies"))
     identity = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
     rows = docs.drop("copy").select(identity.alias("identity"), F.struct("*").alias("row"))
-    once = rows.withColumn("nth", F.row_number().over(Window.partitionBy("identity").orderBy("identity"))).where("nth = 1")
+    once = one_row_per(rows, "identity")
     return once.join(drawn, "identity").select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: float, seed: int) -> DataFrame:
-    sizes = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count("text").alias("size")))
+    measures = F.xxhash64("text").alias("text_hash"), word_count("text").alias("size")
+    sizes = stored(docs.select("doc_id", "source", *measures))
     named = F.struct("source").alias("named")
     totals = sizes.groupBy(named).agg(F.sum("size").alias("source_size"))
-    weighted = balanced_join(totals, stored(weights.groupBy(named).agg(F.sum("weight").alias("weight"))), "named", "left")
+    summed_weights = stored(weights.groupBy(named).agg(F.sum("weight").alias("weight")))
+    weighted = balanced_join(totals, summed_weights, "named", "left")
     sources = stored(weighted.select("named.source", "source_size", F.greatest("weight", F.lit(0.0)).alias("weight")))
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_FIXED_POINT)
@@ -91,7 +96,7 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_epochs: float,
 
     laid_out = _with_prefix_sums(rows, ["size", "draw", "doc_id"])
     copies = (F.floor("end") - F.floor(F.col("end") - F.col("expected"))).cast("long")
-    described = laid_out.select("doc_id", "source", "text_hash", "size", "source_size", "target", copies.alias("copies"))
+    described = laid_out.select(*sizes.columns, "source_size", "target", copies.alias("copies"))
     return described.withColumn("taken", F.col("copies") * F.col("size"))
 
 
@@ -104,7 +109,8 @@ def _with_prefix_sums(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     piece, wide = ["source", "range"], "decimal(32, 15)"
     earlier_ranges = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = ranged.groupBy(*piece).agg(F.sum("expected").alias("sum"))
-    earlier = stored(sums.select(*piece, F.coalesce(F.sum("sum").over(earlier_ranges), F.lit(0)).cast(wide).alias("earlier")))
+    before = F.coalesce(F.sum("sum").over(earlier_ranges), F.lit(0)).cast(wide)
+    earlier = stored(sums.select(*piece, before.alias("earlier")))
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.col("offset") + F.col("earlier") + F.sum("expected").over(so_far).cast(wide)
     return join_groups(ranged, earlier, piece).withColumn("end", end)

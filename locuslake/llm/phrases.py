@@ -70,7 +70,7 @@ class Phrasing:
         return found[run_starts(found["place"])]
 
     def phrases(self, minimizers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number, start and end of each phrase. Together they cover the texts, between which a number is skipped."""
+        """The number, start and end of each phrase. They cover the texts, between which a number is skipped."""
         cuts = self._cuts(minimizers, offsets)
         numbers = np.flatnonzero(np.diff(np.searchsorted(offsets, cuts, "right")) == 0)
         return numbers, cuts[numbers], cuts[numbers + 1] + self.gram

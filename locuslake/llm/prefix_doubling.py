@@ -104,7 +104,8 @@ def _pairs(packs: DataFrame, seams: Seams, offset: int, threshold: int) -> DataF
         }
         return pa.table(columns)
 
-    return packs.groupBy("chunk").applyInArrow(pair, "chunk long, position int, width int, first_rank long, next_rank long")
+    schema = "chunk long, position int, width int, first_rank long, next_rank long"
+    return packs.groupBy("chunk").applyInArrow(pair, schema)
 
 
 def _ranked(rows: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
@@ -124,7 +125,7 @@ def _ranked(rows: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
             if sum(map(len, unpacked)) >= _ROWS_PER_PACKING or part["at_end"][-1].as_py():
                 yield _packed_by_chunk(pa.concat_batches(unpacked))
                 unpacked = []
-        described = [{"key": repr([end[key] for key in keys]), "rank": end["rank"], "repeated": end["repeated"]} for end in ends]
+        described = [end | {"chunk": None, "key": repr([end[key] for key in keys])} for end in ends]
         yield pa.RecordBatch.from_pylist([end | {"narrowest": narrowest} for end in described], _RANKED)
 
     ordered = rows.repartitionByRange(*keys, "chunk", "position").sortWithinPartitions(*keys)
@@ -132,7 +133,7 @@ def _ranked(rows: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
 
 
 def _with_ranks(batches: Iterator[pa.RecordBatch], keys: Sequence[str], first_rank: int) -> Iterator[pa.RecordBatch]:
-    """Add to sorted rows the `rank` of the first with their key, whether it is `repeated`, and whether they are `at_end`."""
+    """Add to sorted rows the `rank` of the first with their key, and whether they are `repeated` and `at_end`."""
 
     def marked(rows: pa.RecordBatch, *columns: Sequence) -> pa.RecordBatch:
         return pa.record_batch([*rows.columns, *columns], [*rows.column_names, "rank", "repeated", "at_end"])
@@ -162,4 +163,5 @@ def _packed_by_chunk(rows: pa.RecordBatch) -> pa.RecordBatch:
         "prefixes": packed(prefixes, np.diff(firsts, append=len(chunks))),
         "narrowest": np.minimum.reduceat(prefixes["width"], firsts),
     }
-    return pa.record_batch([columns.get(field.name, pa.nulls(len(firsts), field.type)) for field in _RANKED], schema=_RANKED)
+    filled = [columns.get(field.name, pa.nulls(len(firsts), field.type)) for field in _RANKED]
+    return pa.record_batch(filled, schema=_RANKED)

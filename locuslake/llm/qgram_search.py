@@ -48,7 +48,8 @@ class PassageIndex:
         """The matches, as three rows: the passage, the edit distance, and the place of a character within the match."""
         passages, diagonals = np.unique(np.hstack([np.zeros((2, 0), np.int64), *self._full_bands(text)]), axis=1)
         some_bands = (slice(start, start + _BANDS_AT_ONCE) for start in range(0, len(passages), _BANDS_AT_ONCE))
-        return np.hstack([np.zeros((3, 0), np.int64), *(self._align(text, passages[some], diagonals[some]) for some in some_bands)])
+        matches = [self._align(text, passages[some], diagonals[some]) for some in some_bands]
+        return np.hstack([np.zeros((3, 0), np.int64), *matches])
 
     def _hashes(self, text: np.ndarray) -> np.ndarray:
         codes, hashes = text.astype(np.uint64), np.zeros(max(0, len(text) - self._q + 1), np.uint64)

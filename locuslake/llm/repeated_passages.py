@@ -59,7 +59,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, ends_per_task: int) -> DataFram
     """Each input `row` with its `spans`, which are null if it loses nothing."""
     if min_bytes < 3:
         raise ValueError("min_bytes must be at least 3.")
-    identity = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash")).alias("identity")
+    identity = F.expr("struct(bigint(doc_id) AS id, xxhash64(text) AS text_hash) AS identity")
     texts = docs.select(identity, utf8("text").alias("bytes")).where(F.length("bytes") >= min_bytes)
     spans = stored_result(docs.sparkSession, partial(_spans, texts, Phrasing(min_bytes), ends_per_task))
     return docs.select(identity, F.struct("*").alias("row")).join(spans, "identity", "left")
@@ -117,7 +117,7 @@ def _phrases(chunks: DataFrame, phrasing: Phrasing) -> DataFrame:
                 "chunk": pa.repeat(chunk["chunk"][0], len(numbers)),
                 "position": numbers.astype(np.int32),
                 "width": (ends - starts - phrasing.gram).astype(np.int32),
-                "symbol": pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary()),
+                "symbol": pa.array([content[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
             }
             yield pa.record_batch(columns)
 
@@ -125,7 +125,7 @@ def _phrases(chunks: DataFrame, phrasing: Phrasing) -> DataFrame:
 
 
 def _judged_by_ranks(chunks: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Per chunk, the spans that are `certain` to go, and the runs whose core may be repeated: open or settled by those."""
+    """Per chunk, the spans that are `certain` to go, and the runs with a repeated core that they settle or not."""
     wide_enough = phrasing.window - phrasing.gram
     packs, seams = repeated_prefixes(_phrases(chunks, phrasing), wide_enough)
 
@@ -168,7 +168,8 @@ def _ranked_runs(
     phrases = runs.last_cut - runs.first_cut
     level = np.log2(phrases).astype(np.int64)
     first_rank, last_rank = rank_at(level, runs.first_cut), rank_at(level, runs.last_cut - (1 << level))
-    extent = dict(start=runs.start, count=runs.count, head=runs.core_start - runs.start, core=runs.core_end - runs.core_start)
+    head, core_length = runs.core_start - runs.start, runs.core_end - runs.core_start
+    extent = {"start": runs.start, "count": runs.count, "head": head, "core": core_length}
     core = dict(zip(CORE, [phrases.astype(np.int32), first_rank, last_rank], strict=True))
     fields = core | {name: values.astype(np.int32) for name, values in extent.items()}
     return {name: values[(first_rank >= 0) & (last_rank >= 0)] for name, values in fields.items()}
@@ -199,7 +200,8 @@ def _remainder(whole_characters: bool) -> Column:
 
     @F.arrow_udf("binary")
     def remainder(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([own and cut(text, own) for text, own in zip(texts.to_pylist(), spans.to_pylist())], pa.binary())
+        rows = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([cut(text, own) if own else None for text, own in rows], pa.binary())
 
     return remainder(F.when(F.isnotnull("spans"), utf8("row.text")), "spans")
 

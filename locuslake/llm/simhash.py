@@ -9,11 +9,11 @@ from itertools import batched, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.llm.gray_index import PAGE_SIZE, connecting_edges
-from locuslake.llm.steps import stored, with_component_ids
+from locuslake.llm.steps import one_row_per, stored, with_component_ids
 from locuslake.llm.texts import utf8
 
 SHINGLE_WORDS = 3
@@ -57,8 +57,7 @@ def drop_near_duplicates(
     keepers = groups.agg(F.min_by("identity", F.struct(F.isnull("doc_id"), "identity")).alias("identity"))
 
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    # Spark applies this limit before the shuffle as well, so a mass of equal rows never meets in one task.
-    once = rows.withColumn("nth", F.row_number().over(Window.partitionBy("identity").orderBy("identity"))).where("nth = 1")
+    once = one_row_per(rows, "identity")
     return once.join(keepers, "identity", "left_semi").select("row.*")
 
 

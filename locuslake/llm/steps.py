@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locuslake.operators.components import component_labels
@@ -25,6 +25,11 @@ def stored_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFram
         return result_of(spark, job)
 
 
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row of each key. Spark applies the limit before the shuffle too, so a mass of copies never meets."""
+    return rows.withColumn("nth", F.row_number().over(Window.partitionBy(key).orderBy(key))).where("nth = 1")
+
+
 def with_component_ids(members: DataFrame, edges: DataFrame, node: str, member_id: str) -> DataFrame:
     """Add `component_id`: the smallest `member_id` at any `node` that the edges (`a`, `b`) connect with the row's.
 

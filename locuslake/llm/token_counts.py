@@ -50,7 +50,8 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
             if stop == block["tokens"] and tokens[-1] != separator:
                 ends = np.append(ends, stop)
             if len(ends):
-                summary = {"documents": len(ends), "last_end": ends[-1], "ends": ends, "gaps": np.diff(ends, prepend=ends[0])}
+                gaps = np.diff(ends, prepend=ends[0])
+                summary = {"documents": len(ends), "last_end": ends[-1], "ends": ends, "gaps": gaps}
                 yield pa.RecordBatch.from_pylist([block | summary])
 
     schema = "path string, block long, tokens long, documents long, last_end long, ends array<long>, gaps array<long>"

@@ -17,7 +17,9 @@ _DRAWS = 1 << 52
 _SMALLEST_EIGENVALUE = 1e-6
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[list[str], list[Hashable]]:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> tuple[list[str], list[Hashable]]:
     """Whole texts and their labels, `max_rows` and `max_bytes` at most, of which each label may take an equal part.
 
     `labels` has `doc_id` and `label`. Rows are drawn by a hash of the id, so the sample does not depend on the layout.
@@ -35,7 +37,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     place = F.col("draw") * F.create_map(*(F.lit(value) for row in counts for value in row))[F.col("label")]
     drawn = stored(known.orderBy(place, "doc_id", "label").limit(max_rows))
     texts = docs.select("doc_id", utf8("text").alias("bytes")).join(F.broadcast(drawn), "doc_id")
-    texts = texts.select("label", "draw", "bytes", F.xxhash64("label", "bytes").alias("key")).where(F.length("bytes") > 0)
+    texts = texts.withColumn("key", F.xxhash64("label", "bytes")).where(F.length("bytes") > 0)
     offers = texts.groupBy("key", "label", F.length("bytes").alias("size")).agg(F.min("draw").alias("draw"))
 
     spent, keys = Counter(), []

@@ -26,7 +26,7 @@ _ANY_URL = ""
 
 
 def url_host(url: Column | str) -> Column:
-    """What follows the first `://` up to `/`, `?`, `#` or the end, with A to Z in lower case. Empty if there is none."""
+    """What follows the first `://` up to `/`, `?`, `#` or the end, with A to Z in lower case, or else nothing."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
     return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
 
@@ -68,7 +68,8 @@ def _compiled(rules: DataFrame) -> DataFrame:
     """Each `rule` as text, with its `verdict`, its regular `expression` and its literal `tokens`."""
     host = F.translate("host", _UPPER_CASE, _UPPER_CASE.lower())
     path = F.coalesce("path", F.lit(""))
-    expression = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _wildcards(host, "[^/]*"), F.lit("(?![^/])"), _wildcards(path, ".*"))
+    any_subdomain, end_of_host = F.lit(r"(?s)\A(?:[^/]*\.)?"), F.lit("(?![^/])")
+    expression = F.concat(any_subdomain, _wildcards(host, "[^/]*"), end_of_host, _wildcards(path, ".*"))
     spelled_out = F.concat(host, F.when(path == "", "/").otherwise(path), F.lit("*"))
     return rules.dropna(subset=["host", "verdict"]).select(
         F.concat(host, path).alias("rule"),
