@@ -15,7 +15,7 @@ from locuslake.llm.texts import code_points
 
 LENGTH = 4
 MAX_GAP = 2
-DECAY = 0.8
+DECAY = 0.9
 
 # The places of a subsequence's characters, counted from its first.
 _SHAPES = [(0, *rest) for rest in combinations(range(1, LENGTH + MAX_GAP), LENGTH - 1)]

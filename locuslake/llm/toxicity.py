@@ -2,7 +2,7 @@
 
 The kernel of two sentences is the sum of `subsequence_kernel` over their pairs of words, so an insult still counts
 with characters put into it. Landmarks are single words: those most tied to toxic texts, and the harmless words that
-look most like them. A text is as toxic as its worst sentence, however long it is.
+look most like them. A text is as toxic as its worst sentence, less a small allowance for chance.
 
 Labels may be given for sentences or for whole documents. Every sentence of a clean text is a clean example. In a toxic
 text, the sentences that hold the words which best explain the labels are the toxic examples.
@@ -30,6 +30,10 @@ _EXAMPLES_PER_KIND = 3000
 _MINING_ROUNDS = 3
 _BLAME_ROUNDS = 4
 _NEWTON_STEPS = 30
+# A sentence with a word of some blame is a toxic example. It weighs as much as a clean one only if that is clear.
+_SOME_BLAME, _CLEAR_BLAME = 0.15, 0.45
+# The more sentences, the likelier a look-alike among them. The margin needed rises with the log of their number.
+_CHANCE_ALLOWANCE = 0.1
 # A sentence on the toxic side's margin scores 0.95.
 _SHARPNESS = 3.0
 
@@ -43,7 +47,7 @@ class ToxicityClassifier:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, and at least `THRESHOLD` if a sentence is toxic. It is 0 for null and without a word."""
+        """From 0 to 1, and at least `THRESHOLD` for a toxic text. It is 0 for null and without a word."""
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -63,6 +67,7 @@ class ToxicityClassifier:
         remembered.update(zip(new, self.kernel.times(new, self.coefficients).tolist()))
         margins = sentences.sums(np.fromiter(map(remembered.get, sentences.words), float)) + self.bias
         np.maximum.at(worst, sentences.text, margins)
+        worst -= _CHANCE_ALLOWANCE * np.log(np.maximum(np.bincount(sentences.text, minlength=len(texts)), 1))
         return (1 + np.tanh(_SHARPNESS * worst / 2)) / 2
 
 
@@ -72,14 +77,18 @@ def train_classifier(
     max_rows: int = 12_000,
     max_bytes: int = 20 << 20,
     landmarks: int = 512,
-    cost: float = 1.0,
+    cost: float = 6.0,
 ) -> ToxicityClassifier:
     """Learn from a sample of `max_rows` texts and `max_bytes` bytes at most. `labels` has `doc_id` and `toxic`.
 
     Null labels, and labels without a text, teach nothing. Without examples of both kinds, nothing is called toxic.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-    texts, toxic = labelled_sample(docs, labels, max_rows, max_bytes)
+    return fit_classifier(*labelled_sample(docs, labels, max_rows, max_bytes), landmarks, cost)
+
+
+def fit_classifier(texts: Sequence[str], toxic: Sequence[bool], landmarks: int, cost: float) -> ToxicityClassifier:
+    """Fit on texts that are at hand."""
     sentences, toxic = read_sentences(pa.array(texts, pa.binary())), np.array(toxic, bool)
     clean = np.flatnonzero(~toxic[sentences.text])
     if len(clean) in (0, len(sentences.text)):
@@ -90,15 +99,16 @@ def train_classifier(
     chosen = _landmarks(sentences.words, blame, clean_texts, landmarks)
     kernel = LandmarkKernel(chosen)
     to_features = nystroem_map(np.vstack(list(kernel.blocks(chosen)))).astype(np.float32)
-    features = _kernel_sums(kernel, _toxic_examples(sentences, toxic, blame, random)) @ to_features
-    positives = len(features)
+    examples, certainty = _toxic_examples(sentences, toxic, blame, random)
+    features, signs = _kernel_sums(kernel, examples) @ to_features, np.ones(len(examples))
 
     # Clean sentences are far too many. Each round adds those that the machine so far gets most wrong.
     added = random.permutation(clean)[:_EXAMPLES_PER_KIND]
     for rounds_left in reversed(range(_MINING_ROUNDS)):
         examples = [[sentences.words[word] for word in own] for own in _words_of(sentences, added)]
         features = np.vstack([features, _kernel_sums(kernel, examples) @ to_features])
-        weights, bias = fit_svm(features, np.where(np.arange(len(features)) < positives, 1.0, -1.0), cost)
+        signs, certainty = np.append(signs, -np.ones(len(added))), np.append(certainty, np.ones(len(added)))
+        weights, bias = fit_svm(features, signs, cost * certainty)
         model = ToxicityClassifier(kernel, to_features @ weights, bias)
         if not rounds_left:
             break
@@ -111,19 +121,24 @@ def train_classifier(
     return model
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Weights and bias of a linear machine with squared hinge loss, by Newton's method (Chapelle, 2007)."""
+def fit_svm(features: np.ndarray, signs: np.ndarray, cost: np.ndarray | float) -> tuple[np.ndarray, float]:
+    """Weights and bias of a linear machine with squared hinge loss, by Newton's method (Chapelle, 2007).
+
+    `cost` weighs the loss of all examples, or of each.
+    """
+    margins = np.sqrt(np.broadcast_to(cost, signs.shape))
     rows = np.hstack([features, np.ones((len(features), 1))])
-    penalty = np.append(np.ones(features.shape[1]), 1e-6) / cost
+    rows *= (signs * margins)[:, None]
+    penalty = np.append(np.ones(features.shape[1]), 1e-6)
 
     def loss(weights: np.ndarray) -> float:
-        return penalty @ weights**2 + np.sum(np.maximum(0, 1 - signs * (rows @ weights)) ** 2)
+        return penalty @ weights**2 + np.sum(np.maximum(0, margins - rows @ weights) ** 2)
 
     weights = np.zeros(rows.shape[1])
     for _ in range(_NEWTON_STEPS):
-        inside = signs * (rows @ weights) < 1
+        inside = rows @ weights < margins
         support = rows[inside]
-        step = np.linalg.solve(support.T @ support + np.diag(penalty), support.T @ signs[inside]) - weights
+        step = np.linalg.solve(support.T @ support + np.diag(penalty), support.T @ margins[inside]) - weights
         if np.abs(step).max() < 1e-6:
             break
         weights = min((weights + step / 2**halvings for halvings in range(5)), key=loss)
@@ -153,31 +168,30 @@ def _blame(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _landmarks(words: Sequence[str], blame: np.ndarray, clean_texts: np.ndarray, count: int) -> list[str]:
     """Half are the words most to blame. The rest are the harmless ones most like them, frequent ones first."""
-    suspects = [words[index] for index in np.argsort(-blame, kind="stable")[: count // 2] if blame[index] > 0]
-    harmless = np.flatnonzero(clean_texts)
-    blocks = LandmarkKernel(suspects).blocks([words[index] for index in harmless])
-    likeness = np.concatenate([block.max(axis=1) for block in blocks]) * np.sqrt(clean_texts[harmless])
+    worst = np.argsort(-blame, kind="stable")[: min(count // 2, np.count_nonzero(blame))]
+    suspects, harmless = [words[index] for index in worst], np.flatnonzero(clean_texts)
+    likeness = LandmarkKernel(suspects).times([words[index] for index in harmless], blame[worst] ** 2)
+    likeness *= clean_texts[harmless] ** 0.25
     lookalikes = [words[index] for index in harmless[np.argsort(-likeness, kind="stable")[: count - len(suspects)]]]
     return list(dict.fromkeys(suspects + lookalikes))
 
 
 def _toxic_examples(
     sentences: Sentences, toxic: np.ndarray, blame: np.ndarray, random: np.random.Generator
-) -> list[list[str]]:
-    """The toxic sentences, and a copy of every second one with a character put into its worst word."""
+) -> tuple[list[list[str]], np.ndarray]:
+    """The toxic sentences, each also with a character put into its worst word, and how much each example weighs."""
     guilt, highest = np.zeros(len(sentences.text)), np.zeros(len(toxic))
     np.maximum.at(guilt, sentences.sentence, blame[sentences.word])
     np.maximum.at(highest, sentences.text, guilt)
-    guilty = np.flatnonzero(toxic[sentences.text] & (guilt >= np.minimum(highest[sentences.text], 0.5)))
+    guilty = np.flatnonzero(toxic[sentences.text] & (guilt >= np.minimum(highest[sentences.text], _SOME_BLAME)))
+    guilty = random.permutation(guilty)[:_EXAMPLES_PER_KIND]
 
     examples = []
-    for number, own in enumerate(_words_of(sentences, random.permutation(guilty)[: 2 * _EXAMPLES_PER_KIND])):
+    for own in _words_of(sentences, guilty):
         *rest, worst = (sentences.words[word] for word in own[np.argsort(blame[own], kind="stable")])
-        examples.append([*rest, worst])
-        if number % 2:
-            place, letter = random.integers(len(worst) + 1), chr(random.integers(ord("a"), ord("z") + 1))
-            examples.append([*rest, worst[:place] + letter + worst[place:]])
-    return examples
+        place, letter = random.binomial(len(worst), 0.5), chr(random.integers(ord("a"), ord("z") + 1))
+        examples += [[*rest, worst], [*rest, worst[:place] + letter + worst[place:]]]
+    return examples, np.repeat(np.minimum(guilt[guilty] / _CLEAR_BLAME, 1) ** 3, 2)
 
 
 def _words_of(sentences: Sentences, chosen: np.ndarray) -> list[np.ndarray]:
