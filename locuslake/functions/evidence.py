@@ -56,18 +56,24 @@ def threshold_cutoff(threshold: Column) -> Column:
     return F.concat(F.lit("1e"), exponent.cast("string")).cast("double")
 
 
+def highest_threshold(pvalue: Column) -> Column:
+    """The highest whole-number threshold that a p-value of 0 or more passes. One of 0 passes the highest there is."""
+    nearest = F.round(-F.log10(pvalue)).cast("int")
+    return F.when(pvalue == 0, 2**31 - 1).when(pvalue < threshold_cutoff(nearest), nearest).otherwise(nearest - 1)
+
+
 def chance_density(strength: Column, cutoff: float = NULL_CURVE_CUTOFF) -> Column:
     """The density of -log10(p) if p is uniform below the cut-off, as it is where no variant has an effect."""
     reached = strength >= -math.log10(cutoff) - 1e-12
     return F.when(reached, math.log(10) * F.pow(10.0, -strength) / cutoff).otherwise(0.0)
 
 
-def z_score(pvalue: Column, floor: float) -> Column:
-    """The absolute normal score of a two-sided p-value, raised to `floor` if smaller, to within 0.00045.
+def z_score(pvalue: Column, floor: float = math.ulp(0.0)) -> Column:
+    """The absolute normal score of a two-sided p-value, to within 0.00045. The default `floor` raises only a 0.
 
     The coefficients are those of formula 26.2.23 in Abramowitz and Stegun's Handbook of Mathematical Functions.
     """
-    t = F.sqrt(-2 * F.log(F.greatest(pvalue, F.lit(floor)) / 2))
+    t = F.sqrt(2 * (math.log(2) - F.log(F.greatest(pvalue, F.lit(floor)))))
     correction = (2.515517 + t * (0.802853 + t * 0.010328)) / (1 + t * (1.432788 + t * (0.189269 + t * 0.001308)))
     return F.when(pvalue.between(0, 1), F.abs(t - correction))
 

@@ -3,15 +3,20 @@
 A chromosome alone is a key with two dozen values. Cutting it into bins gives the join as many keys as the genome
 is long, and a point is only compared with the intervals that touch its bin. All intervals include both ends.
 Apart from the keys, the two sides must not share column names.
+
+Where the intervals are too many to broadcast, points in bins that none of them touches are dropped at the scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.operators.joins import balanced_join
-from locuslake.operators.sizing import fits_broadcast
+from locuslake.operators.pushdown import likely_matches
+from locuslake.operators.sizing import fits_broadcast, measured, rereadable
+from locuslake.scratch import materialize
 
 CHROMOSOME = ("chromosome",)
 
@@ -31,26 +36,83 @@ def points_in_intervals(
     bounds: tuple[str, str],
     keys: Sequence[str] = CHROMOSOME,
     bin_bits: int = REGION_BIN_BITS,
+    weight: str | None = None,
+    at_most: tuple[str, str] | None = None,
 ) -> DataFrame:
     """One row per point and interval that holds it. Intervals with null or reversed bounds hold nothing.
 
-    Intervals may be of any length. `intervals` is read twice, so it should be stored or cheap to compute.
+    Intervals may be of any length. Points that differ only in `weight` are merged before a shuffle, adding it up.
+    `at_most` names a column of the points that must not exceed a column of the interval.
     """
-    start, end = map(F.col, bounds)
-    tiered = intervals.where(start <= end).withColumn("_bits", _finest_tier(start, end, bin_bits))
-    bits = F.col("_bits")
-    tiers, bins_each = tiered.agg(F.collect_set(bits), F.avg(_bin(end, bits) - _bin(start, bits) + 1)).first()
-    tier = F.explode(F.lit(tiers)) if len(tiers) > 1 else F.lit(min(tiers, default=bin_bits))
-    return _join_on_bins(points.withColumn("_bits", tier), F.col(position), tiered, start, end, keys, bins_each or 1)
+    binned = _BinnedIntervals.of_any_length(intervals, bounds, keys, bin_bits)
+    return binned.join(points, position, weight, at_most)
 
 
 def points_near(
-    points: DataFrame, position: str, probes: DataFrame, centre: str, radius: int, keys: Sequence[str] = CHROMOSOME
+    points: DataFrame,
+    position: str,
+    probes: DataFrame,
+    centre: str,
+    radius: int,
+    keys: Sequence[str] = CHROMOSOME,
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per point and probe that lie at most `radius` bases apart."""
+    """One row per point and probe that lie at most `radius` bases apart. `weight` is as for `points_in_intervals`."""
     # A bin is wider than the radius, so a probe touches three at most.
-    points, probes = (side.withColumn("_bits", F.lit(radius.bit_length())) for side in (points, probes))
-    return _join_on_bins(points, F.col(position), probes, F.col(centre) - radius, F.col(centre) + radius, keys, 3)
+    bins_each = 3 if radius else 1
+    start, end = F.col(centre) - radius, F.col(centre) + radius
+    binned = _BinnedIntervals(measured(probes, bins_each), start, end, keys, [radius.bit_length()], bins_each)
+    return binned.join(points, position, weight)
+
+
+def points_likely_inside(
+    points: DataFrame,
+    position: str,
+    intervals: DataFrame,
+    bounds: tuple[str, str],
+    keys: Sequence[str] = CHROMOSOME,
+    at_most: tuple[str, str] | None = None,
+) -> DataFrame:
+    """The points that `points_in_intervals` would pair, and some near them, each once and without a shuffle."""
+    return _BinnedIntervals.of_any_length(intervals, bounds, keys, REGION_BIN_BITS).narrow(points, position, at_most)
+
+
+def aggregate_in_intervals(
+    points: DataFrame,
+    position: str,
+    intervals: DataFrame,
+    bounds: tuple[str, str],
+    by: Sequence[str],
+    merge: Mapping[str, Column],
+    keys: Sequence[str] = CHROMOSOME,
+    bin_bits: int = GENE_BIN_BITS,
+) -> DataFrame:
+    """Aggregate the points of each of some distinct intervals by the columns `by`.
+
+    `merge` gives the aggregate of each value column, and must also apply to its own results, as a sum or minimum
+    does. Unless the points are few, each bin is aggregated once for all intervals that cover it, and an interval meets
+    single positions only in its first and last bin.
+    """
+    aggregates = [aggregate.alias(name) for name, aggregate in merge.items()]
+    points = points.select(*keys, position, *by, *merge)
+    if fits_broadcast(points):
+        parts = points_in_intervals(points, position, intervals, bounds, keys)
+        return parts.groupBy(*intervals.columns, *by).agg(*aggregates)
+
+    intervals = materialize(intervals)
+    nearby = points_likely_inside(points, position, intervals, bounds, keys)
+    sites = materialize(nearby.groupBy(*keys, position, *by).agg(*aggregates))
+    start, end, within_bin = *map(F.col, bounds), 2**bin_bits - 1
+    bins = sites.groupBy(*keys, F.col(position).bitwiseAND(~within_bin).alias(position), *by).agg(*aggregates)
+    head_end, tail_start = start.bitwiseOR(within_bin), end.bitwiseAND(~within_bin)
+    covered = points_in_intervals(materialize(bins), position, intervals, bounds, keys)
+    inner = covered.where((F.col(position) > head_end) & (F.col(position) < tail_start))
+
+    head = F.struct(start.alias("_from"), F.least(head_end, end).alias("_to"))
+    tail = F.struct(F.when(tail_start > head_end, tail_start).alias("_from"), end.alias("_to"))
+    rims = intervals.where(start <= end).select("*", F.inline(F.array(head, tail)))
+    outer = points_in_intervals(sites, position, rims, ("_from", "_to"), keys, bin_bits).drop("_from", "_to")
+    return inner.unionByName(outer).groupBy(*intervals.columns, *by).agg(*aggregates)
 
 
 def overlapping(
@@ -73,34 +135,67 @@ def overlapping(
     )
 
 
-def _join_on_bins(
-    points: DataFrame,
-    position: Column,
-    intervals: DataFrame,
-    start: Column,
-    end: Column,
-    keys: Sequence[str],
-    bins_each: float,
-) -> DataFrame:
-    # A broadcast join is fastest if Spark can pack its keys into one long. Far-apart bins then share a slot, which
-    # among so few intervals adds next to no comparisons. No interval is long enough to touch two such bins.
-    slot_type, kept_bits = ("int", 25) if fits_broadcast(intervals, bins_each) else ("long", 57)
-    bits = F.col("_bits")
-
-    def slot(bin_number: Column) -> Column:
-        return (bin_number.bitwiseAND(2**kept_bits - 1) * 64 + bits).cast(slot_type)
-
-    touched = intervals.withColumn("_slot", F.explode(F.sequence(_bin(start, bits), _bin(end, bits))))
-    binned = touched.withColumn("_slot", slot(F.col("_slot"))).drop("_bits")
-    placed = points.withColumn("_slot", slot(_bin(position, bits))).drop("_bits")
-    joined = balanced_join(placed, binned, [*keys, "_slot"], growth=bins_each)
-    return joined.where(position.between(start, end)).drop("_slot")
+@dataclass(frozen=True)
+class _BinnedIntervals:
+    """Intervals from `start` to `end`, each filed in the bins of one of the `tiers`, `bins_each` of them on average."""
+
+    intervals: DataFrame
+    start: Column
+    end: Column
+    keys: Sequence[str]
+    tiers: Sequence[int]
+    bins_each: float
+
+    @classmethod
+    def of_any_length(
+        cls, intervals: DataFrame, bounds: tuple[str, str], keys: Sequence[str], bin_bits: int
+    ) -> "_BinnedIntervals":
+        start, end, bits = *map(F.col, bounds), F.col("_bits")
+        valid = rereadable(intervals.where(start <= end))
+        tiered = valid.withColumn("_bits", _finest_tier(start, end, range(bin_bits, 64, _TIER_BITS)))
+        tiers, bins_each = tiered.agg(F.collect_set(bits), F.avg(_bin(end, bits) - _bin(start, bits) + 1)).first()
+        return cls(measured(valid, bins_each or 1), start, end, keys, sorted(tiers or [bin_bits]), bins_each or 1)
+
+    def join(
+        self, points: DataFrame, position: str, weight: str | None = None, at_most: tuple[str, str] | None = None
+    ) -> DataFrame:
+        # A broadcast join is fastest if Spark can pack its keys into one long. Far-apart bins then share a slot, which
+        # among so few intervals adds next to no comparisons. No interval is long enough to touch two such bins.
+        packed, on = fits_broadcast(self.intervals, self.bins_each), [*self.keys, "_slot"]
+        slots = [_slot(_bin(F.col(position), F.lit(bits)), F.lit(bits), packed) for bits in self.tiers]
+        placed = points.withColumn("_slot", F.explode(F.array(*slots)) if len(slots) > 1 else slots[0])
+        if not packed:
+            placed = likely_matches(placed, self._filed(packed), on, at_most)
+        if weight and not packed:
+            placed = materialize(placed.groupBy(*placed.drop(weight).columns).agg(F.sum(weight).alias(weight)))
+        joined = balanced_join(placed, self._filed(packed), on, growth=self.bins_each, vary_by=position).drop("_slot")
+        inside = joined.where(F.col(position).between(self.start, self.end))
+        return inside.where(F.col(at_most[0]) <= F.col(at_most[1])) if at_most else inside
+
+    def narrow(self, points: DataFrame, position: str, at_most: tuple[str, str] | None) -> DataFrame:
+        """With the widest bins in use for all intervals, a point has just one bin to test."""
+        bits = F.lit(self.tiers[-1])
+        placed = points.withColumn("_slot", _slot(_bin(F.col(position), bits), bits, packed=False))
+        filed = replace(self, tiers=self.tiers[-1:])._filed(packed=False)
+        return likely_matches(placed, filed, [*self.keys, "_slot"], at_most).drop("_slot")
+
+    def _filed(self, packed: bool) -> DataFrame:
+        """One row per interval and `_slot` that it touches."""
+        bits = _finest_tier(self.start, self.end, self.tiers)
+        bins = F.sequence(_bin(self.start, bits), _bin(self.end, bits))
+        touched = self.intervals.withColumn("_slot", F.explode(bins))
+        return touched.withColumn("_slot", _slot(F.col("_slot"), bits, packed))
+
+
+def _slot(bin_number: Column, bits: Column, packed: bool) -> Column:
+    slot_type, kept_bits = ("int", 25) if packed else ("long", 57)
+    return (bin_number.bitwiseAND(2**kept_bits - 1) * 64 + bits).cast(slot_type)
 
 
 def _bin(position: Column, bits: Column) -> Column:
     return F.call_function("shiftright", position.cast("long"), bits)
 
 
-def _finest_tier(start: Column, end: Column, bin_bits: int) -> Column:
-    tiers = [F.lit(bits) for bits in range(bin_bits, 64, _TIER_BITS)]
-    return F.coalesce(*(F.when(_bin(end, bits) - _bin(start, bits) < 2**_TIER_BITS, bits) for bits in tiers))
+def _finest_tier(start: Column, end: Column, tiers: Sequence[int]) -> Column:
+    *finer, widest = map(F.lit, tiers)
+    return F.coalesce(*(F.when(_bin(end, bits) - _bin(start, bits) < 2**_TIER_BITS, bits) for bits in finer), widest)

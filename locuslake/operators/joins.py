@@ -1,18 +1,22 @@
 """An equi-join that needs neither a small side nor evenly filled keys."""
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from locuslake.operators.sizing import fits_broadcast, in_groups, large_groups, shuffle_tasks
+from locuslake.operators.sizing import fits_broadcast, max_group_rows, probe_fraction, rereadable, shuffle_tasks
 
 # Salts are hashed to tasks, so it takes several for each task to fill the tasks evenly.
 _SALTS_PER_TASK = 8
 
+# Keys are hashed to so many slots, and salted by slot. That bounds the table of salts for any number of hot keys.
+_SALT_SLOTS = 1 << 16
+
+# Even a few partners multiply a key's work, so they are sampled so much more densely.
+_PARTNER_OVERSAMPLING = 50
+
 
 def balanced_join(
     rows: DataFrame,
@@ -22,12 +26,14 @@ def balanced_join(
     *,
     growth: float = 1,
     sized_like: DataFrame | None = None,
+    vary_by: str | None = None,
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to `other`. `how` is inner, left, left_semi or left_anti.
 
     A side is broadcast if its size allows; `growth` accounts for an explode that the size estimate misses.
-    Otherwise the hot keys of `rows` are salted, and only their partners are replicated. `sized_like` is a cheaper
-    DataFrame to look for the hot keys in.
+    Otherwise keys are salted in proportion to their work, which is their rows times their partners, and only those
+    partners are replicated. `sized_like` is a cheaper DataFrame to look for the hot keys in. The salt follows the
+    column `vary_by`, by default the first whole number that is not a key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(other, growth):
@@ -35,16 +41,22 @@ def balanced_join(
     if how == "inner" and fits_broadcast(rows, growth):
         return F.broadcast(rows).join(other, keys)
 
-    hot = large_groups(rows if sized_like is None else sized_like, keys)
-    if not hot:
+    # A key is recognised by its hash, which depends on its type.
+    other = rereadable(other).withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    if sized_like is None:
+        rows = sized_like = rereadable(rows)
+    salts = _salts_per_slot(sized_like, other if how in ("inner", "left") else other.limit(0), keys)
+    if salts is None:
         # The optimizer does not see the growth, and would broadcast after all.
         return rows.join(other.hint("merge") if growth > 1 else other, keys, how)
 
-    salts = _salts_per_key(keys, hot, shuffle_tasks(rows.sparkSession))
-    salted = rows.withColumn("_salt", F.pmod(_repeatable_draw(rows), salts))
-    # A key is recognised by its hash, which depends on its type.
-    aligned = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    replicated = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(F.broadcast(salts), _slot(keys) == F.col("_hot_slot"), "left")
+        return counted.withColumn("_salt", salt).drop("_hot_slot", "_salts")
+
+    count = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(_repeatable_draw(rows.drop(*keys), vary_by), count))
+    replicated = with_salt(other, F.explode(F.sequence(F.lit(0), count - 1)))
     return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -54,18 +66,33 @@ def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Dat
     return balanced_join(rows.select("*", group), summary.select("*", group).drop(*keys), "_group").drop("_group")
 
 
-def _salts_per_key(keys: Sequence[str], hot: Mapping[int, float], tasks: int) -> Column:
-    """More salts for a larger key, in powers of two, and one for any key that is not hot."""
-    by_salts = defaultdict(list)
-    for group, size in hot.items():
-        by_salts[_SALTS_PER_TASK * min(tasks, 2 ** math.ceil(math.log2(size)))].append(group)
-    return F.coalesce(*(F.when(in_groups(keys, groups), salts) for salts, groups in by_salts.items()), F.lit(1))
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_SALT_SLOTS))
+
 
+def _salts_per_slot(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `_salts` of each `_hot_slot`, or None if no key overflows a task.
 
-def _repeatable_draw(rows: DataFrame) -> Column:
+    Work is estimated from thin samples. An error here costs time and never changes a result.
+    """
+    spark = rows.sparkSession
+    thin = probe_fraction(spark)
+    dense = min(1.0, thin * _PARTNER_OVERSAMPLING)
+    own = rows.select(*keys).sample(thin, seed=0).withColumn("_own", F.lit(True))
+    probes = own.unionByName(partners.select(*keys).sample(dense, seed=0).withColumn("_own", F.lit(False)))
+    # One sampled partner is no sign of more.
+    fan_out = 1 + F.greatest(F.count_if(~F.col("_own")) - 1, F.lit(0)) / dense
+    tasks = F.count_if("_own") / thin * fan_out / max_group_rows(spark)
+    hot = probes.groupBy(*keys).agg(tasks.alias("_tasks")).where("_tasks > 1")
+    salts = _SALTS_PER_TASK * F.least(F.ceil(F.max("_tasks")), F.lit(shuffle_tasks(spark)))
+    found = hot.groupBy(_slot(keys).alias("_hot_slot")).agg(salts.cast("int").alias("_salts")).toArrow()
+    return spark.createDataFrame(found) if len(found) else None
+
+
+def _repeatable_draw(rows: DataFrame, vary_by: str | None) -> Column:
     """A number that varies from row to row, and that a retried task gives each row again.
 
     The input partition separates identical rows. Doubles are left out, since a recomputed sum may differ.
     """
     whole_numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    return F.hash(F.spark_partition_id(), *whole_numbers)
+    return F.hash(F.spark_partition_id(), *([vary_by] if vary_by else whole_numbers[:1]))

@@ -1,6 +1,7 @@
 """How large a DataFrame and its groups are, which decides how the other operators lay out their work."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,12 +31,19 @@ def fits_broadcast(rows: DataFrame, growth: float = 1) -> bool:
     return estimated_bytes(rows) <= limit / growth
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, growth: float = 1) -> DataFrame:
     """The same rows with a size that a join can trust, written out if the estimate alone rules out a broadcast.
 
-    Writing a derived lookup table costs little beside the fact shuffle that knowing its size often saves.
+    Writing a derived lookup table costs little beside the fact shuffle that knowing its size often saves. `growth`
+    is the factor by which the rows will be multiplied before that join.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if fits_broadcast(rows, growth) else materialize(rows)
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The same rows, written out if reading them twice would repeat a join that shuffles."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return materialize(rows) if re.search("SortMergeJoin|ShuffledHashJoin", plan) else rows
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -65,6 +73,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def probe_fraction(spark: SparkSession) -> float:
+    """How thin a sample may be and still show which groups overflow a task."""
+    return min(1.0, _PROBES_PER_FULL_GROUP / max_group_rows(spark))
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The key hashes of the largest oversized groups, each with its size as a multiple of `max_group_rows`.
 
@@ -72,7 +85,7 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     error here costs time and never changes a result.
     """
     limit = max_group_rows(rows.sparkSession)
-    fraction = min(1.0, _PROBES_PER_FULL_GROUP / limit)
+    fraction = probe_fraction(rows.sparkSession)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
     sizes = counts.select("hash", (F.col("count") / (limit * fraction)).alias("size")).where("size > 1")
     return dict(sizes.orderBy(F.desc("size")).limit(_MAX_LISTED_GROUPS).collect())
@@ -88,13 +101,15 @@ def by_group_size(
 ) -> DataFrame:
     """Send groups that fit a task through `ordinary` and the rest through `large`, and unite the results.
 
-    Both steps must compute the same thing. `rows` is read up to three times. `sized_like` is a cheaper DataFrame
-    with the same keys and groups at least as large, to be inspected in its place.
+    Both steps must compute the same thing. `sized_like` is a cheaper DataFrame with the same keys and groups at least
+    as large, to be inspected in place of `rows`. No shuffled join in `rows` runs twice.
     """
-    groups = large_groups(rows if sized_like is None else sized_like, keys)
+    if sized_like is None:
+        rows = sized_like = rereadable(rows)
+    groups = large_groups(sized_like, keys)
     if not groups:
         return ordinary(rows)
     if len(groups) == _MAX_LISTED_GROUPS:
         return large(rows)
-    is_large = in_groups(keys, groups)
+    rows, is_large = rereadable(rows), in_groups(keys, groups)
     return ordinary(rows.where(~is_large)).unionByName(large(rows.where(is_large)))

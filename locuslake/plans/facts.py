@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from locuslake.functions.evidence import LOAD_CUTOFF
 from locuslake.functions.genome import gene_midpoint
 from locuslake.operators.joins import balanced_join
-from locuslake.operators.sizing import condensed
+from locuslake.operators.pushdown import likely_matches
+from locuslake.operators.sizing import fits_broadcast
 
 # The columns of the association fact that say where a variant lies.
 SITE = ["chromosome", "build_37_pos"]
@@ -28,10 +29,14 @@ def best_pvalues(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min("pvalue").alias("pvalue"))
 
 
-def gene_sites(fact_qtl: DataFrame, joined_with: DataFrame) -> DataFrame:
-    """Gene and position of the associations, each row standing for `n` of them. They are merged before any shuffle."""
-    rows = fact_qtl.select("gene_id", *SITE, F.lit(1).alias("n"))
-    return condensed(rows, joined_with, lambda each: each.groupBy("gene_id", *SITE).agg(F.sum("n").alias("n")))
+def gene_sites(fact_qtl: DataFrame) -> DataFrame:
+    """Gene and position of the associations, each row standing for `n` of them, so that a join can merge equal ones."""
+    return fact_qtl.select("gene_id", *SITE, F.lit(1).cast("long").alias("n"))
+
+
+def likely_of_genes(fact: DataFrame, genes: DataFrame) -> DataFrame:
+    """A fact that is about to be joined with `genes`. If that join shuffles, nearly all other genes' rows go first."""
+    return fact if fits_broadcast(genes) else likely_matches(fact, genes, ["gene_id"])
 
 
 def with_tissue(rows: DataFrame, dim_tissue: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:

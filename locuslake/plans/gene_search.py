@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from locuslake.functions.evidence import association, point_weight
 from locuslake.functions.genome import locus_label, to_mb
 from locuslake.operators.joins import balanced_join
+from locuslake.operators.pushdown import likely_matches
+from locuslake.operators.quantiles import box_statistics
 from locuslake.operators.ranking import number_rows
 from locuslake.operators.sizing import condensed, measured
-from locuslake.plans.facts import best_pvalues, with_tissue
+from locuslake.plans.facts import best_pvalues, likely_of_genes, with_tissue
 from locuslake.plans.gene_tracks import position_spans
-from locuslake.plans.tissue_ranking import TOP_TISSUES, labelled_results, top_tissues
+from locuslake.plans.tissue_ranking import TOP_TISSUES, labelled_results, tissue_scores, top_tissues
 
 PAGE_SIZE = 25
 STRONGEST_FIRST = ["pvalue", "chromosome", "build_37_pos", "tissue_id", "gene_id"]
@@ -24,7 +26,7 @@ def find_genes(dim_gene: DataFrame, terms: DataFrame) -> DataFrame:
 def qtls_of_genes(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: DataFrame) -> DataFrame:
     """The associations of found genes in known tissues, with `term`, `gene_symbol` and the tissue's names."""
     names = genes.drop("ensembl_id", "chromosome", "start_pos", "end_pos", "gene_biotype")
-    return with_tissue(balanced_join(fact_qtl, names, "gene_id"), dim_tissue, sized_like=fact_qtl)
+    return _named_rows(fact_qtl, names, dim_tissue)
 
 
 def browse_genes(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: DataFrame, top: int = TOP_TISSUES) -> DataFrame:
@@ -33,8 +35,10 @@ def browse_genes(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: DataFrame, t
     A first scan of three columns finds the top tissues. They ride along with the genes into the second scan, so
     the rows themselves are never brought together by gene.
     """
-    scores = condensed(fact_qtl, genes, lambda rows: best_pvalues(rows, ["gene_id", "tissue_id"]))
-    strongest = top_tissues(qtls_of_genes(scores, genes, dim_tissue), "term", top)
+    terms = genes.select("gene_id", "term")
+    wanted = likely_of_genes(fact_qtl, terms)
+    scores = condensed(wanted, terms, lambda rows: best_pvalues(rows, ["gene_id", "tissue_id"]))
+    strongest = top_tissues(_named_rows(scores, terms, dim_tissue), "term", top)
     ranked_genes = measured(balanced_join(genes.select("gene_id", "term", "gene_symbol"), strongest, "term"))
     return labelled_results(qtls_of_genes(fact_qtl, ranked_genes, dim_tissue), "term")
 
@@ -42,16 +46,27 @@ def browse_genes(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: DataFrame, t
 def locus_spans(fact_qtl: DataFrame, genes: DataFrame, dim_tissue: DataFrame) -> DataFrame:
     """The stretch that each term's associations cover on each chromosome. Only a gene's two ends meet the terms."""
     ends = F.explode(F.array(F.min("build_37_pos"), F.max("build_37_pos"))).alias("build_37_pos")
-    per_gene = with_tissue(fact_qtl, dim_tissue).groupBy("gene_id", "chromosome").agg(ends)
+    rows = with_tissue(likely_matches(fact_qtl, genes, ["gene_id"]), dim_tissue)
+    per_gene = rows.groupBy("gene_id", "chromosome").agg(ends)
     return position_spans(per_gene.join(genes.select("gene_id", "term"), "gene_id"), ["term", "chromosome"])
 
 
 def expression_of_genes(fact_expr: DataFrame, genes: DataFrame, dim_tissue: DataFrame) -> DataFrame:
     """The expression of found genes, one row per sample, with tissue names."""
-    rows = with_tissue(balanced_join(fact_expr, genes, "gene_id"), dim_tissue, sized_like=fact_expr)
+    rows = _named_rows(fact_expr, genes.drop("ensembl_id", "start_pos", "end_pos"), dim_tissue)
     return rows.select("term", "gene_symbol", "chromosome", "gene_biotype", "rpkm", "tissue_id", "smts", "smtsd")
 
 
+def tissue_overview(fact_qtl: DataFrame, fact_expr: DataFrame, genes: DataFrame, dim_tissue: DataFrame) -> DataFrame:
+    """Per term and tissue with rows in either fact: both tissue names, its associations and its expression box."""
+    terms, key = genes.select("gene_id", "term").distinct(), ["term", "tissue_id"]
+    scores = tissue_scores(balanced_join(likely_of_genes(fact_qtl, terms), terms, "gene_id"), "term")
+    boxes = box_statistics(balanced_join(likely_of_genes(fact_expr, terms), terms, "gene_id"), key, F.col("rpkm"))
+    both = scores.join(boxes.withColumnRenamed("n", "n_expr"), key, "full").fillna(0, ["n_qtls", "n_expr"])
+    named = with_tissue(both.withColumn("outliers", F.coalesce("outliers", F.array())), dim_tissue)
+    return named.select(*key, "smts", "smtsd", "n_qtls", "min_pvalue", "n_expr", *boxes.drop(*key, "n").columns)
+
+
 def with_locus_scales(qtls: DataFrame) -> DataFrame:
     """Add what a locus plot draws: `position_mb`, `association`, `weight` and the `title`."""
     return qtls.withColumns(
@@ -68,3 +83,8 @@ def result_pages(qtls: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Every term's rows, strongest first, with `row_no` and `page`, both from 1."""
     numbered = number_rows(qtls.select("term", *STRONGEST_FIRST), ["term"], STRONGEST_FIRST, "row_no")
     return numbered.select("term", "row_no", F.ceil(F.col("row_no") / page_size).alias("page"), *STRONGEST_FIRST)
+
+
+def _named_rows(fact: DataFrame, genes: DataFrame, dim_tissue: DataFrame) -> DataFrame:
+    rows = likely_of_genes(fact, genes)
+    return with_tissue(balanced_join(rows, genes, "gene_id"), dim_tissue, sized_like=rows)

@@ -1,13 +1,13 @@
 """GWAS results: giving them coordinates, checking those that they have, and cutting out searched regions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import GENOME_WIDE_CUTOFF, GWAS_FLOOR, association, valid_pvalue
 from locuslake.functions.genome import chromosome_number, region_label, strip_chr, to_mb
-from locuslake.operators.intervals import points_in_intervals
+from locuslake.operators.intervals import aggregate_in_intervals, points_in_intervals
 from locuslake.operators.joins import balanced_join
-from locuslake.plans.gene_tracks import SPAN, TRACK_COLUMNS, coding_genes_in_spans, position_spans
+from locuslake.plans.gene_tracks import SPAN, TRACK_COLUMNS, coding_genes_in_spans
 from locuslake.plans.requests import BOUNDS
 from locuslake.scratch import materialize
 
@@ -68,6 +68,12 @@ def in_regions(gwas: DataFrame, regions: DataFrame) -> DataFrame:
     return points_in_intervals(gwas, "build_37_pos", regions, BOUNDS, STUDY_CHROMOSOME)
 
 
+def region_totals(gwas: DataFrame, regions: DataFrame, by: tuple[str, ...] = (), **merge: Column) -> DataFrame:
+    """Aggregate rows that have a study and a position over each distinct region. See `aggregate_in_intervals`."""
+    distinct = regions.select(*STUDY_REGION).distinct()
+    return aggregate_in_intervals(gwas, "build_37_pos", distinct, BOUNDS, by, merge, STUDY_CHROMOSOME)
+
+
 def region_points(gwas: DataFrame, regions: DataFrame) -> DataFrame:
     """The results inside each search's region, with `position_mb` and `association`."""
     scales = {"position_mb": to_mb(F.col("build_37_pos")), "association": association(F.col("pvalue"), GWAS_FLOOR)}
@@ -76,7 +82,8 @@ def region_points(gwas: DataFrame, regions: DataFrame) -> DataFrame:
 
 def gene_track(gwas: DataFrame, regions: DataFrame, annotation: DataFrame) -> DataFrame:
     """Per search, the span of its results, its `title` and its protein-coding genes, or nulls if it has none."""
-    spans = position_spans(in_regions(gwas, regions.select(*STUDY_REGION).distinct()), STUDY_REGION)
+    ends = gwas.withColumns(dict.fromkeys(SPAN, F.col("build_37_pos")))
+    spans = materialize(region_totals(ends, regions, span_start=F.min("span_start"), span_end=F.max("span_end")))
     genes = materialize(coding_genes_in_spans(spans, annotation))
     bare = spans.join(genes.select(*STUDY_REGION).distinct(), STUDY_REGION, "left_anti")
     tracks = genes.unionByName(bare, allowMissingColumns=True)

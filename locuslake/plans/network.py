@@ -3,7 +3,7 @@
 An edge belongs to a region if its variant lies there. Its gene may lie anywhere.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import (
@@ -12,11 +12,17 @@ from locuslake.functions.evidence import (
     STRONG_CUTOFF,
     association,
     edge_weight,
+    highest_threshold,
     threshold_cutoff,
 )
 from locuslake.functions.genome import from_mb, round_half_up, to_mb
 from locuslake.operators.components import linked_groups
-from locuslake.operators.intervals import GENE_BIN_BITS, points_in_intervals
+from locuslake.operators.intervals import (
+    GENE_BIN_BITS,
+    aggregate_in_intervals,
+    points_in_intervals,
+    points_likely_inside,
+)
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.ranking import dense_ranks
 from locuslake.plans.annotation import filter_biotype
@@ -29,24 +35,31 @@ REGION = ["chromosome", *BOUNDS]
 NODE = ["gene_symbol", "gene_midpoint"]
 EDGE_COLUMNS = ["search_id", "gene_symbol", "build_37_pos", "gene_mb", "variant_mb", "association", "weight"]
 
+_LINK = ["gene_id", *SITE, "pvalue"]
+_WITHIN_CUTOFF = ("pvalue", "cutoff")
+
 
 def region_links(fact_qtl: DataFrame, dim_gene: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per region and association inside it, with the gene's symbol and midpoint."""
-    inside = points_in_intervals(fact_qtl, "build_37_pos", regions, BOUNDS)
-    return with_gene_place(inside, dim_gene, sized_like=fact_qtl)
+    return with_gene_place(points_in_intervals(fact_qtl.select(*_LINK), "build_37_pos", regions, BOUNDS), dim_gene)
 
 
 def strong_links(fact_qtl: DataFrame, dim_gene: DataFrame, regions: DataFrame) -> DataFrame:
     """The links whose -log10(p) exceeds their region's `threshold`. A p-value of 0 passes any."""
-    with_cutoff = regions.withColumn("cutoff", threshold_cutoff(F.col("threshold")))
-    links = region_links(fact_qtl.where("pvalue >= 0"), dim_gene, with_cutoff)
-    return links.where("pvalue < cutoff OR pvalue = 0").drop("cutoff")
+    tested = fact_qtl.where("pvalue >= 0").select(*_LINK)
+    links = points_in_intervals(tested, "build_37_pos", _with_cutoff(regions), BOUNDS, at_most=_WITHIN_CUTOFF)
+    return with_gene_place(links.where("pvalue < cutoff OR pvalue = 0").drop("cutoff"), dim_gene)
 
 
-def within_selection(links: DataFrame) -> DataFrame:
-    """The links whose variant lies strictly inside their region's selected window, `min_mb` to `max_mb`."""
-    position = F.col("build_37_pos")
-    return links.where((position > from_mb(F.col("min_mb"))) & (position < from_mb(F.col("max_mb"))))
+def selected_links(fact_qtl: DataFrame, dim_gene: DataFrame, regions: DataFrame) -> DataFrame:
+    """The strong links whose variant lies strictly inside their region's selected window, `min_mb` to `max_mb`."""
+    low, high, position = from_mb(F.col("min_mb")), from_mb(F.col("max_mb")), F.col("build_37_pos")
+    ends = {
+        "start_pos": F.greatest("start_pos", low.try_cast("long")),
+        "end_pos": F.least("end_pos", high.try_cast("long")),
+    }
+    links = strong_links(fact_qtl, dim_gene, regions.where(low < high).withColumns(ends))
+    return links.where((position > low) & (position < high))
 
 
 def clip_to_region(links: DataFrame) -> DataFrame:
@@ -66,15 +79,28 @@ def as_edges(links: DataFrame) -> DataFrame:
 
 
 def gene_nodes(fact_qtl: DataFrame, dim_gene: DataFrame, regions: DataFrame) -> DataFrame:
-    """The gene nodes of each search's strong links, with their `n_edges` and distinct `n_variants`."""
+    """The gene nodes of each search's strong links, with their `n_edges` and distinct `n_variants`.
+
+    Edges are counted by the highest threshold that they pass, and a variant with its best edge. These counts add up
+    along the genome, so that regions can share them.
+    """
     request = [*REGION, "threshold"]
     regions = regions.fillna({"threshold": DEFAULT_THRESHOLD}).select("search_id", *request)
+    distinct = materialize(regions.select(*request).distinct())
+    tested = fact_qtl.where("pvalue >= 0").select(*_LINK)
+    near = points_likely_inside(tested, "build_37_pos", _with_cutoff(distinct), BOUNDS, at_most=_WITHIN_CUTOFF)
+
+    levels = with_gene_place(near, dim_gene).groupBy(*NODE, *SITE, highest_threshold(F.col("pvalue")).alias("level"))
+    is_best = F.col("level") == F.max("level").over(Window.partitionBy(*NODE, *SITE))
+    counts = materialize(levels.agg(F.count("*").alias("n_edges")).withColumn("n_variants", is_best.cast("long")))
+    sums = {name: F.sum(name) for name in ("n_edges", "n_variants")}
     nodes = (
-        strong_links(fact_qtl, dim_gene, regions.select(*request).distinct())
+        aggregate_in_intervals(counts, "build_37_pos", distinct, BOUNDS, [*NODE, "level"], sums)
+        .where("level >= threshold")
         .groupBy(*request, *NODE)
-        .agg(F.count("*").alias("n_edges"), F.count_distinct("build_37_pos").alias("n_variants"))
+        .agg(*(total.alias(name) for name, total in sums.items()))
     )
-    return balanced_join(regions, nodes, request).select("search_id", *NODE, "n_edges", "n_variants")
+    return balanced_join(regions, nodes, request).select("search_id", *NODE, *sums)
 
 
 def arcs(fact_qtl: DataFrame, dim_gene: DataFrame, regions: DataFrame, cutoff: float = ARC_CUTOFF) -> DataFrame:
@@ -142,3 +168,7 @@ def distal_targets(fact_qtl: DataFrame, dim_gene: DataFrame, cutoff: float = STR
             F.min("pvalue").alias("min_pvalue"),
         )
     )
+
+
+def _with_cutoff(regions: DataFrame) -> DataFrame:
+    return regions.withColumn("cutoff", threshold_cutoff(F.col("threshold")))

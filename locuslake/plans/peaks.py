@@ -4,19 +4,25 @@ Searches repeat regions, and overlapping regions share peaks. Each step therefor
 peak, and its result is handed out to the searches at the end.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import GWAS_FLOOR, NULL_CURVE_CUTOFF, SUGGESTIVE_CUTOFF, association, chance_density
 from locuslake.operators.clumping import clump
 from locuslake.operators.density import GRID_POINTS, bandwidths, grid_points, grid_position, kernel_density
-from locuslake.operators.intervals import PEAK_BIN_BITS, points_in_intervals, points_near
+from locuslake.operators.intervals import (
+    PEAK_BIN_BITS,
+    aggregate_in_intervals,
+    points_in_intervals,
+    points_likely_inside,
+    points_near,
+)
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.quantiles import count_values, exact_quantiles
-from locuslake.operators.ranking import first_rows
+from locuslake.operators.ranking import first_rows, number_all
 from locuslake.operators.sizing import measured
 from locuslake.plans.facts import SITE, best_pvalues, gene_sites, with_symbol
-from locuslake.plans.gwas import STUDY_CHROMOSOME, STUDY_REGION, in_regions, significant_hits
+from locuslake.plans.gwas import STUDY_CHROMOSOME, STUDY_REGION, region_totals, significant_hits
 from locuslake.plans.requests import BOUNDS
 from locuslake.scratch import materialize
 
@@ -35,9 +41,9 @@ _UNDER_PEAK = "build_37_pos > peak_start AND build_37_pos < peak_end"
 
 def lead_variants(gwas: DataFrame, regions: DataFrame) -> DataFrame:
     """Per distinct region, `lead_p` and `lead_pos` of its smallest valid p-value. Ties go to the lowest position."""
-    rows = in_regions(gwas.where("pvalue IS NOT NULL"), regions.select(*STUDY_REGION).distinct())
-    lead = F.min(F.struct(F.col("pvalue").alias("lead_p"), F.col("build_37_pos").alias("lead_pos")))
-    return materialize(rows.groupBy(*STUDY_REGION).agg(lead.alias("lead")).select(*STUDY_REGION, "lead.*"))
+    lead = F.struct(F.col("pvalue").alias("lead_p"), F.col("build_37_pos").alias("lead_pos"))
+    leads = region_totals(gwas.where("pvalue IS NOT NULL").withColumn("lead", lead), regions, lead=F.min("lead"))
+    return materialize(leads.select(*STUDY_REGION, "lead.*"))
 
 
 def find_peaks(gwas: DataFrame, regions: DataFrame, flank: int = PEAK_FLANK) -> DataFrame:
@@ -56,24 +62,43 @@ def find_peaks(gwas: DataFrame, regions: DataFrame, flank: int = PEAK_FLANK) ->
     return materialize(balanced_join(regions.select("search_id", *STUDY_REGION), peaks, STUDY_REGION))
 
 
+def chromosome_peaks(gwas: DataFrame, study: list[str], flank: int = PEAK_FLANK) -> DataFrame:
+    """The one peak of each whole chromosome, among results with a p-value. The columns `study` tell studies apart."""
+    key, position = [*study, "chromosome"], F.col("build_37_pos")
+    lead = F.min(F.struct(F.col("pvalue").alias("lead_p"), position.alias("lead_pos")))
+    leads = materialize(gwas.groupBy(*key).agg(lead.alias("lead")).select(*key, "lead.*"))
+    near = points_near(gwas.select(*key, position), "build_37_pos", leads, "lead_pos", flank - 1, key)
+    ends = F.min(position).alias("peak_start"), F.max(position).alias("peak_end")
+    return materialize(near.groupBy(*leads.columns).agg(*ends))
+
+
 def qtls_under_peaks(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
     """One row per peak and association strictly between its ends, with `gene_symbol`."""
-    return with_symbol(_under(fact_qtl, peaks), dim_gene, sized_like=fact_qtl)
+    return with_symbol(_under(fact_qtl, peaks), dim_gene)
 
 
 def gene_counts(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
     """How many associations each gene has under each search's peak. Every tissue and repeat counts."""
-    rows = _under(gene_sites(fact_qtl, peaks), peaks.select(*PEAK).distinct())
-    counts = _count_per_symbol(rows, dim_gene, PEAK, n_qtls=F.sum("n"))
+    counts = _counts_under(fact_qtl, dim_gene, peaks, "n_qtls")
     return balanced_join(peaks, counts, PEAK).select("search_id", "gene_symbol", "lead_pos", *PEAK_ENDS, "n_qtls")
 
 
+def with_gene_counts(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
+    """The same counts on peaks of any kind. A peak without associations keeps one row, with a count of 0."""
+    counts = measured(_counts_under(fact_qtl, dim_gene, peaks, "n_qtls"))
+    return balanced_join(peaks, counts, PEAK, "left").fillna({"n_qtls": 0})
+
+
 def gene_enrichment(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame) -> DataFrame:
     """Each gene's share of the associations under a search's peak, divided by its share in the whole region."""
     request = [*PEAK, *BOUNDS]
-    rows = points_in_intervals(gene_sites(fact_qtl, peaks), "build_37_pos", peaks.select(*request).distinct(), BOUNDS)
-    n_peak = F.sum(F.when(F.expr(_UNDER_PEAK), F.col("n")).otherwise(0))
-    counts = materialize(_count_per_symbol(rows, dim_gene, request, n_region=F.sum("n"), n_peak=n_peak))
+    region = ["chromosome", *BOUNDS]
+    regions = peaks.select(*region).distinct()
+    rows = aggregate_in_intervals(gene_sites(fact_qtl), "build_37_pos", regions, BOUNDS, ["gene_id"], {"n": F.sum("n")})
+    in_region = materialize(_count_per_symbol(rows, dim_gene, region, "n_region"))
+    under_peak = materialize(_counts_under(fact_qtl, dim_gene, peaks, "n_peak"))
+    counts = balanced_join(in_region, peaks.select(*request).distinct(), region)
+    counts = materialize(balanced_join(counts, under_peak, [*PEAK, "gene_symbol"], "left").fillna({"n_peak": 0}))
     totals = counts.groupBy(*request).agg(F.sum("n_region").alias("all_region"), F.sum("n_peak").alias("all_peak"))
     searches = measured(balanced_join(peaks.select("search_id", *request), totals.where("all_peak > 0"), request))
     enrichment = (F.col("n_peak") / F.col("all_peak")) / (F.col("n_region") / F.col("all_region"))
@@ -91,7 +116,8 @@ def gene_densities(
     chance alone would give, marked by `is_null`.
     """
     curve = [*PEAK, "gene_symbol"]
-    rows = qtls_under_peaks(fact_qtl.where("pvalue > 0"), dim_gene, peaks.select(*PEAK).distinct())
+    tested = fact_qtl.where("pvalue > 0").select("gene_id", *SITE, "pvalue")
+    rows = qtls_under_peaks(tested, dim_gene, peaks.select(*PEAK).distinct())
     values = count_values(rows, curve, association(F.col("pvalue"), floor=0.0))
     grids = values.groupBy(*PEAK).agg(F.min("value").alias("grid_low"), F.max("value").alias("grid_high"))
     curves = materialize(balanced_join(bandwidths(values, curve), grids, PEAK, sized_like=values))
@@ -112,10 +138,18 @@ def null_curves(curves: DataFrame, points: int = GRID_POINTS, cutoff: float = NU
 
 
 def lead_windows(gwas: DataFrame, regions: DataFrame, count: int = NEAREST_VARIANTS) -> DataFrame:
-    """Per search, the stretch that the `count` variants nearest its lead cover, and how strong they are."""
-    sites = best_pvalues(gwas.dropna(subset=[*SITE, "pvalue"]), ["study", *SITE])
-    position = F.col("build_37_pos")
-    rows = in_regions(sites, lead_variants(gwas, regions)).withColumn("distance", F.abs(position - F.col("lead_pos")))
+    """Per search, the stretch that the `count` variants nearest its lead cover, and how strong they are.
+
+    Variants are numbered along the genome, so a region meets only the `count` on either side of its lead.
+    """
+    leads, site, position = lead_variants(gwas, regions), ["study", *SITE], F.col("build_37_pos")
+    valid = gwas.dropna(subset=[*SITE, "pvalue"])
+    tested = points_likely_inside(valid, "build_37_pos", leads, BOUNDS, STUDY_CHROMOSOME)
+    sites = number_all(best_pvalues(tested, site), site, "serial")
+    serials = sites.select(*STUDY_CHROMOSOME, position.alias("lead_pos"), F.col("serial").alias("lead_serial"))
+    placed = balanced_join(leads, serials, [*STUDY_CHROMOSOME, "lead_pos"])
+    near = points_near(sites, "serial", placed, "lead_serial", count - 1, STUDY_CHROMOSOME)
+    rows = near.where(position.between(*map(F.col, BOUNDS))).withColumn("distance", F.abs(position - F.col("lead_pos")))
     windows = (
         first_rows(rows, STUDY_REGION, ["distance", "build_37_pos"], count, "nearness")
         .groupBy(*STUDY_REGION, "lead_pos")
@@ -133,9 +167,10 @@ def lead_windows(gwas: DataFrame, regions: DataFrame, count: int = NEAREST_VARIA
 def gene_strength_in_windows(fact_qtl: DataFrame, dim_gene: DataFrame, windows: DataFrame) -> DataFrame:
     """The same summary for the associations inside each lead window, gene by gene."""
     distinct = windows.select(*WINDOW).distinct()
-    inside = points_in_intervals(fact_qtl.where("pvalue BETWEEN 0 AND 1"), "build_37_pos", distinct, WINDOW_ENDS)
+    tested = fact_qtl.where("pvalue BETWEEN 0 AND 1").select("gene_id", *SITE, "pvalue")
+    inside = points_in_intervals(tested, "build_37_pos", distinct, WINDOW_ENDS)
     gene = [*WINDOW, "gene_symbol"]
-    rows = materialize(with_symbol(inside, dim_gene, sized_like=fact_qtl).select(*gene, "pvalue"))
+    rows = materialize(with_symbol(inside, dim_gene).select(*gene, "pvalue"))
     strong = rows.groupBy(*gene).agg(F.count_if(F.col("pvalue") < SUGGESTIVE_CUTOFF).alias("n_strong"))
     medians = exact_quantiles(rows, gene, association(F.col("pvalue")), {"median_association": 0.5})
     genes = medians.join(strong, gene)
@@ -149,12 +184,17 @@ def all_peaks(gwas: DataFrame, flank: int = PEAK_FLANK) -> DataFrame:
     return clump(significant_hits(gwas), STUDY_CHROMOSOME, flank)
 
 
-def _under(fact_qtl: DataFrame, peaks: DataFrame) -> DataFrame:
-    return points_in_intervals(fact_qtl, "build_37_pos", peaks, PEAK_ENDS, bin_bits=PEAK_BIN_BITS).where(_UNDER_PEAK)
+def _under(rows: DataFrame, peaks: DataFrame, weight: str | None = None) -> DataFrame:
+    inside = points_in_intervals(rows, "build_37_pos", peaks, PEAK_ENDS, bin_bits=PEAK_BIN_BITS, weight=weight)
+    return inside.where(_UNDER_PEAK)
+
+
+def _counts_under(fact_qtl: DataFrame, dim_gene: DataFrame, peaks: DataFrame, name: str) -> DataFrame:
+    rows = _under(gene_sites(fact_qtl), peaks.select(*PEAK).distinct(), weight="n")
+    return _count_per_symbol(rows.groupBy(*PEAK, "gene_id").agg(F.sum("n").alias("n")), dim_gene, PEAK, name)
 
 
-def _count_per_symbol(rows: DataFrame, dim_gene: DataFrame, keys: list[str], **counts: Column) -> DataFrame:
-    """Count by gene id first, so that only the counts meet the gene dimension."""
-    per_gene = rows.groupBy(*keys, "gene_id").agg(*(count.alias(name) for name, count in counts.items()))
+def _count_per_symbol(per_gene: DataFrame, dim_gene: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Only the counts per gene id meet the gene dimension."""
     named = per_gene.join(dim_gene.select("gene_id", "gene_symbol"), "gene_id")
-    return named.groupBy(*keys, "gene_symbol").agg(*(F.sum(name).alias(name) for name in counts))
+    return named.groupBy(*keys, "gene_symbol").agg(F.sum("n").alias(name))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from locuslake.functions.genome import prefixed_autosome
 from locuslake.operators.intervals import points_near
 from locuslake.operators.joins import balanced_join
+from locuslake.operators.pushdown import likely_matches
 from locuslake.operators.ranking import number_rows
 from locuslake.operators.sizing import condensed, fits_broadcast, measured
 from locuslake.plans.facts import SITE, best_pvalues, gene_sites, with_symbol, with_tissue
@@ -19,7 +20,9 @@ NEARBY_RADIUS = 50
 def catalogue_entries(rsids: DataFrame, variants: DataFrame) -> DataFrame:
     """The distinct `chr` and `pos` of each rsID, with the `chromosome` number if that is an autosome."""
     catalogue = variants.select(F.col("snp").alias("rsid"), "chr", "pos")
-    found = balanced_join(catalogue, measured(rsids), "rsid", "left_semi").distinct()
+    if not fits_broadcast(rsids := measured(rsids)):
+        catalogue = likely_matches(catalogue, rsids, ["rsid"])
+    found = balanced_join(catalogue, rsids, "rsid", "left_semi").distinct()
     return found.withColumn("chromosome", prefixed_autosome(F.col("chr")))
 
 
@@ -45,8 +48,8 @@ def browse_places(
     fact_qtl: DataFrame, places: DataFrame, dim_gene: DataFrame, dim_tissue: DataFrame, top: int = TOP_TISSUES
 ) -> DataFrame:
     """Which genes each variant affects, with all but its `top` strongest tissues labelled 'Other'."""
-    found = with_symbol(qtls_at_places(fact_qtl, places), dim_gene, sized_like=fact_qtl)
-    qtls = measured(with_tissue(found, dim_tissue, sized_like=fact_qtl).drop("gene_id", "beta", "tstat", "source_id"))
+    found = with_symbol(qtls_at_places(fact_qtl.drop("beta", "tstat", "source_id"), places), dim_gene)
+    qtls = measured(with_tissue(found.drop("gene_id"), dim_tissue))
     return labelled_results(balanced_join(qtls, measured(top_tissues(qtls, "rsid", top)), "rsid"), "rsid")
 
 
@@ -58,9 +61,8 @@ def genes_near_places(
     A place is looked up once, however many rsIDs name it.
     """
     probes = places.select("chromosome", "pos").distinct()
-    sites = gene_sites(fact_qtl, probes)
-    near = points_near(sites, "build_37_pos", probes, "pos", radius)
-    genes = with_symbol(near.select("chromosome", "pos", "gene_id").distinct(), dim_gene, sized_like=sites)
+    near = points_near(gene_sites(fact_qtl), "build_37_pos", probes, "pos", radius, weight="n")
+    genes = with_symbol(near.select("chromosome", "pos", "gene_id").distinct(), dim_gene)
     return balanced_join(places, genes, ["chromosome", "pos"]).select("rsid", "gene_symbol").distinct()
 
 
@@ -71,8 +73,7 @@ def drill_down(
     nearby = genes_near_places(fact_qtl, places, dim_gene)
     symbols = measured(nearby.select("rsid", F.upper("gene_symbol").alias("symbol")).distinct())
     genes = find_genes(dim_gene, symbols.select(F.col("symbol").alias("term")).distinct())
-    # Leaving out the other genes' rows pays only while it needs no shuffle of the fact.
-    rows = balanced_join(fact_qtl, genes, "gene_id", "left_semi") if fits_broadcast(genes) else fact_qtl
+    rows = likely_matches(fact_qtl, genes, ["gene_id"])
     ranking = rank_tissues_by_symbol(rows, genes, dim_tissue).where(F.col("tissue_rank") <= top)
     return balanced_join(symbols, measured(ranking), "symbol").select(
         "rsid", "symbol", "tissue_rank", "tissue_id", "smtsd", "min_pvalue", "n_qtls"

@@ -8,10 +8,6 @@ from locuslake.queries.shared_sql import REGION_GWAS, REGION_QTLS, REGIONS
 from locuslake.sources.dataset import Dataset
 
 
-def _strong_links(data: Dataset) -> DataFrame:
-    return network.strong_links(data["fact_qtl"], data["dim_gene"], regions(data["searches"]))
-
-
 def gwas_region_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each region's GWAS plot. A result with an invalid p-value stays, without a height."""
     data = Dataset(spark, data_dir)
@@ -78,7 +74,8 @@ SELECT search_id, gene_symbol, gene_midpoint, chromosome, build_37_pos, pvalue F
 
 def network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that pass each region's threshold, as weighted edges."""
-    return network.as_edges(_strong_links(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return network.as_edges(network.strong_links(data["fact_qtl"], data["dim_gene"], regions(data["searches"])))
 
 
 NETWORK_EDGES_SQL = f"""
@@ -91,7 +88,8 @@ FROM region_qtls WHERE is_strong
 
 def brushed_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that remain when a user selects a window of the region, typically around a GWAS peak."""
-    return network.as_edges(network.within_selection(_strong_links(Dataset(spark, data_dir))))
+    data = Dataset(spark, data_dir)
+    return network.as_edges(network.selected_links(data["fact_qtl"], data["dim_gene"], regions(data["searches"])))
 
 
 BRUSHED_NETWORK_EDGES_SQL = f"{NETWORK_EDGES_SQL} AND build_37_pos > min_mb * 1e6 AND build_37_pos < max_mb * 1e6"
