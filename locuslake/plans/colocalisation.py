@@ -6,95 +6,125 @@ the region's GWAS variants, and each variant is weighed by Wakefield's approxima
 The warehouse keeps only the tests that passed the load filter. A GWAS variant without a stored test therefore
 counts as weak evidence against an effect on expression. Leaving it out would hide the GWAS lead from every gene
 that it does not affect.
+
+All factors are held as logarithms, so the strongest signals stay apart. A p-value of 0 counts as the smallest double.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import z_score
+from locuslake.functions.logarithms import log_add, log_subtract, log_sum
+from locuslake.operators.intervals import points_likely_inside
 from locuslake.operators.joins import balanced_join
+from locuslake.operators.pushdown import likely_matches
 from locuslake.operators.sizing import measured
 from locuslake.plans.facts import SITE, with_symbol, with_tissue
-from locuslake.plans.gwas import STUDY_REGION, in_regions
+from locuslake.plans.gwas import STUDY_CHROMOSOME, STUDY_REGION, region_totals
+from locuslake.plans.requests import BOUNDS
 from locuslake.scratch import materialize
 
-# The paper's prior probabilities that a variant is causal for the trait, for expression and for both, and its
-# prior variance of a standardised effect.
-PRIOR_TRAIT = 1e-4
-PRIOR_EXPRESSION = 1e-4
-PRIOR_SHARED = 1e-5
-PRIOR_EFFECT_VARIANCE = 0.15**2
+HYPOTHESES = ["p_neither", "p_trait_only", "p_expression_only", "p_distinct", "p_shared"]
+
+
+@dataclass(frozen=True)
+class Assumptions:
+    """The model's priors, and what it assumes where the inputs are silent."""
 
-# Assumed where the inputs are silent: the genotype variance at an allele frequency of 0.25, a study's size, the
-# sampling variance of an expression effect, and the median z of a test that was too weak to be stored.
-GENOTYPE_VARIANCE = 0.375
-DEFAULT_SAMPLE_SIZE = 5_000
-DEFAULT_QTL_VARIANCE = 0.01
-UNSTORED_Z = 0.6
+    # The paper's probabilities that a variant is causal for the trait, for expression and for both, and its
+    # variance of a standardised effect.
+    prior_trait: float = 1e-4
+    prior_expression: float = 1e-4
+    prior_shared: float = 1e-5
+    effect_variance: float = 0.15**2
 
-# Keeps the product of two Bayes factors within the range of a double.
-SMALLEST_P = 1e-140
+    # The genotype variance at an allele frequency of 0.25, a study's size, the sampling variance of an expression
+    # effect, and the median z of a test that was too weak to be stored.
+    genotype_variance: float = 0.375
+    sample_size: int = 5_000
+    qtl_variance: float = 0.01
+    unstored_z: float = 0.6
+
+    def log_bayes_factor(self, z: Column, variance: Column) -> Column:
+        """How much better an effect explains a score than chance does, given the estimate's sampling variance."""
+        wider = self.effect_variance + variance
+        return (F.log(variance) - F.log(wider) + self.effect_variance / wider * F.pow(z, 2)) / 2
 
 
 def colocalise(
-    gwas: DataFrame, fact_qtl: DataFrame, dim_gene: DataFrame, dim_tissue: DataFrame, regions: DataFrame
+    gwas: DataFrame,
+    fact_qtl: DataFrame,
+    dim_gene: DataFrame,
+    dim_tissue: DataFrame,
+    regions: DataFrame,
+    assumed: Assumptions = Assumptions(),
 ) -> DataFrame:
     """Per search, gene and tissue, the posterior probabilities of five explanations of the two signals.
 
     `p_shared` says that one variant drives both, `p_distinct` that two different ones do; the other three, that
     one signal or neither is real. `best_pos` is the likeliest shared variant among the `n_variants` GWAS variants
-    with a stored association.
+    with a stored association. Each factor is computed once, however many regions hold its variant.
     """
-    z = z_score(F.col("pvalue"), SMALLEST_P)
-    sample_size = F.when(F.col("sample_size") > 0, F.col("sample_size")).otherwise(DEFAULT_SAMPLE_SIZE)
-    trait_sites = (
-        gwas.dropna(subset=[*SITE, "pvalue"])
-        .groupBy("study", *SITE)
-        .agg(F.max(bayes_factor(z, 1 / (GENOTYPE_VARIANCE * sample_size))).alias("trait"))
+    trait = materialize(_trait_factors(gwas, regions, assumed))
+    totals = region_totals(
+        trait.withColumns({"n_sites": F.lit(1).cast("long"), "all_trait": F.col("trait")}),
+        regions,
+        n_sites=F.sum("n_sites"),
+        all_trait=log_sum("all_trait"),
     )
-    trait = materialize(in_regions(trait_sites, regions.select(*STUDY_REGION).distinct()))
-    totals = trait.groupBy(*STUDY_REGION).agg(F.count("*").alias("n_sites"), F.sum("trait").alias("all_trait"))
     searches = measured(balanced_join(regions.select("search_id", *STUDY_REGION), totals, STUDY_REGION))
 
-    squared_error = F.pow(F.try_divide("beta", "tstat"), 2)
-    variance = F.when(squared_error > 0, squared_error).otherwise(DEFAULT_QTL_VARIANCE)
-    signal = [*STUDY_REGION, "gene_id", "tissue_id"]
-    tests = (
-        balanced_join(fact_qtl.where("pvalue BETWEEN 0 AND 1"), trait, SITE)
-        .groupBy(*signal, "build_37_pos", "trait")
-        .agg(F.max(bayes_factor(z, variance)).alias("expression"))
-    )
-    both = F.col("trait") * F.col("expression")
-    sums = tests.groupBy(*signal).agg(
-        F.count("*").alias("n_variants"),
-        F.min(F.struct(-both, "build_37_pos"))["build_37_pos"].alias("best_pos"),
-        F.sum("trait").alias("stored_trait"),
-        F.sum("expression").alias("stored_expression"),
-        F.sum(both).alias("stored_both"),
-    )
-    named = with_tissue(with_symbol(sums, dim_gene, sized_like=fact_qtl), dim_tissue, sized_like=fact_qtl)
-    return balanced_join(named, searches, STUDY_REGION, sized_like=trait).select(
-        "search_id", "gene_id", "gene_symbol", "tissue_id", "smtsd", "n_variants", "best_pos", *_posteriors()
-    )
+    both = F.col("trait") + F.col("expression")
+    best = F.struct((-both).alias("weakness"), "build_37_pos")
+    terms = {"both": both, "best": best, "n_variants": F.lit(1).cast("long")}
+    tests = materialize(balanced_join(_expression_factors(fact_qtl, trait, assumed), trait, SITE).withColumns(terms))
+    factors = {name: log_sum(name) for name in ("trait", "expression", "both")}
+    signal = ("gene_id", "tissue_id")
+    merge = {"n_variants": F.sum("n_variants"), "best": F.min("best"), **factors}
+    sums = materialize(region_totals(tests, regions, signal, **merge))
+
+    named = with_tissue(with_symbol(sums, dim_gene), dim_tissue, sized_like=sums)
+    rows = _with_posteriors(balanced_join(named, searches, STUDY_REGION, sized_like=sums), assumed)
+    best_pos = F.col("best.build_37_pos").alias("best_pos")
+    return rows.select("search_id", "gene_id", "gene_symbol", "tissue_id", "smtsd", "n_variants", best_pos, *HYPOTHESES)
 
 
-def bayes_factor(z: Column, variance: Column) -> Column:
-    """How much better an effect explains a score than chance does, given the estimate's sampling variance."""
-    shrinkage = PRIOR_EFFECT_VARIANCE / (PRIOR_EFFECT_VARIANCE + variance)
-    return F.sqrt(1 - shrinkage) * F.exp(shrinkage * F.pow(z, 2) / 2)
+def _trait_factors(gwas: DataFrame, regions: DataFrame, assumed: Assumptions) -> DataFrame:
+    """The `trait` factor per study and site, in and around the regions."""
+    size = F.when(F.col("sample_size") > 0, F.col("sample_size")).otherwise(assumed.sample_size)
+    factor = assumed.log_bayes_factor(z_score(F.col("pvalue")), 1 / (assumed.genotype_variance * size))
+    tested = gwas.dropna(subset=[*SITE, "pvalue"])
+    near = points_likely_inside(tested, "build_37_pos", regions.select(*STUDY_REGION), BOUNDS, STUDY_CHROMOSOME)
+    return near.groupBy("study", *SITE).agg(F.max(factor).alias("trait"))
+
+
+def _expression_factors(fact_qtl: DataFrame, trait: DataFrame, assumed: Assumptions) -> DataFrame:
+    """The `expression` factor per gene, tissue and site, mostly of sites that have a trait factor."""
+    squared_error = F.pow(F.try_divide("beta", "tstat"), 2)
+    variance = F.when((squared_error > 0) & (squared_error < math.inf), squared_error).otherwise(assumed.qtl_variance)
+    factor = assumed.log_bayes_factor(z_score(F.col("pvalue")), variance)
+    tested = likely_matches(fact_qtl.where("pvalue BETWEEN 0 AND 1"), trait, SITE)
+    return materialize(tested.groupBy("gene_id", "tissue_id", *SITE).agg(F.max(factor).alias("expression")))
 
 
-def _posteriors() -> list[Column]:
-    unstored = bayes_factor(F.lit(UNSTORED_Z), F.lit(DEFAULT_QTL_VARIANCE))
-    trait = F.col("all_trait")
-    expression = F.col("stored_expression") + unstored * (F.col("n_sites") - F.col("n_variants"))
-    both = F.col("stored_both") + unstored * F.greatest(trait - F.col("stored_trait"), F.lit(0.0))
-    odds = {
-        "p_neither": F.lit(1.0),
-        "p_trait_only": PRIOR_TRAIT * trait,
-        "p_expression_only": PRIOR_EXPRESSION * expression,
-        "p_distinct": PRIOR_TRAIT * PRIOR_EXPRESSION * F.greatest(trait * expression - both, F.lit(0.0)),
-        "p_shared": PRIOR_SHARED * both,
+def _with_posteriors(sums: DataFrame, assumed: Assumptions) -> DataFrame:
+    unstored = assumed.log_bayes_factor(F.lit(assumed.unstored_z), F.lit(assumed.qtl_variance))
+    trait, expression, both = F.col("all_trait"), F.col("expression"), F.col("both")
+    completed = {
+        "expression": log_add(expression, unstored + F.log(F.col("n_sites") - F.col("n_variants"))),
+        "both": log_add(both, unstored + log_subtract(trait, F.col("trait"))),
     }
-    total = sum(odds.values())
-    return [(value / total).alias(name) for name, value in odds.items()]
+    log_odds = [
+        F.lit(0.0),
+        math.log(assumed.prior_trait) + trait,
+        math.log(assumed.prior_expression) + expression,
+        math.log(assumed.prior_trait * assumed.prior_expression) + log_subtract(trait + expression, both),
+        math.log(assumed.prior_shared) + both,
+    ]
+    weighed = sums.withColumns(completed).withColumns(dict(zip(HYPOTHESES, log_odds, strict=True)))
+    weighed = weighed.withColumn("total", log_add(*map(F.col, HYPOTHESES)))
+    shares = {name: F.coalesce(F.exp(F.col(name) - F.col("total")), F.lit(0.0)) for name in HYPOTHESES}
+    return weighed.withColumns(shares)
