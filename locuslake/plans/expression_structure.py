@@ -4,11 +4,11 @@ Genes grow with the data; tissues and samples are few. So the rows of both matri
 cluster, and a vector has one entry per tissue or sample.
 """
 
+import json
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from locuslake.functions.evidence import log_level
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.ranking import number_all
-from locuslake.operators.sizing import tasks_for
 from locuslake.operators.vectors import centred_rows
 from locuslake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from locuslake.scratch import cached, materialize
@@ -33,6 +32,10 @@ MAX_LOCAL_SAMPLES = 2048
 # A sum's last bits depend on the order of its terms. Without them, every run gives the same clusters.
 _STABLE_DIGITS = 10
 
+# The starting centres are chosen among the genes with the lowest hashes.
+_START_CANDIDATES = 512
+_MAX_LLOYD_STEPS = 100
+
 _NEGLIGIBLE_SHARE = 1e-12
 
 
@@ -45,23 +48,27 @@ def tissue_profiles(fact_expr: DataFrame, dim_gene: DataFrame, dim_tissue: DataF
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Group genes by k-means. `distance` is the squared distance to the mean profile of the gene's `cluster`."""
+    """Group genes by k-means. `distance` is the squared distance to the mean profile of the gene's `cluster`.
+
+    The start follows from the gene ids and the seed, and every step over all genes sums exactly. So the result depends
+    neither on the partitioning nor on the size of the cluster.
+    """
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    candidates = profiles.orderBy(F.xxhash64(F.lit(seed), "gene_id"), "gene_id").limit(_START_CANDIDATES).collect()
+    if not candidates:
         return no_rows(profiles.sparkSession, GENE_CLUSTERS)
 
-    # A fixed order of genes makes the seed draw the same starting centres in every run.
-    in_order = profiles.repartition(tasks_for(profiles), "gene_id").sortWithinPartitions("gene_id")
-    vectors = in_order.withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4).fit(vectors)
-    cluster = (F.col("prediction") + 1).alias("cluster")
-    assigned = materialize(model.transform(vectors).select(*profiles.columns, cluster))
+    means = _starting_centres(np.array([gene.vector for gene in candidates]), clusters)
+    for _ in range(_MAX_LLOYD_STEPS):
+        centres = means
+        ranked = F.transform(_literal(centres), lambda centre, index: F.struct(_distance(centre), index.alias("index")))
+        assigned = profiles.withColumn("nearest", F.array_min(ranked)["index"])
+        means = _cluster_means(assigned, centres)
+        if np.array_equal(means, centres):
+            break
 
-    centre = vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("centre")
-    distance = F.round(_sum_of_squares(F.zip_with("vector", "centre", lambda own, mean: own - mean)), _STABLE_DIGITS)
-    # One row per cluster is broadcast.
-    joined = assigned.join(F.broadcast(assigned.groupBy("cluster").agg(centre)), "cluster")
-    return joined.select("gene_id", F.col("n_cells").alias("n_tissues"), "cluster", distance.alias("distance"))
+    distance = F.round(_distance(_literal(means)[F.col("nearest")]), _STABLE_DIGITS)
+    return assigned.select("gene_id", "n_cells", F.col("nearest") + 1, distance).toDF(*GENE_CLUSTERS.names)
 
 
 def principal_components(fact_expr: DataFrame, count: int = 3, max_local_samples: int = MAX_LOCAL_SAMPLES) -> DataFrame:
@@ -94,6 +101,34 @@ def principal_components(fact_expr: DataFrame, count: int = 3, max_local_samples
     return samples.join(scores, "index").select(*SAMPLE_SCORES.names)
 
 
+def _starting_centres(candidates: np.ndarray, clusters: int) -> np.ndarray:
+    """One after the other, the candidate that lowers the distances of the candidates to their centres most."""
+    distances = np.array([np.square(candidates - candidate).sum(axis=1) for candidate in candidates])
+    chosen, nearest = [], np.full(len(candidates), np.inf)
+    while len(chosen) < clusters and nearest.any():
+        chosen.append(np.minimum(distances, nearest).sum(axis=1).argmin())
+        nearest = np.minimum(nearest, distances[chosen[-1]])
+    return candidates[chosen]
+
+
+def _cluster_means(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Sums of decimals do not depend on the order of their terms. A cluster without genes keeps its centre."""
+    entries = assigned.select("nearest", F.posexplode("vector").alias("index", "value"))
+    total = F.sum(F.col("value").cast(f"decimal(18, {_STABLE_DIGITS + 2})"))
+    means = centres.copy()
+    for cluster, index, value, genes in entries.groupBy("nearest", "index").agg(total, F.count("*")).collect():
+        means[cluster, index] = value / genes
+    return means
+
+
+def _literal(vectors: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(vectors.tolist())), "array<array<double>>")
+
+
+def _distance(centre: Column) -> Column:
+    return _sum_of_squares(F.zip_with("vector", centre, lambda own, other: own - other))
+
+
 def _sum_of_squares(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry * entry)
 
