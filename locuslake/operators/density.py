@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from locuslake.operators.joins import join_groups
 from locuslake.operators.quantiles import QUARTILES, quantiles_of_counts
+from locuslake.operators.ranking import running_total
 from locuslake.operators.sizing import measured, tasks_for
 from locuslake.scratch import materialize
 
@@ -19,16 +22,17 @@ NEGLIGIBLE_DENSITY = 1e-200
 _VALUES_PER_CHUNK = 1024
 
 
-def bandwidths(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def bandwidths(counts: DataFrame, keys: Sequence[str], variance_within: Column | float = 0.0) -> DataFrame:
     """Per group of two or more: its size `n`, its distinct `n_values` and the `bandwidth` of Silverman's rule.
 
     Where the middle half of the values coincide, the scale falls back on the standard deviation; where all do, on
-    their magnitude, and then on 1.
+    their magnitude, and then on 1. A row may stand for different values, by their mean and `variance_within`.
     """
     quartiles = materialize(quantiles_of_counts(counts, keys, QUARTILES).where("n >= 2"))
     # Deviations from the median keep the variance accurate where values are close, and exactly 0 where they agree.
     deviation, copies, n = F.col("value") - F.col("median"), F.col("copies"), F.col("n")
-    variance = (F.sum(copies * deviation * deviation) - F.pow(F.sum(copies * deviation), 2) / n) / (n - 1)
+    squares = F.sum(copies * (deviation * deviation + variance_within))
+    variance = (squares - F.pow(F.sum(copies * deviation), 2) / n) / (n - 1)
     groups = (
         join_groups(counts, quartiles, keys)
         .groupBy(*quartiles.columns)
@@ -40,6 +44,27 @@ def bandwidths(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.select(*keys, "n", "n_values", (0.9 * scale * F.pow(n, -0.2)).alias("bandwidth"))
 
 
+def bandwidths_by_histogram(rows: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:
+    """The same exact bandwidths from rows of `value`, for few and large groups whose values may all differ.
+
+    One scan gives a histogram with the moments of each bin. A second counts single values only in the bins that hold a
+    quartile. `n_values` is that of the histogram with those bins spelled out.
+    """
+    value, cell = F.col("value"), [*keys, "_bin"]
+    binned = rows.select(*keys, "value", F.floor(value / bin_width).alias("_bin"))
+    mean = F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+    moments = F.count("*").alias("copies"), mean.alias("value"), F.var_pop(value).alias("_within")
+    histogram = running_total(materialize(binned.groupBy(*cell).agg(*moments)), keys, ["_bin"], "copies", "_reached")
+
+    places = [(F.col("group_total") - 1) * fraction for fraction in QUARTILES.values()]
+    held = [(F.col("_reached") - F.col("copies") <= F.ceil(at)) & (F.floor(at) < F.col("_reached")) for at in places]
+    histogram = materialize(histogram.withColumn("_spelled_out", reduce(or_, held)))
+    wanted = join_groups(binned, histogram.where("_spelled_out").select(*cell), cell)
+    singles = wanted.groupBy(*keys, "value").agg(F.count("*").alias("copies"), F.lit(0.0).alias("_within"))
+    counts = materialize(singles.unionByName(histogram.where("NOT _spelled_out").select(*singles.columns)))
+    return bandwidths(counts, keys, variance_within=F.col("_within"))
+
+
 def kernel_density(
     counts: DataFrame,
     keys: Sequence[str],

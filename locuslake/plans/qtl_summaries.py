@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.evidence import ARC_CUTOFF, LOAD_CUTOFF, NULL_CURVE_CUTOFF, STRONG_CUTOFF, association
-from locuslake.operators.density import GRID_POINTS, bandwidths, grid_points, kernel_density
+from locuslake.operators.density import GRID_POINTS, bandwidths_by_histogram, grid_points, kernel_density
 from locuslake.operators.joins import balanced_join
-from locuslake.operators.quantiles import count_values
 from locuslake.operators.ranking import first_rows
 from locuslake.operators.sizing import measured
 from locuslake.plans.facts import SITE, best_pvalues, filter_significant, with_gene_place
@@ -30,6 +29,9 @@ TISSUE_OVERLAP = columns(tissue_a=LONG, tissue_b=LONG, n_a=LONG, n_b=LONG, n_sha
 # Merging the values of so narrow a bin changes a kernel by under 1%, out to 13 bandwidths from its centre.
 _BINS_PER_BANDWIDTH = 48
 
+# A tissue's histogram has 5,121 bins at most, and the bins of its quartiles hold about 1% of its rows.
+_HISTOGRAM_BIN_WIDTH = 1 / 256
+
 # A sketch of 2**14 hashes is exact up to that count and has a standard error of 0.8% beyond it.
 _SKETCH_BITS = 14
 
@@ -86,9 +88,10 @@ def batch_cardinality(fact_qtl: DataFrame) -> DataFrame:
 
 def tissue_densities(fact_qtl: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     """The density of association strength in each tissue, from 0 to 20, to within 1% of its highest value."""
-    values = count_values(fact_qtl.where("pvalue BETWEEN 0 AND 1"), ["tissue_id"], association(F.col("pvalue")))
+    tested = fact_qtl.where("pvalue BETWEEN 0 AND 1")
+    values = tested.select("tissue_id", association(F.col("pvalue")).alias("value"), F.lit(1).alias("copies"))
     grid = {"grid_low": F.lit(0.0), "grid_high": F.lit(STRONGEST_ASSOCIATION)}
-    curves = materialize(bandwidths(values, ["tissue_id"]).withColumns(grid))
+    curves = materialize(bandwidths_by_histogram(values, ["tissue_id"], _HISTOGRAM_BIN_WIDTH).withColumns(grid))
     densities = kernel_density(values, ["tissue_id"], curves, points, _BINS_PER_BANDWIDTH)
     return grid_points(densities).select("tissue_id", "grid_no", "x", "n", "bandwidth", "density")
 
