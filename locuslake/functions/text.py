@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal or exponent notation with nothing around it. A plain cast would also accept 'NaN', ' 1' and '1d'.
-NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def is_number(text: Column) -> Column:
     """Whether the text is a number. False for null."""
-    return text.isNotNull() & text.rlike(NUMBER_PATTERN)
+    return text.isNotNull() & text.rlike(rf"\A{NUMBER}\z")
 
 
 def to_number(text: Column) -> Column:
@@ -29,6 +29,11 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def mapped(text: Column, mapping: Mapping[str, str | int]) -> Column:
+def mapped(text: Column, mapping: Mapping[str | int, str | int]) -> Column:
     """The value that a hand-written mapping gives the text, or null."""
     return F.coalesce(*(F.when(text == key, value) for key, value in mapping.items()), F.lit(None))
+
+
+def fingerprint(line_hash: Column) -> Column:
+    """An aggregate of 64-bit hashes that changes with any line. It adds up over the parts of a file."""
+    return F.sum(line_hash.cast("decimal(38, 0)"))

@@ -12,7 +12,7 @@ from locuslake.plans.data_sources import register_source
 from locuslake.plans.expression_load import load_matrices
 from locuslake.plans.gene_dimension import add_measured_genes
 from locuslake.plans.integrity import require_integrity
-from locuslake.plans.qtl_load import QtlDelivery
+from locuslake.plans.qtl_load import BYTES_PER_COMMIT, QtlDelivery
 from locuslake.plans.tissue_dimension import add_tissues, sample_metadata, stage_sample_metadata
 from locuslake.sources.delimited import read_sample_attributes
 from locuslake.sources.lines import read_lines
@@ -35,11 +35,18 @@ class Release:
     qtl_files: str
 
 
-def build_warehouse(spark: SparkSession, release: Release, path: str, backups: str | None = None) -> Warehouse:
+def build_warehouse(
+    spark: SparkSession,
+    release: Release,
+    path: str,
+    backups: str | None = None,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
+) -> Warehouse:
     """Create or extend the warehouse at `path`: dimensions first, then expression, then associations.
 
     Before any association is added, the warehouse is copied to a new folder under `backups`. Every step skips what
     is already stored, so running this again finishes a stopped build and leaves a finished one as it is.
+    Associations are committed in groups of whole tissues with about `bytes_per_commit` of files.
     """
     run = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
     staging, backups = f"{path}/staging/{run}", backups or f"{path}/backups"
@@ -58,7 +65,7 @@ def build_warehouse(spark: SparkSession, release: Release, path: str, backups: s
     delivery = QtlDelivery(warehouse, release.qtl_files, source_id)
     if not warehouse.fact_qtl.loads() or delivery.pending():
         warehouse.copy_to(f"{backups}/{run}")
-        delivery.load()
+        delivery.load(bytes_per_commit=bytes_per_commit)
 
     require_integrity(warehouse.star(), warehouse.dim_data_source.read())
     return warehouse

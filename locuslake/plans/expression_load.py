@@ -2,28 +2,32 @@
 
 Every sample column is loaded once: a commit stores a receipt for its columns along with their rows. Loading,
 resuming after a stop and retrying unplaced samples are therefore the same step, applied to different samples.
+Cells that are no number, lines of unknown genes and matrices that changed after they were loaded are quarantined.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake import schemas
 from locuslake.functions.identifiers import strip_version
 from locuslake.functions.text import is_number
 from locuslake.operators.joins import balanced_join
 from locuslake.plans.data_sources import FIRST_SOURCE_ID
 from locuslake.plans.tissue_matching import match_samples, remap_samples, unmatched_samples
 from locuslake.scratch import materialize
+from locuslake.session import run_together
 from locuslake.sources.matrices import Matrices
 from locuslake.sources.warehouse import Warehouse
 
 GENE_KEY = ["ensembl_id", "gene_symbol"]
 
+_COLUMN = ["source_id", "file_name", "sample_id"]
+
 
 def resolve_genes(gene_lines: DataFrame, dim_gene: DataFrame) -> DataFrame:
-    """Add the `gene_id` of every dimension row with the line's unversioned accession and, in any case, symbol."""
+    """Add every `gene_id` that the dimension has for the line's unversioned accession and, in any case, symbol."""
     return balanced_join(_with_gene_key(gene_lines), _gene_keys(dim_gene), GENE_KEY)
 
 
@@ -52,8 +56,9 @@ def retry_unplaced(
     default: int | None = None,
     source_id: int = FIRST_SOURCE_ID,
 ) -> None:
-    """Append the samples that the last load reported, through a mapping from detailed name to tissue id."""
-    placement = remap_samples(warehouse.unplaced_samples.read(), metadata, tissue_ids, default)
+    """Append the source's samples that no load could place, through a mapping from detailed name to tissue id."""
+    unplaced = warehouse.unplaced_samples.read().where(F.col("source_id") == source_id).drop("source_id")
+    placement = remap_samples(unplaced, metadata, tissue_ids, default)
     _load_placed(warehouse, matrices, placement, source_id, commits=1)
 
 
@@ -74,7 +79,7 @@ def reconcile(matrices: Matrices, metadata: DataFrame, dim_tissue: DataFrame, di
 
 
 def _gene_keys(dim_gene: DataFrame) -> DataFrame:
-    return dim_gene.select("ensembl_id", F.upper("gene_symbol").alias("gene_symbol"), "gene_id")
+    return dim_gene.select("ensembl_id", F.upper("gene_symbol").alias("gene_symbol"), "gene_id").distinct()
 
 
 def _with_gene_key(gene_lines: DataFrame) -> DataFrame:
@@ -83,19 +88,35 @@ def _with_gene_key(gene_lines: DataFrame) -> DataFrame:
 
 
 def _load_placed(warehouse: Warehouse, matrices: Matrices, placement: DataFrame, source_id: int, commits: int) -> None:
-    placement = materialize(placement)
-    placed = placement.where("tissue_id IS NOT NULL").drop("status").withColumn("source_id", F.lit(source_id))
-    columns = matrices.sample_columns().join(placed, "sample_id")
-    pending = columns.join(warehouse.fact_expr.receipts(), schemas.LOADED_SAMPLES.names, "left_anti")
-    pending = materialize(pending.withColumn("commit", F.pmod(F.xxhash64("sample_id"), F.lit(commits))))
+    source = F.lit(source_id).cast("long")
+    placement, dim_gene = materialize(placement), warehouse.dim_gene.read()
+    placed = placement.where("tissue_id IS NOT NULL").drop("status").withColumn("source_id", source)
+    columns = matrices.sample_columns().join(placed, "sample_id").join(matrices.fingerprints(), "file_name")
+    stored = warehouse.fact_expr.receipts().groupBy(*_COLUMN).agg(F.max("fingerprint").alias("stored"))
+    turn = F.pmod(F.xxhash64("sample_id"), F.lit(commits))
+    columns = materialize(columns.join(stored.withColumn("is_stored", F.lit(True)), _COLUMN, "left"))
+    if warehouse.fact_expr.loads():
+        changed = columns.where("stored <> fingerprint").select("source_id", "file_name", "fingerprint")
+        warehouse.changed_matrices.append_missing(changed.distinct())
 
     has_number = is_number(F.col("cell"))
+    gene_lines = _with_gene_key(matrices.gene_lines()).drop("line").withColumn("source_id", source)
+    unknown = balanced_join(gene_lines, _gene_keys(dim_gene), GENE_KEY, "left_anti")
     for commit in range(commits):
-        share = pending.where(F.col("commit") == commit).drop("commit")
+        share = columns.where(F.isnull("is_stored") & (turn == commit))
         if share.isEmpty():
             continue
-        warehouse.rejected_cells.append_missing(matrices.cells(share).where(~has_number))
-        cells = matrices.cells(share, resolve_genes(matrices.gene_lines(), warehouse.dim_gene.read()))
+        wanted = share.drop("fingerprint", "stored", "is_stored")
+        bad_cells = matrices.cells(wanted, matrices.flawed_lines()).where(~has_number)
+        quarantines = [
+            partial(warehouse.rejected_cells.append_missing, bad_cells),
+            partial(warehouse.unknown_matrix_genes.append_missing, unknown),
+        ]
+        run_together(warehouse.spark, quarantines)
+        cells = matrices.cells(wanted, resolve_genes(matrices.gene_lines(), dim_gene))
         warehouse.fact_expr.append(cells.where(has_number).withColumn("rpkm", F.col("cell").cast("double")), share)
+
     # A retry starts from this report, so samples leave it only once their rows are stored.
-    warehouse.unplaced_samples.rewrite(unmatched_samples(placement))
+    judged = placement.withColumn("source_id", source)
+    others = warehouse.unplaced_samples.read().join(judged, ["source_id", "sample_id"], "left_anti")
+    warehouse.unplaced_samples.rewrite(others.unionByName(unmatched_samples(placement).withColumn("source_id", source)))

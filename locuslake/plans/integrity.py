@@ -39,8 +39,13 @@ def count_violations(star: Star, dim_data_source: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, rules).fillna({"violations": 0})
 
 
-def require_integrity(star: Star, dim_data_source: DataFrame) -> None:
-    """Raise `IntegrityError`, naming every broken rule, unless there are no violations."""
+def require_integrity(star: Star, dim_data_source: DataFrame, shared_ids: bool = False) -> None:
+    """Raise `IntegrityError`, naming every broken rule, unless there are no violations.
+
+    With `shared_ids`, the symbols of one accession may have the same gene id.
+    """
+    if shared_ids:
+        star = star._replace(dim_gene=star.dim_gene.dropDuplicates(["gene_id", "ensembl_id"]))
     broken = count_violations(star, dim_data_source).where("violations > 0").collect()
     if broken:
         raise IntegrityError("; ".join(f"{table}: {rule} ({count})" for table, rule, count in broken))

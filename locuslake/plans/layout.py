@@ -1,28 +1,15 @@
-"""Copies of the facts that are laid out for lookups, and datasets for download.
+"""Copies of the facts that are laid out for lookups, and datasets for download."""
 
-Parquet has no indexes. A copy that is cut into ranges of a key and sorted by it does their job: the minimum and
-maximum kept for each row group let a reader skip everything that cannot hold the wanted key.
-"""
-
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locuslake.functions.evidence import STRONG_CUTOFF
 from locuslake.operators.joins import balanced_join
-from locuslake.operators.ranking import sorted_ranges
-from locuslake.operators.sizing import tasks_for
 from locuslake.plans.facts import filter_significant, with_tissue
 from locuslake.schemas import DOUBLE, INT, LONG, TEXT, columns
 from locuslake.sources.delimited import read_csv, write_csv
-
-# The later columns let a range boundary fall inside a hot gene or position.
-BY_POSITION = ("chromosome", "build_37_pos", "gene_id", "tissue_id")
-BY_GENE = ("gene_id", "chromosome", "build_37_pos", "tissue_id")
-BY_GENE_AND_TISSUE = ("gene_id", "tissue_id", "sample_id")
-
-ROW_GROUP_BYTES = 16 * 1024 * 1024
+from locuslake.sources.sorted_copy import BY_GENE, BY_GENE_AND_TISSUE, BY_POSITION, write_clustered
 
 DATASET = columns(
     tissue_id=LONG,
@@ -45,12 +32,6 @@ class QtlCopies(NamedTuple):
     by_gene: DataFrame
 
 
-def write_clustered(rows: DataFrame, keys: Sequence[str], path: str, group_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
-    """Copy a stored table to a new folder, sorted by `keys` across all files, and return the copy."""
-    sorted_ranges(rows, keys, tasks_for(rows)).write.option("parquet.block.size", group_bytes).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def cluster_qtls(fact_qtl: DataFrame, path: str) -> QtlCopies:
     """Store the association fact twice. One order cannot serve both lookups, as a variant may lie far from its gene."""
     return QtlCopies(

@@ -57,8 +57,7 @@ class Migration:
         buckets: Collection[int] = range(CHROMOSOME_BUCKETS),
     ) -> None:
         """Migrate, in one commit, those of the chosen slices that have no receipt yet. The default is all."""
-        if not self.rejected.loads():
-            self.rejected.append(incomplete_legacy(legacy))
+        self.rejected.append_missing(incomplete_legacy(legacy))
 
         chosen = legacy if tissues is None else legacy.where(F.col("tissue").isin(list(tissues)))
         bucket = F.explode(F.lit(sorted(set(buckets))).cast("array<int>"))

@@ -1,31 +1,46 @@
-"""From a folder of per-tissue association files to the association fact."""
+"""From a folder of per-tissue association files to the association fact.
 
-from collections.abc import Callable, Collection, Mapping
+Every line is stored, filtered by its p-value, or quarantined with a reason. A file's receipt counts each outcome.
+"""
+
+from collections.abc import Callable, Collection, Iterator, Mapping
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locuslake import schemas
 from locuslake.functions.evidence import LOAD_CUTOFF, nan_to_null
-from locuslake.functions.identifiers import strip_version, variant_fault, variant_parts, variant_tokens
+from locuslake.functions.identifiers import QTL_FILE_MARK, strip_version, variant_fault, variant_parts, variant_tokens
+from locuslake.functions.text import fingerprint
 from locuslake.operators.joins import balanced_join
 from locuslake.plans.data_sources import FIRST_SOURCE_ID
 from locuslake.plans.facts import filter_significant
 from locuslake.plans.gene_dimension import shared_gene_ids
 from locuslake.plans.tissue_matching import match_files
-from locuslake.schemas import TEXT
-from locuslake.scratch import cached
+from locuslake.scratch import cached, materialize
+from locuslake.sources.folders import size_and_time, total_bytes
 from locuslake.sources.literals import one_column
-from locuslake.sources.qtl_files import list_qtl_files, read_qtl_files, write_qtl_files
+from locuslake.sources.qtl_files import as_lines, list_qtl_files, read_qtl_lines, write_qtl_files
 from locuslake.sources.warehouse import Warehouse
 
 STATISTICS = ["beta", "tstat", "pvalue"]
+FILTERED, UNKNOWN_GENE = "filtered", "unknown_gene"
+BYTES_PER_COMMIT = 256 * 1024**3
+
+_FILE = ["source_id", "file_name"]
 
 
 def prefilter_files(spark: SparkSession, folder: str, target: str, cutoff: float = LOAD_CUTOFF) -> None:
-    """Copy the significant rows of every '.txt' file in a folder to a file of the same name in a new folder."""
+    """Copy the significant rows of every '.txt' file in a folder to a file of the same name in a new folder.
+
+    Lines that cannot be read are kept as a Parquet table in its subfolder `_unreadable/lines`.
+    """
     paths = [path for name, path in list_qtl_files(spark, folder).items() if name.endswith(".txt")]
-    write_qtl_files(filter_significant(read_qtl_files(spark, paths), cutoff), target)
+    is_faulty = F.isnotnull("line_fault")
+    with cached(read_qtl_lines(spark, paths).where((F.col("pvalue") < cutoff) | is_faulty)) as lines:
+        write_qtl_files(lines.where(~is_faulty), target)
+        lines.where(is_faulty).select("file_name", "line_fault", "line").write.parquet(f"{target}/_unreadable/lines")
 
 
 def without_nan(raw: DataFrame) -> DataFrame:
@@ -33,7 +48,7 @@ def without_nan(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: nan_to_null(F.col(name)) for name in STATISTICS})
 
 
-def parse_qtls(raw: DataFrame) -> DataFrame:
+def parse_qtls(raw: DataFrame, *passed_on: str) -> DataFrame:
     """Raw rows in staging form: the gene without its version, and the variant's fields or a `reject_reason`."""
     tokens = F.col("tokens")
     parts, is_valid = variant_parts(tokens), F.col("reject_reason").isNull()
@@ -50,35 +65,39 @@ def parse_qtls(raw: DataFrame) -> DataFrame:
             F.when(is_valid, parts.a2).alias("a2"),
             *STATISTICS,
             "reject_reason",
+            *passed_on,
         )
     )
 
 
 def stage_qtls(raw: DataFrame, file_report: DataFrame, cutoff: float = LOAD_CUTOFF) -> DataFrame:
-    """The significant rows, parsed and stamped with their file's tissue and source.
+    """Every line, parsed and stamped with its file's tissue and source, and with any `reject_reason`.
 
-    The rows of a file without a tissue are rejected with that file's status.
+    A line that fails the cut-off is kept only to be counted, without its content. The others of a file without a
+    tissue are rejected with that file's status.
     """
+    passes = F.col("pvalue") < cutoff
+    content = {name: F.when(passes, F.col(name)) for name in schemas.QTL_FILE.names}
+    fault = F.coalesce("line_fault", F.when(passes, None).otherwise(FILTERED))
+    lines = as_lines(raw).withColumns(content | {"line_fault": fault, "line_hash": _line_hash()})
+    parsed = parse_qtls(lines, "line_fault", "line", "line_hash", "modified_at")
+
     files = file_report.select("file_name", "status", "tissue_id", "source_id")
     file_fault = F.when(F.col("tissue_id").isNull(), F.concat("status", F.lit("_file")))
     # An inner join would make the optimizer test every row's file name first, working it out several times over.
-    stamped = balanced_join(parse_qtls(filter_significant(raw, cutoff)), files, "file_name", "left")
-    stamped = stamped.fillna({"status": "unreported"})
-    return stamped.withColumn("reject_reason", F.coalesce(file_fault, "reject_reason")).drop("status")
+    stamped = balanced_join(parsed, files, "file_name", "left").fillna({"status": "unreported"})
+    reason = F.coalesce("line_fault", file_fault, "reject_reason")
+    return stamped.withColumn("reject_reason", reason).drop("status", "line_fault")
 
 
-def resolve_genes(staged: DataFrame, dim_gene: DataFrame, merge_aliases: bool = False) -> DataFrame:
-    """One row per staged row and dimension row of its accession, with `gene_id`. Unknown genes drop out.
-
-    With `merge_aliases`, dimension rows that share an id count once, as a compact dimension requires.
-    """
-    keys = dim_gene.select("ensembl_id", "gene_id")
-    return balanced_join(staged, keys.distinct() if merge_aliases else keys, "ensembl_id")
+def resolve_genes(staged: DataFrame, dim_gene: DataFrame) -> DataFrame:
+    """One row per staged row and `gene_id` of its accession. Symbols that share an id count once."""
+    return balanced_join(staged, dim_gene.select("ensembl_id", "gene_id").distinct(), "ensembl_id")
 
 
-def rejected_rows(staged: DataFrame) -> DataFrame:
-    """The staged rows that go to the quarantine."""
-    return staged.where("reject_reason IS NOT NULL")
+def rejected_rows(staged: DataFrame, dim_gene: DataFrame) -> DataFrame:
+    """The staged rows that go to the quarantine: malformed ones, and those of unknown genes."""
+    return staged.where(F.col("reject_reason") != FILTERED).unionByName(_of_unknown_genes(staged, dim_gene))
 
 
 def fact_rows(staged: DataFrame, dim_gene: DataFrame) -> DataFrame:
@@ -86,6 +105,25 @@ def fact_rows(staged: DataFrame, dim_gene: DataFrame) -> DataFrame:
     return resolve_genes(staged.where("reject_reason IS NULL"), dim_gene)
 
 
+def file_receipts(files: DataFrame, staged: DataFrame, dim_gene: DataFrame, stream: str | None = None) -> DataFrame:
+    """For each file with a tissue: which version was read, by which `stream`, and what became of its lines."""
+    reason = F.col("reject_reason")
+    is_line = ~reason.eqNullSafe(UNKNOWN_GENE)
+    # A line of an unknown gene appears a second time, only to be counted as such.
+    lines = staged.unionByName(_of_unknown_genes(staged, dim_gene))
+    counts = lines.groupBy("file_name").agg(
+        F.max("modified_at").alias("modified_at"),
+        fingerprint(F.when(is_line, F.col("line_hash"))).alias("fingerprint"),
+        F.count_if(is_line).alias("n_lines"),
+        F.count_if(reason == FILTERED).alias("n_filtered"),
+        F.count_if(is_line & (reason != FILTERED)).alias("n_rejected"),
+        F.count_if(~is_line).alias("n_unknown_gene"),
+        (F.count_if(reason.isNull()) - F.count_if(~is_line)).alias("n_stored"),
+    )
+    receipts = files.where("tissue_id IS NOT NULL").join(counts, "file_name", "left")
+    return receipts.fillna(0, [*schemas.LINE_COUNTS, "fingerprint"]).withColumn("stream", F.lit(stream))
+
+
 def resolve_shared_genes(raw: DataFrame, dim_gene: DataFrame, cutoff: float = LOAD_CUTOFF) -> DataFrame:
     """Key the significant raw rows by one `shared_gene_id` per accession, so that aliases multiply nothing."""
     rows = filter_significant(raw, cutoff).withColumn("ensembl_id", strip_version(F.col("ensembl_id")))
@@ -120,7 +158,11 @@ def reconcile(raw: DataFrame, dim_gene: DataFrame, cutoff: float = LOAD_CUTOFF)
 
 
 class QtlDelivery:
-    """A folder of association files, matched to the tissues of a warehouse. The match is kept as its file report."""
+    """A folder of association files, matched to the tissues of a warehouse. The match is kept as its file report.
+
+    The report also names the files that are 'hidden' from Spark by their name, and those whose content has 'changed'
+    since they were loaded. Only `reload` takes a changed file.
+    """
 
     def __init__(
         self,
@@ -131,40 +173,100 @@ class QtlDelivery:
         cutoff: float = LOAD_CUTOFF,
         header: bool = True,
     ) -> None:
-        self._warehouse, self._cutoff, self._header = warehouse, cutoff, header
+        self._warehouse, self._folder, self._cutoff, self._header = warehouse, folder, cutoff, header
         self._paths = list_qtl_files(warehouse.spark, folder)
-        listing = one_column(warehouse.spark, "file_name", TEXT, self._paths)
+        hidden = [name for name in list_qtl_files(warehouse.spark, folder, hidden=True) if name.endswith(QTL_FILE_MARK)]
+        listing = one_column(warehouse.spark, "file_name", schemas.TEXT, [*self._paths, *hidden])
+
+        name = F.col("file_name")
+        status = F.when(name.isin(hidden), "hidden").when(name.isin(self._changed_files(source_id)), "changed")
+        findings = {
+            "status": status.otherwise(F.col("status")),
+            "tissue_id": F.when(~name.isin(hidden), F.col("tissue_id")),
+            "source_id": F.lit(source_id),
+        }
         report = match_files(listing, warehouse.dim_tissue.read(), overrides)
-        warehouse.file_report.rewrite(report.withColumn("source_id", F.lit(source_id)))
+        warehouse.file_report.rewrite(report.withColumns(findings))
         self._loadable = warehouse.file_report.read().where("tissue_id IS NOT NULL")
 
     def pending(self) -> dict[int, list[str]]:
         """The names of the files that have a tissue but no receipt, by tissue id."""
-        receipts = self._warehouse.fact_qtl.receipts()
-        return _names_by_tissue(self._loadable.join(receipts, ["source_id", "file_name"], "left_anti"))
+        return _names_by_tissue(self._loadable.join(self._warehouse.fact_qtl.receipts(), _FILE, "left_anti"))
 
-    def load(self, tissue_ids: Collection[int] | None = None, tissues_per_commit: int | None = None) -> list[int]:
+    def load(
+        self,
+        tissue_ids: Collection[int] | None = None,
+        tissues_per_commit: int | None = None,
+        bytes_per_commit: int = BYTES_PER_COMMIT,
+    ) -> list[int]:
         """Append the pending files, by default those of all tissues, and return the tissues that were loaded.
 
-        Each commit stores whole tissues along with a receipt. After a stop, calling this again does what is left.
+        Each commit stores whole tissues along with a receipt, and is closed once it has `tissues_per_commit` or else
+        `bytes_per_commit`. After a stop, calling this again does what is left.
         """
         pending = self.pending()
-        tissues = sorted(tissue for tissue in pending if tissue_ids is None or tissue in tissue_ids)
-        for commit in batched(tissues, tissues_per_commit or max(len(tissues), 1)):
+        if tissue_ids is not None:
+            pending = {tissue: names for tissue, names in pending.items() if tissue in tissue_ids}
+        by_count = tissues_per_commit and batched(sorted(pending), tissues_per_commit)
+        for commit in by_count or self._commits(pending, bytes_per_commit):
             self._store([name for tissue in commit for name in pending[tissue]], self._warehouse.fact_qtl.append)
-        return tissues
+        return sorted(pending)
 
     def reload(self) -> None:
-        """Replace every batch for which the files hold a row, whether or not they were loaded before."""
-        names = [name for names in _names_by_tissue(self._loadable).values() for name in names]
-        self._store(names, self._warehouse.fact_qtl.replace_batches)
+        """Replace every batch for which the files hold a row, whether or not they were loaded before.
+
+        Other files that those batches came from count as not loaded afterwards.
+        """
+        fact = self._warehouse.fact_qtl
+
+        def replace(rows: DataFrame, receipts: DataFrame) -> None:
+            # A batch without new rows stays as it is, and so must its receipts.
+            receipts = materialize(receipts)
+            fact.replace_batches(rows, receipts.join(receipts.where("n_stored > 0"), "tissue_id", "left_semi"))
+
+        self._store([name for names in _names_by_tissue(self._loadable).values() for name in names], replace)
+
+    def _commits(self, pending: Mapping[int, list[str]], limit: int) -> Iterator[list[int]]:
+        spark, commit, size = self._warehouse.spark, [], 0
+        fits_one = total_bytes(spark, self._folder) < limit
+        for tissue in sorted(pending):
+            commit.append(tissue)
+            size += 0 if fits_one else sum(size_and_time(spark, self._paths[name])[0] for name in pending[tissue])
+            if size >= limit:
+                yield commit
+                commit, size = [], 0
+        if commit:
+            yield commit
+
+    def _changed_files(self, source_id: int) -> list[str]:
+        """The loaded files whose content differs now. Only those with another time of modification are read."""
+        spark, fact = self._warehouse.spark, self._warehouse.fact_qtl
+        if not fact.loads():
+            return []
+        receipts = fact.receipts().where((F.col("source_id") == source_id) & F.col("file_name").isin(list(self._paths)))
+        loaded = receipts.groupBy("file_name").agg(F.max("modified_at"), F.sum("fingerprint")).collect()
+        touched = {name: was for name, time, was in loaded if time != size_and_time(spark, self._paths[name])[1]}
+        now = dict(self._lines(touched).groupBy("file_name").agg(fingerprint(_line_hash())).collect())
+        return [name for name, was in touched.items() if now.get(name, 0) != was]
+
+    def _lines(self, names: Collection[str]) -> DataFrame:
+        return read_qtl_lines(self._warehouse.spark, [self._paths[name] for name in names], self._header)
 
     def _store(self, names: list[str], write: Callable[[DataFrame, DataFrame], None]) -> None:
-        files = self._loadable.where(F.col("file_name").isin(names))
-        raw = read_qtl_files(self._warehouse.spark, [self._paths[name] for name in names], self._header)
-        with cached(stage_qtls(raw, files, self._cutoff)) as staged:
-            self._warehouse.rejected_qtls.append_missing(rejected_rows(staged))
-            write(fact_rows(staged, self._warehouse.dim_gene.read()), files)
+        files, dim_gene = self._loadable.where(F.col("file_name").isin(names)), self._warehouse.dim_gene.read()
+        with cached(stage_qtls(self._lines(names), files, self._cutoff)) as staged:
+            self._warehouse.rejected_qtls.append_missing(rejected_rows(staged, dim_gene))
+            write(fact_rows(staged, dim_gene), file_receipts(files, staged, dim_gene))
+
+
+def _line_hash() -> Column:
+    return F.xxhash64(*schemas.QTL_FILE.names, "line")
+
+
+def _of_unknown_genes(staged: DataFrame, dim_gene: DataFrame) -> DataFrame:
+    valid = staged.where("reject_reason IS NULL")
+    unknown = balanced_join(valid, dim_gene.select("ensembl_id"), "ensembl_id", "left_anti")
+    return unknown.withColumn("reject_reason", F.lit(UNKNOWN_GENE))
 
 
 def _names_by_tissue(files: DataFrame) -> dict[int, list[str]]:

@@ -4,31 +4,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake import schemas
-from locuslake.functions.genome import chromosome_number
+from locuslake.functions.genome import chromosome_number, strip_chr
+from locuslake.functions.text import fingerprint
+from locuslake.operators.joins import balanced_join
+from locuslake.operators.pushdown import likely_matches
 from locuslake.operators.sizing import measured
+from locuslake.plans import peaks
 from locuslake.scratch import cached, materialize
 from locuslake.sources.gwas_uploads import LINE_FAULTS, parse_uploads, upload_layouts
 from locuslake.sources.lines import read_lines
 from locuslake.sources.table import Table
+from locuslake.sources.warehouse import Star
 
 
 class Uploads:
-    """Users' GWAS files as one validated table at `path`, beside the files and lines that were turned away."""
+    """Users' GWAS files as one validated table at `path`, beside the files and lines that were turned away.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        file_names = schemas.columns(file_name=schemas.TEXT)
-        self.results = Table(spark, f"{path}/results", schemas.GWAS_UPLOAD, receipt_schema=file_names)
+    With a catalogue of `variants`, files that have rsIDs in place of coordinates are located through it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, variants: DataFrame | None = None) -> None:
+        self._variants = variants
+        schema = schemas.GWAS_UPLOAD if variants is None else schemas.LOCATED_UPLOAD
+        self.results = Table(spark, f"{path}/results", schema, receipt_schema=schemas.LOADED_UPLOADS)
         self.rejected_files = Table(spark, f"{path}/rejected_files", schemas.REJECTED_UPLOADS)
         self.rejected_lines = Table(spark, f"{path}/rejected_lines", schemas.REJECTED_LINES)
 
     def ingest(self, lines: DataFrame) -> None:
-        """Append the files that were not taken in before. `rejected_files` lists those that lack a column."""
-        layouts = materialize(upload_layouts(lines).join(self.results.receipts(), "file_name", "left_anti"))
+        """Take in the files that are new. A usable file whose content has changed replaces its earlier version.
+
+        `rejected_files` lists those that lack a column.
+        """
+        versions = lines.groupBy("file_name").agg(fingerprint(F.xxhash64("line_no", "line")).alias("fingerprint"))
+        receipts = self.results.receipts()
+        layouts = upload_layouts(lines, accept_rsids=self._variants is not None).join(versions, "file_name")
+        layouts = materialize(layouts.join(receipts, schemas.LOADED_UPLOADS.names, "left_anti"))
         is_usable = F.size("missing_columns") == 0
         self.rejected_files.rewrite(layouts.where(~is_usable))
-        with cached(parse_uploads(lines, layouts)) as parsed:
-            self.rejected_lines.append_missing(parsed.where("reject_reason IS NOT NULL"))
-            self.results.append(parsed.where("reject_reason IS NULL"), receipt=layouts.where(is_usable))
+
+        taken, parsed = layouts.where(is_usable).select(*receipts.columns), parse_uploads(lines, layouts)
+        with cached(parsed if self._variants is None else locate_lines(parsed, self._variants)) as judged:
+            self.rejected_lines.append_missing(judged.where("reject_reason IS NOT NULL"))
+            valid = judged.where("reject_reason IS NULL").select(*self.results.schema.names)
+            if receipts.join(taken, "file_name", "left_semi").isEmpty():
+                self.results.append(valid, taken)
+            else:
+                others = balanced_join(self.results.read(), taken, "file_name", "left_anti")
+                other_receipts = receipts.join(taken, "file_name", "left_anti")
+                self.results.rewrite(others.unionByName(valid), other_receipts.unionByName(taken))
+
+
+def locate_lines(parsed: DataFrame, variants: DataFrame) -> DataFrame:
+    """Put each valid line that has only an rsID at every place of it, or reject it as unknown. Adds `located_by`."""
+    parsed = materialize(parsed.withColumn("located_by", F.when(F.isnull("snp"), "position").otherwise("rsid")))
+    is_named = F.isnotnull("snp") & F.isnull("reject_reason")
+    named = parsed.where(is_named).drop("chromosome", "build_37_pos")
+    catalogue = likely_matches(variants, named, ["snp"])
+    places = catalogue.select("snp", strip_chr(F.col("chr")).alias("chromosome"), F.col("pos").alias("build_37_pos"))
+    located = balanced_join(named, measured(places.distinct()), "snp", "left")
+    unknown = F.when(F.isnull("build_37_pos"), "unknown_rsid")
+    return parsed.where(~is_named).unionByName(located.withColumn("reject_reason", unknown))
+
+
+def profile_uploads(spark: SparkSession, folder: str, variants: DataFrame, star: Star, path: str) -> DataFrame:
+    """From a folder of GWAS files to each file's peak on each autosome, and the genes with associations under it.
+
+    The located results, the unusable files and the rejected lines are kept as `Uploads` at `path`.
+    """
+    stored = Uploads(spark, path, variants)
+    stored.ingest(read_lines(spark, folder))
+    results = stored.results.read().withColumn("chromosome", chromosome_number(F.col("chromosome")))
+    found = peaks.chromosome_peaks(results.where("chromosome BETWEEN 1 AND 22"), ["file_name", "located_by"])
+    return peaks.with_gene_counts(star.fact_qtl, star.dim_gene, found).select(
+        "file_name", "chromosome", "gene_symbol", "located_by", "lead_pos", "lead_p", *peaks.PEAK_ENDS, "n_qtls"
+    )
 
 
 def valid_uploads(lines: DataFrame) -> DataFrame:
@@ -60,10 +109,15 @@ def normalize_uploads(results: DataFrame) -> DataFrame:
     )
 
 
-def read_gwas(spark: SparkSession, path: str) -> DataFrame:
-    """The valid lines of a GWAS file, normalized. Raises `ValueError` if its header lacks a required column."""
+def read_gwas(spark: SparkSession, path: str, variants: DataFrame | None = None) -> DataFrame:
+    """The valid lines of a GWAS file, normalized. Raises `ValueError` if its header lacks a required column.
+
+    With a catalogue of `variants`, the file may have rsIDs in place of coordinates.
+    """
     lines = read_lines(spark, path)
-    unusable = upload_layouts(lines).where(F.size("missing_columns") > 0).first()
-    if unusable:
+    layouts = materialize(upload_layouts(lines, accept_rsids=variants is not None))
+    if unusable := layouts.where(F.size("missing_columns") > 0).first():
         raise ValueError(f"{unusable.file_name} has no column {' or '.join(unusable.missing_columns)}")
-    return normalize_uploads(valid_uploads(lines))
+    parsed = parse_uploads(lines, layouts)
+    judged = parsed if variants is None else locate_lines(parsed, variants)
+    return normalize_uploads(judged.where("reject_reason IS NULL"))

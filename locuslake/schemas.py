@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -17,6 +18,7 @@ LONG = LongType()
 DOUBLE = DoubleType()
 TEXT = StringType()
 TIME = TimestampType()
+FINGERPRINT = DecimalType(38, 0)
 
 
 def columns(**types: DataType) -> StructType:
@@ -68,6 +70,7 @@ COMPACT_GENE = columns(
 
 # Deliveries.
 QTL_FILE = columns(ensembl_id=TEXT, snp_id=TEXT, beta=DOUBLE, tstat=DOUBLE, pvalue=DOUBLE)
+QTL_LINES = extended(QTL_FILE, file_name=TEXT, modified_at=LONG, line_fault=TEXT, line=TEXT)
 QTL_RAW = columns(
     file_name=TEXT, ensembl_id=TEXT, snp_id=TEXT, beta=DOUBLE, tstat=DOUBLE, pvalue=DOUBLE, written_at=TIME
 )
@@ -92,6 +95,9 @@ GWAS_SUMMARY = columns(study=TEXT, snp=TEXT, chr=TEXT, pos=LONG, p=DOUBLE, effec
 GWAS_UPLOAD = columns(
     file_name=TEXT, line_no=LONG, chromosome=TEXT, build_37_pos=LONG, pvalue=DOUBLE, extras=ArrayType(TEXT)
 )
+LOCATED_UPLOAD = columns(
+    file_name=TEXT, line_no=LONG, located_by=TEXT, chromosome=TEXT, build_37_pos=LONG, pvalue=DOUBLE
+)
 SEARCHES = columns(
     search_id=LONG,
     kind=TEXT,
@@ -107,12 +113,26 @@ SEARCHES = columns(
 )
 
 # What the loads record about themselves.
-LOADED_FILES = columns(source_id=LONG, tissue_id=LONG, file_name=TEXT)
-LOADED_SAMPLES = columns(source_id=LONG, file_name=TEXT, sample_id=TEXT)
+LINE_COUNTS = dict.fromkeys(["n_lines", "n_filtered", "n_rejected", "n_unknown_gene", "n_stored"], LONG)
+LOADED_FILES = columns(
+    source_id=LONG,
+    tissue_id=LONG,
+    file_name=TEXT,
+    stream=TEXT,
+    modified_at=LONG,
+    fingerprint=FINGERPRINT,
+    **LINE_COUNTS,
+)
+LOADED_SAMPLES = columns(source_id=LONG, file_name=TEXT, sample_id=TEXT, fingerprint=FINGERPRINT)
+LOADED_UPLOADS = columns(file_name=TEXT, fingerprint=FINGERPRINT)
+CHANGED_MATRICES = columns(source_id=LONG, file_name=TEXT, fingerprint=FINGERPRINT)
 MIGRATED_SLICES = columns(tissue=LONG, bucket=INT)
 FILE_REPORT = columns(file_name=TEXT, file_key=TEXT, n_matches=INT, status=TEXT, tissue_id=LONG, source_id=LONG)
-UNPLACED_SAMPLES = columns(sample_id=TEXT, status=TEXT)
-REJECTED_QTLS = extended(QTL_FILE, file_name=TEXT, reject_reason=TEXT, source_id=LONG)
+UNPLACED_SAMPLES = columns(sample_id=TEXT, status=TEXT, source_id=LONG)
+REJECTED_QTLS = extended(QTL_FILE, file_name=TEXT, reject_reason=TEXT, source_id=LONG, line=TEXT)
+SET_ASIDE_QTLS = extended(FACT_QTL, reject_reason=TEXT, origin=TEXT)
+SET_ASIDE_LEVELS = extended(FACT_EXPR, reject_reason=TEXT, origin=TEXT)
+UNKNOWN_MATRIX_GENES = columns(file_name=TEXT, line_no=LONG, ensembl_id=TEXT, gene_symbol=TEXT, source_id=LONG)
 REJECTED_CELLS = columns(file_name=TEXT, line_no=LONG, column_no=INT, sample_id=TEXT, cell=TEXT, source_id=LONG)
 REJECTED_LINES = columns(file_name=TEXT, line_no=LONG, line=TEXT, reject_reason=TEXT)
 REJECTED_UPLOADS = columns(file_name=TEXT, missing_columns=ArrayType(TEXT))

@@ -51,5 +51,5 @@ class Dataset:
     def working_copy(self, *names: str) -> Warehouse:
         """A new warehouse in the shared scratch folder that holds the named tables, for jobs that write."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-        warehouse.append(**{name: self[name] for name in names})
+        warehouse.create(**{name: self[name] for name in names})
         return warehouse

@@ -25,6 +25,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and those above it, unless it exists."""
+    file_system, hadoop_path = locate(spark.sparkContext, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes of a file or of the files in a folder, and their latest change in milliseconds since 1970."""
+    file_system, hadoop_path = locate(spark.sparkContext, path)
+    parts = [(status.getLen(), status.getModificationTime()) for status in file_system.listStatus(hadoop_path)]
+    return sum(size for size, _ in parts), max((time for _, time in parts), default=0)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The bytes of everything in a folder."""
+    file_system, hadoop_path = locate(spark.sparkContext, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to `folder`, that match a wildcard pattern."""
     file_system, path = locate(spark.sparkContext, f"{literal(folder)}/{pattern}")

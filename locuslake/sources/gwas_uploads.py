@@ -9,8 +9,9 @@ from locuslake.functions.identifiers import POSITION_DIGITS
 from locuslake.functions.text import is_digits, to_number
 from locuslake.operators.joins import balanced_join
 
-# The columns that a header must name, and the delimiters that it is searched for, in order.
+# The columns that a header must name, the one that can stand in for the first two, and the delimiters, in order.
 REQUIRED_COLUMNS = ["CHR", "POS", "P"]
+RSID_COLUMN = "SNP"
 DELIMITERS = ["\t", ",", ";"]
 FALLBACK_DELIMITER = " "
 
@@ -18,8 +19,11 @@ FALLBACK_DELIMITER = " "
 LINE_FAULTS = ["wrong_field_count", "bad_chromosome", "bad_position", "bad_pvalue"]
 
 
-def upload_layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its `delimiter`, its header's `names`, the `places` of the required ones, and `missing_columns`."""
+def upload_layouts(lines: DataFrame, accept_rsids: bool = False) -> DataFrame:
+    """Per file: its `delimiter`, its header's `names`, the `places` of the required ones, and `missing_columns`.
+
+    With `accept_rsids`, a file that lacks coordinates but names SNP and P misses nothing, and has an `rsid_place`.
+    """
     header = F.col("line")
     delimiter = F.coalesce(*(F.when(header.contains(mark), mark) for mark in DELIMITERS), F.lit(FALLBACK_DELIMITER))
     headers = lines.where("line_no = 1").select(
@@ -27,13 +31,23 @@ def upload_layouts(lines: DataFrame) -> DataFrame:
     )
     upper_names = F.transform("names", lambda name: F.upper(name))
     places = [(F.array_position(upper_names, name) - 1).cast("int") for name in REQUIRED_COLUMNS]
+    missing = F.array_except(F.lit(REQUIRED_COLUMNS), upper_names)
+    rsid_number = F.array_position(upper_names, RSID_COLUMN)
+    by_rsid = F.lit(accept_rsids) & (rsid_number > 0) & (F.size(missing) > 0) & ~F.array_contains(missing, "P")
     return headers.withColumns(
-        {"places": F.array(*places), "missing_columns": F.array_except(F.lit(REQUIRED_COLUMNS), upper_names)}
+        {
+            "places": F.array(*places),
+            "rsid_place": F.when(by_rsid, (rsid_number - 1).cast("int")),
+            "missing_columns": F.when(by_rsid, F.array()).otherwise(missing),
+        }
     )
 
 
 def parse_uploads(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per data line of a usable file, with its typed columns, its `extras` and any `reject_reason`."""
+    """One row per data line of a usable file, with its typed columns, its `extras` and any `reject_reason`.
+
+    The lines of a file that is accepted for its rsIDs have an `snp`, and need no coordinates.
+    """
     usable = layouts.where(F.size("missing_columns") == 0)
     rows = balanced_join(lines.where("line_no > 1"), usable, "file_name")
     rows = rows.withColumn("fields", F.split("line", F.col("delimiter")))
@@ -46,7 +60,8 @@ def parse_uploads(lines: DataFrame, layouts: DataFrame) -> DataFrame:
             "pvalue": valid_pvalue(to_number(pvalue)),
         }
     )
-    failures = [F.size("fields") != F.size("names"), *map(F.isnull, ("chromosome", "build_37_pos", "pvalue"))]
+    unplaced = [F.isnull("rsid_place") & F.isnull(name) for name in ("chromosome", "build_37_pos")]
+    failures = [F.size("fields") != F.size("names"), *unplaced, F.isnull("pvalue")]
     reason = F.coalesce(*(F.when(failure, fault) for failure, fault in zip(failures, LINE_FAULTS, strict=True)))
     return typed.select(
         "file_name",
@@ -55,6 +70,7 @@ def parse_uploads(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         "chromosome",
         "build_37_pos",
         "pvalue",
+        F.get("fields", F.col("rsid_place")).alias("snp"),
         _extras().alias("extras"),
         reason.alias("reject_reason"),
     )

@@ -7,7 +7,7 @@ into an array, not into columns, and meets its file's header before it is explod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.functions.text import or_empty, to_number
+from locuslake.functions.text import NUMBER, fingerprint, or_empty, to_number
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.sizing import measured, use_all_cores
 
@@ -44,6 +44,17 @@ class Matrices:
             "file_name", "line_no", "line", _id_field(0).alias("ensembl_id"), _id_field(1).alias("gene_symbol")
         )
 
+    def flawed_lines(self) -> DataFrame:
+        """The data lines that are shorter than their header or hold a cell that is no number. No line is split."""
+        widths = self._headers.select("file_name", _tabs(F.col("header")).alias("_tabs"))
+        cells = F.substring("line", F.length(F.substring_index("line", "\t", FIRST_SAMPLE_COLUMN - 1)) + 1, 2**31 - 1)
+        is_flawed = (_tabs(F.col("line")) < F.col("_tabs")) | cells.rlike(rf"\t(?!{NUMBER}(?:\t|\z))")
+        return balanced_join(self.gene_lines(), widths, "file_name").where(is_flawed).drop("_tabs")
+
+    def fingerprints(self) -> DataFrame:
+        """Per `file_name`, a `fingerprint` of its content."""
+        return self._lines.groupBy("file_name").agg(fingerprint(F.xxhash64("line_no", "line")).alias("fingerprint"))
+
     def genes(self) -> DataFrame:
         """`matrix_id` and `gene_symbol` of every data line. An absent symbol reads as empty."""
         return self.gene_lines().select(
@@ -78,6 +89,10 @@ class Matrices:
         )
 
 
+def _tabs(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t")))
+
+
 def _id_field(index: int) -> Column:
     """One of the two fields before the samples, found without splitting the rest of the line."""
     return F.get(F.split(F.substring_index("line", "\t", FIRST_SAMPLE_COLUMN - 1), "\t"), index)

@@ -13,33 +13,55 @@ from locuslake import schemas
 from locuslake.sources.folders import exists, literal, matching, unescaped
 from locuslake.sources.literals import no_rows
 
+# How files say that a statistic is missing, besides leaving the field empty or writing NaN.
+MISSING_MARKS = ["NA", "N/A", "NULL", "."]
+
 _FOLDER_PREFIX = "file_name="
 _COLUMNS = ["file_name", *schemas.QTL_FILE.names]
 _UNQUOTED_TSV = {"sep": "\t", "quote": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# All fields are read as text, so the only lines that the reader takes for corrupt have too few or too many.
+_AS_TEXT = schemas.columns(**dict.fromkeys([*schemas.QTL_FILE.names, "misshapen"], schemas.TEXT))
+_READING = dict(_UNQUOTED_TSV, recursiveFileLookup=True, columnNameOfCorruptRecord="misshapen", columnPruning=False)
+
 
-def list_qtl_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of every file in a delivery folder, by name. Hidden entries are left out."""
+def list_qtl_files(spark: SparkSession, folder: str, hidden: bool = False) -> dict[str, str]:
+    """The path of every file in a delivery folder, by name: the ordinary ones, or those that Spark will not read."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"{folder} does not exist")
-    entries = [entry for entry in matching(spark, folder, "*") if not entry.startswith(("_", "."))]
+    entries = matching(spark, folder, "[_.]*" if hidden else "[^_.]*")
     return {_name_of(entry): f"{folder}/{entry}" for entry in entries}
 
 
-def read_qtl_files(spark: SparkSession, paths: Collection[str], header: bool = True) -> DataFrame:
-    """The rows of the given files, each with its `file_name`. A statistic that is no number is read as null."""
+def read_qtl_lines(spark: SparkSession, paths: Collection[str], header: bool = True) -> DataFrame:
+    """Every data line of the given files that is not blank, in the columns of `schemas.QTL_LINES`.
+
+    A line without five fields, or whose p-value is neither a number nor marked as missing, has a `line_fault` and its
+    `line`, and no statistics. Any other statistic that is no number is read as null.
+    """
     if not paths:
-        return no_rows(spark, schemas.QTL_RAW).select(*_COLUMNS)
-    reader = spark.read.options(**_UNQUOTED_TSV, header=header, recursiveFileLookup=True)
-    return _with_file_name(reader.csv([literal(path) for path in paths], schemas.QTL_FILE))
+        return no_rows(spark, schemas.QTL_LINES)
+    return _parsed(spark.read.options(**_READING, header=header).csv([literal(path) for path in paths], _AS_TEXT))
+
+
+def read_qtl_files(spark: SparkSession, paths: Collection[str], header: bool = True) -> DataFrame:
+    """The same lines as just their `file_name` and their five columns."""
+    return read_qtl_lines(spark, paths, header).select(*_COLUMNS)
 
 
 def stream_qtl_files(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
-    """The rows of the files that arrive in a folder, as a stream."""
-    reader = spark.readStream.options(**_UNQUOTED_TSV, header=True, recursiveFileLookup=True)
+    """The lines of the files that arrive in a folder, as a stream."""
+    reader = spark.readStream.options(**_READING, header=True)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return _with_file_name(reader.csv(folder, schemas.QTL_FILE))
+    return _parsed(reader.csv(folder, _AS_TEXT))
+
+
+def as_lines(raw: DataFrame) -> DataFrame:
+    """Raw rows from any source in the columns of `schemas.QTL_LINES`. What only text files have is null."""
+    lacking = [field for field in schemas.QTL_LINES if field.name not in raw.columns]
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
+    return raw.withColumns(absent).select(*schemas.QTL_LINES.names)
 
 
 def write_qtl_files(rows: DataFrame, folder: str) -> None:
@@ -52,15 +74,24 @@ def _name_of(entry: str) -> str:
     return unquote(entry.removeprefix(_FOLDER_PREFIX)) if entry.startswith(_FOLDER_PREFIX) else entry
 
 
-def _with_file_name(rows: DataFrame) -> DataFrame:
+def _parsed(fields: DataFrame) -> DataFrame:
+    is_whole, written_p = F.isnull("misshapen"), F.col("pvalue")
+    unreadable_p = written_p.try_cast("double").isNull() & ~F.upper(written_p).isin(MISSING_MARKS)
+    fault = F.when(~is_whole, "wrong_field_count").when(unreadable_p, "bad_pvalue")
+    rejoined = F.concat_ws("\t", *(F.coalesce(name, F.lit("")) for name in schemas.QTL_FILE.names))
+    typed = {field.name: F.when(is_whole, F.col(field.name).try_cast(field.dataType)) for field in schemas.QTL_FILE}
+    described = {"line_fault": fault, "line": F.when(fault.isNotNull(), F.coalesce("misshapen", rejoined))}
+    return _with_file(fields).withColumns(typed | described).select(*schemas.QTL_LINES.names)
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
     """A name is escaped as part of a URI and, if it is a folder's, once before that as a partition value."""
     parent, name = F.col("parent"), F.col("file_name")
     in_folder = parent.startswith(_FOLDER_PREFIX)
     escaped = F.when(in_folder, F.substring_index(parent, "=", -1)).otherwise(F.col("_metadata.file_name"))
     return (
         rows.withColumn("parent", F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
-        .withColumn("file_name", escaped)
+        .withColumns({"file_name": escaped, "modified_at": F.unix_millis("_metadata.file_modification_time")})
         .withColumn("file_name", unescaped(name))
         .withColumn("file_name", F.when(in_folder, unescaped(name)).otherwise(name))
-        .select(*_COLUMNS)
     )

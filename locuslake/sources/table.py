@@ -1,16 +1,19 @@
 """A Parquet table that is written one all-or-nothing load at a time."""
 
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from locuslake.sources.folders import literal, matching
+from locuslake.sources.folders import exists, literal, make_folder, matching
 from locuslake.sources.literals import no_rows
 
-_APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
+_APPEND, _REPLACE, _REWRITE, _MERGE = "append", "replace", "rewrite", "merge"
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,7 @@ class Table:
 
     `batch_keys` partition the rows and are the unit of `replace_batches`. `sort_keys` order each file, so
     that lookups skip row groups. A receipt lists the inputs that a load covers and takes effect with it.
+    A table that `must_exist` cannot be read before it is created or loaded; any other reads as empty until then.
     """
 
     spark: SparkSession
@@ -31,14 +35,18 @@ class Table:
     batch_keys: tuple[str, ...] = ()
     sort_keys: tuple[str, ...] = ()
     receipt_schema: StructType | None = None
+    must_exist: bool = False
 
     def create(self) -> None:
-        """Store the column types, so that the table can be inspected while it is still empty."""
-        no_rows(self.spark, self.schema).write.mode("ignore").parquet(f"{self.path}/schema")
+        """Store the column types, from which the table is read while it has no rows."""
+        if not self._is_created():
+            no_rows(self.spark, self.schema).write.mode("append").parquet(f"{self.path}/schema")
 
-    def append(self, rows: DataFrame, receipt: DataFrame | None = None, label: str | None = None) -> None:
-        """Add rows."""
-        self._write(_APPEND, rows, receipt, label)
+    def append(
+        self, rows: DataFrame, receipt: DataFrame | None = None, label: str | None = None, retire: Collection[str] = ()
+    ) -> None:
+        """Add rows. The same commit takes out the earlier rows and receipts of the `batches` named in `retire`."""
+        self._write(_APPEND, rows, receipt, label, retire)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows that the table does not hold yet, so that a repeated step records nothing twice."""
@@ -46,30 +54,59 @@ class Table:
         self.append(missing.hint("rebalance"))
 
     def replace_batches(self, rows: DataFrame, receipt: DataFrame | None = None) -> None:
-        """Put `rows` in place of the batches that they belong to. Other batches are not touched."""
-        self._write(_REPLACE, rows, receipt, None)
+        """Put `rows` in place of the batches that they belong to, and `receipt` in place of those batches' receipts."""
+        self._write(_REPLACE, rows, receipt)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Put `rows` in place of all rows."""
-        self._write(_REWRITE, rows, None, None)
+    def rewrite(self, rows: DataFrame, receipt: DataFrame | None = None, label: str | None = None) -> None:
+        """Put `rows` in place of all rows and, if it is given, `receipt` in place of all receipts."""
+        self._write(_REWRITE, rows, receipt, label)
 
     def compact(self) -> None:
         """Merge the small files of many loads into few large ones."""
-        self.rewrite(self.read())
+        self.rewrite(self.read(), self.receipts() if self.receipt_schema else None)
+
+    def merge_recent(self, count: int) -> None:
+        """Merge the latest `count` loads into one if they are all appends, or all merges of equally many.
+
+        A row is thus written again only a logarithmic number of times, and older, larger loads are not touched.
+        """
+        folders = self.current_folders()
+        recent = sorted(set(map(_load_of, folders)))[-count:]
+        modes = set(map(_mode, recent))
+        if len(recent) == count and len(modes) == 1 and (mode := modes.pop()) not in (_REPLACE, _REWRITE):
+            tier = 1 if mode == _APPEND else int(mode.removeprefix(_MERGE)) + 1
+            rows = self._scan("rows", [folder for folder in folders if folder >= recent[0]], self.schema)
+            self._write(f"{_MERGE}{tier}", rows.hint("rebalance"), label=_number(recent[0]))
+            self.merge_recent(count)
 
     def copy_into(self, target: "Table") -> None:
         """Append the rows and receipts to another table."""
         if self.loads():
             target.append(self.read(), receipt=self.receipts() if self.receipt_schema else None)
+        else:
+            target.create()
 
     def read(self) -> DataFrame:
         """The rows as of now."""
-        return self._scan("rows", self.current_folders(), self.schema)
+        if folders := self.current_folders():
+            return self._scan("rows", folders, self.schema).select(*self.schema.names)
+        if self._is_created():
+            return self.spark.read.parquet(literal(f"{self.path}/schema"))
+        if self.must_exist and not self.loads():
+            raise FileNotFoundError(f"{self.path} was neither created nor loaded")
+        return no_rows(self.spark, self.schema)
 
     def receipts(self) -> DataFrame:
-        """The receipts of all finished loads."""
+        """The receipts in force. One that names a batch ends when that batch is replaced or retired."""
         written = set(matching(self.spark, f"{self.path}/receipts", "load=*"))
-        return self._scan("receipts", [load for load in self.loads() if load in written], self.receipt_schema)
+        loads = [load for load in self.loads() if load in written]
+        since = max((load for load in loads if _mode(load) == _REWRITE), default="")
+        receipts = self._scan("receipts", [load for load in loads if load >= since], self.receipt_schema)
+        if loads and self.batch_keys and set(self.batch_keys) <= set(self.receipt_schema.names):
+            batch = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), key) for key in self.batch_keys))
+            for load, batches in self._ended_batches(set(self.loads()), self._batch_folders()).items():
+                receipts = receipts.where(~batch.isin(batches) | (F.col("load") >= load.removeprefix("load=")))
+        return receipts.select(*self.receipt_schema.names)
 
     def loads(self) -> list[str]:
         """The folder names of the finished loads, oldest first."""
@@ -77,32 +114,49 @@ class Table:
 
     def has_load(self, label: str) -> bool:
         """Whether a load with this label has finished."""
-        return any(load.split("-", 2)[2] == label for load in self.loads())
+        return bool(self._list(f"load=*-{literal(label)}/_SUCCESS"))
+
+    def version(self) -> str:
+        """A name for the current content, which any load that changes it also changes."""
+        return sha256("\n".join(self.current_folders()).encode()).hexdigest()[:16]
+
+    def batches(self) -> list[str]:
+        """The batches that hold rows, each as `key=value/key=value`."""
+        return sorted(set(map(_batch_of, self.current_folders())))
 
     def current_folders(self) -> list[str]:
         """The folders under `rows` that make up the table."""
-        finished = set(self.loads())
+        finished, folders = set(self.loads()), self._batch_folders()
         since = max((load for load in finished if _mode(load) == _REWRITE), default="")
-        by_batch: dict[str, list[str]] = {}
-        for folder in self._batch_folders():
-            load, _, batch = folder.partition("/")
-            if load in finished and load >= since:
-                kept = [] if _mode(load) == _REPLACE else by_batch.get(batch, [])
-                by_batch[batch] = [*kept, folder]
-        return sorted(folder for folders in by_batch.values() for folder in folders)
+        merged = [(_label(load), _number(load)) for load in finished if _mode(load).startswith(_MERGE)]
+        live = {load for load in finished if load >= since and not any(a <= _number(load) < b for a, b in merged)}
+        ended = sorted(self._ended_batches(finished, folders).items())
+        starts = {batch: load for load, batches in ended for batch in batches}
+        return [name for name in folders if _load_of(name) in live and name >= starts.get(_batch_of(name), "")]
 
     def obsolete_folders(self) -> list[str]:
         """Full paths of what was replaced, and of stopped loads that a later load has overtaken."""
         finished, current = self.loads(), set(self.current_folders())
         stopped = {load for load in self._list("load=*") if load < max(finished, default="")} - set(finished)
-        replaced = {folder for folder in self._batch_folders() if folder.partition("/")[0] in finished} - current
+        replaced = {folder for folder in self._batch_folders() if _load_of(folder) in finished} - current
         return [f"{self.path}/rows/{folder}" for folder in sorted(stopped | replaced)]
 
-    def _write(self, mode: str, rows: DataFrame, receipt: DataFrame | None, label: str | None) -> None:
-        numbers = [int(load.removeprefix("load=").split("-")[0]) for load in self._list("load=*")]
+    def _write(
+        self,
+        mode: str,
+        rows: DataFrame,
+        receipt: DataFrame | None = None,
+        label: str | None = None,
+        retire: Collection[str] = (),
+    ) -> None:
+        numbers = [int(_number(load)) for load in self._list("load=*")]
         load = f"load={max(numbers, default=0) + 1:09d}-{mode}-{label or uuid4().hex[:12]}"
+        # Claiming the number first keeps a repeated label from inheriting the receipt of a stopped attempt.
+        make_folder(self.spark, f"{self.path}/rows/{load}")
         if receipt is not None:
-            _typed(receipt, self.receipt_schema).write.mode("append").parquet(f"{self.path}/receipts/{load}")
+            _typed(receipt, self.receipt_schema).write.parquet(f"{self.path}/receipts/{load}")
+        for batch in retire:
+            make_folder(self.spark, f"{self.path}/retired/{load}/{batch}")
 
         rows = _typed(rows, self.schema)
         if self.batch_keys:
@@ -110,26 +164,53 @@ class Table:
             rows = rows.hint("rebalance", *self.batch_keys)
         if self.sort_keys:
             rows = rows.sortWithinPartitions(*self.batch_keys, *self.sort_keys)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.batch_keys).parquet(f"{self.path}/rows/{load}")
 
+    def _ended_batches(self, finished: Collection[str], folders: Collection[str]) -> dict[str, list[str]]:
+        """By finished load, the batches whose earlier rows it takes out."""
+        ended = defaultdict(list)
+        for folder in [*(name for name in folders if _mode(name) == _REPLACE), *self._batch_folders("retired")]:
+            if _load_of(folder) in finished:
+                ended[_load_of(folder)].append(_batch_of(folder))
+        return ended
+
     def _scan(self, part: str, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
         root = f"{self.path}/{part}"
         reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(literal(f"{root}/{folder}") for folder in folders)).select(*schema.names)
+        return reader.parquet(*(literal(f"{root}/{folder}") for folder in folders))
+
+    def _is_created(self) -> bool:
+        return exists(self.spark, f"{self.path}/schema/_SUCCESS")
+
+    def _batch_folders(self, part: str = "rows") -> list[str]:
+        return self._list("/".join(["load=*", *(f"{key}=*" for key in self.batch_keys)]), part)
+
+    def _list(self, pattern: str, part: str = "rows") -> list[str]:
+        return matching(self.spark, f"{self.path}/{part}", pattern)
 
-    def _batch_folders(self) -> list[str]:
-        return self._list("/".join(["load=*", *(f"{key}=*" for key in self.batch_keys)]))
 
-    def _list(self, pattern: str) -> list[str]:
-        return matching(self.spark, f"{self.path}/rows", pattern)
+def _number(load: str) -> str:
+    return load.removeprefix("load=").split("-")[0]
 
 
 def _mode(load: str) -> str:
     return load.split("-")[1]
 
 
+def _label(load: str) -> str:
+    return load.split("-", 2)[2]
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _batch_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locuslake import schemas
 from locuslake.session import run_together
 from locuslake.sources.folders import exists
+from locuslake.sources.sorted_copy import BY_GENE, BY_GENE_AND_TISSUE, SortedCopy
 from locuslake.sources.table import Table
 
 BATCH_KEYS = ("source_id", "tissue_id")
@@ -30,9 +31,9 @@ class Warehouse:
         self.spark = spark
         self.path = path
 
-        self.dim_data_source = Table(spark, f"{path}/dim_data_source", schemas.DIM_DATA_SOURCE)
-        self.dim_gene = Table(spark, f"{path}/dim_gene", schemas.DIM_GENE)
-        self.dim_tissue = Table(spark, f"{path}/dim_tissue", schemas.DIM_TISSUE)
+        self.dim_data_source = Table(spark, f"{path}/dim_data_source", schemas.DIM_DATA_SOURCE, must_exist=True)
+        self.dim_gene = Table(spark, f"{path}/dim_gene", schemas.DIM_GENE, must_exist=True)
+        self.dim_tissue = Table(spark, f"{path}/dim_tissue", schemas.DIM_TISSUE, must_exist=True)
         self.fact_qtl = Table(
             spark,
             f"{path}/fact_qtl",
@@ -40,6 +41,7 @@ class Warehouse:
             batch_keys=BATCH_KEYS,
             sort_keys=("chromosome", "build_37_pos", "gene_id"),
             receipt_schema=schemas.LOADED_FILES,
+            must_exist=True,
         )
         self.fact_expr = Table(
             spark,
@@ -48,7 +50,10 @@ class Warehouse:
             batch_keys=BATCH_KEYS,
             sort_keys=("gene_id",),
             receipt_schema=schemas.LOADED_SAMPLES,
+            must_exist=True,
         )
+        self.qtls_by_gene = SortedCopy(self.fact_qtl, BY_GENE, f"{path}/by_gene/fact_qtl")
+        self.levels_by_gene = SortedCopy(self.fact_expr, BY_GENE_AND_TISSUE, f"{path}/by_gene/fact_expr")
 
         # A report describes the latest run. A quarantine keeps what every run set aside.
         self.file_report = Table(spark, f"{path}/reports/qtl_files", schemas.FILE_REPORT)
@@ -56,6 +61,10 @@ class Warehouse:
         self.rejected_qtls = Table(spark, f"{path}/quarantine/qtl_rows", schemas.REJECTED_QTLS)
         self.rejected_cells = Table(spark, f"{path}/quarantine/matrix_cells", schemas.REJECTED_CELLS)
         self.rejected_gene_lines = Table(spark, f"{path}/quarantine/gene_lines", schemas.REJECTED_LINES)
+        self.unknown_matrix_genes = Table(spark, f"{path}/quarantine/matrix_genes", schemas.UNKNOWN_MATRIX_GENES)
+        self.changed_matrices = Table(spark, f"{path}/quarantine/changed_matrices", schemas.CHANGED_MATRICES)
+        self.set_aside_qtls = Table(spark, f"{path}/quarantine/fact_qtl", schemas.SET_ASIDE_QTLS)
+        self.set_aside_levels = Table(spark, f"{path}/quarantine/fact_expr", schemas.SET_ASIDE_LEVELS)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Warehouse":
@@ -68,9 +77,15 @@ class Warehouse:
         """The five tables of the star schema, by name."""
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
-    def create(self) -> None:
-        """Create those of the five tables that do not exist yet."""
-        run_together(self.spark, [table.create for table in self.tables().values()])
+    def facts(self) -> list[tuple[Table, Table]]:
+        """Both facts, each with the table of the rows that a repair took out of it."""
+        return [(self.fact_qtl, self.set_aside_qtls), (self.fact_expr, self.set_aside_levels)]
+
+    def create(self, **rows: DataFrame) -> None:
+        """Create those of the five tables that do not exist yet. Any that the arguments name get those rows."""
+        tables = self.tables().items()
+        writes = [partial(table.append, rows[name]) if name in rows else table.create for name, table in tables]
+        run_together(self.spark, writes)
 
     def append(self, **rows: DataFrame) -> None:
         """Append rows, unchanged, to the tables that the arguments name."""
@@ -80,6 +95,14 @@ class Warehouse:
         """The tables as of now."""
         return Star(*(self.tables()[name].read() for name in Star._fields))
 
+    def star_by_gene(self) -> Star:
+        """The same tables, with each fact read from its copy that is sorted by gene if that is up to date."""
+        return Star(self.dim_gene.read(), self.dim_tissue.read(), self.qtls_by_gene.read(), self.levels_by_gene.read())
+
+    def sort_by_gene(self) -> None:
+        """Make those copies, or bring them up to date."""
+        run_together(self.spark, [self.qtls_by_gene.refresh, self.levels_by_gene.refresh])
+
     def copy_to(self, path: str) -> "Warehouse":
         """Back up or restore: copy the five tables and their receipts into an empty warehouse."""
         copy = Warehouse(self.spark, path)

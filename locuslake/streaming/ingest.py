@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from locuslake.functions.evidence import LOAD_CUTOFF, nan_to_null
 from locuslake.functions.identifiers import strip_version
+from locuslake.operators.joins import balanced_join
 from locuslake.plans.data_sources import FIRST_SOURCE_ID
 from locuslake.plans.facts import filter_significant
-from locuslake.plans.qtl_load import fact_rows, rejected_rows, stage_qtls, without_nan
+from locuslake.plans.qtl_load import fact_rows, file_receipts, rejected_rows, stage_qtls, without_nan
 from locuslake.plans.tissue_matching import match_files
 from locuslake.schemas import LONG, QTL_RAW, TEXT, TIME, columns
 from locuslake.scratch import cached, materialize
+from locuslake.sources.qtl_files import as_lines
 from locuslake.sources.table import Table
 from locuslake.sources.warehouse import Warehouse
-from locuslake.streaming.micro_batches import Upserts, append_once, start
+from locuslake.streaming.micro_batches import Upserts, append_once, start, stream_id
 
 PROGRESS = columns(file_name=TEXT, hour_start=TIME, n_rows=LONG, n_significant=LONG, n_missing=LONG)
 
@@ -31,18 +33,33 @@ def load_continuously(
 ) -> StreamingQuery:
     """Append a stream of raw rows to the association fact, by the same rules as a batch load.
 
-    Malformed rows and the rows of files without a tissue go to the quarantine.
+    Malformed rows, and those of unknown genes or of files without a tissue, go to the quarantine. Streams and batch
+    loads share their receipts. Late rows add to a file that this stream began. A file that another load took is
+    skipped, and whatever was written to it since is quarantined.
     """
     dim_gene, dim_tissue = warehouse.dim_gene.read(), warehouse.dim_tissue.read()
 
     def load(batch: DataFrame, number: int) -> None:
+        stream = stream_id(warehouse.spark)
+        receipts = warehouse.fact_qtl.receipts().where(F.col("source_id") == source_id)
+        others = receipts.where(~F.col("stream").eqNullSafe(stream)).groupBy("file_name")
+        taken = others.agg(F.coalesce(F.max("modified_at"), F.lit(0)).alias("taken_until"))
+        is_free = F.isnull("taken_until")
+        findings = {
+            "source_id": F.lit(source_id),
+            "status": F.when(is_free, F.col("status")).otherwise("changed"),
+            "tissue_id": F.when(is_free, F.col("tissue_id")),
+        }
         with cached(batch):
-            files = materialize(match_files(batch, dim_tissue, overrides).withColumn("source_id", F.lit(source_id)))
-            staged = stage_qtls(batch, files)
-            append_once(warehouse.rejected_qtls, rejected_rows(staged), number)
-            append_once(warehouse.fact_qtl, fact_rows(staged, dim_gene), number)
-
-    return start(filter_significant(raw), load, checkpoint, interval)
+            matched = match_files(batch, dim_tissue, overrides)
+            files = materialize(matched.join(taken, "file_name", "left").withColumns(findings))
+            lines = balanced_join(batch, files.select("file_name", "taken_until"), "file_name", "left")
+            staged = stage_qtls(lines.where("coalesce(modified_at > taken_until, true)"), files)
+            receipt = file_receipts(files, staged, dim_gene, stream)
+            append_once(warehouse.rejected_qtls, rejected_rows(staged, dim_gene), number)
+            append_once(warehouse.fact_qtl, fact_rows(staged, dim_gene), number, receipt)
+
+    return start(as_lines(raw), load, checkpoint, interval)
 
 
 class CurrentAssociations:

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from locuslake.operators.joins import balanced_join
-from locuslake.operators.sizing import measured
+from locuslake.operators.pushdown import likely_matches, narrow_to_keys
+from locuslake.operators.sizing import fits_broadcast, measured
 from locuslake.scratch import scratch_scope
 from locuslake.sources.table import Table
 
@@ -47,11 +48,26 @@ def start(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-def append_once(table: Table, rows: DataFrame, number: int) -> None:
-    """From inside a micro-batch handler, append the batch's rows unless an earlier attempt did."""
-    label = f"{table.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+def stream_id(spark: SparkSession) -> str:
+    """From inside a micro-batch handler, the id that the query keeps through restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def append_once(
+    table: Table,
+    rows: DataFrame,
+    number: int,
+    receipt: DataFrame | None = None,
+    merge_after: int = LOADS_BEFORE_COMPACTION,
+) -> None:
+    """From inside a micro-batch handler, append the batch's rows unless an earlier attempt did.
+
+    Small loads are merged before the append and not after, so the one batch that may come again keeps its own folder.
+    """
+    label = f"{stream_id(table.spark)}-{number}"
     if not table.has_load(label):
-        table.append(rows, label=label)
+        table.merge_recent(merge_after)
+        table.append(rows, receipt, label)
 
 
 @dataclass(frozen=True)
@@ -74,10 +90,15 @@ class Upserts:
             self.table.rewrite(self.read())
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or of those in `wanted`."""
+        """The current rows, of all keys or of those in `wanted`. A few keys skip most of a table sorted by them."""
         rows = self.table.read()
         if wanted is not None:
-            rows = balanced_join(rows, measured(wanted.select(*self.keys).distinct()), self.keys, "left_semi")
+            keys = measured(wanted.select(*self.keys).distinct())
+            if fits_broadcast(keys):
+                rows = narrow_to_keys(rows, keys, self.keys[0])
+            else:
+                rows = likely_matches(rows, keys, self.keys)
+            rows = balanced_join(rows, keys, self.keys, "left_semi")
         return self._current(rows)
 
     def _current(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streams that keep answers ready: the strongest tissues of every gene, and the genes near searched variants."""
 
-from pyspark.sql import DataFrame, SparkSession
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -8,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from locuslake.operators.joins import balanced_join
 from locuslake.operators.pushdown import narrow_to_ranges
 from locuslake.operators.sizing import measured
-from locuslake.plans.facts import with_tissue
+from locuslake.plans.facts import SITE, with_tissue
 from locuslake.plans.requests import rsid_searches
 from locuslake.plans.tissue_ranking import TOP_TISSUES
 from locuslake.plans.variant_search import NEARBY_RADIUS, find_places, genes_near_places
@@ -20,6 +22,10 @@ from locuslake.streaming.micro_batches import Upserts, append_once, start
 TISSUE_SCORE = columns(min_pvalue=DOUBLE, tissue_id=LONG, smtsd=TEXT, n_rows=LONG)
 RANKING = columns(gene_id=LONG, batch=LONG, tissues=ArrayType(TISSUE_SCORE))
 ANSWERS = columns(search_id=LONG, rsid=TEXT, n_genes=INT, genes=ArrayType(TEXT))
+GENE_SITES = columns(bin=LONG, chromosome=INT, build_37_pos=LONG, gene_id=LONG)
+
+# Stretches of 2**23 bases cut a human genome into some 400 folders.
+SITE_BIN_BITS = 23
 
 
 class TissueRanking:
@@ -31,7 +37,7 @@ class TissueRanking:
 
     def __init__(self, spark: SparkSession, path: str, top: int = TOP_TISSUES) -> None:
         self._checkpoint, self._top = f"{path}/checkpoint", top
-        self._genes = Upserts(Table(spark, f"{path}/genes", RANKING), ["gene_id"], ["-batch"])
+        self._genes = Upserts(Table(spark, f"{path}/genes", RANKING, sort_keys=("gene_id",)), ["gene_id"], ["-batch"])
 
     def follow(self, fact_qtl: DataFrame, dim_tissue: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, ranking a stream of fact rows."""
@@ -61,11 +67,16 @@ class TissueRanking:
 
 
 class VariantAnswers:
-    """One answer per variant search, kept at `path`: the genes that have an association nearby."""
+    """One answer per variant search, kept at `path`: the genes that have an association nearby.
+
+    The fact is read once, into a table of its distinct genes and positions. A micro-batch reads only the stretches of
+    that table in which its variants lie.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint = f"{path}/checkpoint"
         self._answers = Table(spark, f"{path}/answers", ANSWERS)
+        self._sites = Table(spark, f"{path}/sites", GENE_SITES, batch_keys=("bin",), sort_keys=("build_37_pos",))
 
     def follow(
         self,
@@ -75,11 +86,15 @@ class VariantAnswers:
         dim_gene: DataFrame,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Start, or resume, answering a stream of searches. Small batches skip most of a fact sorted by position."""
+        """Start, or resume, answering a stream of searches."""
+        sites = self._sites_of(fact_qtl)
+        ends = F.col("pos") - NEARBY_RADIUS, F.col("pos") + NEARBY_RADIUS
 
         def answer(batch: DataFrame, number: int) -> None:
-            places = find_places(batch.select("rsid").dropna().distinct(), variants)
-            fact = narrow_to_ranges(fact_qtl, places, F.col("pos") - NEARBY_RADIUS, F.col("pos") + NEARBY_RADIUS)
+            places = materialize(find_places(batch.select("rsid").dropna().distinct(), variants))
+            # One row per stretch of the genome at most.
+            bins = places.select(F.explode(F.array(*map(_site_bin, ends))).alias("bin")).distinct().collect()
+            fact = narrow_to_ranges(sites.where(F.col("bin").isin([row.bin for row in bins])), places, *ends)
             nearby = genes_near_places(fact, places, dim_gene).groupBy("rsid")
             found = measured(nearby.agg(F.sort_array(F.collect_list("gene_symbol")).alias("found")))
             genes = F.coalesce("found", F.array())
@@ -91,3 +106,17 @@ class VariantAnswers:
     def read(self) -> DataFrame:
         """The answers so far."""
         return self._answers.read()
+
+    def _sites_of(self, fact_qtl: DataFrame) -> DataFrame:
+        """A restart keeps the stored table if the fact still has the same files."""
+        files = sorted(fact_qtl.inputFiles())
+        label = sha256("\n".join(files).encode()).hexdigest()[:16]
+        if not files or not any(load.endswith(label) for load in self._sites.loads()[-1:]):
+            sites = fact_qtl.select("gene_id", *SITE).dropna().distinct()
+            self._sites.rewrite(sites.withColumn("bin", _site_bin(F.col("build_37_pos"))), label=label)
+        return self._sites.read()
+
+
+def _site_bin(position: Column) -> Column:
+    chromosome = F.shiftleft(F.col("chromosome").cast("long"), 64 - SITE_BIN_BITS)
+    return chromosome.bitwiseXOR(F.shiftright(position, SITE_BIN_BITS))
