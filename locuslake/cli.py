@@ -18,8 +18,9 @@ from locuslake.plans.integrity import require_integrity
 from locuslake.plans.layout import cluster_expression, cluster_qtls, export_datasets
 from locuslake.plans.maintenance import prune_pvalues, remove_repeats
 from locuslake.plans.qtl_load import QtlDelivery, prefilter_files
+from locuslake.plans.repairs import merge_aliases, retire_tissues
 from locuslake.plans.tissue_dimension import sample_metadata
-from locuslake.plans.uploads import read_gwas
+from locuslake.plans.uploads import profile_uploads, read_gwas
 from locuslake.queries.catalogue import all_queries
 from locuslake.session import build_session
 from locuslake.sources.delimited import read_sample_attributes
@@ -40,7 +41,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
     try:
-        result = options.command(build_session(options.master), options)
+        spark = build_session(options.master)
+        result = options.command(spark, options)
+        if options.command in (_build, _load_qtls, _follow, _load_expression, _tidy, _retire_tissues):
+            _keep_sorted(Warehouse(spark, options.warehouse))
     except (ValueError, FileNotFoundError, FileExistsError) as problem:
         print(problem, file=sys.stderr)
         return 1
@@ -51,6 +55,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _keep_sorted(warehouse: Warehouse) -> None:
+    if warehouse.qtls_by_gene.is_wanted():
+        warehouse.sort_by_gene()
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     return all_queries()[options.name](spark, options.data_dir)
@@ -119,11 +128,33 @@ def _tidy(spark: SparkSession, options: Namespace) -> None:
         remove_repeats(warehouse.fact_qtl.read(), warehouse.fact_qtl)
     if options.compact:
         warehouse.fact_qtl.compact()
-    for table in warehouse.tables().values():
+    for table in (*warehouse.tables().values(), warehouse.qtls_by_gene, warehouse.levels_by_gene):
         for folder in table.obsolete_folders():
             print(folder)
 
 
+def _retire_tissues(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Delete tissues by id, moving their rows to a successor or setting them aside."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    retire_tissues(warehouse, dict(options.tissues))
+    return warehouse.dim_tissue.read()
+
+
+def _merge_aliases(spark: SparkSession, options: Namespace) -> None:
+    """Copy a warehouse to a new folder, with one gene id for all symbols of an accession."""
+    merge_aliases(Warehouse.open(spark, options.warehouse), options.target)
+
+
+def _sort_by_gene(spark: SparkSession, options: Namespace) -> None:
+    """Keep copies of both facts that gene searches read. Commands that change a fact renew them from then on."""
+    Warehouse.open(spark, options.warehouse).sort_by_gene()
+
+
+def _receipts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show what became of the lines of every loaded association file."""
+    return Warehouse.open(spark, options.warehouse).fact_qtl.receipts().drop("modified_at", "fingerprint")
+
+
 def _cluster(spark: SparkSession, options: Namespace) -> None:
     """Write copies of both facts that are sorted for single searches."""
     star = Warehouse.open(spark, options.warehouse).star()
@@ -134,7 +165,7 @@ def _cluster(spark: SparkSession, options: Namespace) -> None:
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Fail if a warehouse breaks any of its constraints."""
     warehouse = Warehouse.open(spark, options.warehouse)
-    require_integrity(warehouse.star(), warehouse.dim_data_source.read())
+    require_integrity(warehouse.star(), warehouse.dim_data_source.read(), options.shared_ids)
 
 
 def _backup(spark: SparkSession, options: Namespace) -> None:
@@ -150,7 +181,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _gene(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a page of a gene's associations, or the box plot statistics of its expression."""
-    explorer = Explorer(Warehouse.open(spark, options.warehouse).star())
+    explorer = Explorer.of(Warehouse.open(spark, options.warehouse))
     if options.expression:
         return explorer.expression_boxes(options.symbol)
     return explorer.gene_page(options.symbol, options.page)
@@ -160,18 +191,38 @@ def _variant(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a variant's associations, or the genes with an association nearby."""
     explorer = Explorer(Warehouse.open(spark, options.warehouse).star())
     search = explorer.genes_near if options.nearby else explorer.variant
-    return search(options.rsid, spark.read.schema(schemas.VARIANT_POSITIONS).parquet(options.catalogue))
+    return search(options.rsid, _catalogue(spark, options))
 
 
 def _region(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Show a region's gene-to-variant links, or overlay the strong ones on a GWAS file."""
+    """Show a region's gene-to-variant links, overlay the strong ones on a GWAS file, or profile that file's peak."""
     explorer = Explorer(Warehouse.open(spark, options.warehouse).star())
     region = options.chromosome, options.start, options.end
     if options.gwas:
-        return explorer.overlay(read_gwas(spark, options.gwas), *region, options.threshold)
+        gwas = read_gwas(spark, options.gwas, _catalogue(spark, options) if options.catalogue else None)
+        if options.peak:
+            return explorer.peak_profile(gwas, *region)
+        return explorer.overlay(gwas, *region, options.threshold)
+    if options.peak:
+        raise ValueError("--peak needs --gwas")
     return explorer.links(*region)
 
 
+def _peaks(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take in a folder of GWAS files, and show the genes under each file's peak on every chromosome."""
+    star = Warehouse.open(spark, options.warehouse).star()
+    return profile_uploads(spark, options.gwas_files, _catalogue(spark, options), star, options.store)
+
+
+def _catalogue(spark: SparkSession, options: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.VARIANT_POSITIONS).parquet(options.catalogue)
+
+
+def _id_and_successor(text: str) -> tuple[int, int | None]:
+    retired, _, successor = text.partition("=")
+    return int(retired), int(successor) if successor else None
+
+
 def _name_and_id(text: str) -> tuple[str, int]:
     name, _, tissue_id = text.rpartition("=")
     return name, int(tissue_id)
@@ -218,10 +269,16 @@ def _parser() -> ArgumentParser:
     add("load-genes", _load_genes, "warehouse", "gene_lists")
     add("annotate", _annotate, "warehouse", "annotation")
     add("cluster", _cluster, "warehouse", "target")
-    add("check", _check, "warehouse")
+    add("sort-by-gene", _sort_by_gene, "warehouse")
+    add("merge-aliases", _merge_aliases, "warehouse", "target")
+    add("receipts", _receipts, "warehouse")
+    add("check", _check, "warehouse").add_argument("--shared-ids", action="store_true", help="after merge-aliases")
     add("backup", _backup, "warehouse", "target")
     add("export", _export, "warehouse", "target").add_argument("--cutoff", type=float, default=STRONG_CUTOFF)
 
+    retire = add("retire-tissues", _retire_tissues, "warehouse")
+    retire.add_argument("tissues", type=_id_and_successor, nargs="+", metavar="ID[=SUCCESSOR]")
+
     tidy = add("tidy", _tidy, "warehouse")
     tidy.add_argument("--prune-above", type=float, metavar="P")
     tidy.add_argument("--remove-repeats", action="store_true")
@@ -237,5 +294,9 @@ def _parser() -> ArgumentParser:
     for bound in ("chromosome", "start", "end"):
         region.add_argument(bound, type=int)
     region.add_argument("--gwas", help="a delimited file with the columns CHR, POS and P")
+    region.add_argument("--catalogue", help="variant positions, so that the file may have SNP for CHR and POS")
+    region.add_argument("--peak", action="store_true", help="count each gene's associations under the file's peak")
     region.add_argument("--threshold", type=int, default=DEFAULT_THRESHOLD)
+
+    add("peaks", _peaks, "warehouse", "catalogue", "gwas_files", "store")
     return parser

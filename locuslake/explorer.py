@@ -1,5 +1,7 @@
 """One search at a time, as an application or a notebook makes them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from locuslake.operators.pushdown import narrow_to_keys, narrow_to_ranges
 from locuslake.operators.quantiles import box_statistics
 from locuslake.operators.ranking import preview
 from locuslake.plans import gene_search, gene_tracks, network, peaks, variant_search
+from locuslake.plans.gwas import gene_track
 from locuslake.plans.requests import BOUNDS
 from locuslake.sources.literals import one_row
-from locuslake.sources.warehouse import Star
+from locuslake.sources.warehouse import Star, Warehouse
 
 _STUDY = "search"
 
@@ -27,6 +30,12 @@ class Explorer:
         self._spark = star.fact_qtl.sparkSession
         self._qtls_by_gene = star.fact_qtl if qtls_by_gene is None else qtls_by_gene
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "Explorer":
+        """Search a stored warehouse as it is now, through its copies that are sorted by gene where they are current."""
+        by_gene = warehouse.star_by_gene()
+        return cls(by_gene._replace(fact_qtl=warehouse.fact_qtl.read()), by_gene.fact_qtl)
+
     def tissues(self) -> DataFrame:
         """All tissues."""
         return self._star.dim_tissue
@@ -54,8 +63,14 @@ class Explorer:
         return gene_search.expression_of_genes(*self._of_gene(self._star.fact_expr, symbol))
 
     def expression_boxes(self, symbol: str, by: str = "smtsd") -> DataFrame:
-        """Its box plot statistics per detailed (`smtsd`) or broad (`smts`) tissue name."""
-        return box_statistics(self.expression(symbol), [by], F.col("rpkm"))
+        """Its box plot statistics per detailed tissue (`smtsd`), with its broad name, or per broad one (`smts`)."""
+        return box_statistics(self.expression(symbol), list(dict.fromkeys([by, "smts"])), F.col("rpkm"))
+
+    def gene_overview(self, symbol: str) -> DataFrame:
+        """A gene's associations beside its expression, tissue by tissue."""
+        qtls, genes, dim_tissue = self._of_gene(self._qtls_by_gene, symbol)
+        levels = narrow_to_keys(self._star.fact_expr, genes, "gene_id")
+        return gene_search.tissue_overview(qtls, levels, genes, dim_tissue)
 
     def variant(self, rsid: str, catalogue: DataFrame) -> DataFrame:
         """The genes that a variant affects, with its four strongest tissues named."""
@@ -81,6 +96,26 @@ class Explorer:
         """The normalized results of one study beside the strong edges of a region."""
         return network.overlay(_as_study(gwas), *self._in_region(chromosome, start, end, threshold)).drop("search_id")
 
+    def window_edges(
+        self, chromosome: int, min_mb: float, max_mb: float, threshold: int = DEFAULT_THRESHOLD
+    ) -> DataFrame:
+        """The strong edges strictly inside a window that was selected on a plot."""
+        start, end = math.floor(min_mb * 1e6), math.ceil(max_mb * 1e6)
+        fact, dim_gene, region = self._in_region(chromosome, start, end, threshold)
+        selected = region.withColumns({"min_mb": F.lit(float(min_mb)), "max_mb": F.lit(float(max_mb))})
+        return network.as_edges(network.selected_links(fact, dim_gene, selected)).drop("search_id")
+
+    def gwas_track(self, gwas: DataFrame, chromosome: int, start: int, end: int, annotation: DataFrame) -> DataFrame:
+        """The caption and the protein-coding genes to draw under one study's results in a region."""
+        *_, region = self._in_region(chromosome, start, end)
+        return gene_track(_as_study(gwas), region, annotation).drop("search_id")
+
+    def peak_densities(self, gwas: DataFrame, chromosome: int, start: int, end: int) -> DataFrame:
+        """Each gene's density of association strength under that study's peak, beside the curve of chance alone."""
+        fact, dim_gene, region = self._in_region(chromosome, start, end)
+        found = peaks.find_peaks(_as_study(gwas), region)
+        return peaks.gene_densities(fact, dim_gene, found, with_null=True).drop("search_id")
+
     def peak_profile(self, gwas: DataFrame, chromosome: int, start: int, end: int) -> DataFrame:
         """How many associations each gene has under the peak that one study has in a region."""
         fact, dim_gene, region = self._in_region(chromosome, start, end)

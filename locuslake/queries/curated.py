@@ -16,3 +16,6 @@ RETRY_TISSUES = {
     "Esophagus - Lower gateway ringmuscle": 22,
 }
 RETRY_DEFAULT_TISSUE = 29
+
+# Tissues to retire, each with the tissue that it duplicates, if any.
+RETIRED_TISSUES = {54: 23, 55: 20, 58: 29, 56: None}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from locuslake.plans import expression_load, qtl_load, qtl_summaries, tissue_matching
+from locuslake.plans import expression_load, qtl_load, qtl_summaries, significance, tissue_matching
 from locuslake.plans.tissue_dimension import sample_metadata
 from locuslake.queries.curated import FILE_OVERRIDES
 from locuslake.queries.shared_sql import FILE_MATCHES, MATRICES, PARSED_QTLS, SAMPLE_TISSUES
@@ -97,6 +97,38 @@ GROUP BY file_name, level, cutoff
 """
 
 
+def significant_genes_per_tissue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tissue's genes with a real association in the unfiltered files, at a false discovery rate of 5%."""
+    data = Dataset(spark, data_dir)
+    return significance.with_q_values(significance.gene_pvalues(data["qtl_raw"], data["dim_tissue"]))
+
+
+SIGNIFICANT_GENES_PER_TISSUE_SQL = f"""
+WITH {FILE_MATCHES},
+tests AS (
+    SELECT tissue_id, string_split(ensembl_id, '.')[1] AS accession, snp_id,
+        first(pvalue ORDER BY written_at DESC, pvalue) AS p
+    FROM qtl_raw JOIN file_matches USING (file_name)
+    WHERE n_matches = 1 AND ensembl_id IS NOT NULL AND snp_id IS NOT NULL
+        AND pvalue BETWEEN 0 AND 1 AND NOT isnan(pvalue)
+    GROUP BY ALL
+),
+genes AS (
+    SELECT tissue_id, accession AS ensembl_id, count(*) AS n_tests, min(p) AS min_pvalue,
+        first(snp_id ORDER BY p, snp_id) AS lead_snp, least(1, count(*) * min(p)) AS gene_p
+    FROM tests GROUP BY ALL
+),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY tissue_id) AS m,
+        row_number() OVER (PARTITION BY tissue_id ORDER BY gene_p) AS number
+    FROM genes
+)
+SELECT * EXCLUDE (m, number), min(m * gene_p / number) OVER (PARTITION BY tissue_id ORDER BY number DESC) AS q_value,
+    q_value <= 5e-2 + 1e-12 AS is_significant
+FROM ranked
+"""
+
+
 def unpivot_expression_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered matrices in long form: one row per gene line and sample."""
     return Dataset(spark, data_dir).matrices().unpivot()

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from locuslake import schemas
-from locuslake.plans import layout, maintenance
+from locuslake.plans import layout, maintenance, repairs
 from locuslake.plans.build import table_sizes
 from locuslake.plans.data_sources import register_source
 from locuslake.plans.expression_summaries import gene_tissue_ranges
 from locuslake.plans.integrity import count_violations, orphan_keys
 from locuslake.plans.qtl_summaries import gene_extents
-from locuslake.queries.curated import FIRST_SOURCE_NAME, REGISTERED_SOURCE_IDS
+from locuslake.queries.curated import FIRST_SOURCE_NAME, REGISTERED_SOURCE_IDS, RETIRED_TISSUES
 from locuslake.scratch import scratch_folder
 from locuslake.sources.dataset import Dataset
 from locuslake.sources.literals import one_column
 from locuslake.sources.table import Table
+from locuslake.sources.warehouse import Warehouse
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the five empty tables, restore the given ones into them, and count each before and after."""
     data = Dataset(spark, data_dir)
-    warehouse = data.working_copy()
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.create()
     created = table_sizes(warehouse).withColumnRenamed("n_rows", "rows_created")
     register_source(warehouse.dim_data_source, FIRST_SOURCE_NAME)
@@ -171,3 +172,32 @@ SELECT tissue_id, nullif(smtsd, '') AS smtsd, nullif(ensembl_id, '') AS ensembl_
 FROM fact_qtl f JOIN dim_gene USING (gene_id) JOIN dim_tissue USING (tissue_id)
 WHERE pvalue < 1e-4
 """
+
+
+def retire_tissues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tissue's stored and set-aside rows after the duplicate and the abandoned tissues were deleted."""
+    warehouse = Dataset(spark, data_dir).working_copy("dim_tissue", "fact_qtl", "fact_expr")
+    before = repairs.tissue_ledger(warehouse, warehouse.dim_tissue.read())
+    repairs.retire_tissues(warehouse, RETIRED_TISSUES)
+    return repairs.tissue_ledger(warehouse, before)
+
+
+RETIRE_TISSUES_SQL = """
+WITH stored AS (
+    SELECT 'listing' AS kind, tissue_id FROM dim_tissue
+    UNION ALL SELECT 'qtl', tissue_id FROM fact_qtl
+    UNION ALL SELECT 'expr', tissue_id FROM fact_expr
+),
+moved AS (
+    SELECT kind, CASE tissue_id WHEN 54 THEN 23 WHEN 55 THEN 20 WHEN 58 THEN 29 ELSE tissue_id END AS tissue_id
+    FROM stored WHERE kind <> 'listing'
+)
+SELECT tissue_id,
+    tissue_id IN (SELECT tissue_id FROM dim_tissue) AND tissue_id NOT IN (54, 55, 56, 58) AS in_dimension,
+    count(*) FILTER (kind = 'qtl' AND tissue_id <> 56) AS qtl_rows,
+    count(*) FILTER (kind = 'expr' AND tissue_id <> 56) AS expr_rows,
+    count(*) FILTER (kind = 'qtl' AND tissue_id = 56) AS qtl_set_aside,
+    count(*) FILTER (kind = 'expr' AND tissue_id = 56) AS expr_set_aside
+FROM moved FULL JOIN (SELECT DISTINCT tissue_id FROM stored) USING (tissue_id)
+GROUP BY tissue_id
+"""

@@ -6,32 +6,10 @@ from pyspark.sql import functions as F
 from locuslake.functions.evidence import valid_pvalue
 from locuslake.functions.genome import strip_chr
 from locuslake.plans import gwas, peaks, trait_genes, uploads
-from locuslake.queries.shared_sql import GWAS_SITES, NUMBER
+from locuslake.queries.shared_sql import GWAS_SITES, UPLOADS
 from locuslake.scratch import scratch_folder
 from locuslake.sources.dataset import Dataset
 
-_UPLOADS = f"""
-layouts AS (
-    SELECT file_name, coalesce([mark FOR mark IN [chr(9), ',', ';'] IF contains(line, mark)][1], ' ') AS delimiter,
-        string_split(line, delimiter) AS names, string_split(upper(line), delimiter) AS upper_names,
-        [list_position(upper_names, name) FOR name IN ['CHR', 'POS', 'P']] AS places,
-        [name FOR name IN ['CHR', 'POS', 'P'] IF NOT list_contains(upper_names, name)] AS missing_columns
-    FROM inbox_lines WHERE folder = 'gwas' AND line_no = 1
-),
-judged AS (
-    SELECT *, string_split(line, delimiter) AS fields, regexp_replace(fields[places[1]], '^chr', '') AS chromosome,
-        fields[places[2]] AS pos, fields[places[3]] AS p,
-        CASE
-            WHEN len(missing_columns) > 0 THEN 'header'
-            WHEN len(fields) <> len(names) THEN 'fields'
-            WHEN chromosome = '' THEN 'CHR'
-            WHEN NOT regexp_full_match(pos, '[0-9]{{1,18}}') THEN 'POS'
-            WHEN NOT (regexp_full_match(p, {NUMBER}) AND try_cast(p AS DOUBLE) BETWEEN 0 AND 1) THEN 'P'
-            ELSE 'valid'
-        END AS verdict
-    FROM inbox_lines JOIN layouts USING (file_name) WHERE folder = 'gwas' AND line_no > 1
-)"""
-
 _HIT_GENES = f"""
 WITH {GWAS_SITES}
 SELECT study, h.chromosome, pos, gene_symbol, p AS gwas_p, min(pvalue) AS qtl_p, count(DISTINCT tissue_id) AS n_tissues,
@@ -52,7 +30,7 @@ def ingest_gwas_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_GWAS_UPLOADS_SQL = f"""
-WITH {_UPLOADS}
+WITH {UPLOADS}
 SELECT file_name, line_no, chromosome, try_cast(pos AS BIGINT) AS build_37_pos, try_cast(p AS DOUBLE) AS pvalue,
     [names[i] || '=' || fields[i] FOR i IN range(1, len(names) + 1) IF NOT list_contains(places, i)] AS extras
 FROM judged WHERE verdict = 'valid'
@@ -65,7 +43,7 @@ def gwas_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GWAS_UPLOAD_REPORT_SQL = f"""
-WITH {_UPLOADS}
+WITH {UPLOADS}
 SELECT file_name, l.delimiter, l.missing_columns, count(line_no) AS n_lines,
     count(*) FILTER (verdict = 'valid') AS n_valid, count(*) FILTER (verdict = 'fields') AS n_wrong_field_count,
     count(*) FILTER (verdict = 'CHR') AS n_bad_chromosome, count(*) FILTER (verdict = 'POS') AS n_bad_position,
