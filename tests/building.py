@@ -1,15 +1,18 @@
 """Short ways to write small inputs and read small results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from locuslake import schemas
+from locuslake.sources.table import Table
 from locuslake.sources.warehouse import Star
 
 
@@ -61,3 +64,18 @@ def plan_of(result: DataFrame) -> str:
 def write_qtl_file(folder: Path, tissue: str, pvalues: dict[str, float]) -> None:
     rows = (f"ENSG1.2\t{variant}\t0.5\t2.0\t{pvalue}" for variant, pvalue in pvalues.items())
     write_text(folder / f"{tissue}_Analysis_cis-eQTLs.txt", "gene\tsnp\tbeta\tt\tp", *rows)
+
+
+@contextmanager
+def stopping(table: Table, after_commits: int) -> Iterator[None]:
+    """Let the job inside fail when it starts one more commit to the table."""
+    write = Table._write
+
+    def write_or_stop(self, *arguments, **options):
+        if self.path == table.path and len(self.loads()) == after_commits:
+            raise ConnectionError
+        write(self, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_write", write_or_stop)
+        yield

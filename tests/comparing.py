@@ -3,13 +3,16 @@
 import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from locuslake.sources.dataset import TABLE_SCHEMAS
 from tests.building import plan_of
@@ -56,6 +59,61 @@ def assert_scalable_plan(result: DataFrame) -> None:
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show `inspect` every DataFrame that is about to be written as Parquet, intermediate results included."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        inspect(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
+
+
+@dataclass
+class Work:
+    """The rows that a job's shuffles move, that its joins give and that its intermediate tables hold."""
+
+    shuffled: int = 0
+    paired: int = 0
+    stored: int = 0
+
+
+def work_of(job: Callable[[], DataFrame]) -> Work:
+    """Run a job, adding up the metrics of its result's plan and of the plans of all that it writes."""
+    work = Work()
+
+    def measure(rows: DataFrame) -> int:
+        execution = rows._jdf.queryExecution()
+        count = execution.toRdd().count()
+        for node in _nodes(execution.executedPlan()):
+            if node.nodeName() == "Exchange":
+                work.shuffled += node.metrics().apply("shuffleRecordsWritten").value()
+            elif "Join" in node.nodeName():
+                work.paired += node.metrics().apply("numOutputRows").value()
+        return count
+
+    def measure_write(rows: DataFrame) -> None:
+        work.stored += measure(rows)
+
+    with watching_writes(measure_write):
+        measure(job())
+    return work
+
+
+def _nodes(plan: JavaObject) -> Iterator[JavaObject]:
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _nodes(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _nodes(plan.plan())
+    for index in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(index))
+
+
 def _in_order(rows: duckdb.DuckDBPyRelation) -> pa.Table:
     """Sort by the exact columns first, so that a difference in a double's last bits cannot change the order."""
     doubles = [f'"{name}"' for name, kind in zip(rows.columns, rows.types) if kind == "DOUBLE"]
@@ -67,10 +125,11 @@ def _in_order(rows: duckdb.DuckDBPyRelation) -> pa.Table:
 def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
     """Start `check` for the parameters of every selected test that uses this fixture, several at a time.
 
-    On small tables a query mostly waits for the scheduler, so this makes the tests several times faster.
+    On small tables a query mostly waits for the scheduler, so this makes the tests several times faster. Whatever
+    the checks write on the way must have a scalable plan too.
     """
     items = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(PARALLEL_CHECKS) as threads:
+    with watching_writes(assert_scalable_plan), ThreadPoolExecutor(PARALLEL_CHECKS) as threads:
         yield {
             item.name: threads.submit(check, **item.callspec.params)
             for item in items

@@ -1,7 +1,7 @@
 """Sessions and tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
         "spark.driver.memory": "6g",
+        # Tiny jobs end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
@@ -49,11 +51,8 @@ def either(request: pytest.FixtureRequest) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of tables: the realistic ones, awkward ones and empty ones."""
-    made = tmp_path_factory.mktemp("tables")
-    return {
-        "realistic": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
-        "awkward": write_tables(made / "awkward", awkward_tables()),
-        "empty": write_tables(made / "empty", {}),
-    }
+def folder_of(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
+    """Finds the realistic, the awkward or the empty tables. Only the realistic ones need `TEST_DATA_DIR`."""
+    root = tmp_path_factory.mktemp("tables")
+    made = {"awkward": write_tables(root / "awkward", awkward_tables()), "empty": write_tables(root / "empty", {})}
+    return lambda kind: str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")) if kind == "realistic" else made[kind]

@@ -1,35 +1,48 @@
 """Colocalisation on signals whose answer is known, and against a sum over every pair of causal variants."""
 
 import math
+from functools import reduce
 from itertools import product
 from statistics import NormalDist
 
+import numpy as np
 import pytest
 
 from locuslake import schemas
-from locuslake.plans import colocalisation as model
+from locuslake.plans.colocalisation import HYPOTHESES, Assumptions, colocalise
 from locuslake.plans.gwas import normalize
 from locuslake.queries.peaks import gwas_qtl_colocalisation
 from tests.building import frame, gene, qtl, star
 
-HYPOTHESES = ["p_neither", "p_trait_only", "p_expression_only", "p_distinct", "p_shared"]
 SAMPLE_SIZE = 4000
-TRAIT = {100: 0.4, 200: 1e-12, 300: 1e-4, 400: 0.7, 500: 0.2}
-GENES = {"SHARED": {200: 1e-10, 300: 1e-3}, "DISTINCT": {400: 1e-11}, "WEAK": {100: 0.05, 500: 0.08}}
+ASSUMED = Assumptions()
 
+# By chromosome, the trait's p-values and those of each gene.
+LOCI = {
+    1: (
+        {100: 0.4, 200: 1e-12, 300: 1e-4, 400: 0.7, 500: 0.2},
+        {"SHARED": {200: 1e-10, 300: 1e-3}, "DISTINCT": {400: 1e-11}, "WEAK": {100: 0.05, 500: 0.08}},
+    ),
+    2: ({100: 1e-250, 50_000: 1e-150}, {"STRONG": {100: 1e-150, 50_000: 1e-250}}),
+    3: ({100: 0.0, 50_000: 1e-300}, {"ZERO": {100: 0.0}}),
+}
+CHROMOSOME_OF = {name: chromosome for chromosome, (_, genes) in LOCI.items() for name in genes}
 
-@pytest.fixture(scope="module")
-def posteriors(spark) -> dict:
-    results = [("s", None, "chr1", position, p, None, SAMPLE_SIZE) for position, p in TRAIT.items()]
-    results += [results[1], ("s", None, "1", 250, math.nan, None, None), ("s", None, "1", 9999, 0.0, None, None)]
-    tests = [qtl(number, 1, *test) for number, found in enumerate(GENES.values(), 1) for test in found.items()]
+
+@pytest.fixture(scope="module", params=["spark", "strained"])
+def posteriors(request) -> dict:
+    spark = request.getfixturevalue(request.param)
+    results = [("s", None, f"chr{n}", *result, None, SAMPLE_SIZE) for n in LOCI for result in LOCI[n][0].items()]
+    results += [results[1], ("s", None, "1", 250, math.nan, None, None), ("s", None, "1", 10**6, 0.0, None, None)]
+    numbered = list(enumerate(CHROMOSOME_OF.items(), 1))
+    tests = [qtl(number, 1, *test, n) for number, (name, n) in numbered for test in LOCI[n][1][name].items()]
     tests += [tests[0], qtl(1, 1, 201, 1e-30), qtl(1, 1, 100, None), qtl(9, 1, 200, 1e-9), qtl(1, 9, 200, 1e-9)]
-    tables = star(spark, [gene(number, name) for number, name in enumerate(GENES, 1)], [(1, "Fat", "Fat")], tests)
+    tables = star(spark, [gene(number, name) for number, (name, _) in numbered], [(1, "Fat", "Fat")], tests)
     schema = "search_id long, study string, chromosome int, start_pos long, end_pos long"
-    regions = frame(spark, schema, [(1, "s", 1, 0, 1000)])
+    regions = frame(spark, schema, [(n, "s", n, 0, 100_000) for n in LOCI])
     gwas = normalize(frame(spark, schemas.GWAS_SUMMARY, results))
-    rows = model.colocalise(gwas, tables.fact_qtl, tables.dim_gene, tables.dim_tissue, regions).collect()
-    assert len(rows) == len(GENES)
+    rows = colocalise(gwas, tables.fact_qtl, tables.dim_gene, tables.dim_tissue, regions).collect()
+    assert len(rows) == len(CHROMOSOME_OF)
     return {row.gene_symbol: row for row in rows}
 
 
@@ -38,32 +51,38 @@ def test_each_kind_of_signal_gets_its_explanation(posteriors):
     assert (posteriors["SHARED"].best_pos, posteriors["SHARED"].n_variants) == (200, 2)
     assert posteriors["DISTINCT"].p_distinct > 0.9
     assert posteriors["WEAK"].p_trait_only > 0.9
+    assert posteriors["STRONG"].p_distinct > 0.99
+    assert posteriors["ZERO"].p_shared > 0.99
 
 
-@pytest.mark.parametrize("name", GENES)
+@pytest.mark.parametrize("name", CHROMOSOME_OF)
 def test_posteriors_equal_the_sum_over_all_configurations(posteriors, name):
-    def factor(p, variance):
-        z = model.UNSTORED_Z if p is None else NormalDist().inv_cdf(p / 2)
-        effect, wider = z * math.sqrt(variance), variance + model.PRIOR_EFFECT_VARIANCE
-        return NormalDist(0, math.sqrt(wider)).pdf(effect) / NormalDist(0, math.sqrt(variance)).pdf(effect)
+    def log_factor(p, variance):
+        z = ASSUMED.unstored_z if p is None else NormalDist().inv_cdf(max(p / 2, math.ulp(0.0)))
+        effect, wider = z * math.sqrt(variance), variance + ASSUMED.effect_variance
+        return (math.log(variance / wider) + effect**2 / variance - effect**2 / wider) / 2
+
+    def total(logarithms):
+        return reduce(np.logaddexp, logarithms)
 
-    trait = {site: factor(p, 1 / (model.GENOTYPE_VARIANCE * SAMPLE_SIZE)) for site, p in TRAIT.items()}
-    expression = {site: factor(GENES[name].get(site), 0.01) for site in TRAIT}
-    pairs = [(a == b, trait[a] * expression[b]) for a, b in product(TRAIT, TRAIT)]
+    pvalues, genes = LOCI[CHROMOSOME_OF[name]]
+    trait = {site: log_factor(p, 1 / (ASSUMED.genotype_variance * SAMPLE_SIZE)) for site, p in pvalues.items()}
+    expression = {site: log_factor(genes[name].get(site), 0.01) for site in trait}
+    pairs = [(a == b, trait[a] + expression[b]) for a, b in product(trait, trait)]
     odds = [
-        1,
-        model.PRIOR_TRAIT * sum(trait.values()),
-        model.PRIOR_EXPRESSION * sum(expression.values()),
-        model.PRIOR_TRAIT * model.PRIOR_EXPRESSION * sum(both for same, both in pairs if not same),
-        model.PRIOR_SHARED * sum(both for same, both in pairs if same),
+        0,
+        math.log(ASSUMED.prior_trait) + total(trait.values()),
+        math.log(ASSUMED.prior_expression) + total(expression.values()),
+        math.log(ASSUMED.prior_trait * ASSUMED.prior_expression) + total(both for same, both in pairs if not same),
+        math.log(ASSUMED.prior_shared) + total(both for same, both in pairs if same),
     ]
     found = [posteriors[name][hypothesis] for hypothesis in HYPOTHESES]
-    assert found == pytest.approx([value / sum(odds) for value in odds], rel=0.01)
+    assert found == pytest.approx([math.exp(value - total(odds)) for value in odds], rel=0.01)
 
 
 @pytest.mark.parametrize("tables", ["realistic", "awkward"])
-def test_probabilities_add_up_for_every_search_gene_and_tissue(spark, data_dirs, tables):
-    rows = gwas_qtl_colocalisation(spark, data_dirs[tables]).toPandas()
+def test_probabilities_add_up_for_every_search_gene_and_tissue(spark, folder_of, tables):
+    rows = gwas_qtl_colocalisation(spark, folder_of(tables)).toPandas()
     assert not rows.duplicated(["search_id", "gene_id", "tissue_id"]).any()
     assert (rows[HYPOTHESES] >= 0).all(axis=None)
     assert rows[HYPOTHESES].sum(axis=1).to_numpy() == pytest.approx(1)

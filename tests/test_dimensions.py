@@ -13,7 +13,9 @@ from tests.building import bag, frame, gene, lines
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create()
+    return warehouse
 
 
 def annotated(spark, *genes: tuple):
@@ -96,12 +98,11 @@ def test_listed_genes_continue_the_keys_in_order_of_their_first_line(spark, ware
     assert bag(warehouse.dim_gene.read(), "gene_id", "gene_symbol") == Counter([(5, "OLD"), (6, "Z"), (7, "A")])
 
 
-def test_aliases_multiply_rows_unless_they_share_an_id_and_are_merged(spark):
+def test_aliases_multiply_rows_unless_they_share_an_id(spark):
     staged = frame(spark, "ensembl_id string", [("G",), ("unknown",)])
     separate, shared = (frame(spark, schemas.DIM_GENE, [gene(1, "A", "G"), gene(key, "B", "G")]) for key in (2, 1))
-    assert bag(resolve_genes(staged, separate, merge_aliases=True), "gene_id") == {1: 1, 2: 1}
-    assert bag(resolve_genes(staged, shared), "gene_id") == {1: 2}
-    assert bag(resolve_genes(staged, shared, merge_aliases=True), "gene_id") == {1: 1}
+    assert bag(resolve_genes(staged, separate), "gene_id") == {1: 1, 2: 1}
+    assert bag(resolve_genes(staged, shared), "gene_id") == {1: 1}
 
 
 def test_a_source_is_registered_once(spark, warehouse):

@@ -17,8 +17,8 @@ from tests.building import bag, gene, lines, star
 
 
 @pytest.fixture(params=["realistic", "awkward"])
-def data_dir(request, data_dirs) -> str:
-    return data_dirs[request.param]
+def data_dir(request, folder_of) -> str:
+    return folder_of(request.param)
 
 
 def table(data_dir: str, name: str) -> pd.DataFrame:
@@ -70,8 +70,8 @@ def test_tissue_densities_are_within_a_percent_of_their_peak(either, data_dir):
         np.testing.assert_allclose(curve.density, exact, rtol=0, atol=0.01 * exact.max())
 
 
-def test_delivered_samples_mostly_get_their_stated_tissue(spark, data_dirs):
-    data_dir = data_dirs["realistic"]
+def test_delivered_samples_mostly_get_their_stated_tissue(spark, folder_of):
+    data_dir = folder_of("realistic")
     stored = table(data_dir, "fact_expr").groupby("sample_id").tissue_id.min()
     labels = stored.map(table(data_dir, "dim_tissue").set_index("tissue_id").smts).value_counts()
     predictions = expression.predict_sample_tissue(spark, data_dir).toPandas()
@@ -99,11 +99,16 @@ def test_gene_clusters_are_tight_stable_and_measured_from_their_means(spark, dat
     means = rows.assign(level=np.log2(1 + rows.rpkm)).pivot_table("level", "gene_id", "tissue_id")
     profiles = means.sub(means.mean(axis=1), axis=0).fillna(0)
 
-    found, again = (
-        expression.cluster_genes_by_expression(spark, data_dir).toPandas().set_index("gene_id").sort_index()
-        for _ in range(2)
-    )
-    pd.testing.assert_frame_equal(found, again)
+    def clustered(tasks: int) -> pd.DataFrame:
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for setting in ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism"):
+            session.conf.set(setting, tasks)
+        return expression.cluster_genes_by_expression(session, data_dir).toPandas().set_index("gene_id").sort_index()
+
+    found, *others = map(clustered, (2, 4, 8))
+    for again in others:
+        pd.testing.assert_frame_equal(found, again)
     assert found.n_tissues.to_dict() == means.count(axis=1).to_dict()
     assert set(found.cluster) <= set(range(1, 9))
 

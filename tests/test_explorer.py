@@ -71,8 +71,8 @@ def test_expression_is_summarised_at_either_granularity(spark):
     assert set(bag(explorer.expression_boxes("a", by="smts"), "smts", "n", "q3")) == {("Brain", 3, 3)}
 
 
-def test_a_search_reaches_the_parquet_reader(spark, data_dirs):
-    explorer = Explorer(Dataset(spark, data_dirs["awkward"]).star())
+def test_a_search_reaches_the_parquet_reader(spark, folder_of):
+    explorer = Explorer(Dataset(spark, folder_of("awkward")).star())
     assert "In(gene_id" in plan_of(explorer.gene("alpha"))
     assert "In(gene_id" in plan_of(explorer.expression("alpha"))
     links = plan_of(explorer.links(1, 5, 9))

@@ -51,7 +51,7 @@ def test_association_files_lose_their_header_and_no_data_row(spark, tmp_path):
     write_text(tmp_path / ".hidden", QTL_HEADER, *text)
 
     paths = list_qtl_files(spark, str(tmp_path))
-    rows = [("G.1", "1_5_A_G_b37", 0.5, 2, 1e-60), ("G.1", "1_6_A_G_b37", None, 2, 0.01), (None, "rs1", 1, 1, None)]
+    rows = [("G.1", "1_5_A_G_b37", 0.5, 2, 1e-60), ("G.1", "1_6_A_G_b37", None, 2, 0.01), (None,) * 5]
     assert set(paths) == {"Gum [a] 100%.txt", "zipped.txt.gz"}
     assert bag(read_qtl_files(spark, paths.values())) == Counter((name, *row) for name in paths for row in rows)
     assert read_qtl_files(spark, [write_text(tmp_path / "bare.txt", *text)], header=False).count() == 3
@@ -106,6 +106,23 @@ def test_uploads_are_taken_in_once_and_every_line_is_accounted_for(spark, tmp_pa
         )
 
 
+def test_a_corrected_upload_replaces_its_earlier_version(spark, tmp_path):
+    uploads = Uploads(spark, str(tmp_path))
+    for position in (5, 6, 5):
+        uploads.ingest(lines(spark, corrected=["CHR POS P", f"1 {position} 0.5"], other=["CHR POS P", "1 9 0.5"]))
+        assert bag(uploads.results.read(), "build_37_pos") == Counter([position, 9])
+
+
+def test_rsids_are_located_at_every_place_or_quarantined(spark, tmp_path):
+    variants = frame(spark, schemas.VARIANT_POSITIONS, [("rs1", "chr1", 5, None), ("rs1", "chrX", 6, None)] * 2)
+    uploads = Uploads(spark, str(tmp_path), variants)
+    uploads.ingest(lines(spark, named=["p,Snp", "0.5,rs1", "0.5,rs2", "NA,rs1"], bad=["SNP,beta", "rs1,1"]))
+    assert set(bag(uploads.results.read())) == {("named", 2, "rsid", "1", 5, 0.5), ("named", 2, "rsid", "X", 6, 0.5)}
+    rejected = bag(uploads.rejected_lines.read(), "line_no", "reject_reason")
+    assert set(rejected) == {(3, "unknown_rsid"), (4, "bad_pvalue")}
+    assert bag(uploads.rejected_files.read(), "file_name") == {"bad": 1}
+
+
 def test_a_gwas_file_without_a_required_column_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no column POS"):
         read_gwas(spark, write_text(tmp_path / "study.csv", "CHR,BP,P", "1,5,0.5"))

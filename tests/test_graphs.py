@@ -64,7 +64,7 @@ def test_a_slope_across_thousands_of_tiles_is_settled(spark):
 
 
 @pytest.mark.parametrize("tables", ["realistic", "awkward"])
-def test_genome_wide_peaks_equal_the_greedy_order(either, data_dirs, tables):
-    with connect(data_dirs[tables]) as connection:
+def test_genome_wide_peaks_equal_the_greedy_order(either, folder_of, tables):
+    with connect(folder_of(tables)) as connection:
         hits = connection.sql(f"WITH {GWAS_SITES} SELECT * FROM gwas_sites WHERE p < 5e-8").fetchall()
-    assert bag(genome_wide_peaks(either, data_dirs[tables])) == greedy_peaks(hits, 20_000)
+    assert bag(genome_wide_peaks(either, folder_of(tables))) == greedy_peaks(hits, 20_000)

@@ -40,7 +40,7 @@ def test_a_side_is_broadcast_only_within_the_threshold(spark, strained):
 
     assert "BroadcastHashJoin" in plan(spark)
     assert "Broadcast" not in plan(spark, growth=10**9)
-    assert "Broadcast" not in plan(strained)
+    assert "SortMergeJoin [key" in plan(strained)
 
 
 def test_copies_of_a_hot_row_are_joined_in_several_tasks(strained):

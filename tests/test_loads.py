@@ -1,7 +1,6 @@
 """Loads from real files: complete, repeated, stopped and resumed. All the content is made up for the tests."""
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -12,9 +11,10 @@ from locuslake.plans.build import Release, build_warehouse, tissue_inventory
 from locuslake.plans.expression_load import load_matrices, retry_unplaced
 from locuslake.plans.qtl_load import QtlDelivery
 from locuslake.sources.matrices import Matrices
-from locuslake.sources.table import Table
+from locuslake.sources.qtl_files import stream_qtl_files
 from locuslake.sources.warehouse import Warehouse
-from tests.building import bag, frame, gene, lines, star, write_qtl_file, write_text
+from locuslake.streaming.ingest import load_continuously
+from tests.building import bag, frame, gene, lines, star, stopping, write_qtl_file, write_text
 
 SAMPLES = [f"s{number}" for number in range(8)]
 MATRIX = [
@@ -31,7 +31,7 @@ INVENTORY = {("Gum", "Gum", 8, 15, 0, 0), ("Gum", "Gum (upper)", 1, 2, 0, 0), ("
 def warehouse(spark, tmp_path) -> Warehouse:
     tissues = [(1, "Gum", "Gum"), (2, "Nail", "Nail - Bed"), (3, "Vein", "Vein")]
     tables, warehouse = star(spark, [gene(1, "FTO"), gene(2, "IRX3")], tissues), Warehouse(spark, str(tmp_path / "dw"))
-    warehouse.append(dim_gene=tables.dim_gene, dim_tissue=tables.dim_tissue)
+    warehouse.create(dim_gene=tables.dim_gene, dim_tissue=tables.dim_tissue)
     return warehouse
 
 
@@ -55,21 +55,6 @@ def release(spark, tmp_path, delivery) -> Release:
     return Release("pilot", attributes, matrix, str(tmp_path / "annotation"), str(delivery))
 
 
-@contextmanager
-def stopping(table: Table, after_commits: int):
-    """Let the load inside fail when it starts one more commit to the table."""
-    append = Table.append
-
-    def append_or_stop(self, *arguments, **options):
-        if self.path == table.path and len(self.loads()) == after_commits:
-            raise ConnectionError
-        append(self, *arguments, **options)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append", append_or_stop)
-        yield
-
-
 def positions(warehouse: Warehouse) -> Counter:
     return bag(warehouse.fact_qtl.read(), "source_id", "tissue_id", "build_37_pos")
 
@@ -103,6 +88,54 @@ def test_a_reload_replaces_only_batches_with_new_rows(warehouse, delivery, tmp_p
         assert positions(warehouse) == Counter([(1, 1, 111), (1, 3, 300), (2, 1, 100)])
 
 
+def test_every_line_is_stored_filtered_or_quarantined(warehouse, tmp_path):
+    text = {
+        "ENSG1\t1_1_A_G_b37\t0.5\t2\t0.01": None,
+        "ENSG1\t1_2_A_G_b37\t0.5\t2\t0.7": None,
+        "ENSG1\t1_3_A_G_b37\tNA\tNA\tNA": None,
+        "ENSG1 1_4_A_G_b37 0.5 2 0.01": "wrong_field_count",
+        "ENSG1\t1_5_A_G_b37\textra\t0.5\t-3.2\t0.01": "wrong_field_count",
+        "ENSG1\t1_6_A_G_b37\t0.5\t2\t0,01": "bad_pvalue",
+    }
+    write_text(tmp_path / "in" / "Gum_Analysis_cis-eQTLs.txt", "header", *text, "ENSG9\t1_7_A_G_b37\t0.5\t2\t0.01")
+    write_qtl_file(tmp_path / "in", "_Vein", {"1_300_A_G_b37": 0.03})
+    QtlDelivery(warehouse, str(tmp_path / "in")).load()
+
+    assert positions(warehouse) == {(1, 1, 1): 1}
+    quarantined = [(line, fault) for line, fault in text.items() if fault] + [(None, "unknown_gene")]
+    assert bag(warehouse.rejected_qtls.read(), "line", "reject_reason") == Counter(quarantined)
+    assert bag(warehouse.fact_qtl.receipts(), *schemas.LINE_COUNTS) == {(7, 2, 3, 1, 1): 1}
+    assert bag(warehouse.file_report.read(), "status") == {"matched": 1, "hidden": 1}
+
+
+def test_a_changed_file_is_reported_and_a_replaced_batch_loses_its_receipts(warehouse, tmp_path):
+    both, one = tmp_path / "both", tmp_path / "one"
+    write_qtl_file(both, "Nail", {"1_1_A_G_b37": 0.01})
+    write_qtl_file(both, "Nail_Bed", {"1_2_A_G_b37": 0.01})
+    QtlDelivery(warehouse, str(both)).load()
+    write_qtl_file(both, "Nail_Bed", {"1_2_A_G_b37": 0.01})
+    for folder in (both, one):
+        write_qtl_file(folder, "Nail", {"1_3_A_G_b37": 0.01})
+
+    assert QtlDelivery(warehouse, str(both)).load() == []
+    statuses = bag(warehouse.file_report.read(), "file_key", "status")
+    assert set(statuses) == {("Nail", "changed"), ("Nail Bed", "matched")}
+    QtlDelivery(warehouse, str(one)).reload()
+    assert positions(warehouse) == {(1, 2, 3): 1}
+    assert QtlDelivery(warehouse, str(both)).load() == [2]
+    assert positions(warehouse) == Counter([(1, 2, 2), (1, 2, 3)])
+
+
+def test_a_stream_skips_what_a_batch_load_took(spark, warehouse, delivery, tmp_path):
+    QtlDelivery(warehouse, str(delivery)).load([1, 3])
+    write_qtl_file(delivery, "Vein", {"1_301_A_G_b37": 0.03})
+    arrivals = stream_qtl_files(spark, str(delivery))
+    load_continuously(warehouse, arrivals, str(tmp_path / "checkpoint")).awaitTermination()
+    assert positions(warehouse) == Counter([(1, 1, 100), (1, 2, 150), (1, 2, 151), (1, 3, 300)])
+    reasons = bag(warehouse.rejected_qtls.read(), "reject_reason")
+    assert reasons == Counter(["bad_chromosome", "changed_file", "unmatched_file"])
+
+
 def test_expression_is_stored_once_through_a_stop_a_resume_and_a_retry(spark, warehouse):
     matrices, metadata = Matrices(lines(spark, matrix=MATRIX)), frame(spark, schemas.SAMPLE_METADATA, METADATA)
     with stopping(warehouse.fact_expr, after_commits=1):
@@ -114,13 +147,30 @@ def test_expression_is_stored_once_through_a_stop_a_resume_and_a_retry(spark, wa
     for _ in range(2):
         load_matrices(warehouse, matrices, metadata)
         assert bag(warehouse.fact_expr.read()) == Counter(expected)
-    assert dict(warehouse.unplaced_samples.read().collect()) == {"odd": "no_tissue", "stranger": "no_attributes"}
+    assert set(bag(warehouse.unplaced_samples.read())) == {("odd", "no_tissue", 1), ("stranger", "no_attributes", 1)}
+    assert bag(warehouse.unknown_matrix_genes.read()) == {("matrix", 4, "ENSG2", "RENAMED", 1): 1}
     assert bag(warehouse.rejected_cells.read()) == {("matrix", 3, 3, "s0", "NA", 1): 1}
 
+    load_matrices(warehouse, Matrices(lines(spark, other=["Name\tDescription\tnobody"])), metadata, source_id=2)
     for _ in range(2):
         retry_unplaced(warehouse, matrices, metadata, {"Gum (upper)": 1})
         assert bag(warehouse.fact_expr.read()) == Counter([*expected, (1, 1, 1, 8, "odd"), (2, 1, 1, 0, "odd")])
-        assert dict(warehouse.unplaced_samples.read().collect()) == {"stranger": "no_attributes"}
+        assert set(bag(warehouse.unplaced_samples.read(), "sample_id", "source_id")) == {("stranger", 1), ("nobody", 2)}
+
+    assert warehouse.changed_matrices.read().isEmpty()
+    load_matrices(warehouse, Matrices(lines(spark, matrix=MATRIX[:2])), metadata)
+    assert bag(warehouse.changed_matrices.read(), "file_name") == {"matrix": 1}
+
+
+def test_a_stopped_build_keeps_its_finished_tissues(spark, release, delivery, tmp_path):
+    write_qtl_file(delivery, "Gum_(upper)", {"1_500_A_G_b37": 0.01})
+    fact = Warehouse(spark, str(tmp_path / "built")).fact_qtl
+    with stopping(fact, after_commits=1):
+        build_warehouse(spark, release, str(tmp_path / "built"), bytes_per_commit=1)
+    [finished] = fact.current_folders()
+    build_warehouse(spark, release, str(tmp_path / "built"))
+    assert finished in fact.current_folders()
+    assert bag(fact.read(), "build_37_pos") == Counter([150, 151, 500])
 
 
 def test_a_build_backs_up_before_the_associations_and_can_be_repeated(spark, release, tmp_path):
@@ -145,7 +195,10 @@ def run(spark, capsys):
 def test_the_command_line_streams_repairs_and_lays_out(spark, run, warehouse, delivery, release, tmp_path):
     run("follow", warehouse.path, "pilot", delivery, tmp_path / "checkpoint")
     run("load-qtls", warehouse.path, "pilot", delivery)
-    assert set(positions(warehouse).values()) == {2}
+    assert set(positions(warehouse).values()) == {1}
+    assert "changed" not in bag(warehouse.file_report.read(), "status")
+    assert "n_unknown_gene" in run("receipts", warehouse.path)
+    run("sort-by-gene", warehouse.path)
     assert run("tidy", warehouse.path) == ""
 
     obsolete = run("tidy", warehouse.path, "--prune-above", 0.01, "--remove-repeats", "--compact").splitlines()
@@ -153,6 +206,8 @@ def test_the_command_line_streams_repairs_and_lays_out(spark, run, warehouse, de
     assert obsolete
     assert not any(f"{folder}/" in file for folder in obsolete for file in warehouse.fact_qtl.read().inputFiles())
 
+    assert "Vein" not in run("retire-tissues", warehouse.path, "2=1", "3")
+    assert all("by_gene" in file for file in warehouse.qtls_by_gene.read().inputFiles())
     assert "updated" in run("annotate", warehouse.path, release.annotation)
     run("cluster", warehouse.path, tmp_path / "sorted")
     assert bag(spark.read.parquet(str(tmp_path / "sorted/fact_qtl/by_gene"))) == bag(warehouse.fact_qtl.read())
@@ -160,7 +215,8 @@ def test_the_command_line_streams_repairs_and_lays_out(spark, run, warehouse, de
 
 def test_the_command_line_builds_checks_and_searches(spark, run, release, tmp_path):
     built, catalogue = tmp_path / "built", tmp_path / "catalogue"
-    frame(spark, schemas.VARIANT_POSITIONS, [("rs1", "chr1", 150, "+")]).write.parquet(str(catalogue))
+    variants = [(f"rs{number}", "chr1", position, "+") for number, position in enumerate([100, 150, 151])]
+    frame(spark, schemas.VARIANT_POSITIONS, variants).write.parquet(str(catalogue))
     inputs = release.sample_attributes, release.matrices
 
     assert "browse_gene: " in run("list")
@@ -171,6 +227,11 @@ def test_the_command_line_builds_checks_and_searches(spark, run, release, tmp_pa
     assert "1.0E-9" in run("gene", built, "fto")
     assert "FTO" in run("variant", built, catalogue, "rs1", "--nearby")
     assert "gwas" in run("region", built, 1, 0, 999, "--gwas", write_text(tmp_path / "study", "CHR POS P", "1 5 0.5"))
+    by_rsid = write_text(tmp_path / "uploads" / "rsids.txt", "SNP\tp", "rs0\t0.2", "rs1\t1e-12", "rs2\t0.3", "rs9\t0")
+    assert "FTO" in run("region", built, 1, 0, 999, "--gwas", by_rsid, "--catalogue", catalogue, "--peak")
+    run("--output", tmp_path / "peaks", "peaks", built, catalogue, tmp_path / "uploads", tmp_path / "store")
+    profile = spark.read.parquet(str(tmp_path / "peaks"))
+    assert bag(profile) == {("rsids.txt", 1, "FTO", "rsid", 150, 1e-12, 100, 151, 2): 1}
     run("export", built, tmp_path / "datasets")
     run("backup", built, tmp_path / "copy")
     run("check", tmp_path / "copy")

@@ -10,9 +10,9 @@ QUERIES = all_queries()
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, strained, data_dirs):
+def outcomes(request, spark, strained, folder_of):
     def check(name, tables, session):
-        query, data_dir = QUERIES[name], data_dirs[tables]
+        query, data_dir = QUERIES[name], folder_of(tables)
         result = query(strained if session == "strained" else spark, data_dir)
         assert_scalable_plan(result)
         if statement_of(query):
@@ -38,7 +38,7 @@ def test_query_gives_the_stated_result(request, outcomes, name, tables, session)
         ("resolve_qtls_shared_gene_ids", "LessThan(pvalue,0.1)", "beta"),
     ],
 )
-def test_filters_and_column_choices_reach_the_scan(spark, data_dirs, name, pushed, unread):
-    plan = plan_of(QUERIES[name](spark, data_dirs["awkward"]))
+def test_filters_and_column_choices_reach_the_scan(spark, folder_of, name, pushed, unread):
+    plan = plan_of(QUERIES[name](spark, folder_of("awkward")))
     assert pushed in plan
     assert f"{unread}:" not in plan

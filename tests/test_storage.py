@@ -32,10 +32,24 @@ def rows(table: Table, *values: tuple):
 def test_an_empty_table_has_its_full_schema(table):
     table.create()
     assert (table.read().dtypes, table.read().count()) == ([("batch", "bigint"), ("value", "string")], 0)
+    assert all("/schema/" in file for file in table.read().inputFiles()) and table.read().inputFiles()
     table.append(rows(table))
     assert (table.read().dtypes, table.read().count()) == ([("batch", "bigint"), ("value", "string")], 0)
 
 
+def test_a_star_table_that_was_never_created_cannot_be_read(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="neither created nor loaded"):
+        Warehouse(spark, str(tmp_path)).fact_qtl.read()
+
+
+def test_small_loads_merge_in_tiers_and_keep_their_rows_and_receipts(table):
+    for number in range(5):
+        table.append(rows(table, (number % 2, str(number))), receipt=rows(table, (number % 2, str(number))))
+        table.merge_recent(2)
+    assert len({folder.partition("/")[0] for folder in table.current_folders()}) == 2
+    assert bag(table.read(), "value") == bag(table.receipts(), "value") == dict.fromkeys("01234", 1)
+
+
 def test_replacing_touches_only_the_given_batches(table):
     table.append(rows(table, (1, "old"), (2, "old")))
     table.append(rows(table, (1, "more")))
@@ -76,12 +90,13 @@ def test_files_of_a_load_that_was_killed_while_committing_are_never_read(table):
 def test_a_backup_restores_rows_and_receipts_and_overwrites_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "live"))
     tables = star(spark, [gene(1, "A")], qtls=[qtl(), qtl()])
-    warehouse.dim_gene.append(tables.dim_gene)
-    warehouse.fact_qtl.append(tables.fact_qtl, receipt=frame(spark, schemas.LOADED_FILES, [(1, 1, "a.txt")]))
+    receipt = 1, 1, "a.txt", None, 0, None, 2, 0, 0, 0, 2
+    warehouse.create(dim_gene=tables.dim_gene)
+    warehouse.fact_qtl.append(tables.fact_qtl, receipt=frame(spark, schemas.LOADED_FILES, [receipt]))
 
     restored = warehouse.copy_to(str(tmp_path / "backup")).copy_to(str(tmp_path / "restored"))
     assert [bag(part) for part in restored.star()] == [bag(part) for part in tables]
-    assert list(bag(restored.fact_qtl.receipts())) == [(1, 1, "a.txt")]
+    assert list(bag(restored.fact_qtl.receipts())) == [receipt]
     with pytest.raises(FileExistsError):
         restored.copy_to(warehouse.path)
     with pytest.raises(FileNotFoundError):
@@ -103,8 +118,8 @@ def test_broken_constraints_are_named(spark):
     }
 
 
-def test_migrating_slice_by_slice_equals_migrating_at_once(spark, data_dirs, tmp_path):
-    data, migration = Dataset(spark, data_dirs["awkward"]), maintenance.Migration(spark, str(tmp_path))
+def test_migrating_slice_by_slice_equals_migrating_at_once(spark, folder_of, tmp_path):
+    data, migration = Dataset(spark, folder_of("awkward")), maintenance.Migration(spark, str(tmp_path))
     legacy, dim_gene = data["legacy_qtl"], data["dim_gene"]
     whole = maintenance.rekey_legacy(legacy, dim_gene)
 

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from locuslake.sources.qtl_files import stream_qtl_files
 from locuslake.sources.table import Table
 from locuslake.sources.warehouse import Warehouse
 from locuslake.streaming.ingest import CurrentAssociations, DeliveryProgress, load_continuously
-from locuslake.streaming.micro_batches import Upserts, stream_parquet
+from locuslake.streaming.micro_batches import Upserts, append_once, start, stream_parquet
 from locuslake.streaming.serving import TissueRanking, VariantAnswers
 from tests.building import bag, frame, gene, qtl, star, write_qtl_file
 
@@ -46,7 +47,7 @@ def raw(variant: str | None, pvalue: float | None, minutes: float = 0, accession
 
 def test_arriving_files_are_appended_exactly_once(spark, tmp_path):
     tables, warehouse = star(spark, [gene(1, "FTO")], [(1, "Gum", "Gum ridge")]), Warehouse(spark, str(tmp_path / "dw"))
-    warehouse.append(dim_gene=tables.dim_gene, dim_tissue=tables.dim_tissue)
+    warehouse.create(dim_gene=tables.dim_gene, dim_tissue=tables.dim_tissue)
     deliveries = {"Gum": {"1_1_A_G_b37": 0.01, "rs1": 0.01}, "Gum_ridge": {"1_2_A_G_b37": 0.01}, "Ear": {"rs2": 0.01}}
     for tissue, pvalues in deliveries.items():
         write_qtl_file(tmp_path / "inbox", tissue, {**pvalues, "1_9_A_G_b37": 0.5})
@@ -104,6 +105,33 @@ def test_every_variant_search_gets_one_answer(spark, tmp_path, arrive):
     )
 
 
+def test_many_batches_of_searches_read_the_fact_once(spark, tmp_path, arrive):
+    places = range(0, 300 * 10**5, 10**5)
+    tables = star(spark, [gene(1, "A")], qtls=[qtl(position=at) for at in places])
+    tables.fact_qtl.write.parquet(str(tmp_path / "fact"))
+    variants = frame(spark, schemas.VARIANT_POSITIONS, [(f"rs{at}", "chr1", at, None) for at in places])
+    answers, fact = VariantAnswers(spark, str(tmp_path)), spark.read.parquet(str(tmp_path / "fact"))
+    follow = partial(answers.follow, variants=variants, fact_qtl=fact, dim_gene=tables.dim_gene)
+    for batch in batched(places, 100):
+        arrive(follow, schemas.SEARCHES, *((at, "rsid", f"rs{at}", *[None] * 7, NOON) for at in batch))
+        # From here on, any scan of the fact would fail.
+        for file in (tmp_path / "fact").glob("*.parquet"):
+            file.write_bytes(b"")
+    assert bag(answers.read(), "genes") == {("A",): 300}
+
+
+def test_appends_stay_exactly_once_while_their_loads_are_merged(spark, tmp_path, arrive):
+    table = Table(spark, str(tmp_path / "table"), schemas.columns(value=schemas.INT))
+
+    def follow(stream):
+        return start(stream, partial(append_once, table, merge_after=2), str(tmp_path / "checkpoint"))
+
+    for value in range(5):
+        arrive(follow, table.schema, (value,))
+    assert bag(table.read()) == Counter(range(5))
+    assert len(table.current_folders()) == 2
+
+
 def test_compaction_keeps_the_current_rows_only(spark, tmp_path):
     table = Table(spark, str(tmp_path), schemas.columns(key=schemas.INT, version=schemas.INT))
     latest = Upserts(table, ["key"], ["-version"], compact_after=2)
