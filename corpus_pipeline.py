@@ -4,12 +4,14 @@ Each stage takes the session, all documents that the stage before it kept, and t
 rows and empty tables give what the stage's operator defines for them, and extra columns pass through.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.llm import decontamination, language_id, mixing, repeated_passages, simhash
 from locuslake.llm.queries import SOURCE_WEIGHTS, read_table
-from locuslake.llm.steps import stored
+from locuslake.llm.steps import stored_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,5 +53,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of a folder's `documents`. Each stage's result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
