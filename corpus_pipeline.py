@@ -13,6 +13,9 @@ from locuslake.llm import decontamination, language_id, mixing, repeated_passage
 from locuslake.llm.queries import SOURCE_WEIGHTS, read_table
 from locuslake.llm.steps import stored_result
 
+# Low enough for any passage of over 50 words, even of short ones.
+REPEATED_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages that the documents state, and drop the documents that are in none of them."""
@@ -26,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out the passages that occur twice. `n_chars` follows, and a document with no text left goes."""
-    cut = repeated_passages.remove_repeats(docs)
+    cut = repeated_passages.remove_repeats(docs, REPEATED_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0")
 
 
