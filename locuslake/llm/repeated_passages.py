@@ -27,7 +27,7 @@ from locuslake.llm.phrases import MINIMIZER, Phrasing
 from locuslake.llm.prefix_doubling import LEVEL_SHIFT, repeated_prefixes
 from locuslake.llm.steps import stored, stored_result
 from locuslake.llm.texts import text_slices, utf8
-from locuslake.operators.pushdown import likely_matches
+from locuslake.operators.joins import balanced_join
 
 MIN_BYTES = 400
 
@@ -178,7 +178,7 @@ def _ranked_runs(
 def _contested_runs(chunks: DataFrame, judged: DataFrame, window: int) -> DataFrame:
     """The open runs and the settled ones that share a core with any of them, each with its `ends`."""
     open_runs, settled = (judged.select("chunk", F.inline(name)) for name in ("open_runs", "settled_runs"))
-    rivals = likely_matches(settled, open_runs, CORE).join(open_runs.select(*CORE).distinct(), CORE, "left_semi")
+    rivals = balanced_join(settled, stored(open_runs.select(*CORE).distinct()), CORE, "left_semi")
 
     def fetch(runs: pa.Table, chunk: pa.Table) -> pa.Table:
         content = chunk["bytes"][0].as_py()
