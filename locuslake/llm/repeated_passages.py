@@ -33,6 +33,8 @@ MIN_BYTES = 400
 
 # Documents are laid end to end in chunks of this size, so that the work on them is done on long arrays.
 _CHUNK_BYTES = 1 << 19
+# A chunk stays compressed on disk and in shuffles.
+_CODEC = "zstd"
 _SPANS = "array<struct<start: long, end: long>>"
 _RUN = "phrases int, first_rank long, last_rank long, start int, count int, head int, core int, open boolean"
 
@@ -66,7 +68,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, ends_per_task: int) -> DataFram
 
 
 def _spans(texts: DataFrame, phrasing: Phrasing, ends_per_task: int) -> DataFrame:
-    chunks = stored(_chunks(texts, phrasing), compression="zstd")
+    chunks = stored(_chunks(texts, phrasing))
     judged = stored_result(texts.sparkSession, partial(_judged_by_ranks, chunks, phrasing))
     unique = unique_windows(_contested_runs(chunks, judged, phrasing.window), ends_per_task)
 
@@ -95,7 +97,7 @@ def _chunks(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
                 "identities": lists_of(structs_of(**dict(zip(["id", "text_hash"], rows["identity"].flatten())))),
                 "offsets": lists_of(offsets_of(pc.binary_length(rows["bytes"]).to_numpy())),
                 "minimizers": packed(phrasing.minimizers(content)),
-                "bytes": [content],
+                "bytes": [pa.compress(content, _CODEC, asbytes=True)],
             }
             yield pa.record_batch(columns)
 
@@ -107,12 +109,16 @@ def _layout(chunk: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(chunk["minimizers"][0].as_py(), MINIMIZER), chunk["offsets"][0].values.to_numpy()
 
 
+def _content(chunk: pa.Table | pa.RecordBatch) -> bytes:
+    return pa.decompress(chunk["bytes"][0].as_py(), chunk["offsets"][0].values[-1].as_py(), _CODEC, asbytes=True)
+
+
 def _phrases(chunks: DataFrame, phrasing: Phrasing) -> DataFrame:
     """A phrase's `width` is the distance to the next one, with which it shares a gram."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            content, (numbers, starts, ends) = chunk["bytes"][0].as_py(), phrasing.phrases(*_layout(chunk))
+            content, (numbers, starts, ends) = _content(chunk), phrasing.phrases(*_layout(chunk))
             columns = {
                 "chunk": pa.repeat(chunk["chunk"][0], len(numbers)),
                 "position": numbers.astype(np.int32),
@@ -181,7 +187,7 @@ def _contested_runs(chunks: DataFrame, judged: DataFrame, window: int) -> DataFr
     rivals = balanced_join(settled, stored(open_runs.select(*CORE).distinct()), CORE, "left_semi")
 
     def fetch(runs: pa.Table, chunk: pa.Table) -> pa.Table:
-        content = chunk["bytes"][0].as_py()
+        content = _content(chunk)
         start, count, head, core = (runs[name].to_numpy() for name in ("start", "count", "head", "core"))
         bounds = np.stack([start, start + head, start + head + core, start + count - 1 + window], axis=1).tolist()
         return runs.append_column("ends", pa.array([content[a:b] + content[c:d] for a, b, c, d in bounds], pa.binary()))
