@@ -44,13 +44,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, as a Parquet table in the shared folder.
 
     This cuts the lineage like a checkpoint does, and also gives the optimizer the true size and lets readers
     prune columns.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "step"), compression)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def result_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
@@ -70,8 +70,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(path, compression=compression)
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
