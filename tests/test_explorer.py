@@ -55,6 +55,16 @@ def test_a_peak_excludes_its_flank_and_its_own_ends(spark):
     assert bag(explorer.peak_profile(gwas, 1, 0, 10**6)) == {("A", 100_000, 80_001, 119_999, 1): 1}
 
 
+def test_a_region_has_a_window_a_gene_track_and_peak_densities(spark):
+    qtls = [qtl(position=at, pvalue=pvalue) for at, pvalue in {500_000: 1e-9, 500_001: 1e-8, 500_002: 0.01}.items()]
+    explorer = Explorer(star(spark, [gene(1, "A")], qtls=qtls))
+    gwas = frame(spark, GWAS, [(1, 499_000, 1e-9), (1, 501_000, 0.5)])
+    annotation = frame(spark, schemas.GENE_ANNOTATION, [("G", None, "1", 1, 499_000, "NEAR", "protein_coding")])
+    assert bag(explorer.window_edges(1, 0.5, 0.75), "build_37_pos") == {500_001: 1}
+    assert bag(explorer.gwas_track(gwas, 1, 0, 10**6, annotation), "external_gene_name") == {"NEAR": 1}
+    assert bag(explorer.peak_densities(gwas, 1, 0, 10**6), "gene_symbol") == {"A": 512, "the null": 512}
+
+
 def test_a_locus_shows_the_coding_genes_that_touch_it(spark):
     bodies = {"before": (50, 99), "touching": (50, 100), "after": (200, 300), "covering": (1, 999)}
     genes = [(name, None, "1", *body, name, "protein_coding") for name, body in bodies.items()]
@@ -67,7 +77,8 @@ def test_expression_is_summarised_at_either_granularity(spark):
     tissues = [(1, "Brain", "Rind"), (2, "Brain", "Stem")]
     levels = [(1, 1, 1, 0.0, None), (1, 1, 1, 0.0, None), (1, 2, 1, 6.0, "s")]
     explorer = Explorer(star(spark, [gene(1, "A")], tissues, levels=levels))
-    assert set(bag(explorer.expression_boxes("a"), "smtsd", "n", "median")) == {("Rind", 2, 0), ("Stem", 1, 6)}
+    detailed = bag(explorer.expression_boxes("a"), "smtsd", "smts", "n", "median")
+    assert set(detailed) == {("Rind", "Brain", 2, 0), ("Stem", "Brain", 1, 6)}
     assert set(bag(explorer.expression_boxes("a", by="smts"), "smts", "n", "q3")) == {("Brain", 3, 3)}
 
 
