@@ -192,7 +192,8 @@ def _contested_runs(chunks: DataFrame, judged: DataFrame, window: int) -> DataFr
         bounds = np.stack([start, start + head, start + head + core, start + count - 1 + window], axis=1).tolist()
         return runs.append_column("ends", pa.array([content[a:b] + content[c:d] for a, b, c, d in bounds], pa.binary()))
 
-    together = open_runs.unionByName(rivals).groupBy("chunk").cogroup(chunks.select("chunk", "bytes").groupBy("chunk"))
+    contents = chunks.select("chunk", "offsets", "bytes")
+    together = open_runs.unionByName(rivals).groupBy("chunk").cogroup(contents.groupBy("chunk"))
     return together.applyInArrow(fetch, f"chunk long, {_RUN}, ends binary")
 
 
