@@ -3,7 +3,8 @@
 Equal vectors are hashed once and carry their number. In each of several tables, a vector's bucket is the side that it
 takes of some random hyperplanes. The vectors of a bucket are compared by a matrix product, and a large bucket is cut
 into chunks whose pairs are separate tiles. A tile returns only a count per vector and a spanning forest, so a dense
-cluster never appears as all its pairs. A link counts in the first table in which its two vectors meet.
+cluster never appears as all its pairs. A link counts in the first table in which its two vectors meet. The pairs
+within one of the `dense_balls` are all links, and are counted without being compared.
 
 Vectors are compared only if their labels are equal and not null, and their lengths agree. One that is null, empty or
 zero, or holds a null or non-finite component, links with nothing. Repeated rows are vectors of their own.
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.llm.arrays import sorted_groups, unite
+from locuslake.llm.dense_balls import NO_BALL, ball_of, unit_rows
 from locuslake.llm.steps import stored, with_component_ids
 from locuslake.operators.joins import balanced_join
 
@@ -53,8 +55,9 @@ def similar_groups(
 
     largest_label = points.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     bits, tables = table_shape(largest_label, threshold, recall)
-    hashed = stored(points.withColumn("signs", _signs("embedding", bits, tables, seed)))
-    found = stored(_compare(_tiles(hashed, chunk_size), threshold))
+    places = {"signs": _signs("embedding", bits, tables, seed), "ball": ball_of(points, threshold)}
+    hashed = stored(points.withColumns(places))
+    found = stored(_compare(_tiles(hashed, chunk_size), threshold).unionByName(_within_balls(hashed)))
     edges = found.select(F.col("point").alias("a"), F.col("root").alias("b"))
     degrees = stored(found.groupBy("point").agg(F.sum("links").alias("links")))
 
@@ -76,13 +79,6 @@ def table_shape(vectors: int, threshold: float, recall: float) -> tuple[int, int
     return bits, math.ceil(math.log1p(-recall) / math.log1p(-(same_side**bits)))
 
 
-def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as the rows of a matrix, scaled to length 1 without overflow."""
-    rows = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
-
-
 def _signs(embedding: str, bits: int, tables: int, seed: int) -> Column:
     """A vector's sides of the hyperplanes, as one number per table."""
 
@@ -90,7 +86,7 @@ def _signs(embedding: str, bits: int, tables: int, seed: int) -> Column:
     def sign_hashes(embeddings: pa.Array) -> pa.Array:
         lengths, signs = embeddings.value_lengths().to_numpy(), np.zeros((len(embeddings), tables), np.int32)
         for length in np.unique(lengths):
-            rows, random = _unit_rows(embeddings.filter(lengths == length)), np.random.default_rng(seed)
+            rows, random = unit_rows(embeddings.filter(lengths == length)), np.random.default_rng(seed)
             for table in range(tables):
                 sides = rows @ random.standard_normal((length, bits)) > 0
                 signs[lengths == length, table] = sides @ (1 << np.arange(bits))
@@ -99,21 +95,41 @@ def _signs(embedding: str, bits: int, tables: int, seed: int) -> Column:
     return sign_hashes(embedding)
 
 
+def _within_balls(hashed: DataFrame) -> DataFrame:
+    """Per `point` in a ball: the other rows there that it `links` with, and the ball's `root`."""
+    members = hashed.where(F.col("ball") != NO_BALL)
+    # There are fewer balls than sampled vectors.
+    balls = F.broadcast(members.groupBy("ball").agg(F.sum("copies").alias("rows"), F.min("point").alias("root")))
+    return members.join(balls, "ball").select("point", (F.col("rows") - F.col("copies")).alias("links"), "root")
+
+
 def _tiles(hashed: DataFrame, chunk_size: int) -> DataFrame:
-    """Each vector once for every tile that it is in. Only ids move until the buckets of one vector are dropped."""
-    signs = F.posexplode("signs").alias("table", "sign")
-    entries = hashed.select("point", "label", F.size("embedding").alias("length"), signs)
-    bucket_key = ["label", "length", "table", "sign"]
-    buckets = entries.groupBy(*bucket_key).agg(F.count("*").alias("size")).where("size > 1")
-    chunks = F.ceil(F.col("size") / chunk_size).cast("int").alias("chunks")
-    buckets = stored(buckets.select(*bucket_key, chunks, F.monotonically_increasing_id().alias("bucket")))
-    shared = balanced_join(entries, buckets, bucket_key).select("point", "table", "bucket", "chunks")
+    """Each vector once for every tile that it is in. Only ids move until the buckets without a pair are dropped.
 
-    chunk = F.pmod(F.hash("embedding"), F.col("chunks"))
-    placed = shared.join(hashed.drop("label"), "point").withColumn("chunk", chunk)
-    partner = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    sides = {"left_chunk": F.least("chunk", "partner"), "right_chunk": F.greatest("chunk", "partner")}
-    return placed.withColumn("partner", partner).withColumns(sides).drop("chunks", "partner")
+    The members of a bucket's largest ball get its last chunks, which are not paired with each other.
+    """
+    signs = F.posexplode("signs").alias("table", "sign")
+    entries = hashed.select("point", "ball", "label", F.size("embedding").alias("length"), signs)
+    key = ["label", "length", "table", "sign"]
+    largest_ball = F.max(F.when(F.col("ball") != NO_BALL, F.struct("count", "ball"))).alias("largest")
+    sizes = entries.groupBy(*key, "ball").count().groupBy(*key).agg(F.sum("count").alias("size"), largest_ball)
+    in_ball = F.coalesce("largest.count", F.lit(0))
+    buckets = sizes.where((F.col("size") > 1) & (F.col("size") > in_ball)).select(
+        *key,
+        F.monotonically_increasing_id().alias("bucket"),
+        F.col("largest.ball").alias("main_ball"),
+        F.ceil((F.col("size") - in_ball) / chunk_size).alias("loose_chunks"),
+        F.ceil(in_ball / chunk_size).alias("ball_chunks"),
+    )
+    placed = balanced_join(entries, stored(buckets), key).join(hashed.drop("label", "ball"), "point")
+
+    is_main, draw = F.col("ball") == F.col("main_ball"), F.hash("embedding")
+    loose_chunks, ball_chunks = F.col("loose_chunks"), F.col("ball_chunks")
+    chunk = F.when(is_main, loose_chunks + F.pmod(draw, ball_chunks)).otherwise(F.pmod(draw, loose_chunks))
+    partners = F.when(is_main, loose_chunks).otherwise(loose_chunks + ball_chunks)
+    paired = placed.select("*", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+    sides = F.least("chunk", "partner").alias("left_chunk"), F.greatest("chunk", "partner").alias("right_chunk")
+    return paired.select("bucket", *sides, "chunk", "table", *hashed.drop("label").columns)
 
 
 def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
@@ -128,13 +144,14 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _compare_tile(tile: pa.RecordBatch, threshold: float) -> np.ndarray:
-    rows = _unit_rows(tile["embedding"])
+    rows = unit_rows(tile["embedding"])
     left, right = np.nonzero(rows @ rows.T >= threshold)
     if len(left) <= len(rows):
         return np.zeros((3, 0), np.int64)
-    point, copies, chunk = (tile[name].to_numpy() for name in ("point", "copies", "chunk"))
+    point, copies, chunk, ball = (tile[name].to_numpy() for name in ("point", "copies", "chunk", "ball"))
     within_chunk = tile["left_chunk"][0] == tile["right_chunk"][0]
     own = left < right if within_chunk else chunk[left] < chunk[right]
+    own &= (ball[left] != ball[right]) | (ball[left] == NO_BALL)
     left, right = left[own], right[own]
     for earlier in tile["signs"].flatten().to_numpy().reshape(len(rows), -1).T[: tile["table"][0].as_py()]:
         new = earlier[left] != earlier[right]

@@ -8,6 +8,7 @@ import pytest
 
 from locuslake.llm.embedding_dedup import RECALL, THRESHOLD, similar_groups, table_shape
 from tests.building import bag, frame
+from tests.comparing import work_of
 from tests.llm.corpora import with_clashing
 from tests.llm.graphs import lowest_reachable
 
@@ -17,7 +18,8 @@ VECTORS = "vec_id long, embedding array<double>, label int"
 def test_clusters_that_are_cut_into_tiles_keep_every_link_once(strained):
     draw = np.random.default_rng(0)
     points = np.repeat(draw.standard_normal((4, 16)), [60, 8, 3, 1], axis=0) + 0.25 * draw.standard_normal((72, 16))
-    points = np.vstack([points, points[[0] * 30], 3 * points[:2]])
+    tight = points[[1] * 25 + [2] * 12] + 0.1 * draw.standard_normal((37, 16))
+    points = np.vstack([points, points[[0] * 30], 3 * points[:2], tight])
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     linked = units @ units.T >= THRESHOLD
     lowest = lowest_reachable(range(len(points)), np.argwhere(linked).tolist())
@@ -27,6 +29,19 @@ def test_clusters_that_are_cut_into_tiles_keep_every_link_once(strained):
     assert bag(similar_groups(vectors, recall=0.99999, chunk_size=8)) == Counter(expected)
 
 
+def test_a_mass_of_near_copies_is_counted_without_pairing_them(spark):
+    draw, size, results = np.random.default_rng(2), 3000, []
+    points = draw.standard_normal(16) + 0.02 * draw.standard_normal((size, 16))
+    vectors = frame(spark, VECTORS, [(number, point, 1) for number, point in enumerate(points)])
+
+    def group():
+        results.append(similar_groups(vectors, chunk_size=8))
+        return results[0]
+
+    assert work_of(group).shuffled < 30 * size
+    assert bag(results[0], "n_links", "component_id") == {(size - 1, 0): size}
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_it_never(spark):
     draw, rows = np.random.default_rng(1), []
     for pair in range(400):
