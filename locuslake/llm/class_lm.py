@@ -13,6 +13,7 @@ Null and empty texts have just the end token. Repeated rows count, and are score
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ MIN_OWN_COUNT = 10
 
 _ENDING_BITS = 11
 _LONGEST_LISTED_WORD = 40
+_BANDS_PER_DOUBLING = 16
 _BYTES_AT_ONCE = 1 << 24
 
 
@@ -66,7 +68,7 @@ class ClassLanguageModel:
 
     @classmethod
     def train(cls, docs: DataFrame, classes: int = 64, own_words: int = 4096, rounds: int = 10) -> "ClassLanguageModel":
-        """Learn from every `text`. The `own_words` most frequent words are exchanged on their own."""
+        """Learn from every `text`. Up to `own_words` of the most frequent words are exchanged on their own."""
         texts = docs.select(utf8("text").alias("bytes"))
         partial_counts = texts.mapInArrow(_count_words, "word binary, n long")
         counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
@@ -93,7 +95,7 @@ class ClassLanguageModel:
         """For every row: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score`, `score` and `perplexity`.
 
         `score` is the text's log10 probability, and `base_score` that under add-one unigrams. Tasks hold the counts of
-        the `cached_words` most frequent words and fetch the others by a join, so that number changes no result.
+        up to `cached_words` frequent words and fetch the others by a join, so that number changes no result.
         """
         cache = _most_frequent(self.counts, cached_words)
         units, classes, steps = self.units, self.classes, self._log_steps()
@@ -138,7 +140,12 @@ class ClassLanguageModel:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    return counts.where(F.length("word") <= _LONGEST_LISTED_WORD).orderBy(F.desc("n"), "word").limit(limit).toArrow()
+    """At most `limit` words, in order: whole bands of frequency from the top, so that the vocabulary is not sorted."""
+    listed, band = counts.where(F.length("word") <= _LONGEST_LISTED_WORD), F.floor(_BANDS_PER_DOUBLING * F.log2("n"))
+    bands = sorted(listed.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in bands)
+    too_full = next((number for (number, _), total in zip(bands, totals) if total > limit), -1)
+    return listed.where(band > too_full).toArrow().sort_by("word")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
