@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import regex
 
 from locuslake.llm.arrays import offsets_of, ranges, run_starts
-from locuslake.llm.texts import split_words
+from locuslake.llm.texts import split_words, text_slices
 
 # Longer sentences and words are read as several.
 MAX_SENTENCE_WORDS = 16
@@ -17,6 +17,7 @@ MAX_WORD_CHARACTERS = 48
 # So many single letters in a row spell one word.
 MIN_SPELLED_LETTERS = 4
 
+_BYTES_AT_ONCE = 1 << 21
 _NOT_IN_WORDS = regex.compile(r"[^\p{L}\p{N}\p{M}\s]+")
 _PIECE = regex.compile(rf"\S{{1,{MAX_WORD_CHARACTERS}}}")
 _SENTENCE_ENDS = (b".", b"!", b"?")
@@ -57,6 +58,17 @@ def read_sentences(texts: pa.BinaryArray) -> Sentences:
     return Sentences(words, pairs >> 32, pairs & 0xFFFFFFFF, text[opens])
 
 
+def read_sentences_in_slices(texts: pa.BinaryArray) -> Sentences:
+    """The same for many texts, in a fraction of the memory."""
+    numbers, parts, sentences = {}, [np.zeros((3, 0), np.int32)], 0
+    for some in text_slices(texts, _BYTES_AT_ONCE):
+        part = read_sentences(texts[some])
+        renumbered = np.fromiter((numbers.setdefault(word, len(numbers)) for word in part.words), np.int32)
+        parts.append((part.sentence.astype(np.int32) + sentences, renumbered[part.word], part.text + some.start))
+        sentences += len(part.text)
+    return Sentences(list(numbers), *map(np.concatenate, zip(*parts)))
+
+
 def _cleaned(tokens: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words that the tokens hold, and how many each holds: nearly always one."""
     lines = _NOT_IN_WORDS.sub("", b"\n".join(tokens).decode(errors="replace").lower()).split("\n")[: len(tokens)]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.llm.arrays import owners_of, run_starts
-from locuslake.llm.sentences import Sentences, read_sentences
+from locuslake.llm.sentences import Sentences, read_sentences, read_sentences_in_slices
 from locuslake.llm.subsequence_kernel import LandmarkKernel
 from locuslake.llm.texts import text_slices, utf8
 from locuslake.llm.training import labelled_sample, nystroem_map
@@ -30,6 +30,7 @@ _EXAMPLES_PER_KIND = 3000
 _MINING_ROUNDS = 3
 _BLAME_ROUNDS = 4
 _NEWTON_STEPS = 30
+_ROWS_AT_ONCE = 2048
 # A sentence with a word of some blame is a toxic example. It weighs as much as a clean one only if that is clear.
 _SOME_BLAME, _CLEAR_BLAME = 0.15, 0.45
 # The more sentences, the likelier a look-alike among them. The margin needed rises with the log of their number.
@@ -89,7 +90,7 @@ def train_classifier(
 
 def fit_classifier(texts: Sequence[str], toxic: Sequence[bool], landmarks: int, cost: float) -> ToxicityClassifier:
     """Fit on texts that are at hand."""
-    sentences, toxic = read_sentences(pa.array(texts, pa.binary())), np.array(toxic, bool)
+    sentences, toxic = read_sentences_in_slices(pa.array(texts, pa.binary())), np.array(toxic, bool)
     clean = np.flatnonzero(~toxic[sentences.text])
     if len(clean) in (0, len(sentences.text)):
         return ToxicityClassifier(LandmarkKernel([]), np.zeros(0), -1.0)
@@ -137,8 +138,9 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: np.ndarray | float) -
     weights = np.zeros(rows.shape[1])
     for _ in range(_NEWTON_STEPS):
         inside = rows @ weights < margins
-        support = rows[inside]
-        step = np.linalg.solve(support.T @ support + np.diag(penalty), support.T @ margins[inside]) - weights
+        support = (rows[some] for some in np.array_split(np.flatnonzero(inside), len(rows) // _ROWS_AT_ONCE + 1))
+        curvature = sum((block.T @ block for block in support), np.diag(penalty))
+        step = np.linalg.solve(curvature, (margins * inside) @ rows) - weights
         if np.abs(step).max() < 1e-6:
             break
         weights = min((weights + step / 2**halvings for halvings in range(5)), key=loss)
