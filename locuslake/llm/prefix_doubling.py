@@ -125,8 +125,9 @@ def _ranked(rows: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
             if sum(map(len, unpacked)) >= _ROWS_PER_PACKING or part["at_end"][-1].as_py():
                 yield _packed_by_chunk(pa.concat_batches(unpacked))
                 unpacked = []
-        described = [end | {"chunk": None, "key": repr([end[key] for key in keys])} for end in ends]
-        yield pa.RecordBatch.from_pylist([end | {"narrowest": narrowest} for end in described], _RANKED)
+        summary = {"chunk": None, "narrowest": narrowest}
+        described = [end | summary | {"key": repr([end[key] for key in keys])} for end in ends]
+        yield pa.RecordBatch.from_pylist(described, _RANKED)
 
     ordered = rows.repartitionByRange(*keys, "chunk", "position").sortWithinPartitions(*keys)
     return ordered.mapInArrow(rank, from_arrow_schema(_RANKED))

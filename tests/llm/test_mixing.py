@@ -66,3 +66,9 @@ def test_the_mix_holds_each_document_as_often_as_planned(docs, weights, plan):
     assert bag(mixed, "doc_id") == Counter(row.doc_id for row in plan.collect() for _ in range(row.copies))
     assert set(bag(mixed, "doc_id", "copy").values()) == {1}
     assert_columns_pass_through(mixed, docs)
+
+
+def test_sources_without_a_weight_are_not_drawn_and_no_documents_give_no_plan(spark, docs):
+    unusable = frame(spark, "source string, weight double", [("hot", None), ("B", -1.0)])
+    assert set(bag(plan_mix(docs, unusable), "copies")) == {0}
+    assert plan_mix(docs.limit(0), unusable).isEmpty()
