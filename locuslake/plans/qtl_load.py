@@ -247,7 +247,7 @@ class QtlDelivery:
         loaded = receipts.groupBy("file_name").agg(F.max("modified_at"), F.sum("fingerprint")).collect()
         touched = {name: was for name, time, was in loaded if time != size_and_time(spark, self._paths[name])[1]}
         now = dict(self._lines(touched).groupBy("file_name").agg(fingerprint(_line_hash())).collect())
-        return [name for name, was in touched.items() if now.get(name, 0) != was]
+        return [name for name, was in touched.items() if was not in (None, now.get(name, 0))]
 
     def _lines(self, names: Collection[str]) -> DataFrame:
         return read_qtl_lines(self._warehouse.spark, [self._paths[name] for name in names], self._header)
