@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locuslake.llm.steps import first_drawn, hashed_draw
+
 NO_BALL = -1
 SAMPLE_SIZE = 4096
 
@@ -30,7 +32,8 @@ def unit_rows(embeddings: pa.ListArray) -> np.ndarray:
 def ball_of(points: DataFrame, threshold: float, sample_size: int = SAMPLE_SIZE) -> Column:
     """The number of the first ball with its `label` that an `embedding` lies in, or `NO_BALL`."""
     kind = F.to_json(F.struct("label", F.size("embedding"))).alias("kind")
-    sample = points.orderBy(F.xxhash64("label", "embedding")).limit(sample_size).select(kind, "embedding").toArrow()
+    place = hashed_draw("label", "embedding") * points.count()
+    sample = first_drawn(points, place, sample_size).select(kind, "embedding").toArrow()
     kinds, centres, count = sample["kind"].to_numpy(), defaultdict(list), 0
     for name in np.unique(kinds):
         for centre in _centres(unit_rows(sample["embedding"].filter(kinds == name).combine_chunks()), threshold):

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locuslake.operators.components import component_labels
@@ -11,6 +11,7 @@ from locuslake.operators.joins import balanced_join
 from locuslake.scratch import materialize, result_of
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DRAWS = 1 << 52
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -25,6 +26,16 @@ def stored_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFram
         return result_of(spark, job)
 
 
+def hashed_draw(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but follows from the columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_DRAWS)) / _DRAWS
+
+
+def first_drawn(rows: DataFrame, place: Column, count: int, *ties: str) -> DataFrame:
+    """At most `count` rows, by a `place` that is a draw times the number of rows. Only likely ones reach the sort."""
+    return rows.where(place < 2 * count + 100).orderBy(place, *ties).limit(count)
+
+
 def one_row_per(rows: DataFrame, key: str) -> DataFrame:
     """Any one row of each key. Spark applies the limit before the shuffle too, so a mass of copies never meets."""
     return rows.withColumn("nth", F.row_number().over(Window.partitionBy(key).orderBy(key))).where("nth = 1")

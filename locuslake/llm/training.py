@@ -8,12 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.llm.steps import stored
+from locuslake.llm.steps import first_drawn, hashed_draw, stored
 from locuslake.llm.texts import decoded, utf8
 
 MAX_LABELS = 1000
 
-_DRAWS = 1 << 52
 _SMALLEST_EIGENVALUE = 1e-6
 
 
@@ -26,7 +25,7 @@ def labelled_sample(
     Null ids and labels and empty texts are left out, and a text is taken once per label.
     """
     known = labels.select("doc_id", "label").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    known = stored(known.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS))
+    known = stored(known.withColumn("draw", hashed_draw("doc_id")))
     counts = known.groupBy("label").count().orderBy("label").limit(MAX_LABELS + 1).collect()
     if len(counts) > MAX_LABELS:
         raise ValueError(f"There are more than {MAX_LABELS} different labels.")
@@ -35,7 +34,7 @@ def labelled_sample(
 
     # Scaled by the size of its label, a draw is about the row's place within that label.
     place = F.col("draw") * F.create_map(*(F.lit(value) for row in counts for value in row))[F.col("label")]
-    drawn = stored(known.orderBy(place, "doc_id", "label").limit(max_rows))
+    drawn = stored(first_drawn(known, place, max_rows, "doc_id", "label"))
     texts = docs.select("doc_id", utf8("text").alias("bytes")).join(F.broadcast(drawn), "doc_id")
     texts = texts.withColumn("key", F.xxhash64("label", "bytes")).where(F.length("bytes") > 0)
     offers = texts.groupBy("key", "label", F.length("bytes").alias("size")).agg(F.min("draw").alias("draw"))
