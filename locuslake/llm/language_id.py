@@ -8,6 +8,7 @@ product of its presence matrix with a matrix of weights.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ MIN_SCORE = 0.4
 _HASH_BITS = 20
 _CHARACTERS_AT_ONCE = 1 << 16
 _TEXTS_AT_ONCE = 32
+_LANDMARKS_AT_ONCE = 128
 _BYTES_AT_ONCE = 1 << 21
 # Each training text also lends an excerpt of one of these lengths, so that short texts are scored as surely.
 _EXCERPT_LENGTHS = (20, 50, 120, 300)
@@ -79,22 +81,27 @@ def train_identifier(
         return LanguageIdentifier((), np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
     random = np.random.default_rng(0)
     sample += [(_excerpt(text, random), language) for text, language in sample]
-    spectra = [spectrum(text) for text, _ in sample]
     languages, targets = np.unique([language for _, language in sample], return_inverse=True)
 
     chances = 1 / np.bincount(targets)[targets]
     chosen = random.choice(len(sample), min(landmarks, len(sample)), replace=False, p=chances / chances.sum())
-    grams = np.unique(np.concatenate([spectra[index] for index in chosen]))
-    groups = [[spectra[index] for index in some] for some in np.array_split(chosen, -(-len(chosen) // 128))]
-    kernel = np.hstack([_presence_product(spectra, grams, _unit_columns(group, grams)) for group in groups])
-
-    to_features = nystroem_map(kernel[chosen])
-    features = kernel @ to_features
-    gram_matrix = features.T @ features + ridge * np.eye(features.shape[1])
-    coefficients = to_features @ np.linalg.solve(gram_matrix, features.T @ np.eye(len(languages))[targets])
+    spectra = [spectrum(sample[index][0]) for index in chosen]
+    grams, scales = np.unique(np.concatenate(spectra)), np.array(list(map(len, spectra))) ** -0.5
+    blocks = [_presence_columns(some, grams) for some in batched(spectra, _LANDMARKS_AT_ONCE)]
+
+    def kernel(others: Sequence[np.ndarray]) -> np.ndarray:
+        return np.hstack([_presence_product(others, grams, block) for block in blocks]) * scales
+
+    to_features = nystroem_map(kernel(spectra))
+    products, moments = ridge * np.eye(to_features.shape[1]), 0
+    for some in bounded_slices([len(text) for text, _ in sample], _BYTES_AT_ONCE):
+        features = kernel([spectrum(text) for text, _ in sample[some]]) @ to_features
+        products += features.T @ features
+        moments += features.T @ np.eye(len(languages))[targets[some]]
+
     weights = np.zeros((len(grams), len(languages)))
-    for index, own in zip(chosen, coefficients):
-        weights[np.searchsorted(grams, spectra[index])] += own / np.sqrt(len(spectra[index]))
+    for own, scale, coefficients in zip(spectra, scales, to_features @ np.linalg.solve(products, moments)):
+        weights[np.searchsorted(grams, own)] += scale * coefficients
     return LanguageIdentifier(tuple(languages.tolist()), grams, weights.astype(np.float32))
 
 
@@ -138,10 +145,10 @@ def _presence_product(spectra: Sequence[np.ndarray], grams: np.ndarray, matrix:
     return product / np.sqrt(sizes)[:, None]
 
 
-def _unit_columns(spectra: Sequence[np.ndarray], grams: np.ndarray) -> np.ndarray:
-    columns = np.zeros((len(grams), len(spectra)), np.float32)
+def _presence_columns(spectra: Sequence[np.ndarray], grams: np.ndarray) -> np.ndarray:
+    columns = np.zeros((len(grams), len(spectra)), bool)
     for column, own in enumerate(spectra):
-        columns[np.searchsorted(grams, own), column] = len(own) ** -0.5
+        columns[np.searchsorted(grams, own), column] = True
     return columns
 
 
