@@ -16,25 +16,36 @@ from locuslake.llm.steps import stored_result
 # Low enough for any passage of over 50 words, even of short ones.
 REPEATED_BYTES = 250
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Arrow batches lie outside an executor's heap, several at a time. A size that the user chose is left alone."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages that the documents state, and drop the documents that are in none of them."""
+    _use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.train_identifier(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out the passages that occur twice. `n_chars` follows, and a document with no text left goes."""
+    _use_small_batches(spark)
     cut = repeated_passages.remove_repeats(docs, REPEATED_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
+    _use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
