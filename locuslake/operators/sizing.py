@@ -2,7 +2,9 @@
 
 import math
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,20 @@ from locuslake.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.locuslake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+MAX_SORT_BYTES = "spark.locuslake.maxSortBytes"
 
 _MAX_LISTED_GROUPS = 1_000
 _PROBES_PER_FULL_GROUP = 200
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# Beside its texts, a row in a sort takes a word for each column, and five for its header and its place in the order.
+_WORD_BYTES = 8
+_WORDS_PER_SORTED_ROW = 5
+
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_scan_setting = RLock()
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -57,6 +67,39 @@ def tasks_for(rows: DataFrame, growth: float = 1) -> int:
     return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def tasks_to_sort(rows: DataFrame) -> int:
+    """Enough tasks to occupy every core, and for each to sort about `MAX_SORT_BYTES` of a stored, flat table at most.
+
+    A sort holds its rows decoded, at dozens of times their size in Parquet, so they are measured by a scan.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_SORT_BYTES, str(_BYTES_PER_TASK)))
+    fixed = F.lit(_WORD_BYTES * (len(rows.columns) + _WORDS_PER_SORTED_ROW)).cast("long")
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    decoded = rows.agg(F.sum(sum(texts, fixed))).first()[0] or 0
+    return max(math.ceil(decoded / limit), tasks_for(rows))
+
+
+@contextmanager
+def scans_split_into(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Split the scans that a block runs into so many tasks, as far as their files' row groups allow.
+
+    Spark has this setting only per session, so blocks that need it take turns. Each of them occupies every core.
+    """
+    if tasks <= spark.sparkContext.defaultParallelism:
+        yield
+        return
+    with _scan_setting:
+        before = spark.conf.get(_MIN_SCAN_TASKS, None)
+        spark.conf.set(_MIN_SCAN_TASKS, max(tasks, int(before or 0)))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(_MIN_SCAN_TASKS)
+            else:
+                spark.conf.set(_MIN_SCAN_TASKS, before)
+
+
 def use_all_cores(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame) -> DataFrame:
     """Spread costly rows that stem from too little stored data for a scan to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from locuslake.operators.ranking import sorted_ranges
-from locuslake.operators.sizing import tasks_for
+from locuslake.operators.sizing import scans_split_into, tasks_to_sort
 from locuslake.sources.folders import exists, literal, matching
 from locuslake.sources.table import Table
 
@@ -25,7 +25,10 @@ ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 def write_clustered(rows: DataFrame, keys: Sequence[str], path: str, group_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
     """Copy a stored table to a new folder, sorted by `keys` across all files, and return the copy."""
-    sorted_ranges(rows, keys, tasks_for(rows)).write.option("parquet.block.size", group_bytes).parquet(path)
+    tasks = tasks_to_sort(rows)
+    # A shuffle into many ranges buffers all that a task has read, so the scan is cut as finely as the sort.
+    with scans_split_into(rows.sparkSession, tasks):
+        sorted_ranges(rows, keys, tasks).write.option("parquet.block.size", group_bytes).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 

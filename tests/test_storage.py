@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from locuslake import schemas
+from locuslake.operators.sizing import MAX_SORT_BYTES
 from locuslake.plans import layout, maintenance
 from locuslake.plans.integrity import IntegrityError, require_integrity
 from locuslake.scratch import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
@@ -160,6 +161,35 @@ def test_clustered_copies_let_lookups_skip_most_files_and_split_a_hot_gene(spark
     assert max(sizes_of_groups_holding("by_gene", "gene_id", 0)) < 5_000
 
 
+@pytest.mark.parametrize(("count", "name_length"), [(60_000, 8), (2_000, 2_000)])
+def test_no_task_sorts_more_than_its_share_however_well_a_fact_compresses(spark, tmp_path, count, name_length):
+    session, limit = spark.newSession(), 100_000
+    session.conf.set(MAX_SORT_BYTES, limit)
+    sample = f"repeat(string(id % 3), {name_length}) AS sample_id"
+    fact = materialize(session.range(count).selectExpr("id % 500 AS gene_id", "id % 7 AS tissue_id", sample))
+    assert bag(layout.cluster_expression(fact, str(tmp_path / "copy"))) == bag(fact)
+
+    files = [pq.read_table(file) for file in sorted((tmp_path / "copy").glob("*.parquet"))]
+    assert max(file.nbytes for file in files) < 1.5 * limit
+    genes = [gene_id for file in files for gene_id in file["gene_id"].to_pylist()]
+    assert genes == sorted(genes)
+
+
+@pytest.mark.parametrize("chosen", [None, "2"])
+def test_a_large_sort_is_fed_by_as_many_tasks_and_leaves_the_session_as_it_was(spark, tmp_path, chosen):
+    session, setting = spark.newSession(), "spark.sql.files.minPartitionNum"
+    session.conf.set(MAX_SORT_BYTES, 50_000)
+    if chosen:
+        session.conf.set(setting, chosen)
+    rows = session.range(32_000, numPartitions=32).selectExpr("1 AS gene_id", "1 AS tissue_id", "'S' AS sample_id")
+    copy = layout.cluster_expression(materialize(rows), str(tmp_path / "copy"))
+
+    # Equal rows part only where different tasks have read them.
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "copy").glob("*.parquet")]
+    assert copy.count() == 32_000 and max(sizes) <= 2_000
+    assert session.conf.get(setting, None) == chosen
+
+
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3).withColumn("once", F.expr("uuid()")))
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in stored.inputFiles())
