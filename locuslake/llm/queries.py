@@ -13,6 +13,9 @@ from locuslake.llm.language_id import train_identifier
 # Sources take these weights in turn, in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Repeats are reported from this length on, since a passage of just over 50 words is usually too short to be removed.
+REPORTED_BYTES = 250
+
 # Host, path and verdict.
 URL_RULES = (
     ("org", "/", url_rules.ALLOW),
@@ -102,8 +105,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses when all repeated passages go, and a digest of what it keeps."""
-    found = repeated_passages.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """What every document loses when all repeats of 400 bytes go, and a digest of what it keeps.
+
+    `has_repeats` and `n_repeated`, a number of bytes, also take in the shorter repeated passages, which stay.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = repeated_passages.find_repeats(docs, report_bytes=REPORTED_BYTES)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return found.select(
         "doc_id",
@@ -111,4 +118,6 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("repeats") > 0).alias("has_repeats"),
+        F.aggregate("repeats", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start).alias("n_repeated"),
     )

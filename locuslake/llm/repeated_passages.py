@@ -8,6 +8,9 @@ another (Lee and others, "Deduplicating training data makes language models bett
 3. That leaves open the windows at the rim of a repeat. Two ranks name the core of each, and among the windows with
    the same core the `loose_ends` are compared.
 
+Repeats that are too short to go can be reported. The corpus is then searched at the shorter length, and what that finds
+is searched again at `min_bytes`. Of equal texts, known by their SHA-256, those two searches sort only one.
+
 Null texts count as empty, and texts of any length are read whole. Every row is a document, whatever its id, so
 repeated rows repeat each other.
 """
@@ -39,15 +42,19 @@ _SPANS = "array<struct<start: long, end: long>>"
 _RUN = "phrases int, first_rank long, last_rank long, start int, count int, head int, core int, open boolean"
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, ends_per_task: int = ENDS_PER_TASK) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, ends_per_task: int = ENDS_PER_TASK, report_bytes: int | None = None
+) -> DataFrame:
     """The documents with `spans`, the maximal removed byte ranges (`start`, `end`), and `kept`, the remaining bytes.
 
-    Columns of those two names are replaced.
+    `report_bytes` adds `repeats`, the maximal ranges covered by repeats of at least that length, removed or not.
+    Columns with the names of those added are replaced.
     """
-    others = [F.col("row")[name].alias(name) for name in docs.drop("spans", "kept").columns]
-    spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
+    found = ["spans"] if report_bytes is None else ["spans", "repeats"]
+    others = [F.col("row")[name].alias(name) for name in docs.drop(*found, "kept").columns]
+    spans = [F.coalesce(name, F.array().cast(_SPANS)).alias(name) for name in found]
     kept = F.coalesce(_remainder(whole_characters=False), utf8("row.text")).alias("kept")
-    return _with_spans(docs, min_bytes, ends_per_task).select(*others, spans, kept)
+    return _with_spans(docs, min_bytes, ends_per_task, report_bytes).select(*others, *spans, kept)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -57,16 +64,49 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return _with_spans(docs, min_bytes, ENDS_PER_TASK).select(*columns)
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, ends_per_task: int) -> DataFrame:
-    """Each input `row` with its `spans`, which are null if it loses nothing."""
+def _with_spans(docs: DataFrame, min_bytes: int, ends_per_task: int, report_bytes: int | None = None) -> DataFrame:
+    """Each input `row` with its `spans`, and its `repeats` if they are reported. Either is null if it has none."""
     if min_bytes < 3:
         raise ValueError("min_bytes must be at least 3.")
+    if report_bytes is not None and not 3 <= report_bytes <= min_bytes:
+        raise ValueError("report_bytes must be from 3 to min_bytes.")
     identity = F.expr("struct(bigint(doc_id) AS id, xxhash64(text) AS text_hash) AS identity")
-    texts = docs.select(identity, utf8("text").alias("bytes")).where(F.length("bytes") >= min_bytes)
-    spans = stored_result(docs.sparkSession, partial(_spans, texts, Phrasing(min_bytes), ends_per_task))
+    texts = docs.select(identity, utf8("text").alias("bytes")).where(F.length("bytes") >= (report_bytes or min_bytes))
+    if report_bytes is None:
+        search = partial(_spans, texts, Phrasing(min_bytes), ends_per_task)
+    else:
+        search = partial(_repeats_and_spans, texts, Phrasing(report_bytes), Phrasing(min_bytes), ends_per_task)
+    spans = stored_result(docs.sparkSession, search)
     return docs.select(identity, F.struct("*").alias("row")).join(spans, "identity", "left")
 
 
+def _repeats_and_spans(texts: DataFrame, short: Phrasing, long: Phrasing, ends_per_task: int) -> DataFrame:
+    """Each occurrence of a long repeat lies within one range of short repeats, and no two of those ranges touch."""
+    repeats = stored_result(texts.sparkSession, partial(_spans_sparing_copies, texts, short, ends_per_task))
+    size = F.col("end") - F.col("start")
+    long_enough = texts.join(repeats, "identity").select("*", F.inline("spans")).where(size >= long.window)
+    pieces = long_enough.select(
+        F.col("identity").withField("start", F.col("start")).alias("identity"),
+        F.substring("bytes", F.col("start") + 1, size).alias("bytes"),
+    )
+    found = _spans_sparing_copies(stored(pieces), long, ends_per_task).select("identity", F.inline("spans"))
+    in_text = F.struct(*((F.col("identity.start") + F.col(bound)).alias(bound) for bound in ("start", "end")))
+    by_text = found.groupBy(F.col("identity").dropFields("start").alias("identity"))
+    spans = by_text.agg(F.sort_array(F.collect_list(in_text)).alias("spans"))
+    return repeats.withColumnRenamed("spans", "repeats").join(spans, "identity", "left")
+
+
+def _spans_sparing_copies(texts: DataFrame, phrasing: Phrasing, ends_per_task: int) -> DataFrame:
+    """Equal texts are repeated from end to end. One of them is still sorted, since other texts may share a part."""
+    whole = F.array(F.struct(F.lit(0), F.length("bytes"))).cast(_SPANS).alias("spans")
+    members = stored(texts.select("identity", F.unhex(F.sha2("bytes", 256)).alias("digest"), whole))
+    groups = members.groupBy("digest").agg(F.count("*").alias("n"), F.min("identity").alias("first"))
+    copies = stored(balanced_join(members, stored(groups.where("n > 1")), "digest").drop("digest", "n").distinct())
+    spared = copies.where(F.col("identity") != F.col("first"))
+    found = _spans(texts.join(spared, "identity", "left_anti"), phrasing, ends_per_task)
+    return found.join(copies, "identity", "left_anti").unionByName(copies.drop("first"))
+
+
 def _spans(texts: DataFrame, phrasing: Phrasing, ends_per_task: int) -> DataFrame:
     chunks = stored(_chunks(texts, phrasing))
     judged = stored_result(texts.sparkSession, partial(_judged_by_ranks, chunks, phrasing))
@@ -85,23 +125,26 @@ def _spans(texts: DataFrame, phrasing: Phrasing, ends_per_task: int) -> DataFram
         return pa.table({"identity": identities.take(losers), "spans": spans})
 
     together = judged.drop("settled_runs").groupBy("chunk").cogroup(unique.groupBy("chunk"))
-    found = together.applyInArrow(conclude, f"identity struct<id: long, text_hash: long>, spans {_SPANS}")
+    identity = texts.schema["identity"].dataType
+    found = together.applyInArrow(conclude, f"identity {identity.simpleString()}, spans {_SPANS}")
     return found.distinct()
 
 
 def _chunks(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+    identity = texts.schema["identity"].dataType
+
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[some] for batch in batches for some in text_slices(batch["bytes"], _CHUNK_BYTES)):
             content = b"".join(rows["bytes"].to_pylist())
             columns = {
-                "identities": lists_of(structs_of(**dict(zip(["id", "text_hash"], rows["identity"].flatten())))),
+                "identities": lists_of(structs_of(**dict(zip(identity.names, rows["identity"].flatten())))),
                 "offsets": lists_of(offsets_of(pc.binary_length(rows["bytes"]).to_numpy())),
                 "minimizers": packed(phrasing.minimizers(content)),
                 "bytes": [pa.compress(content, _CODEC, asbytes=True)],
             }
             yield pa.record_batch(columns)
 
-    schema = "identities array<struct<id: long, text_hash: long>>, offsets array<long>, minimizers binary, bytes binary"
+    schema = f"identities array<{identity.simpleString()}>, offsets array<long>, minimizers binary, bytes binary"
     return texts.mapInArrow(lay_out, schema).withColumn("chunk", F.monotonically_increasing_id())
 
 
@@ -153,7 +196,7 @@ def _judged_by_ranks(chunks: DataFrame, phrasing: Phrasing) -> DataFrame:
         }
         return pa.table({name: chunk[name] for name in ("chunk", "identities", "offsets")} | found)
 
-    schema = f"""chunk long, identities array<struct<id: long, text_hash: long>>, offsets array<long>,
+    schema = f"""chunk long, identities {chunks.schema["identities"].dataType.simpleString()}, offsets array<long>,
         certain {_SPANS}, open_runs array<struct<{_RUN}>>, settled_runs array<struct<{_RUN}>>"""
     return chunks.drop("bytes").groupBy("chunk").cogroup(packs.groupBy("chunk")).applyInArrow(judge, schema)
 

@@ -9,6 +9,7 @@ import pytest
 
 from locuslake.llm import queries
 from tests.comparing import assert_scalable_plan, watching_writes
+from tests.llm.corpora import documents, prose
 
 QUERIES = [
     queries.repeated_passage_removal,
@@ -51,6 +52,17 @@ def test_exact_copies_share_a_group_and_lose_all_their_bytes(results):
     assert list(whole.kept_sha256) == [hashlib.sha256(text.encode()).hexdigest() for text in whole.text]
 
 
+def test_a_shared_passage_of_51_words_is_reported_though_too_short_to_go(spark, tmp_path):
+    passage = prose(0, 51)
+    assert len(passage) < 400
+    texts = [f"{prose(1, 80)}({passage})", f"[{passage}]{prose(2, 80)}", prose(3, 200), None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.repeated_passage_removal(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.has_repeats, row.n_repeated) for row in rows] == [(True, len(passage))] * 2 + [(False, 0)] * 2
+    contents = [(text or "").encode() for text in texts]
+    assert [row[1:5] for row in rows] == [(len(data), 0, 0, hashlib.sha256(data).hexdigest()) for data in contents]
+
+
 def test_the_class_model_beats_unigrams_on_held_out_documents(results):
     scores = results[queries.language_model_scores]
     assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in scores.doc_id]

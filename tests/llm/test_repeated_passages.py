@@ -54,6 +54,22 @@ def test_exactly_the_repeated_windows_go(request, session, length, ends_per_task
     assert Counter(results) == by_counting_windows(rows, length)
 
 
+@pytest.mark.parametrize(("session", "length", "shorter"), [("spark", 400, 250), ("strained", 21, 13)])
+def test_reporting_shorter_repeats_is_exact_and_changes_no_removal(request, session, length, shorter):
+    copied = prose(60, length)
+    rows = [*patchwork(length), *patchwork(shorter), (200, copied), (None, copied), (201, f"#{copied[9:][:length]}#")]
+    found = find_repeats(documents(request.getfixturevalue(session), rows), length, report_bytes=shorter).collect()
+    removed = Counter((row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
+    assert removed == by_counting_windows(rows, length)
+    reported = Counter((row.doc_id, tuple(map(tuple, row.repeats))) for row in found)
+    assert reported == Counter(result[:2] for result in by_counting_windows(rows, shorter).elements())
+
+
+def test_reported_repeats_cannot_be_longer_than_removed_ones(spark):
+    with pytest.raises(ValueError, match="report_bytes"):
+        find_repeats(documents(spark, []), 400, report_bytes=401)
+
+
 def test_texts_stay_valid_and_untouched_rows_stay_as_they_are(spark):
     docs = documents(spark, [(1, "1 sharedé!"), (2, "2_sharedè?"), (3, None), (4, "own")])
     cut = remove_repeats(docs, 5)
